@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import ratio_to_positive
 from footfall.mart.enrichment import distinct_rides
 from footfall.mart.nearby import RADIUS_M
-from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.operators.day_rows import DAY, fold, sum_days, unfold
 from footfall.operators.joins import salted_join
 from footfall.operators.proximity import within_radius
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
-from footfall.staging.hourly import AREA_HOUR, area_days
 from footfall.staging.population import area_centres
 
 DIMENSIONS = {"sex": SEX_COUNTS, "age": AGE_COUNTS}
@@ -50,15 +49,13 @@ def spend_correlation(series: DataFrame, spend: DataFrame) -> DataFrame:
 
     Only hours that both sides have are paired. The correlation is null if either side is constant.
     """
-    hourly_spend = (
-        spend.where(F.isnotnull("category") & F.isnotnull("amount_won"))
-        .groupBy(*AREA_HOUR, "category")
-        .agg(F.sum("amount_won").alias("spend"))
-    )
+    payments = spend.where(F.isnotnull("category") & F.isnotnull("amount_won")).withColumnRenamed("amount_won", "spend")
+    paired = fold(payments, ["area_id", "category"], "spend").join(series, ["area_id", *DAY])
     varies = (F.min("population") < F.max("population")) & (F.min("spend") < F.max("spend"))
     pearson = F.try_divide(F.covar_pop("population", "spend"), F.stddev_pop("population") * F.stddev_pop("spend"))
     return (
-        hourly_spend.join(series, list(AREA_HOUR))
+        unfold(paired, "spend")
+        .where(F.isnotnull("population"))
         .groupBy("area_id", "category")
         .agg(
             F.count("*").alias("n_hours"),
@@ -74,18 +71,11 @@ def station_profiles(
     """Per station and hour of day, the mean riders against the population of the areas around it."""
     entrances = ridership.select("station_id", "geom.lng", "geom.lat").distinct()
     around = within_radius(entrances, area_centres(areas), radius_m).select("station_id", "area_id").distinct()
-    crowd_days = (
-        salted_join(around, area_days(series), ["area_id"])
-        .groupBy("station_id", *DAY)
-        .agg(per_hour("sum(population[{hour}])").alias("population"))
-    )
-    station_hour = ["station_id", "base_date", "base_hour"]
+    crowds = sum_days(salted_join(around, series, ["area_id"]), ["station_id"], "population")
+    rides = fold(distinct_rides(ridership), ["station_id"], "riders")
     riders_when_observed = F.sum(F.when(F.isnotnull("population"), F.col("riders")))
     return (
-        distinct_rides(ridership)
-        .groupBy(*station_hour)
-        .agg(F.sum("riders").alias("riders"))
-        .join(unfold(crowd_days, "population"), station_hour, "left")
+        unfold(rides.join(crowds, ["station_id", *DAY], "left"), "riders")
         .groupBy("station_id", "base_hour")
         .agg(
             F.count("*").alias("n_days"),

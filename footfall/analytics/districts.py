@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.mart.enrichment import add_calendar
-from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.operators.day_rows import sum_days, unfold
 from footfall.operators.joins import salted_join
 from footfall.operators.polygons import inside_polygons
 from footfall.session import materialized
-from footfall.staging.hourly import area_days
 from footfall.staging.places import place_points, place_ratings
 from footfall.staging.population import area_centres
 
@@ -23,15 +22,8 @@ def member_areas(districts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def district_hours(series: DataFrame, members: DataFrame) -> DataFrame:
     """The ``population`` and ``n_areas`` per district and hour. Overlapping districts each count an area."""
-    days = (
-        salted_join(members, area_days(series), ["area_id"])
-        .groupBy("district_id", "kind", *DAY)
-        .agg(
-            per_hour("sum(population[{hour}])").alias("population"),
-            per_hour("count(population[{hour}])").alias("n_areas"),
-        )
-    )
-    hourly = unfold(days, "population", "n_areas")
+    days = sum_days(salted_join(members, series, ["area_id"]), ["district_id", "kind"], "population", count_as="n_areas")
+    hourly = unfold(days, "population")
     return hourly.select("district_id", "base_date", "base_hour", "kind", "population", "n_areas")
 
 

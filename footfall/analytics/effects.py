@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import hour_number
 from footfall.functions.measures import band, nan_to_null, ratio_to_positive
 from footfall.mart.adjustment import CONTEXT_FACTORS, UNKNOWN, with_context_levels
 from footfall.mart.nearby import RADIUS_M
+from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.operators.joins import salted_join
 from footfall.operators.proximity import within_radius
+from footfall.session import materialized
+from footfall.staging.events import event_days
 from footfall.staging.places import place_types
 from footfall.staging.population import area_centres
 
@@ -76,20 +79,22 @@ def event_effects(
     The expectation is the area's mean at that weekday and hour over the weeks in which no event
     touched it. Hours for which there is no such week are left out.
     """
-    touches = within_radius(spans, area_centres(areas), radius_m).select(
-        "event_id", "area_id", F.explode(F.sequence("first_hour", "last_hour")).alias("hour")
+    area_day = ["area_id", *DAY]
+    near = within_radius(spans, area_centres(areas), radius_m).select("event_id", "area_id", "first", "last")
+    touches = materialized(event_days(near), "event-touches")
+    touched = touches.groupBy(*area_day).agg(per_hour("bool_or({hour} BETWEEN first AND last)").alias("touched"))
+    expected = per_hour(
+        "avg(if(touched[{hour}], NULL, population[{hour}])) OVER (PARTITION BY area_id, weekday, first_hour)"
     )
-    touched = touches.select("area_id", "hour", F.lit(True).alias("touched")).distinct()
-    same_time_of_week = Window.partitionBy("area_id", F.weekday("base_date"), "base_hour")
-    undisturbed = F.when(F.isnull("touched"), F.col("population"))
     compared = (
-        series.withColumn("hour", hour_number())
-        .join(touched, ["area_id", "hour"], "left")
-        .withColumn("expected", F.avg(undisturbed).over(same_time_of_week))
-        .where(F.col("touched") & F.isnotnull("expected"))
+        series.join(touched, area_day, "left")
+        .withColumn("weekday", F.weekday("base_date"))
+        .withColumn("expected", expected)
+        .where(F.isnotnull("touched"))
     )
     totals = (
-        touches.join(compared, ["area_id", "hour"])
+        unfold(salted_join(touches, compared, area_day), "expected")
+        .where("base_hour BETWEEN first AND last AND population IS NOT NULL")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("n_area_hours"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.geo import grid_index
 from footfall.operators.components import connected_components
+from footfall.operators.day_rows import sum_days, unfold
 from footfall.session import materialized
 from footfall.staging.population import area_centres
 
@@ -21,11 +22,8 @@ def cell_hours(series: DataFrame, areas: DataFrame, cell_degrees: float = CELL_D
         grid_index(F.col("lng"), cell_degrees).alias("cell_x"),
         grid_index(F.col("lat"), cell_degrees).alias("cell_y"),
     )
-    return (
-        series.join(cells, "area_id")
-        .groupBy(*CELL, "base_date", "base_hour")
-        .agg(F.sum("population").alias("population"), F.count("*").alias("n_areas"))
-    )
+    days = sum_days(series.join(cells, "area_id"), CELL, "population", count_as="n_areas")
+    return unfold(days, "population").select(*CELL, "base_date", "base_hour", "population", "n_areas")
 
 
 def busy_zones(cells: DataFrame, min_population: float = 1_000) -> DataFrame:

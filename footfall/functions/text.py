@@ -44,7 +44,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def joined_names(name: Column | str) -> Column:
-    """Aggregate: the distinct names in ascending order, joined by commas; null if there are none."""
-    names = F.sort_array(F.collect_set(name))
-    return F.when(F.size(names) > 0, F.array_join(names, ", "))
+def joined_names(names: Column) -> Column:
+    """An array's distinct names in ascending order, joined by commas; null if there are none."""
+    return F.when(F.size(names) > 0, F.array_join(F.sort_array(F.array_distinct(names)), ", "))

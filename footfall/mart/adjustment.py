@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import band
 from footfall.mart.enrichment import add_transit
+from footfall.mart.popularity import index_rows
 from footfall.mart.surroundings import nearby_place_counts
 from footfall.staging.places import place_ratings
 
@@ -37,15 +38,15 @@ def with_context_levels(in_context: DataFrame) -> DataFrame:
 
 
 def with_all_levels(in_context: DataFrame, places: DataFrame, ridership: DataFrame) -> DataFrame:
-    """Give index rows whose context is filled a level for each of the seven factors."""
+    """Unfold scored day rows that have their context into index rows with a level for all seven factors."""
     n_pois = nearby_place_counts(places, by_type=False).drop("poi_type")
     traits = place_ratings(places).join(n_pois, "place_id")
     grades = {
         factor: F.coalesce(band(F.col(column), cuts, ("low", "mid", "high")), F.lit(UNKNOWN))
         for factor, (column, cuts) in GRADED_FACTORS.items()
     }
-    rows = add_transit(with_context_levels(in_context), places, ridership)
-    return rows.join(traits, "place_id", "left").withColumns(grades)
+    days = add_transit(in_context, places, ridership).join(traits, "place_id", "left")
+    return with_context_levels(index_rows(days)).withColumns(grades)
 
 
 def estimate_multipliers(levelled: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:

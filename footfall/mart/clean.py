@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from footfall.functions import geo
 from footfall.functions.measures import head_count
 from footfall.mart.nearby import PLACE, RADIUS_M
-from footfall.mart.popularity import score
-from footfall.operators.day_rows import DAY, per_hour
+from footfall.mart.popularity import score, store_index
+from footfall.operators.day_rows import sum_days
 from footfall.operators.proximity import within_radius
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
-from footfall.staging.hourly import area_days, area_hours
+from footfall.staging.hourly import area_days
 from footfall.staging.places import current_sites, own_point
 from footfall.staging.population import area_centres, locate
 
@@ -27,15 +27,8 @@ def clean_nearby_days(
     places: DataFrame, population: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Day rows of ``population_nearby`` and ``n_areas`` that no repeated input row can inflate."""
-    located = area_days(area_hours(population)).join(area_centres(areas), "area_id")
-    return (
-        within_radius(clean_sites(places), located, radius_m)
-        .groupBy(*PLACE, *DAY)
-        .agg(
-            per_hour("sum(population[{hour}])").alias("population_nearby"),
-            per_hour("count(population[{hour}])").alias("n_areas"),
-        )
-    )
+    located = area_days(population).withColumnRenamed("population", "population_nearby").join(area_centres(areas), "area_id")
+    return sum_days(within_radius(clean_sites(places), located, radius_m), PLACE, "population_nearby", count_as="n_areas")
 
 
 def unusable_places(places: DataFrame) -> DataFrame:
@@ -63,5 +56,5 @@ def build_clean_mart(
     """Set unusable rows aside and replace the clean index table. Returns it as stored."""
     warehouse.table(tables.UNUSABLE_PLACES).replace(unusable_places(places))
     warehouse.table(tables.UNUSABLE_POPULATION).replace(unusable_population(population, areas))
-    scored = score(clean_nearby_days(places, population, areas, radius_m), "n_areas")
-    return warehouse.store(tables.CLEAN_POPULARITY, scored.drop("peak_population"))
+    scored = score(clean_nearby_days(places, population, areas, radius_m))
+    return store_index(warehouse.table(tables.CLEAN_POPULARITY), scored)

@@ -1,4 +1,4 @@
-"""Context for index rows: calendar, weather, events and transit.
+"""Context for the day rows of places: calendar, weather, events and transit.
 
 Each function reduces its feed to one row per join key and then left-joins it, so the index keeps
 exactly its rows. A place is at all the valid points of its master rows; a null id is nowhere.
@@ -6,15 +6,15 @@ exactly its rows. A place is at all the valid points of its master rows; a null
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import LOCAL_ZONE, day_type, hour_holding, hour_number, hour_starting_from
+from footfall.functions import clock
 from footfall.functions.text import joined_names
 from footfall.mart.nearby import RADIUS_M
-from footfall.operators.day_rows import DAY, fold, per_hour, unfold
-from footfall.operators.picking import greatest_row
+from footfall.operators.day_rows import DAY, fold, per_hour, sum_days
 from footfall.operators.proximity import within_radius
+from footfall.staging.events import event_days
 from footfall.staging.places import place_points
 
 WEATHER_RADIUS_M = 5_000.0
@@ -24,13 +24,12 @@ WEATHER_MAX_AGE_HOURS = 3
 def add_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday``, ``holiday_name`` and ``day_type`` to any rows that have a ``base_date``."""
     calendar = holidays.groupBy("base_date").agg(
-        F.lit(True).alias("is_holiday"), joined_names("holiday_name").alias("holiday_name")
+        F.lit(True).alias("is_holiday"), joined_names(F.collect_set("holiday_name")).alias("holiday_name")
     )
     return (
-        rows.drop("is_holiday")
-        .join(calendar, "base_date", "left")
+        rows.join(calendar, "base_date", "left")
         .fillna({"is_holiday": False})
-        .withColumn("day_type", day_type(F.col("base_date"), F.col("is_holiday")))
+        .withColumn("day_type", clock.day_type(F.col("base_date"), F.col("is_holiday")))
     )
 
 
@@ -41,58 +40,59 @@ def nearest_zones(places: DataFrame, readings: DataFrame, radius_m: float = WEAT
     return within_radius(gauges, place_points(places), radius_m).groupBy("place_id").agg(nearest.alias("zone_id"))
 
 
-def weather_by_hour(
-    readings: DataFrame, max_age_hours: int = WEATHER_MAX_AGE_HOURS, zone: str = LOCAL_ZONE
+def weather_days(
+    readings: DataFrame, max_age_hours: int = WEATHER_MAX_AGE_HOURS, zone: str = clock.LOCAL_ZONE
 ) -> DataFrame:
-    """Per weather zone and ``hour`` number, the latest recent reading at the hour's start.
+    """Day rows per weather zone with the latest recent reading at the start of each hour.
 
     A reading is offered to the few hours that it can serve. That turns the as-of join into an
     aggregate and an equi-join, with no window over a zone's whole history.
     """
-    observed_at = F.col("observed_at")
-    first, last = hour_starting_from(observed_at, zone), hour_holding(observed_at, zone) + max_age_hours
-    offers = readings.where(F.isnotnull("weather") & (first <= last)).withColumn(
-        "hour", F.explode(F.sequence(first, last))
+    observed_at, hour = F.col("observed_at"), F.col("hour")
+    first, last = clock.hour_starting_from(observed_at, zone), clock.hour_holding(observed_at, zone) + max_age_hours
+    offers = (
+        readings.where(F.isnotnull("weather"))
+        .select(
+            "zone_id",
+            F.struct("observed_at", "reading_id", "weather", "temperature_c").alias("reading"),
+            F.explode(F.when(first <= last, F.sequence(first, last))).alias("hour"),
+        )
+        .withColumns({"base_date": clock.date_of_hour(hour), "base_hour": clock.hour_of_day(hour)})
     )
-    order = ["observed_at", "reading_id", "weather", "temperature_c"]
-    return greatest_row(offers, ["zone_id", "hour"], order).drop("reading_id")
+    latest = fold(offers, ["zone_id"], "reading", aggregate="max")
+    return latest.select("zone_id", *DAY, "reading.observed_at", "reading.weather", "reading.temperature_c")
 
 
 def add_weather(
-    mart: DataFrame,
+    days: DataFrame,
     places: DataFrame,
     readings: DataFrame,
     radius_m: float = WEATHER_RADIUS_M,
     max_age_hours: int = WEATHER_MAX_AGE_HOURS,
-    zone: str = LOCAL_ZONE,
+    zone: str = clock.LOCAL_ZONE,
 ) -> DataFrame:
-    """Add the nearest ``zone_id`` and its reading's ``observed_at``, ``weather`` and ``temperature_c``."""
-    return (
-        mart.drop("weather")
-        .join(nearest_zones(places, readings, radius_m), "place_id", "left")
-        .withColumn("hour", hour_number())
-        .join(weather_by_hour(readings, max_age_hours, zone), ["zone_id", "hour"], "left")
-        .drop("hour")
-    )
+    """Add the nearest ``zone_id`` and, per hour, its ``observed_at``, ``weather`` and ``temperature_c``."""
+    zoned = days.join(nearest_zones(places, readings, radius_m), "place_id", "left")
+    return zoned.join(weather_days(readings, max_age_hours, zone), ["zone_id", *DAY], "left")
 
 
-def add_events(mart: DataFrame, places: DataFrame, spans: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Add ``n_events`` and ``event_name``: how many nearby event spans cover the hour, and their names."""
-    running = (
-        within_radius(place_points(places), spans, radius_m)
-        .select("place_id", "event_id", "event_name", "first_hour", "last_hour")
-        .distinct()
-        .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
-        .groupBy("place_id", "hour")
-        .agg(F.count("*").alias("n_events"), joined_names("event_name").alias("event_name"))
-    )
-    return (
-        mart.drop("event_name")
-        .withColumn("hour", hour_number())
-        .join(running, ["place_id", "hour"], "left")
-        .fillna({"n_events": 0})
-        .drop("hour")
+def add_events(days: DataFrame, places: DataFrame, spans: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+    """Add, per hour, the ``n_events`` nearby spans that cover it and their names as ``event_name``."""
+
+    def names_at(hour: Column) -> Column:
+        return joined_names(F.filter("named", lambda span: hour.between(span["first"], span["last"]))["event_name"])
+
+    nearby = (
+        event_days(within_radius(place_points(places), spans, radius_m).select("place_id", *spans.columns).distinct())
+        .groupBy("place_id", *DAY)
+        .agg(
+            per_hour("count_if({hour} BETWEEN first AND last)").alias("n_events"),
+            F.collect_set(F.when(F.isnotnull("event_name"), F.struct("event_name", "first", "last"))).alias("named"),
+        )
+        .withColumn("event_name", F.transform("n_events", lambda n, hour: F.when(n > 0, names_at(hour))))
+        .drop("named")
     )
+    return days.join(nearby, ["place_id", *DAY], "left").withColumn("n_events", _or_zeros("n_events"))
 
 
 def distinct_rides(ridership: DataFrame) -> DataFrame:
@@ -100,30 +100,21 @@ def distinct_rides(ridership: DataFrame) -> DataFrame:
     return ridership.distinct().withColumn("riders", F.zeroifnull("boardings") + F.zeroifnull("alightings"))
 
 
-def add_transit(mart: DataFrame, places: DataFrame, ridership: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Add that hour's ``riders`` at nearby station entrances, null without any, and ``n_stations``."""
-    entrance = ["station_id", "lng", "lat"]
-    days = fold(distinct_rides(ridership).select("*", "geom.*"), entrance, "riders")
-    nearby = (
-        within_radius(place_points(places), days, radius_m)
-        .select("place_id", *entrance, *DAY, "riders")
-        .distinct()
-        .groupBy("place_id", "station_id", *DAY)
-        .agg(per_hour("sum(riders[{hour}])").alias("riders"))
-        .groupBy("place_id", *DAY)
-        .agg(per_hour("sum(riders[{hour}])").alias("riders"), per_hour("count(riders[{hour}])").alias("n_stations"))
-    )
-    hourly = unfold(nearby, "riders", "n_stations").select("place_id", hour_number().alias("hour"), "riders", "n_stations")
-    return (
-        mart.withColumn("hour", hour_number())
-        .join(hourly, ["place_id", "hour"], "left")
-        .fillna({"n_stations": 0})
-        .drop("hour")
-    )
+def add_transit(days: DataFrame, places: DataFrame, ridership: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+    """Add, per hour, the ``riders`` at nearby station entrances, null without any, and ``n_stations``."""
+    entrances = fold(distinct_rides(ridership).select("*", "geom.*"), ["station_id", "lng", "lat"], "riders")
+    in_range = within_radius(place_points(places), entrances, radius_m).select("place_id", *entrances.columns)
+    stations = sum_days(in_range.distinct(), ["place_id", "station_id"], "riders")
+    nearby = sum_days(stations, ["place_id"], "riders", count_as="n_stations")
+    return days.join(nearby, ["place_id", *DAY], "left").withColumn("n_stations", _or_zeros("n_stations"))
 
 
-def fill_context(
-    mart: DataFrame, places: DataFrame, holidays: DataFrame, readings: DataFrame, spans: DataFrame
+def add_context(
+    days: DataFrame, places: DataFrame, holidays: DataFrame, readings: DataFrame, spans: DataFrame
 ) -> DataFrame:
-    """Add calendar, weather and events, which fills the three context columns of the index table."""
-    return add_events(add_weather(add_calendar(mart, holidays), places, readings), places, spans)
+    """Add weather, events and calendar, which fill the three context columns of the index table."""
+    return add_calendar(add_events(add_weather(days, places, readings), places, spans), holidays)
+
+
+def _or_zeros(counts: str) -> Column:
+    return F.coalesce(counts, per_hour("0L"))

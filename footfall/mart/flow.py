@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, dead_letters, with_outcome
 from footfall.collection.raw import RAW_TABLES, append_raw
-from footfall.mart.nearby import RADIUS_M
-from footfall.mart.popularity import popularity_index
+from footfall.mart.nearby import RADIUS_M, nearby_days
+from footfall.mart.popularity import score, store_index
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
@@ -39,4 +39,4 @@ def run_flow(
     master = warehouse.store(tables.PLACES, places.master_from_sightings(staged_places.read()))
     hourly = population.as_fact_rows(population.newest_snapshots(snapshots, *AREA_HOUR))
     fact = warehouse.store(tables.POPULATION, hourly)
-    return warehouse.store(tables.POPULARITY, popularity_index(master, fact, radius_m))
+    return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(master, fact, radius_m)))

@@ -53,7 +53,7 @@ def nearby_days(places: DataFrame, population: DataFrame, radius_m: float = RADI
 
 
 def nearby_hours(days: DataFrame) -> DataFrame:
-    """:func:`nearby_days` with one row per hour. Hours without any row in range are absent, not zero."""
+    """Nearby day rows with one row per hour. Hours without any row in range are absent, not zero."""
     return unfold(days, "population_nearby").withColumnRenamed("population_nearby", "population_500m")
 
 

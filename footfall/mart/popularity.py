@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import instant, weekday_name
 from footfall.functions.measures import percent_of
 from footfall.mart.nearby import RADIUS_M, define_nearby_view, nearby_days
-from footfall.operators.day_rows import per_hour, unfold
+from footfall.operators.day_rows import balanced_by_date, per_hour, unfold
 from footfall.operators.joins import null_safe_join
 from footfall.sources import tables
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Table, Warehouse
 from footfall.staging.places import backfill_geom
 
 # The value of the index table's source column.
 INDEX_SOURCE = "population_500m"
 
 
-def score(days: DataFrame, *alongside: str) -> DataFrame:
-    """Turn day rows of ``population_nearby`` into scored hourly rows.
+def score(days: DataFrame) -> DataFrame:
+    """Add to day rows of ``population_nearby`` the two levels that a place is measured against.
 
-    ``peak_population`` is the place id's greatest value ever and ``baseline_avg`` its mean at that
-    hour of day. ``popularity_index`` is the value as a percentage of the peak, null if that is zero.
-    Both are aggregated and joined back, as a window would put all of an id's rows into one task.
+    ``peak_population`` is the place id's greatest value ever, and ``baseline_avg`` its mean at each
+    hour of day. They are aggregated and joined back, as a window would put all of an id's rows into
+    one task. The merge join leaves a place's days side by side for the aggregates that follow.
     """
     levels = (
         days.groupBy("place_id", "first_hour")
@@ -35,40 +35,42 @@ def score(days: DataFrame, *alongside: str) -> DataFrame:
         )
         .withColumn("peak_population", F.max("peak_population").over(Window.partitionBy("place_id")))
     )
-    with_levels = null_safe_join(days, levels, ["place_id", "first_hour"])
-    hourly = unfold(with_levels, "population_nearby", "baseline_avg", *alongside)
-    return hourly.withColumn("popularity_index", percent_of("population_nearby", "peak_population"))
+    return null_safe_join(days, levels.hint("merge"), ["place_id", "first_hour"])
 
 
 def index_rows(scored: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Scored rows as the index table stores them, with the context columns still unfilled."""
-    return scored.select(
-        "base_date",
-        "base_hour",
-        "place_id",
-        "place_name",
-        F.lit(INDEX_SOURCE).alias("source"),
-        "population_nearby",
-        "popularity_index",
-        "baseline_avg",
-        weekday_name(F.col("base_date")).alias("day_of_week"),
-        F.lit(False).alias("is_holiday"),
-        F.lit(None).cast("string").alias("weather"),
-        F.lit(None).cast("string").alias("event_name"),
-        instant(loaded_at or datetime.now(timezone.utc)).alias("loaded_at"),
+    """Unfold scored day rows into hourly rows that have all columns of the index table.
+
+    ``popularity_index`` is null where the peak is zero. Context that was not added stays unfilled.
+    """
+    nothing = F.lit(None).cast("string")
+    unfilled = {"is_holiday": F.lit(False), "weather": nothing, "event_name": nothing}
+    return unfold(scored, "population_nearby").withColumns(
+        {
+            "source": F.lit(INDEX_SOURCE),
+            "popularity_index": percent_of("population_nearby", "peak_population"),
+            "day_of_week": weekday_name(F.col("base_date")),
+            "loaded_at": instant(loaded_at or datetime.now(timezone.utc)),
+            **{name: value for name, value in unfilled.items() if name not in scored.columns},
+        }
     )
 
 
-def popularity_index(
-    places: DataFrame, population: DataFrame, radius_m: float = RADIUS_M, loaded_at: datetime | None = None
-) -> DataFrame:
-    """The rows of the index table, as one lazy plan that stores nothing."""
-    return index_rows(score(nearby_days(places, population, radius_m)), loaded_at)
+def with_baseline_index(rows: DataFrame) -> DataFrame:
+    """Add the crowd as a percentage of its usual level at that hour of day. It may exceed 100."""
+    return rows.withColumn("baseline_index", percent_of("population_nearby", "baseline_avg"))
 
 
-def with_baseline_index(scored: DataFrame) -> DataFrame:
-    """Add the crowd as a percentage of its usual level at that hour of day. It may exceed 100."""
-    return scored.withColumn("baseline_index", percent_of("population_nearby", "baseline_avg"))
+def store_index(
+    table: Table, scored: DataFrame, loaded_at: datetime | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Replace an index table with scored day rows, and return it as stored.
+
+    A new peak rescales all of a place's history, so no date can be left as it is.
+    """
+    rows = index_rows(balanced_by_date(scored, "place_id"), loaded_at)
+    table.replace(rows.select(*table.schema.names), load_id, balanced=True)
+    return table.read()
 
 
 def build_mart(
@@ -79,12 +81,11 @@ def build_mart(
 ) -> DataFrame:
     """Fill the master's missing points, define the nearby view and replace the index table.
 
-    A new peak rescales all of a place's history, so the table is replaced as a whole. Facts that
-    live outside the warehouse can be passed as ``population`` to save copying them in. Returns the
-    table as stored.
+    Facts that live outside the warehouse can be passed as ``population`` to save copying them in.
+    Returns the table as stored.
     """
     backfill_geom(warehouse)
     facts = warehouse.table(tables.POPULATION).read() if population is None else population
     days = nearby_days(warehouse.table(tables.PLACES).read(), facts, radius_m)
     define_nearby_view(days)
-    return warehouse.store(tables.POPULARITY, index_rows(score(days), loaded_at))
+    return store_index(warehouse.table(tables.POPULARITY), score(days), loaded_at)

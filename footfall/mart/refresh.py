@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days
-from footfall.mart.popularity import score
+from footfall.mart.popularity import score, store_index
 from footfall.operators.day_rows import DAY, fold, per_hour
 from footfall.operators.joins import null_safe_join
 from footfall.sources import tables
@@ -30,15 +30,14 @@ def rescore(stored: DataFrame, added_days: DataFrame) -> DataFrame:
             per_hour("max(if(is_stored, population_nearby[{hour}], NULL))").alias("population_before"),
         )
     )
-    peaks_before = stored.groupBy("place_id").agg(F.max("population_nearby").alias("peak_before"))
-    change = (
-        F.when(F.isnull("population_before"), "inserted")
-        .when(F.col("population_nearby") != F.col("population_before"), "recounted")
-        .when(F.col("peak_population") != F.col("peak_before"), "rescaled")
-        .otherwise("same")
+    peaks_before = stored_days.groupBy("place_id").agg(F.max(F.array_max("population_nearby")).alias("peak_before"))
+    change = per_hour(
+        """CASE WHEN population_before[{hour}] IS NULL THEN 'inserted'
+                WHEN population_before[{hour}] != population_nearby[{hour}] THEN 'recounted'
+                WHEN peak_before != peak_population THEN 'rescaled'
+                ELSE 'same' END"""
     )
-    with_peaks = null_safe_join(days, peaks_before, ["place_id"], "left")
-    return score(with_peaks, "population_before").withColumn("change", change)
+    return null_safe_join(score(days), peaks_before, ["place_id"], "left").withColumn("change", change)
 
 
 def refresh_mart(
@@ -50,6 +49,4 @@ def refresh_mart(
     new one is complete. ``places`` must be the same for all loads; rebuild after the master changes.
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
-    rescored = rescore(mart.read(), nearby_days(places, new_rows, radius_m))
-    mart.replace(rescored.select(*mart.schema.names), load_id)
-    return mart.read()
+    return store_index(mart, rescore(mart.read(), nearby_days(places, new_rows, radius_m)), load_id=load_id)

@@ -5,40 +5,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.mart.nearby import PLACE, PLACE_HOUR, nearby_hours
+from footfall.operators.day_rows import per_hour
 from footfall.operators.joins import null_safe_join
+from footfall.session import materialized
 
 # Scales the median absolute deviation of normally distributed values to their standard deviation.
 MAD_TO_SIGMA = 0.6745
 
-_GROUP = ("place_id", "base_hour")
+_GROUP = ["place_id", "first_hour"]
 
 
-def flag_anomalies(nearby: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Add each row's ``median_population``, ``mad``, robust ``z_score`` and ``is_anomaly``.
+def flag_anomalies(days: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Each nearby hour with its ``median_population``, ``mad``, robust ``z_score`` and ``is_anomaly``.
 
-    A row is compared with all rows of its place id and hour of day. Both medians are exact. They
-    are read off a sorted histogram of the group's values, which can spill and which shrinks a
-    large group to its distinct values. The score is null where the deviation is zero.
+    A row is compared with all rows of its place id and hour of day, and both medians are exact.
+    The score is null where the deviation is zero.
+
+    An id with one name has one value per date, so its values are simply gathered and sorted. An id
+    with several names, above all the null id, has no such bound and is read off a histogram instead.
     """
-    value = F.col("population_500m")
-    histogram = nearby.groupBy(*_GROUP, value).agg(F.count("*").alias("n"))
-    group = Window.partitionBy(*_GROUP)
-
-    centred = _mark_middle(histogram, value).withColumn("median_population", F.avg("middle").over(group))
-    levels = (
-        _mark_middle(centred, F.abs(value - F.col("median_population")))
-        .groupBy(*_GROUP)
-        .agg(F.max("median_population").alias("median_population"), F.avg("middle").alias("mad"))
+    days = materialized(days, "nearby-days")
+    shared_ids = days.select(*PLACE).distinct().groupBy("place_id").count().where("count > 1")
+    plain, shared = (null_safe_join(days, shared_ids, ["place_id"], how) for how in ("left_anti", "left_semi"))
+    levels = _levels_from_values(plain).unionByName(_levels_from_histogram(shared))
+
+    z_score = F.try_divide(MAD_TO_SIGMA * (F.col("population_500m") - F.col("median_population")), F.col("mad"))
+    return (
+        nearby_hours(null_safe_join(days, levels, _GROUP))
+        .select(*PLACE_HOUR, "population_500m", "median_population", "mad", z_score.alias("z_score"))
+        .withColumn("is_anomaly", F.abs("z_score") > threshold)
     )
-    z_score = F.try_divide(MAD_TO_SIGMA * (value - F.col("median_population")), F.col("mad"))
-    flagged = null_safe_join(nearby, levels, _GROUP).withColumn("z_score", z_score)
-    return flagged.withColumn("is_anomaly", F.abs("z_score") > threshold)
-
-
-def _mark_middle(histogram: DataFrame, value: Column) -> DataFrame:
-    """Set ``middle`` to the value in the one or two rows that hold the middle of their group."""
-    in_order = Window.partitionBy(*_GROUP).orderBy(value)
-    through = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    holds_middle = (2 * through >= total) & (2 * (through - F.col("n")) <= total)
-    return histogram.withColumn("middle", F.when(holds_middle, value))
+
+
+def _levels_from_values(days: DataFrame) -> DataFrame:
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+
+    def deviations(values: Column, median: Column) -> Column:
+        return F.sort_array(F.transform(values, lambda value: F.abs(value - median)))
+
+    return (
+        days.groupBy(*_GROUP)
+        .agg(F.collect_list("population_nearby").alias("days"))
+        .withColumn("values", per_hour("sort_array(array_compact(transform(days, day -> day[{hour}])))"))
+        .withColumn("median_population", F.transform("values", middle))
+        .withColumn("mad", F.transform(F.zip_with("values", "median_population", deviations), middle))
+        .drop("days", "values")
+    )
+
+
+def _levels_from_histogram(days: DataFrame) -> DataFrame:
+    """Values are counted before the shuffle, and the sorted windows over their counts can spill."""
+    same_hour = Window.partitionBy(*_GROUP, "slot")
+
+    def with_median(histogram: DataFrame, name: str, value: Column) -> DataFrame:
+        through = F.sum("count").over(same_hour.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        total = F.sum("count").over(same_hour)
+        holds_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
+        return histogram.withColumn(name, F.when(holds_middle, value)).withColumn(name, F.avg(name).over(same_hour))
+
+    values = days.select(*_GROUP, F.posexplode("population_nearby").alias("slot", "value")).dropna(subset="value")
+    centred = with_median(values.groupBy(*values.columns).count(), "median_population", F.col("value"))
+    levels = with_median(centred, "mad", F.abs(F.col("value") - F.col("median_population")))
+    arrays = [per_hour(f"max(if(slot = {{hour}}, {name}, NULL))").alias(name) for name in ("median_population", "mad")]
+    return levels.groupBy(*_GROUP).agg(*arrays)

@@ -14,7 +14,7 @@ from footfall.ml.training import ModelStore, clamp, is_rest_day, with_prediction
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
-from footfall.staging.hourly import AREA_HOUR
+from footfall.staging.hourly import AREA_HOUR, area_hours
 
 # How far, in natural logarithms, an hour counts as lying from its usual level at most. Feeds
 # deliver stray spikes, and the hour after one is ordinary again.
@@ -37,9 +37,8 @@ def recent_features(series: DataFrame, holidays: DataFrame) -> DataFrame:
 
     population = F.col("population")
     hours = (
-        add_calendar(series, holidays)
+        area_hours(add_calendar(series, holidays))
         .select(*AREA_HOUR, "population", hour_number().alias("hour"), is_rest_day().alias("rest_day"))
-        .repartition("area_id")
         .withColumn("level", F.when(population > 0, F.log(population)))
         .withColumn("any_day", earlier_mean("base_hour"))
         .withColumn("usual", F.coalesce(earlier_mean("base_hour", "rest_day"), "any_day"))

@@ -3,8 +3,9 @@
 Joining places to a series multiplies it, and most bytes of an hourly row are its keys. A day row
 holds the keys once and each measure as an array of 24 values, null where the hour is unobserved.
 Joins and shuffles then move a twenty-fourth of the rows, and sums still run in generated code.
+Jobs fold early, work on day rows, and unfold after their last shuffle.
 
-The array's first slot stands for ``first_hour``. That is 0 for every regular hour. A null or
+An array's first slot stands for ``first_hour``. That is 0 for every regular hour. A null or
 out-of-range ``base_hour`` gets a day row of its own, so folding loses nothing.
 """
 
@@ -23,19 +24,33 @@ def per_hour(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in range(24))})")
 
 
-def fold(hourly: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Sum a measure per key, ``base_date`` and ``base_hour`` into day rows."""
+def fold(hourly: DataFrame, keys: Sequence[str], *measures: str, aggregate: str = "sum") -> DataFrame:
+    """Aggregate measures per key, ``base_date`` and ``base_hour`` into day rows."""
     slotted = hourly.selectExpr(
         "*", "base_hour - pmod(base_hour, 24) AS first_hour", "coalesce(pmod(base_hour, 24), 0) AS _slot"
     )
-    return slotted.groupBy(*keys, *DAY).agg(per_hour(f"sum(if(_slot = {{hour}}, {measure}, NULL))").alias(measure))
+    arrays = [per_hour(f"{aggregate}(if(_slot = {{hour}}, {name}, NULL))").alias(name) for name in measures]
+    return slotted.groupBy(*keys, *DAY).agg(*arrays)
 
 
-def unfold(days: DataFrame, measure: str, *alongside: str) -> DataFrame:
-    """One row per hour in which ``measure`` is observed, with that hour's ``alongside`` values."""
-    constant = [name for name in days.columns if name not in ("first_hour", measure, *alongside)]
+def sum_days(days: DataFrame, keys: Sequence[str], measure: str, count_as: str | None = None) -> DataFrame:
+    """Add up day rows per key, hour by hour, and optionally count those that observe each hour."""
+    arrays = {measure: "sum", count_as: "count"} if count_as else {measure: "sum"}
+    totals = [per_hour(f"{aggregate}({measure}[{{hour}}])").alias(name) for name, aggregate in arrays.items()]
+    return days.groupBy(*keys, *DAY).agg(*totals)
+
+
+def unfold(days: DataFrame, measure: str) -> DataFrame:
+    """One row per hour in which ``measure`` is observed. Every other array yields that hour's value."""
+    others = {name: kind for name, kind in days.dtypes if name not in ("first_hour", measure)}
+    values = [f"get({name}, _slot) AS {name}" if kind.startswith("array") else name for name, kind in others.items()]
     return (
-        days.selectExpr(*constant, "first_hour", *alongside, f"posexplode_outer({measure}) AS (_slot, {measure})")
-        .where(F.col(measure).isNotNull())
-        .selectExpr(*constant, "first_hour + _slot AS base_hour", measure, *[f"{c}[_slot] AS {c}" for c in alongside])
+        days.selectExpr(*others, "first_hour", f"posexplode_outer({measure}) AS (_slot, {measure})")
+        .where(f"{measure} IS NOT NULL")
+        .selectExpr(*values, "first_hour + _slot AS base_hour", measure)
     )
+
+
+def balanced_by_date(days: DataFrame, *cluster_by: str) -> DataFrame:
+    """Day rows spread and ordered for a table partitioned by date, so that their hours needn't be."""
+    return days.hint("rebalance", "base_date").sortWithinPartitions("base_date", *cluster_by)

@@ -11,7 +11,7 @@ from footfall.functions.clock import instant
 from footfall.mart import adjustment, clean, enrichment, flow, nearby, popularity, refresh, surroundings
 from footfall.mart.nearby import PLACE_HOUR, RADIUS_M
 from footfall.plans.defaults import seeded_warehouse, warehouse_at
-from footfall.plans.views import event_spans_of, index_in_context, index_of
+from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
@@ -71,9 +71,8 @@ def raw_to_mart(
 
 def baseline_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each place's crowd against its usual level at that hour of day."""
-    inputs = Inputs(spark, tables_dir)
-    scored = popularity.with_baseline_index(popularity.score(nearby.nearby_days(inputs.places, inputs.population)))
-    return scored.select(*PLACE_HOUR, "population_nearby", "baseline_avg", "peak_population", "baseline_index")
+    rows = popularity.with_baseline_index(index_of(Inputs(spark, tables_dir)))
+    return rows.select(*PLACE_HOUR, "population_nearby", "baseline_avg", "peak_population", "baseline_index")
 
 
 def nearby_poi_count(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
@@ -84,36 +83,35 @@ def nearby_poi_count(spark: SparkSession, tables_dir: str, radius_m: float = RAD
 def calendar_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark each index row as holiday, weekend or weekday."""
     inputs = Inputs(spark, tables_dir)
-    rows = enrichment.add_calendar(index_of(inputs), inputs.holidays)
+    rows = popularity.index_rows(enrichment.add_calendar(popularity.score(nearby_of(inputs)), inputs.holidays))
     return rows.select(*PLACE_HOUR, "popularity_index", "is_holiday", "holiday_name", "day_type")
 
 
 def weather_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attach to each index row the latest recent reading of the nearest weather zone."""
     inputs = Inputs(spark, tables_dir)
-    rows = enrichment.add_weather(_index_keys(inputs), inputs.places, inputs.weather)
+    rows = nearby.nearby_hours(enrichment.add_weather(nearby_of(inputs), inputs.places, inputs.weather))
     return rows.select(*PLACE_HOUR, "zone_id", "observed_at", "weather", "temperature_c")
 
 
 def event_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the events running near each place in each hour."""
     inputs = Inputs(spark, tables_dir)
-    rows = enrichment.add_events(_index_keys(inputs), inputs.places, event_spans_of(inputs))
+    rows = nearby.nearby_hours(enrichment.add_events(nearby_of(inputs), inputs.places, event_spans_of(inputs)))
     return rows.select(*PLACE_HOUR, "n_events", "event_name")
 
 
 def transit_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the subway riders at nearby stations to each index row."""
     inputs = Inputs(spark, tables_dir)
-    rows = enrichment.add_transit(_index_keys(inputs), inputs.places, inputs.ridership)
+    rows = nearby.nearby_hours(enrichment.add_transit(nearby_of(inputs), inputs.places, inputs.ridership))
     return rows.select(*PLACE_HOUR, "riders", "n_stations")
 
 
 def enriched_mart(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replace the index table with its holiday, weather and event columns filled, ready for dashboards."""
     mart = warehouse_at(spark, output).table(tables.POPULARITY)
-    mart.replace(index_in_context(Inputs(spark, tables_dir)).select(*mart.schema.names))
-    return mart.read()
+    return popularity.store_index(mart, scored_in_context(Inputs(spark, tables_dir)))
 
 
 def adjustment_factors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -129,11 +127,6 @@ def adjusted_index(spark: SparkSession, tables_dir: str, output: str | None = No
     return adjustment.adjust(levelled, multipliers).drop(*adjustment.FACTORS)
 
 
-def _index_keys(inputs: Inputs) -> DataFrame:
-    """The index's rows before scoring, for plans that show neither peak nor baseline."""
-    return nearby.nearby_hours(nearby.nearby_days(inputs.places, inputs.population))
-
-
 def _levelled_index(inputs: Inputs) -> DataFrame:
-    levelled = adjustment.with_all_levels(index_in_context(inputs), inputs.places, inputs.ridership)
+    levelled = adjustment.with_all_levels(scored_in_context(inputs), inputs.places, inputs.ridership)
     return levelled.select(*PLACE_HOUR, "popularity_index", *adjustment.FACTORS)

@@ -6,20 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.mart.nearby import nearby_days, nearby_hours
 from footfall.ml import anomalies, backtest, clusters, levels, next_hour, week_ahead
 from footfall.plans.defaults import FORECAST_CUTOFF, warehouse_at
-from footfall.plans.views import index_of
+from footfall.plans.views import index_of, nearby_of
 from footfall.sources.inputs import Inputs
-from footfall.staging.hourly import area_hours
+from footfall.staging.hourly import area_days
 
 
 def congestion_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Forecast each place's hourly nearby population for the coming week, with one model over all places."""
-    inputs = Inputs(spark, tables_dir)
-    return week_ahead.forecast_week(warehouse_at(spark, output), nearby_days(inputs.places, inputs.population), cutoff)
+    return week_ahead.forecast_week(warehouse_at(spark, output), nearby_of(Inputs(spark, tables_dir)), cutoff)
 
 
 def next_hour_forecast(
@@ -27,7 +25,7 @@ def next_hour_forecast(
 ) -> DataFrame:
     """Predict each area's population one hour ahead from its recent counts and usual pattern."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    return next_hour.forecast_next_hour(warehouse, area_hours(inputs.population), inputs.holidays, cutoff)
+    return next_hour.forecast_next_hour(warehouse, area_days(inputs.population), inputs.holidays, cutoff)
 
 
 def congestion_level_forecast(
@@ -40,13 +38,12 @@ def congestion_level_forecast(
 
 def seasonal_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure week by week how well each area's own past predicts it, as the yardstick for forecasts."""
-    return backtest.seasonal_backtest(area_hours(Inputs(spark, tables_dir).population))
+    return backtest.seasonal_backtest(area_days(Inputs(spark, tables_dir).population))
 
 
 def congestion_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
     """Flag hours in which a place's crowd is far from its usual level for that hour of day."""
-    inputs = Inputs(spark, tables_dir)
-    return anomalies.flag_anomalies(nearby_hours(nearby_days(inputs.places, inputs.population)), threshold)
+    return anomalies.flag_anomalies(nearby_of(Inputs(spark, tables_dir)), threshold)
 
 
 def place_pattern_clusters(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 5) -> DataFrame:

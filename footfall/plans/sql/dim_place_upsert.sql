@@ -10,7 +10,7 @@ SELECT place_id,
            AS formatted_address,
        first(lat ORDER BY updated_at DESC, lat DESC, lng DESC) FILTER (abs(lng) <= 180 AND abs(lat) <= 90) AS lat,
        first(lng ORDER BY updated_at DESC, lat DESC, lng DESC) FILTER (abs(lng) <= 180 AND abs(lat) <= 90) AS lng,
-       first(types ORDER BY updated_at DESC, types DESC) FILTER (types NOTNULL) AS types,
+       first(types ORDER BY updated_at DESC, [(t NOTNULL, t) FOR t IN types] DESC) FILTER (types NOTNULL) AS types,
        first(rating ORDER BY updated_at DESC, rating DESC) FILTER (NOT isnan(rating)) AS rating,
        first(user_rating_count ORDER BY updated_at DESC, user_rating_count DESC) FILTER (user_rating_count NOTNULL)
            AS user_rating_count,

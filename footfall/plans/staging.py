@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.collection.calls import AREA_POPULATION, payloads
+from footfall.operators.day_rows import unfold
 from footfall.operators.joins import union_all
 from footfall.plans.defaults import warehouse_at
 from footfall.sources import tables
@@ -68,7 +69,8 @@ def population_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_hour_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose one trusted head count per area and hour across snapshots and sources."""
-    return hourly.area_hours(Inputs(spark, tables_dir).population)
+    series = hourly.area_days(Inputs(spark, tables_dir).population)
+    return unfold(series, "population").select(*hourly.AREA_HOUR, "population", "tier")
 
 
 def population_union(spark: SparkSession, tables_dir: str, priority: Sequence[str] = hourly.FEED_PRIORITY) -> DataFrame:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.mart.enrichment import fill_context
-from footfall.mart.popularity import popularity_index
+from footfall.mart.enrichment import add_context
+from footfall.mart.nearby import nearby_days
+from footfall.mart.popularity import index_rows, score
 from footfall.sources.inputs import Inputs
 from footfall.staging.events import current_events, event_spans
 
 
+def nearby_of(inputs: Inputs) -> DataFrame:
+    """Day rows of the population around each place."""
+    return nearby_days(inputs.places, inputs.population)
+
+
 def index_of(inputs: Inputs) -> DataFrame:
-    """The crowding index. Wherever this is used, the stored index table would serve as well."""
-    return popularity_index(inputs.places, inputs.population)
+    """The rows of the crowding index. Wherever this is used, the stored index table would serve as well."""
+    return index_rows(score(nearby_of(inputs)))
 
 
 def event_spans_of(inputs: Inputs) -> DataFrame:
@@ -20,6 +26,6 @@ def event_spans_of(inputs: Inputs) -> DataFrame:
     return event_spans(current_events(inputs.listings), inputs.population)
 
 
-def index_in_context(inputs: Inputs) -> DataFrame:
-    """The crowding index with calendar, weather and events."""
-    return fill_context(index_of(inputs), inputs.places, inputs.holidays, inputs.weather, event_spans_of(inputs))
+def scored_in_context(inputs: Inputs) -> DataFrame:
+    """Scored day rows with calendar, weather and events."""
+    return add_context(score(nearby_of(inputs)), inputs.places, inputs.holidays, inputs.weather, event_spans_of(inputs))

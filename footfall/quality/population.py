@@ -12,7 +12,7 @@ from footfall.functions import geo
 from footfall.functions.clock import date_of_hour, hour_number, hour_of_day, seconds_between
 from footfall.functions.measures import head_count
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
-from footfall.staging.hourly import AREA_HOUR, area_hours
+from footfall.staging.hourly import AREA_HOUR, area_days, area_hours
 
 PUBLISHED_COUNTS = ("population_total", *SEX_COUNTS, *AGE_COUNTS)
 
@@ -30,7 +30,8 @@ def spikes(series: DataFrame, ratio: int = 3) -> DataFrame:
         .when(F.try_multiply(now, F.lit(ratio)) <= before, "drop")
     )
     return (
-        series.select(*AREA_HOUR, "population", F.lag("population").over(in_order).alias("previous_population"))
+        area_hours(series)
+        .select(*AREA_HOUR, "population", F.lag("population").over(in_order).alias("previous_population"))
         .withColumn("flag", flag)
         .where(F.col("flag").isNotNull())
     )
@@ -86,7 +87,7 @@ def daily_scorecard(population: DataFrame, areas: DataFrame, late_after: timedel
         (F.sum("rows") - F.sum("located")).alias("n_unlocated"),
         F.sum("late").alias("n_late"),
     )
-    spike_counts = spikes(area_hours(population)).groupBy(*day).agg(F.count("*").alias("n_spikes"))
+    spike_counts = spikes(area_days(population)).groupBy(*day).agg(F.count("*").alias("n_spikes"))
     return (
         days.join(spike_counts, day, "left")
         .join(areas.select("area_id", F.lit(True).alias("registered")), "area_id", "left")

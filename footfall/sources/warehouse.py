@@ -53,7 +53,8 @@ class Table:
     """One stored table. A table that was never written reads as empty.
 
     Every write accepts a ``load_id`` and does nothing if the table has taken that id in before,
-    which makes reruns and replayed stream batches harmless.
+    which makes reruns and replayed stream batches harmless. Rows are shuffled by partition first, so
+    that files are few and full, unless the caller says that they are ``balanced`` already.
     """
 
     def __init__(self, spark: SparkSession, warehouse_folder: str, spec: TableSpec):
@@ -99,13 +100,15 @@ class Table:
         """Add rows, keeping all earlier ones."""
         self._write(rows, load_id, keep=lambda value: True)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, load_id: str | None = None, balanced: bool = False) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, load_id, keep=lambda value: False)
+        self._write(rows, load_id, keep=lambda value: False, balanced=balanced)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str], load_id: str | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[str], load_id: str | None = None, balanced: bool = False
+    ) -> None:
         """Put ``rows`` in the place of the given partitions. The files of the others stay untouched."""
-        self._write(rows, load_id, keep=lambda value: value not in values)
+        self._write(rows, load_id, keep=lambda value: value not in values, balanced=balanced)
 
     def compact(self, values: Collection[str]) -> None:
         """Rewrite partitions that many small loads have fed into full-sized, clustered files."""
@@ -151,22 +154,24 @@ class Table:
         files = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
         return files.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, load_id: str | None, keep: Callable[[str], bool]) -> None:
+    def _write(self, rows: DataFrame, load_id: str | None, keep: Callable[[str], bool], balanced: bool = False) -> None:
         before = self._current()
         if load_id in before.load_ids:
             return
         load = f"load=w{uuid.uuid4().hex}"
-        self._write_files(self._conformed(rows), f"{self.folder.path}/{load}")
+        self._write_files(self._conformed(rows), f"{self.folder.path}/{load}", balanced)
         loads = {old: [value for value in values if keep(value)] for old, values in before.loads.items()}
         loads[load] = self._written_partitions(load)
         load_ids = before.load_ids if load_id is None else [*before.load_ids, load_id]
         self._publish(_Version(before.number + 1, {name: values for name, values in loads.items() if values}, load_ids))
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+    def _write_files(self, rows: DataFrame, path: str, balanced: bool) -> None:
         partition = [self._partition_name] if self.spec.partition_by else []
-        if partition:
+        if self._by_utc_date:
+            rows = rows.withColumn(self._partition_name, self._partition_value())
+        if partition and not balanced:
             # Unlike repartition, a rebalance splits a large date over many tasks and merges small ones.
-            rows = rows.withColumn(self._partition_name, self._partition_value()).hint("rebalance", *partition)
+            rows = rows.hint("rebalance", *partition)
         if partition or self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *self.spec.cluster_by)
         rows.write.partitionBy(*partition).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import geo
-from footfall.functions.clock import LOCAL_ZONE, hour_holding, hour_number, hour_starting_from
+from footfall.functions.clock import LOCAL_ZONE, date_of_hour, hour_holding, hour_of_day, hour_starting_from
 from footfall.operators.picking import greatest_row
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
@@ -44,18 +44,36 @@ def upsert_events(warehouse: Warehouse, listings: DataFrame) -> None:
 
 
 def event_spans(events: DataFrame, period: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Usable events with the numbers of the ``first_hour`` and ``last_hour`` that they overlap.
+    """Usable events with the numbers of the ``first`` and ``last`` local hour that they overlap.
 
-    Spans are cut to the hours that ``period`` has as ``base_date`` and ``base_hour``, so that
-    listing an event's hours stays cheap even if it claims to run for centuries.
+    Spans are cut to the range of ``base_date`` in ``period``, so that listing an event's days stays
+    cheap even if it claims to run for centuries.
     """
-    observed = period.agg(F.struct(F.min(hour_number()).alias("first"), F.max(hour_number()).alias("last"))).scalar()
-    first_hour = F.greatest(hour_holding(F.col("start_time"), zone), "observed.first")
-    last_hour = F.least(hour_starting_from(F.col("end_time"), zone) - 1, "observed.last")
+    day = F.unix_date("base_date").cast("long")
+    observed = period.agg(F.struct((F.min(day) * 24).alias("first"), (F.max(day) * 24 + 23).alias("last"))).scalar()
+    first = F.greatest(hour_holding(F.col("start_time"), zone), "observed.first")
+    last = F.least(hour_starting_from(F.col("end_time"), zone) - 1, "observed.last")
     return (
         events.where("usable")
         .withColumn("observed", observed)
-        .withColumns({"first_hour": first_hour, "last_hour": last_hour})
-        .where(F.isnotnull("observed.first") & (F.col("first_hour") <= F.col("last_hour")))
-        .select("event_id", "event_name", "lng", "lat", "first_hour", "last_hour")
+        .withColumns({"first": first, "last": last})
+        .where("observed.first IS NOT NULL AND first <= last")
+        .select("event_id", "event_name", "lng", "lat", "first", "last")
+    )
+
+
+def event_days(spans: DataFrame) -> DataFrame:
+    """Cut spans at midnight into day rows, with ``first`` and ``last`` as hours of that day."""
+    first, last, midnight = F.col("first"), F.col("last"), F.col("midnight")
+    return (
+        spans.withColumn("midnight", F.explode(F.sequence(first - hour_of_day(first), last, F.lit(24).cast("long"))))
+        .withColumns(
+            {
+                "base_date": date_of_hour(midnight),
+                "first_hour": hour_of_day(midnight),
+                "first": F.greatest(first - midnight, F.lit(0)),
+                "last": F.least(last - midnight, F.lit(23)),
+            }
+        )
+        .drop("midnight")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import head_count
-from footfall.operators.day_rows import fold
+from footfall.operators.day_rows import DAY, fold, per_hour, unfold
 from footfall.operators.joins import union_all
 from footfall.operators.picking import greatest_row
 from footfall.staging.population import FACT_KEY, LOAD_ORDER
@@ -37,22 +37,23 @@ def latest_per_source(population: DataFrame) -> DataFrame:
     return greatest_row(distinct_snapshots, FACT_KEY, LOAD_ORDER, F.count("base_time").alias("n_snapshots"))
 
 
-def area_hours(population: DataFrame) -> DataFrame:
+def area_days(population: DataFrame) -> DataFrame:
     """The series that area analyses build on: the latest usable count of the most trusted source.
 
-    It has ``population`` and its source's ``tier`` per area and hour, so an area's share of it is
-    bounded by the calendar, however many rows the area had.
+    It has day rows of ``population`` and its source's ``tier``, so an area's share of it is bounded
+    by the calendar, however many rows the area had.
     """
     source_rank = F.array_position(F.lit(list(TRUSTED_SOURCES)), F.col("source")).cast("int")
     tier = F.when(source_rank > 0, source_rank).otherwise(len(TRUSTED_SOURCES) + 1)
-    usable = _with_usable_count(population, head_count()).withColumn("trust", -tier)
-    chosen = greatest_row(usable, AREA_HOUR, ["trust", "base_time", "loaded_at", "population"])
-    return chosen.select(*AREA_HOUR, "population", (-F.col("trust")).alias("tier"))
+    offer = F.struct((-tier).alias("trust"), "base_time", "loaded_at", "population")
+    offers = _with_usable_count(population, head_count()).withColumn("best", offer)
+    chosen = fold(offers, ["area_id"], "best", aggregate="max")
+    return chosen.select("area_id", *DAY, "best.population", per_hour("-best[{hour}].trust").alias("tier"))
 
 
-def area_days(series: DataFrame) -> DataFrame:
-    """:func:`area_hours` as day rows, for joins that repeat an area's series many times."""
-    return fold(series, ["area_id"], "population")
+def area_hours(series: DataFrame) -> DataFrame:
+    """:func:`area_days` as hourly rows with each area's in one task, ready for windows over an area."""
+    return unfold(series.repartition("area_id"), "population")
 
 
 def align_feeds(

@@ -13,7 +13,7 @@ from footfall.functions.clock import seconds_between, window_start
 from footfall.functions.measures import head_count, percent_of
 from footfall.mart.clean import clean_nearby_days, clean_sites
 from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
-from footfall.operators.day_rows import DAY, fold, per_hour
+from footfall.operators.day_rows import balanced_by_date, fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
 from footfall.session import materialized
@@ -61,13 +61,9 @@ def keep_nearby_current(
     def take_batch(batch: DataFrame, load_id: str) -> None:
         dates = nearby.partitions_of(batch)
         stored = nearby.read_partitions(dates).withColumnRenamed("population_500m", "population_nearby")
-        days = (
-            fold(stored, PLACE, "population_nearby")
-            .unionByName(nearby_days(places, batch, radius_m))
-            .groupBy(*PLACE, *DAY)
-            .agg(per_hour("sum(population_nearby[{hour}])").alias("population_nearby"))
-        )
-        nearby.replace_partitions(nearby_hours(days), dates, load_id)
+        both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
+        days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), "place_id")
+        nearby.replace_partitions(nearby_hours(days), dates, load_id, balanced=True)
 
     needed = population.select("geom", "base_date", "base_hour", "population_total", "max_population")
     return for_each_batch(needed, warehouse, "nearby-population", take_batch)

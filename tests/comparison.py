@@ -18,7 +18,9 @@ def database(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection.sql("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
         path = Path(tables_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        # Parquet statistics leave NaN out, and DuckDB would otherwise drop range tests on their word.
+        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
