@@ -58,14 +58,12 @@ def scored_hours(mart: DataFrame) -> DataFrame:
 
 
 def typical_crowding(mart: DataFrame) -> DataFrame:
-    """Each place's mean index at the grains ``hour``, ``weekday`` and ``weekday_hour``.
-
-    The coarser grains are rolled up from the finest, so the index rows are aggregated only once.
-    """
+    """Each place's mean index at the grains ``hour``, ``weekday`` and ``weekday_hour``."""
     cell = ("place_id", "day_of_week", "base_hour")
-    cells = scored_hours(mart).groupBy(*cell).agg(F.count("*").alias("n"), F.sum("popularity_index").alias("total"))
-    grains = cells.groupingSets([cell, ("place_id", "day_of_week"), ("place_id", "base_hour")], *cell).agg(
-        F.sum("n").alias("n_rows"), (F.sum("total") / F.sum("n")).alias("mean_index")
+    grains = (
+        scored_hours(mart)
+        .groupingSets([cell, ("place_id", "day_of_week"), ("place_id", "base_hour")], *cell)
+        .agg(F.count("*").alias("n_rows"), F.avg("popularity_index").alias("mean_index"))
     )
     grain = F.when(F.isnull("day_of_week"), "hour").when(F.isnull("base_hour"), "weekday").otherwise("weekday_hour")
     return grains.select("place_id", grain.alias("grain"), "day_of_week", "base_hour", "n_rows", "mean_index")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def earth_centred(lng: Column, lat: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def chord_m(arc_m: float) -> float:
+    """The straight distance between Earth-centred positions that are ``arc_m`` apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
 def grid_index(degrees: Column, cell_degrees: float) -> Column:
     """Index of the map cell that holds a coordinate; a cell owns its west or south edge.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import instant, weekday_name
 from footfall.functions.measures import percent_of
-from footfall.mart.nearby import RADIUS_M, define_nearby_view, nearby_days
+from footfall.mart.nearby import PLACE, RADIUS_M, define_nearby_view, nearby_days
 from footfall.operators.day_rows import balanced_by_date, per_hour, unfold
 from footfall.operators.joins import null_safe_join
 from footfall.sources import tables
@@ -68,7 +68,7 @@ def store_index(
 
     A new peak rescales all of a place's history, so no date can be left as it is.
     """
-    rows = index_rows(balanced_by_date(scored, "place_id"), loaded_at)
+    rows = index_rows(balanced_by_date(scored, PLACE), loaded_at)
     table.replace(rows.select(*table.schema.names), load_id, balanced=True)
     return table.read()
 

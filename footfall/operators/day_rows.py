@@ -51,6 +51,9 @@ def unfold(days: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def balanced_by_date(days: DataFrame, *cluster_by: str) -> DataFrame:
-    """Day rows spread and ordered for a table partitioned by date, so that their hours needn't be."""
-    return days.hint("rebalance", "base_date").sortWithinPartitions("base_date", *cluster_by)
+def balanced_by_date(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Day rows spread and ordered for a table partitioned by date, so that their hours needn't be.
+
+    Ranges give every task the same amount to write, and the files of a date disjoint keys.
+    """
+    return days.repartitionByRange("base_date", *keys).sortWithinPartitions("base_date", *keys)

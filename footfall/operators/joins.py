@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is cut into slices of about this many rows.
-ROWS_PER_SLICE = 2_000
-
 # Bounds the broadcast list of sliced keys. Any key beyond it is joined unsliced, with the same
 # result, and holds less than one in this many of the rows.
 MAX_SLICED_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How finely a salted join cuts: the ``rows`` per slice, and optionally a fixed number of ``tasks``.
+
+    Fix the tasks where little input makes much output, as Spark would merge such slices again.
+    """
+
+    rows: int = 2_000
+    tasks: int | None = None
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
@@ -29,7 +38,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    crowded: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], slicing: Slicing = Slicing()
 ) -> DataFrame:
     """An inner join that spreads the frequent keys of ``crowded`` over many tasks.
 
@@ -41,7 +50,7 @@ def salted_join(
     """
     frequent = F.broadcast(
         crowded.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        .agg(F.ceil(F.count("*") / slicing.rows).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_SLICED_KEYS)
@@ -53,4 +62,6 @@ def salted_join(
     repeated = other.join(frequent, list(keys), "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("_slice")
     )
+    if slicing.tasks:
+        dealt, repeated = (side.repartition(slicing.tasks, *keys, "_slice") for side in (dealt, repeated))
     return dealt.join(repeated, [*keys, "_slice"]).drop("_slice")

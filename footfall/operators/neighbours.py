@@ -1,7 +1,6 @@
 """Counting and linking the neighbours within one set of points, without listing all pairs of a crowd.
 
-Both operators group points into cubes of Earth-centred space and let a cube's bounding box stand
-for its members wherever that gives the exact answer.
+Both operators let a cube's bounding box stand for its members wherever that gives the exact answer.
 """
 
 from __future__ import annotations
@@ -13,43 +12,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import geo
-from footfall.operators.joins import salted_join, union_all
+from footfall.operators.cubes import AXES, POINT, cube_of, farthest_in_box, nearest_in_box, outline, positioned
+from footfall.operators.joins import Slicing, salted_join, union_all
+from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import MARGIN_M, within_radius
 from footfall.session import materialized
 
-# More distinct points than this in a cube half as wide as the radius make a crowd.
-CROWD_SIZE = 128
+# More points than this in a cube half as wide as the radius make a crowd.
+CROWD_SIZE = 256
 
 # Each level cuts a cube's side into this many parts, and so a patch of ground into about its square.
 _CUTS = 4
 
-_AXES = ("x", "y", "z")
-_POINT = ["lng", "lat"]
 
-
-def count_neighbours(
-    points: DataFrame, labels: DataFrame, radius_m: float, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
+def count_neighbours(points: DataFrame, labels: DataFrame, radius_m: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Per ``id`` and ``label``, the ``n`` other ids with that label within the radius.
 
     ``points`` holds distinct valid ``id``, ``lng`` and ``lat``, and ``labels`` distinct ``id`` and
     ``label``; a null label is a label. Ids are neighbours if any of their points are near enough.
-    Only the few ids with several points need their neighbours listed to be counted once.
-    """
-    n_points = points.groupBy("id").agg(F.count("*").alias("n"), *[F.min(axis).alias(axis) for axis in _POINT])
-    settled = n_points.where("n = 1").select("id", *_POINT)
-    scattered = points.join(n_points.where("n > 1"), "id", "left_semi")
 
-    own_labels = materialized(settled.join(labels, "id"), "labelled-points")
-    weights = own_labels.groupBy(*_POINT, "label").agg(F.count("*").alias("n"))
-    around = _weights_around(settled.select(*_POINT).distinct(), weights, radius_m, crowd_size)
-
-    near = within_radius(scattered.withColumnRenamed("id", "other"), points, radius_m).where("id != other")
-    listed = near.selectExpr("stack(2, id, other, other, id) AS (id, other)").distinct()
+    An id's home is its most crowded point. Neighbours from home to home are counted as sums of
+    weights. Only those that an id meets solely through another point are listed, to count them once.
+    """
+    side = radius_m / 2 + MARGIN_M
+    placed = positioned(points).withColumn("cube", cube_of(side))
+    placed = placed.join(placed.groupBy("cube").agg(F.count("*").alias("crowding")), "cube").drop("cube")
+    homes = greatest_row(placed, ["id"], ["crowding", *POINT]).select("id", F.struct(*POINT).alias("home"))
+    points = materialized(placed.join(homes, "id"), "neighbour-points")
+    at_home = F.struct(*POINT) == F.col("home")
+
+    largest = points.agg(F.max("crowding")).first()[0] or 0
+    levels = max(1, math.floor(math.log(largest, _CUTS**2))) if largest > crowd_size else 0
+    slicing = Slicing(crowd_size, 4 * points.sparkSession.sparkContext.defaultParallelism) if levels else Slicing()
+
+    residents = points.where(at_home)
+    own_labels = residents.join(labels, "id")
+    weights = own_labels.groupBy(*POINT, *AXES, "crowding", "label").agg(F.count("*").alias("n"))
+    sides = [side / _CUTS**level for level in range(levels)]
+    around = _weights_around(residents.select(*POINT, *AXES).distinct(), weights, radius_m, sides, slicing)
+
+    outposts = points.where(~at_home).select(F.col("id").alias("other"), F.col("home").alias("other_home"), *POINT)
+    met_away = (
+        within_radius(outposts, points, radius_m, slicing=slicing)
+        .where(_metres("home", "other_home") > radius_m)
+        .selectExpr("stack(2, id, other, other, id) AS (id, other)")
+        .distinct()
+    )
     counts = [
-        settled.join(around, _POINT).select("id", "label", "n"),
+        residents.join(around, POINT).select("id", "label", "n"),
         own_labels.select("id", "label", F.lit(-1).alias("n")),
-        listed.join(labels.withColumnRenamed("id", "other"), "other").select("id", "label", F.lit(1).alias("n")),
+        met_away.join(labels.withColumnRenamed("id", "other"), "other").select("id", "label", F.lit(1).alias("n")),
     ]
     return union_all(counts).groupBy("id", "label").agg(F.sum("n").alias("n")).where("n > 0")
 
@@ -58,101 +70,68 @@ def link_neighbours(points: DataFrame, radius_m: float, same: Sequence[str] = ()
     """Edges ``id``, ``other`` that connect exactly the ids that pairs within the radius would connect.
 
     Points must agree in the ``same`` columns. Cubes are so small that their members are all
-    neighbours, so each member is only tied to the cube's smallest id. A point is tied to that id
-    of a nearby cube as soon as one member is found in range. Edges thus grow linearly.
+    neighbours, so each member is only tied to the cube's smallest id. Two cubes are tied as soon
+    as a member of one finds any member of the other in range. Edges thus grow linearly.
     """
     if radius_m <= MARGIN_M:
         raise ValueError("The radius must be positive.")
-    side = (_chord(radius_m) - MARGIN_M) / math.sqrt(3)
+    side = (geo.chord_m(radius_m) - MARGIN_M) / math.sqrt(3)
     cube = [*same, "cube"]
-    placed = _positioned(points).withColumn("cube", _cube(side))
-    spots = placed.groupBy(*cube, *_POINT, *_AXES).agg(F.min("id").alias("id"))
-    cubes = spots.groupBy(*cube).agg(F.min("id").alias("other"), F.min(F.struct(*_POINT)).alias("at"), _box())
+    placed = materialized(positioned(points).withColumn("cube", cube_of(side)), "linked-points")
+    cubes = materialized(placed.groupBy(*cube).agg(F.min("id").alias("other"), *outline()), "linked-cubes")
+    within = placed.join(cubes.select(*cube, "other"), cube)
 
+    spots = within.select(*same, F.col("other").alias("id"), *POINT, *AXES).distinct()
     probes = (
-        within_radius(cubes.select("*", "at.*"), spots.withColumnRenamed("cube", "own_cube"), 2 * radius_m, same)
-        .where((F.col("own_cube") < F.col("cube")) & (_nearest_in_box() <= radius_m + MARGIN_M))
-        .select(*cube, "id", "other", *_POINT)
+        within_radius(cubes, spots, 2 * radius_m, same)
+        .where((F.col("id") > F.col("other")) & (nearest_in_box() <= radius_m + MARGIN_M))
+        .select(F.struct(*cube).alias("probed"), "id", "other", F.struct(*POINT).alias("spot"))
     )
-    members = spots.select(*[F.col(name).alias(f"member_{name}") for name in (*cube, *_POINT)])
-    in_range = geo.distance_m(*map(F.col, (*_POINT, "member_lng", "member_lat"))) <= radius_m
-    across = probes.join(members, [*[F.col(c) == F.col(f"member_{c}") for c in cube], in_range], "left_semi")
-    return placed.join(cubes, cube).select("id", "other").unionByName(across.select("id", "other"))
+    members = placed.select(F.struct(*cube).alias("holder"), F.struct(*POINT).alias("member")).distinct()
+    in_range = (F.col("probed") == F.col("holder")) & (_metres("spot", "member") <= radius_m)
+    return within.select("id", "other").unionByName(probes.join(members, in_range, "left_semi").select("id", "other"))
 
 
-def _weights_around(probes: DataFrame, weights: DataFrame, radius_m: float, crowd_size: int) -> DataFrame:
+def _weights_around(
+    probes: DataFrame, weights: DataFrame, radius_m: float, sides: Sequence[float], slicing: Slicing
+) -> DataFrame:
     """Per probe point and label, the sum of the weights ``n`` within the radius."""
-    side = radius_m / 2 + MARGIN_M
-    placed = _positioned(weights).withColumn("cube", _cube(side))
-    sizes = placed.groupBy("cube").agg(F.count_distinct(*_POINT).alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-
-    parts = []
-    if largest > crowd_size:
-        crowds = sizes.where(F.col("size") > crowd_size)
-        weights = placed.join(crowds, "cube", "left_anti").select(*weights.columns)
-        crowded = materialized(placed.join(crowds, "cube", "left_semi").drop("cube"), "crowds")
-        levels = max(1, round(math.log(largest, _CUTS**2)))
-        parts += _weights_in_crowds(probes, crowded, radius_m, [side / _CUTS**level for level in range(levels)])
-    parts.append(within_radius(weights, probes, radius_m))
-    found = union_all(part.select(*_POINT, "label", "n") for part in parts)
-    return found.groupBy(*_POINT, "label").agg(F.sum("n").alias("n"))
+    in_crowd = F.col("crowding") > _CUTS**2 if sides else F.lit(False)
+    found = [within_radius(weights.where(~in_crowd).select(*POINT, "label", "n"), probes, radius_m, slicing=slicing)]
+    if sides:
+        found += _weights_in_crowds(probes, materialized(weights.where(in_crowd), "crowds"), radius_m, sides, slicing)
+    parts = union_all(part.select(*POINT, "label", "n") for part in found)
+    return parts.groupBy(*POINT, "label").agg(F.sum("n").alias("n"))
 
 
 def _weights_in_crowds(
-    probes: DataFrame, crowded: DataFrame, radius_m: float, sides: Sequence[float]
+    probes: DataFrame, crowded: DataFrame, radius_m: float, sides: Sequence[float], slicing: Slicing
 ) -> Iterator[DataFrame]:
     """Descend through ever finer cubes, opening only those that a probe's circle cuts through.
 
     A cube that lies wholly inside the circle contributes its totals. The work per probe then
     follows the circle's rim and grows with the square root of the crowd.
     """
-    chord = _chord(radius_m)
+    chord = geo.chord_m(radius_m)
     cut = None
     for side in sides:
-        members = crowded.withColumn("cube", _cube(side))
+        members = crowded.withColumn("cube", cube_of(side))
         if cut is None:
-            cubes = members.groupBy("cube").agg(F.min(F.struct(*_POINT)).alias("at"), _box())
-            met = within_radius(cubes.select("*", "at.*"), _positioned(probes), radius_m + 2 * side)
+            met = within_radius(members.groupBy("cube").agg(*outline()), probes, radius_m + 2 * side, slicing=slicing)
         else:
-            cubes = members.groupBy(_cube(side * _CUTS).alias("parent"), "cube").agg(_box())
-            met = salted_join(cut.withColumnRenamed("cube", "parent"), cubes, ["parent"])
-        reached = met.where(_nearest_in_box() <= chord + MARGIN_M)
-        is_inside = (_farthest_in_box() <= chord - MARGIN_M).alias("inside")
-        reached = materialized(reached.select(*_POINT, *_AXES, "cube", is_inside).hint("rebalance"), "reached-cubes")
+            children = members.groupBy(cube_of(side * _CUTS).alias("parent"), "cube").agg(*outline()).drop(*POINT)
+            met = salted_join(cut.withColumnRenamed("cube", "parent"), children, ["parent"], slicing)
+        is_inside = (farthest_in_box() <= chord - MARGIN_M).alias("inside")
+        in_reach = met.where(nearest_in_box() <= chord + MARGIN_M)
+        reached = materialized(in_reach.select(*POINT, *AXES, "cube", is_inside), "reached-cubes")
         totals = members.groupBy("cube", "label").agg(F.sum("n").alias("n"))
-        yield salted_join(reached.where("inside").select(*_POINT, "cube"), totals, ["cube"])
+        yield salted_join(reached.where("inside").select(*POINT, "cube"), totals, ["cube"], slicing)
         cut = reached.where("NOT inside").drop("inside")
 
-    singles = members.select("cube", "label", "n", *[F.col(axis).alias(f"member_{axis}") for axis in _POINT])
-    pairs = salted_join(cut.select(*_POINT, "cube"), singles, ["cube"])
-    yield pairs.where(geo.distance_m(*map(F.col, (*_POINT, "member_lng", "member_lat"))) <= radius_m)
-
-
-def _chord(arc_m: float) -> float:
-    return 2 * geo.EARTH_RADIUS_M * math.sin(min(arc_m / (2 * geo.EARTH_RADIUS_M), math.pi / 2))
-
-
-def _positioned(points: DataFrame) -> DataFrame:
-    return points.withColumns(dict(zip(_AXES, geo.earth_centred(F.col("lng"), F.col("lat")))))
-
-
-def _cube(side: float) -> Column:
-    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
-
-
-def _box() -> Column:
-    """Aggregate: the bounding box of positions."""
-    return F.expr(f"struct({', '.join(f'min({a}) AS low_{a}, max({a}) AS high_{a}' for a in _AXES)}) AS box")
-
-
-def _nearest_in_box() -> Column:
-    return _length("greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0D)")
-
-
-def _farthest_in_box() -> Column:
-    return _length("greatest({axis} - box.low_{axis}, box.high_{axis} - {axis})")
+    singles = members.select("cube", "label", "n", F.struct(*POINT).alias("member"))
+    pairs = salted_join(cut.select(*POINT, "cube"), singles, ["cube"], slicing).withColumn("probe", F.struct(*POINT))
+    yield pairs.where(_metres("probe", "member") <= radius_m)
 
 
-def _length(component: str) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow({component.format(axis=axis)}, 2)' for axis in _AXES)})")
+def _metres(point: str, other: str) -> Column:
+    return geo.distance_m(*[F.col(f"{name}.{axis}") for name in (point, other) for axis in POINT])

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import geo
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import Slicing, salted_join
 
-_CELL = ["_cell_x", "_cell_y", "_cell_z"]
+_AXES = ("_x", "_y", "_z")
+_CELL = [f"_cell{axis}" for axis in _AXES]
 
 # Keeps a pair at exactly the radius inside the searched cells despite floating-point error.
 MARGIN_M = 0.001
 
 
-def within_radius(centres: DataFrame, points: DataFrame, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
+def within_radius(
+    centres: DataFrame, points: DataFrame, radius_m: float, same: Sequence[str] = (), slicing: Slicing = Slicing()
+) -> DataFrame:
     """Pair each row of ``centres`` with every row of ``points`` at most ``radius_m`` away.
 
     Both sides have ``lng`` and ``lat``; invalid coordinates match nothing. Rows must also agree
@@ -32,21 +35,25 @@ def within_radius(centres: DataFrame, points: DataFrame, radius_m: float, same:
     if radius_m < 0:
         raise ValueError("The radius must not be negative.")
     lng, lat = F.col("lng"), F.col("lat")
-    valid = geo.is_valid(lng, lat)
-    position = [axis / (2 * (radius_m + MARGIN_M)) for axis in geo.earth_centred(lng, lat)]
+    valid, position = geo.is_valid(lng, lat), dict(zip(_AXES, geo.earth_centred(lng, lat)))
+    centres, points = (side.where(valid).withColumns(position) for side in (centres, points))
 
-    homed = points.where(valid).withColumns({cell: F.floor(axis) for cell, axis in zip(_CELL, position)})
-    corners = {cell: F.floor(position[bit] - 0.5) + F.getbit("_corner", F.lit(bit)) for bit, cell in enumerate(_CELL)}
+    side = 2 * (radius_m + MARGIN_M)
+    homed = points.selectExpr("*", *[f"floor({axis} / {side}D) AS _cell{axis}" for axis in _AXES])
+    corners = [f"floor({axis} / {side}D - 0.5D) + getbit(_corner, {n}) AS _cell{axis}" for n, axis in enumerate(_AXES)]
     searching = (
-        centres.where(valid)
-        .withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .withColumns(corners)
-        .drop("_corner")
-        .withColumnsRenamed({"lng": "centre_lng", "lat": "centre_lat"})
+        centres.selectExpr("*", "explode(sequence(0, 7)) AS _corner")
+        .selectExpr("* EXCEPT (_corner)", *corners)
+        .withColumnsRenamed({name: f"centre_{name}" for name in ("lng", "lat", *_AXES)})
     )
+
+    # The chord settles nearly every candidate, which leaves trigonometry to those right on the rim.
+    chord = F.expr(f"sqrt({' + '.join(f'({a} - centre_{a}) * ({a} - centre_{a})' for a in _AXES)})")
+    distance = geo.distance_m(F.col("centre_lng"), F.col("centre_lat"), lng, lat)
+    limit = geo.chord_m(radius_m)
     return (
-        salted_join(searching, homed, [*same, *_CELL])
-        .drop(*_CELL)
-        .withColumn("distance_m", geo.distance_m(F.col("centre_lng"), F.col("centre_lat"), lng, lat))
-        .where(F.col("distance_m") <= radius_m)
+        salted_join(searching, homed, [*same, *_CELL], slicing)
+        .where((chord <= limit + MARGIN_M) & ((chord < limit - MARGIN_M) | (distance <= radius_m)))
+        .drop(*_CELL, *_AXES, *[f"centre_{axis}" for axis in _AXES])
+        .withColumn("distance_m", distance)
     )

@@ -62,7 +62,7 @@ def keep_nearby_current(
         dates = nearby.partitions_of(batch)
         stored = nearby.read_partitions(dates).withColumnRenamed("population_500m", "population_nearby")
         both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
-        days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), "place_id")
+        days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), PLACE)
         nearby.replace_partitions(nearby_hours(days), dates, load_id, balanced=True)
 
     needed = population.select("geom", "base_date", "base_hour", "population_total", "max_population")

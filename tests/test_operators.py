@@ -54,7 +54,7 @@ def test_salted_join_equals_the_plain_join(spark, monkeypatch, max_sliced_keys):
     monkeypatch.setattr(joins, "MAX_SLICED_KEYS", max_sliced_keys)
     crowded = frame(spark, "key int, a int", [(key, n) for key, size in ((1, 90), (2, 25), (3, 1), (None, 40)) for n in range(size)])
     other = frame(spark, "key int, b int", [(1, 1), (1, 1), (1, 2), (2, 3), (3, 4), (4, 5), (None, 6)])
-    assert values(joins.salted_join(crowded, other, ["key"], rows_per_slice=10)) == values(crowded.join(other, "key"))
+    assert values(joins.salted_join(crowded, other, ["key"], joins.Slicing(rows=10))) == values(crowded.join(other, "key"))
 
 
 def test_day_rows_round_trip_with_odd_hours(spark):
