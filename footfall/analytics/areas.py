@@ -8,13 +8,14 @@ from operator import add, and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import ratio_to_positive
+from footfall.functions.measures import correlation, ratio_to_positive
 from footfall.mart.enrichment import distinct_rides
 from footfall.mart.nearby import RADIUS_M
 from footfall.operators.day_rows import DAY, fold, sum_days, unfold
 from footfall.operators.joins import salted_join
 from footfall.operators.proximity import within_radius
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
+from footfall.staging.hourly import AREA_HOUR, area_days
 from footfall.staging.population import area_centres
 
 DIMENSIONS = {"sex": SEX_COUNTS, "age": AGE_COUNTS}
@@ -49,18 +50,16 @@ def spend_correlation(series: DataFrame, spend: DataFrame) -> DataFrame:
 
     Only hours that both sides have are paired. The correlation is null if either side is constant.
     """
-    payments = spend.where(F.isnotnull("category") & F.isnotnull("amount_won")).withColumnRenamed("amount_won", "spend")
-    paired = fold(payments, ["area_id", "category"], "spend").join(series, ["area_id", *DAY])
-    varies = (F.min("population") < F.max("population")) & (F.min("spend") < F.max("spend"))
-    pearson = F.try_divide(F.covar_pop("population", "spend"), F.stddev_pop("population") * F.stddev_pop("spend"))
     return (
-        unfold(paired, "spend")
-        .where(F.isnotnull("population"))
+        spend.where("category IS NOT NULL AND amount_won IS NOT NULL")
+        .groupBy(*AREA_HOUR, "category")
+        .agg(F.sum("amount_won").alias("spend"))
+        .join(series, list(AREA_HOUR))
         .groupBy("area_id", "category")
         .agg(
             F.count("*").alias("n_hours"),
             F.sum("spend").alias("amount_won"),
-            F.when(varies, pearson).alias("correlation"),
+            correlation("population", "spend").alias("correlation"),
         )
     )
 
@@ -71,7 +70,7 @@ def station_profiles(
     """Per station and hour of day, the mean riders against the population of the areas around it."""
     entrances = ridership.select("station_id", "geom.lng", "geom.lat").distinct()
     around = within_radius(entrances, area_centres(areas), radius_m).select("station_id", "area_id").distinct()
-    crowds = sum_days(salted_join(around, series, ["area_id"]), ["station_id"], "population")
+    crowds = sum_days(salted_join(around, area_days(series), ["area_id"]), ["station_id"], "population")
     rides = fold(distinct_rides(ridership), ["station_id"], "riders")
     riders_when_observed = F.sum(F.when(F.isnotnull("population"), F.col("riders")))
     return (

@@ -10,6 +10,7 @@ from footfall.operators.day_rows import sum_days, unfold
 from footfall.operators.joins import salted_join
 from footfall.operators.polygons import inside_polygons
 from footfall.session import materialized
+from footfall.staging.hourly import area_days
 from footfall.staging.places import place_points, place_ratings
 from footfall.staging.population import area_centres
 
@@ -22,8 +23,8 @@ def member_areas(districts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def district_hours(series: DataFrame, members: DataFrame) -> DataFrame:
     """The ``population`` and ``n_areas`` per district and hour. Overlapping districts each count an area."""
-    days = sum_days(salted_join(members, series, ["area_id"]), ["district_id", "kind"], "population", count_as="n_areas")
-    hourly = unfold(days, "population")
+    shares = salted_join(members, area_days(series), ["area_id"])
+    hourly = unfold(sum_days(shares, ["district_id", "kind"], "population", count_as="n_areas"), "population")
     return hourly.select("district_id", "base_date", "base_hour", "kind", "population", "n_areas")
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import date_and_hour, hour_number
 from footfall.functions.measures import band, nan_to_null, ratio_to_positive
 from footfall.mart.adjustment import CONTEXT_FACTORS, UNKNOWN, with_context_levels
 from footfall.mart.nearby import RADIUS_M
-from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.operators.day_rows import cut_at_midnight
 from footfall.operators.joins import salted_join
 from footfall.operators.proximity import within_radius
 from footfall.session import materialized
-from footfall.staging.events import event_days
 from footfall.staging.places import place_types
 from footfall.staging.population import area_centres
 
@@ -77,24 +77,25 @@ def event_effects(
     """Per usable event, the population of the area-hours it touches against what was to be expected.
 
     The expectation is the area's mean at that weekday and hour over the weeks in which no event
-    touched it. Hours for which there is no such week are left out.
+    touched it. Hours for which there is no such week are left out. An event's hours of one day
+    travel as a bit mask, so they are never listed.
     """
-    area_day = ["area_id", *DAY]
+    area_day = ["area_id", "base_date"]
     near = within_radius(spans, area_centres(areas), radius_m).select("event_id", "area_id", "first", "last")
-    touches = materialized(event_days(near), "event-touches")
-    touched = touches.groupBy(*area_day).agg(per_hour("bool_or({hour} BETWEEN first AND last)").alias("touched"))
-    expected = per_hour(
-        "avg(if(touched[{hour}], NULL, population[{hour}])) OVER (PARTITION BY area_id, weekday, first_hour)"
-    )
+    mask = "shiftleft(2, int(last)) - shiftleft(1, int(first)) AS hours"
+    touches = materialized(cut_at_midnight(near).selectExpr("event_id", *area_day, mask), "event-touches")
+    is_touched = F.expr("getbit(hours, base_hour) <=> 1")
+    same_time_of_week = Window.partitionBy("area_id", F.weekday("base_date"), "base_hour")
     compared = (
-        series.join(touched, area_day, "left")
-        .withColumn("weekday", F.weekday("base_date"))
-        .withColumn("expected", expected)
-        .where(F.isnotnull("touched"))
+        series.withColumns(date_and_hour(hour_number()))
+        .join(touches.groupBy(*area_day).agg(F.bit_or("hours").alias("hours")), area_day, "left")
+        .withColumn("expected", F.avg(F.when(~is_touched, F.col("population"))).over(same_time_of_week))
+        .where(is_touched & F.isnotnull("expected"))
+        .drop("hours")
     )
     totals = (
-        unfold(salted_join(touches, compared, area_day), "expected")
-        .where("base_hour BETWEEN first AND last AND population IS NOT NULL")
+        salted_join(touches, compared, area_day)
+        .where(is_touched)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("n_area_hours"),

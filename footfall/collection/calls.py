@@ -35,16 +35,25 @@ def outcome() -> Column:
     )
 
 
+def answered_calls(calls: DataFrame, *sources: str) -> DataFrame:
+    """The calls of the given sources, or of all, that got a status below 400, whatever their body."""
+    wanted = calls.where(F.col("source").isin(*sources)) if sources else calls
+    return wanted.where("http_status < 400")
+
+
 def ok_calls(calls: DataFrame, *sources: str) -> DataFrame:
     """The calls of the given sources, or of all, that were answered with a JSON object."""
-    wanted = calls.where(F.col("source").isin(*sources)) if sources else calls
-    return wanted.where((F.col("http_status") < 400) & is_json_object(F.col("body")))
+    return answered_calls(calls, *sources).where(is_json_object(F.col("body")))
+
+
+def once_each(calls: DataFrame) -> DataFrame:
+    """Each call's target, time and body once, however often it was delivered."""
+    return calls.select("response_id", "manifest_id", "source", "name", "collected_at", "body").distinct()
 
 
 def payloads(calls: DataFrame, *sources: str) -> DataFrame:
-    """The ok calls, each once however often it was delivered."""
-    columns = ("response_id", "manifest_id", "source", "name", "collected_at", "body")
-    return ok_calls(calls, *sources).select(*columns).distinct()
+    """The ok calls, each once."""
+    return once_each(ok_calls(calls, *sources))
 
 
 def with_outcome(calls: DataFrame, key_pattern: str = SERVICE_KEY_PATTERN) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from footfall.collection import calls
 from footfall.collection.planning import Endpoints, targets, with_requests
 from footfall.collection.raw import RAW_TABLES, append_raw
 from footfall.functions.clock import instant
-from footfall.session import materialized
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
 from footfall.sources.transport import Transport
@@ -61,10 +62,13 @@ def run_collection(
     fetched = fetch(manifests, run_time, transport, endpoints)
     is_ok = F.col("outcome") == "ok"
 
+    # The archive comes first, because the raw tables can be repaired from it after a stop.
     archive.append(fetched.where(is_ok))
-    for source in RAW_TABLES:
-        append_raw(warehouse, fetched.where(is_ok), source)
-    warehouse.table(tables.FAILED_CALLS).append(calls.dead_letters(fetched))
+    side_by_side(
+        warehouse.spark,
+        *[partial(append_raw, warehouse, fetched.where(is_ok), source) for source in RAW_TABLES],
+        lambda: warehouse.table(tables.FAILED_CALLS).append(calls.dead_letters(fetched)),
+    )
 
     results = fetched.groupBy("manifest_id").agg(
         F.count_if(is_ok & (F.col("source") == calls.PLACE_SEARCH)).alias("places_ok"),

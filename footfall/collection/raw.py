@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH
+from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH, once_each
 from footfall.functions.clock import utc_date
 from footfall.functions.payload import first_place_id
 from footfall.operators.joins import union_all
-from footfall.session import materialized
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import LoadId, Warehouse
 
 RAW_TABLES = {PLACE_SEARCH: tables.PLACES_RAW, AREA_POPULATION: tables.POPULATION_RAW}
 
@@ -31,9 +32,14 @@ def raw_rows(payloads: DataFrame, source: str) -> DataFrame:
     )
 
 
-def append_raw(warehouse: Warehouse, payloads: DataFrame, source: str, load_id: str | None = None) -> None:
-    """Append one source's ok calls to its raw table, one row each."""
-    warehouse.table(RAW_TABLES[source]).append(raw_rows(payloads, source), load_id)
+def append_raw(
+    warehouse: Warehouse, payloads: DataFrame, source: str, load_id: LoadId | None = None, in_time_order: bool = False
+) -> None:
+    """Append one source's ok calls to its raw table, one row each.
+
+    Calls that are read roughly ``in_time_order`` reach their date partitions without a shuffle.
+    """
+    warehouse.table(RAW_TABLES[source]).append(raw_rows(payloads, source), load_id, balanced=in_time_order)
 
 
 def replay(
@@ -58,15 +64,16 @@ def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, e
     look alike and one stored row, two are appended. A second recovery finds nothing missing.
     """
     counts = ("n_archived", "n_before", "n_recovered", "n_after")
-    counted = []
-    for source, spec in RAW_TABLES.items():
-        table = warehouse.table(spec)
-        archived = raw_rows(archive.read([source], start, end).distinct(), source)
-        before = table.read(start, end)
-        missing = materialized(archived.exceptAll(before), "missing-raw-rows")
+
+    def repair(source: str) -> DataFrame:
+        table = warehouse.table(RAW_TABLES[source])
+        archived, before = archive.read([source], start, end), table.read(start, end)
+        missing = materialized(raw_rows(once_each(archived), source).exceptAll(before), "missing-raw-rows")
         table.append(missing)
+        states = (archived.select("response_id", "collected_at").distinct(), before, missing, table.read(start, end))
         day = (F.lit(source).alias("source"), utc_date(F.col("collected_at")).alias("utc_date"))
-        states = zip(counts, (archived, before, missing, table.read(start, end)))
-        counted += [rows.select(*day, F.lit(count).alias("counted_as")) for count, rows in states]
+        return union_all(rows.select(*day, F.lit(count).alias("counted_as")) for count, rows in zip(counts, states))
+
+    counted = side_by_side(warehouse.spark, *[partial(repair, source) for source in RAW_TABLES])
     totals = [F.count_if(F.col("counted_as") == count).alias(count) for count in counts]
     return union_all(counted).groupBy("source", "utc_date").agg(*totals)

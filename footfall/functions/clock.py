@@ -1,4 +1,4 @@
-"""Instants, wall clocks and the local calendar.
+"""Instants and the local calendar.
 
 Raw data is filed by UTC date. ``base_date`` and ``base_hour`` are wall-clock time in the zone of
 the business.
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "+09:00"
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
@@ -35,10 +34,10 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_WITH_OFFSET), with_seconds.try_cast("timestamp"))
 
 
-def wall_clock(time: Column, zone: str) -> Column:
-    """What a clock in ``zone`` shows at an instant, as a timestamp without zone."""
+def utc_text(time: Column) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, without its fraction."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch))
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
 def utc_date(time: Column) -> Column:
@@ -71,6 +70,11 @@ def hour_of_day(number: Column) -> Column:
     return F.pmod(number, F.lit(24)).cast("long")
 
 
+def date_and_hour(number: Column) -> dict[str, Column]:
+    """The columns ``base_date`` and ``base_hour`` of an :func:`hour_number`."""
+    return {"base_date": date_of_hour(number), "base_hour": hour_of_day(number)}
+
+
 def hour_holding(time: Column, zone: str = LOCAL_ZONE) -> Column:
     """The :func:`hour_number` of the last local hour that starts at or before an instant."""
     return F.floor(F.unix_seconds(F.from_utc_timestamp(time, zone)) / 3_600)

@@ -1,4 +1,4 @@
-"""Points and distances. A point is ``struct<lng:double,lat:double>`` in degrees."""
+"""Points and distances. A point is ``struct<lng:double,lat:double>`` in degrees; arguments name columns."""
 
 from __future__ import annotations
 
@@ -11,42 +11,31 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_008.8
 
 
-def point(lng: Column, lat: Column) -> Column:
-    """A point from its coordinates, longitude first. The coordinates are not checked."""
-    return F.struct(lng.alias("lng"), lat.alias("lat"))
-
-
-def is_valid(lng: Column | str, lat: Column | str) -> Column:
+def is_valid(lng: str = "lng", lat: str = "lat") -> Column:
     """Whether the coordinates lie on the globe; null if one is missing.
 
     Spark orders NaN above every number, so the range test rejects it too.
     """
-    lng, lat = (F.col(c) if isinstance(c, str) else c for c in (lng, lat))
-    return lng.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
+    return F.expr(f"{lng} >= -180D AND {lng} <= 180D AND {lat} >= -90D AND {lat} <= 90D")
 
 
-def valid_point(lng: Column, lat: Column) -> Column:
-    """A point from valid coordinates, else null."""
-    return F.when(is_valid(lng, lat), point(lng, lat))
+def valid_point() -> Column:
+    """The point of a row's ``lng`` and ``lat`` if they are valid, else null."""
+    return F.when(is_valid(), F.struct("lng", "lat"))
 
 
-def distance_m(lng_a: Column, lat_a: Column, lng_b: Column, lat_b: Column) -> Column:
+def distance_m(lng_a: str, lat_a: str, lng_b: str, lat_b: str) -> Column:
     """Great-circle distance in metres by the haversine formula; null if a coordinate is."""
-    along = F.sin(F.radians(lat_b - lat_a) / 2)
-    across = F.sin(F.radians(lng_b - lng_a) / 2)
-    haversine = F.pow(along, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(across, 2)
-    complete = (lng_a + lat_a + lng_b + lat_b).isNotNull()
-    return F.when(complete, 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
-
-
-def earth_centred(lng: Column, lat: Column) -> tuple[Column, Column, Column]:
-    """Cartesian coordinates in metres from the Earth's centre, free of date-line and pole seams."""
-    from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    return (
-        from_axis * F.cos(F.radians(lng)),
-        from_axis * F.sin(F.radians(lng)),
-        EARTH_RADIUS_M * F.sin(F.radians(lat)),
-    )
+    along, across = f"sin(radians({lat_b} - {lat_a}) / 2)", f"sin(radians({lng_b} - {lng_a}) / 2)"
+    haversine = f"pow({along}, 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow({across}, 2)"
+    arc = f"2 * {EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1D)))"
+    return F.expr(f"if(isnull({lng_a} + {lat_a} + {lng_b} + {lat_b}), NULL, {arc})")
+
+
+def earth_centred() -> list[Column]:
+    """A row's position in metres from the Earth's centre along three axes, free of date-line and pole seams."""
+    shares = ("cos(radians(lat)) * cos(radians(lng))", "cos(radians(lat)) * sin(radians(lng))", "sin(radians(lat))")
+    return [F.expr(f"{EARTH_RADIUS_M}D * {share}") for share in shares]
 
 
 def chord_m(arc_m: float) -> float:

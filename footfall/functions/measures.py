@@ -36,3 +36,9 @@ def band(value: Column, cuts: Sequence[float], labels: Sequence[str]) -> Column:
     for cut, below in zip(cuts, labels):
         label = label.when(value < cut, below)
     return label.otherwise(labels[-1])
+
+
+def correlation(one: str, other: str) -> Column:
+    """Aggregate: the Pearson correlation of two columns without nulls; null if either is constant."""
+    varies = (F.min(one) < F.max(one)) & (F.min(other) < F.max(other))
+    return F.when(varies, F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other)))

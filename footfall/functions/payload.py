@@ -7,22 +7,16 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_footfall_end_of_payload"
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether text is exactly one complete JSON object. Never null.
-
-    Spark's parsers stop after the first value and accept whatever follows it. Parsing the text
-    as the first element of a list, with a marker as the second, makes them read to the end.
-    """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    marks = F.from_json(marked, f"array<struct<{_END_MARK}:boolean>>", _STRICT_JSON)[_END_MARK]
-    only_second_marked = marks.eqNullSafe(F.array(F.lit(None).cast("boolean"), F.lit(True)))
-    return text.isNotNull() & text.rlike(r"^[ \t\r\n]*\{") & only_second_marked
+    """Whether text is exactly one complete JSON object. Never null."""
+    only_second_marked = F.expr(f"array(struct(CAST(NULL AS boolean) AS {_END_MARK}), struct(true AS {_END_MARK}))")
+    return _parse_to_the_end(text, {}).eqNullSafe(only_second_marked)
 
 
 def parse_paths(json: Column, types: Mapping[str, DataType]) -> Column:
@@ -44,12 +38,16 @@ def at_path(parsed: Column, path: str) -> Column:
     return reduce(lambda struct, name: struct.getField(name), path.split("."), parsed)
 
 
-def list_elements(json: Column, path: str) -> Column:
-    """The elements of the list at a dotted path, each as JSON text.
+def list_elements(text: Column, path: str) -> Column:
+    """The elements of the list at a dotted path as JSON texts; null unless :func:`is_json_object` holds.
 
     Elements are parsed one by one afterwards, so that a misshapen one cannot spoil the others.
     """
-    return at_path(parse_paths(json, {path: ArrayType(StringType())}), path)
+
+    def if_complete(parsed: Column) -> Column:
+        return F.when(parsed[_END_MARK] == F.expr("array(NULL, true)"), at_path(parsed[0], path))
+
+    return F.transform(F.array(_parse_to_the_end(text, {path: ArrayType(StringType())})), if_complete)[0]
 
 
 def first_place_id(json: Column) -> Column:
@@ -57,6 +55,16 @@ def first_place_id(json: Column) -> Column:
     return parse_paths(F.get(list_elements(json, "places"), 0), {"id": StringType()})["id"]
 
 
+def _parse_to_the_end(text: Column, types: Mapping[str, DataType]) -> Column:
+    """Parse text as the first element of a list whose second is a marker.
+
+    Spark's parsers stop after the first value and accept whatever follows it. They reach the marker
+    only if nothing is missing from the text and nothing trails it.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    return F.from_json(marked, ArrayType(_schema_of({**types, _END_MARK: BooleanType()})), _STRICT_JSON)
+
+
 def _schema_of(types: Mapping[str, DataType]) -> StructType:
     leaves: dict[str, DataType] = {}
     branches: dict[str, dict[str, DataType]] = {}

@@ -23,6 +23,11 @@ def quote_path(text: Column) -> Column:
     return encoded
 
 
+def unquote_path(text: Column) -> Column:
+    """Undo the percent-encoding of a URL path, such as the file names that Spark reports."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def redact(text: Column, secret_pattern: str) -> Column:
     """Blank out every match of a regular expression."""
     return F.regexp_replace(text, secret_pattern, REDACTED)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import band
 from footfall.mart.enrichment import add_transit
+from footfall.mart.nearby import PLACE
 from footfall.mart.popularity import index_rows
 from footfall.mart.surroundings import nearby_place_counts
+from footfall.operators.day_rows import DAY
 from footfall.staging.places import place_ratings
 
 UNKNOWN = "unknown"
@@ -37,16 +39,22 @@ def with_context_levels(in_context: DataFrame) -> DataFrame:
     return in_context.withColumns({**levels, "event": F.when(F.col("n_events") > 0, "yes").otherwise("no")})
 
 
-def with_all_levels(in_context: DataFrame, places: DataFrame, ridership: DataFrame) -> DataFrame:
-    """Unfold scored day rows that have their context into index rows with a level for all seven factors."""
+def with_factor_values(in_context: DataFrame, places: DataFrame, ridership: DataFrame) -> DataFrame:
+    """Scored day rows that have their context, cut down to the index and what its seven factors grade."""
     n_pois = nearby_place_counts(places, by_type=False).drop("poi_type")
     traits = place_ratings(places).join(n_pois, "place_id")
+    values = ["day_type", "weather", "n_events", *[column for column, _ in GRADED_FACTORS.values()]]
+    days = add_transit(in_context, places, ridership).join(traits, "place_id", "left")
+    return days.select(*PLACE, *DAY, "population_nearby", "peak_population", *values)
+
+
+def with_all_levels(factor_days: DataFrame) -> DataFrame:
+    """Unfold :func:`with_factor_values` into index rows with a level for all seven factors."""
     grades = {
         factor: F.coalesce(band(F.col(column), cuts, ("low", "mid", "high")), F.lit(UNKNOWN))
         for factor, (column, cuts) in GRADED_FACTORS.items()
     }
-    days = add_transit(in_context, places, ridership).join(traits, "place_id", "left")
-    return with_context_levels(index_rows(days)).withColumns(grades)
+    return with_context_levels(index_rows(factor_days)).withColumns(grades)
 
 
 def estimate_multipliers(levelled: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions import geo
 from footfall.functions.measures import head_count
 from footfall.mart.nearby import PLACE, RADIUS_M
 from footfall.mart.popularity import score, store_index
 from footfall.operators.day_rows import sum_days
 from footfall.operators.proximity import within_radius
+from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
-from footfall.staging.hourly import area_days
-from footfall.staging.places import current_sites, own_point
+from footfall.staging.hourly import area_days, area_series
+from footfall.staging.places import current_sites, has_valid_point
 from footfall.staging.population import area_centres, locate
 
 
@@ -27,14 +27,14 @@ def clean_nearby_days(
     places: DataFrame, population: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Day rows of ``population_nearby`` and ``n_areas`` that no repeated input row can inflate."""
-    located = area_days(population).withColumnRenamed("population", "population_nearby").join(area_centres(areas), "area_id")
-    return sum_days(within_radius(clean_sites(places), located, radius_m), PLACE, "population_nearby", count_as="n_areas")
+    located = area_days(area_series(population)).join(area_centres(areas), "area_id")
+    days = sum_days(within_radius(clean_sites(places), located, radius_m), PLACE, "population", count_as="n_areas")
+    return days.withColumnRenamed("population", "population_nearby")
 
 
 def unusable_places(places: DataFrame) -> DataFrame:
     """The master rows that the clean index can't use, each with its ``reason``."""
-    has_point = geo.is_valid(own_point()["lng"], own_point()["lat"]).eqNullSafe(True)
-    reason = F.when(F.isnull("place_id"), "no_place_id").when(~has_point, "no_valid_point")
+    reason = F.when(F.isnull("place_id"), "no_place_id").when(~has_valid_point(), "no_valid_point")
     return places.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
@@ -54,7 +54,11 @@ def build_clean_mart(
     warehouse: Warehouse, places: DataFrame, population: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Set unusable rows aside and replace the clean index table. Returns it as stored."""
-    warehouse.table(tables.UNUSABLE_PLACES).replace(unusable_places(places))
-    warehouse.table(tables.UNUSABLE_POPULATION).replace(unusable_population(population, areas))
-    scored = score(clean_nearby_days(places, population, areas, radius_m))
-    return store_index(warehouse.table(tables.CLEAN_POPULARITY), scored)
+    mart = warehouse.table(tables.CLEAN_POPULARITY)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.table(tables.UNUSABLE_PLACES).replace(unusable_places(places)),
+        lambda: warehouse.table(tables.UNUSABLE_POPULATION).replace(unusable_population(population, areas)),
+        lambda: store_index(mart, score(clean_nearby_days(places, population, areas, radius_m))),
+    )
+    return mart.read()

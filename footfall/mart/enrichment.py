@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.functions.payload import evaluated_once
 from footfall.functions.text import joined_names
 from footfall.mart.nearby import RADIUS_M
-from footfall.operators.day_rows import DAY, fold, per_hour, sum_days
+from footfall.operators.day_rows import DAY, cut_at_midnight, fold, per_hour, sum_days
+from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
-from footfall.staging.events import event_days
 from footfall.staging.places import place_points
 
 WEATHER_RADIUS_M = 5_000.0
@@ -22,12 +23,15 @@ WEATHER_MAX_AGE_HOURS = 3
 
 
 def add_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add ``is_holiday``, ``holiday_name`` and ``day_type`` to any rows that have a ``base_date``."""
+    """Add ``is_holiday``, ``holiday_name`` and ``day_type`` to any rows that have a ``base_date``.
+
+    The calendar is broadcast: with one row per date it cannot exceed 366 rows a year.
+    """
     calendar = holidays.groupBy("base_date").agg(
         F.lit(True).alias("is_holiday"), joined_names(F.collect_set("holiday_name")).alias("holiday_name")
     )
     return (
-        rows.join(calendar, "base_date", "left")
+        rows.join(F.broadcast(calendar), "base_date", "left")
         .fillna({"is_holiday": False})
         .withColumn("day_type", clock.day_type(F.col("base_date"), F.col("is_holiday")))
     )
@@ -45,22 +49,24 @@ def weather_days(
 ) -> DataFrame:
     """Day rows per weather zone with the latest recent reading at the start of each hour.
 
-    A reading is offered to the few hours that it can serve. That turns the as-of join into an
-    aggregate and an equi-join, with no window over a zone's whole history.
+    Only the last reading before each full hour can ever be the latest, and it serves a few hours.
+    A day thus chooses among a few dozen offers, and the as-of join needs no window over a zone.
     """
-    observed_at, hour = F.col("observed_at"), F.col("hour")
-    first, last = clock.hour_starting_from(observed_at, zone), clock.hour_holding(observed_at, zone) + max_age_hours
-    offers = (
-        readings.where(F.isnotnull("weather"))
-        .select(
-            "zone_id",
-            F.struct("observed_at", "reading_id", "weather", "temperature_c").alias("reading"),
-            F.explode(F.when(first <= last, F.sequence(first, last))).alias("hour"),
-        )
-        .withColumns({"base_date": clock.date_of_hour(hour), "base_hour": clock.hour_of_day(hour)})
+    observed_at = F.col("observed_at")
+    usable = readings.where("weather IS NOT NULL").withColumn("first", clock.hour_starting_from(observed_at, zone))
+    spans = (
+        greatest_row(usable, ["zone_id", "first"], ["observed_at", "reading_id", "weather", "temperature_c"])
+        .withColumn("last", clock.hour_holding(observed_at, zone) + max_age_hours)
+        .where("first <= last")
+    )
+    latest = F.transform(F.expr("sequence(0, 23)"), lambda hour: F.array_max(_covering("offers", hour)))
+    return (
+        cut_at_midnight(spans)
+        .groupBy("zone_id", *DAY)
+        .agg(F.collect_list(F.struct("observed_at", "weather", "temperature_c", "first", "last")).alias("offers"))
+        .withColumn("reading", evaluated_once(latest))
+        .select("zone_id", *DAY, "reading.observed_at", "reading.weather", "reading.temperature_c")
     )
-    latest = fold(offers, ["zone_id"], "reading", aggregate="max")
-    return latest.select("zone_id", *DAY, "reading.observed_at", "reading.weather", "reading.temperature_c")
 
 
 def add_weather(
@@ -79,17 +85,18 @@ def add_weather(
 def add_events(days: DataFrame, places: DataFrame, spans: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """Add, per hour, the ``n_events`` nearby spans that cover it and their names as ``event_name``."""
 
-    def names_at(hour: Column) -> Column:
-        return joined_names(F.filter("named", lambda span: hour.between(span["first"], span["last"]))["event_name"])
+    def names(n_events: Column, hour: Column) -> Column:
+        return F.when(n_events > 0, joined_names(_covering("named", hour)["event_name"]))
 
+    in_range = within_radius(place_points(places), spans, radius_m).select("place_id", *spans.columns)
     nearby = (
-        event_days(within_radius(place_points(places), spans, radius_m).select("place_id", *spans.columns).distinct())
+        cut_at_midnight(in_range.distinct())
         .groupBy("place_id", *DAY)
         .agg(
             per_hour("count_if({hour} BETWEEN first AND last)").alias("n_events"),
             F.collect_set(F.when(F.isnotnull("event_name"), F.struct("event_name", "first", "last"))).alias("named"),
         )
-        .withColumn("event_name", F.transform("n_events", lambda n, hour: F.when(n > 0, names_at(hour))))
+        .withColumn("event_name", F.transform("n_events", names))
         .drop("named")
     )
     return days.join(nearby, ["place_id", *DAY], "left").withColumn("n_events", _or_zeros("n_events"))
@@ -116,5 +123,9 @@ def add_context(
     return add_calendar(add_events(add_weather(days, places, readings), places, spans), holidays)
 
 
+def _covering(spans: str, hour: Column) -> Column:
+    return F.filter(spans, lambda span: hour.between(span["first"], span["last"]))
+
+
 def _or_zeros(counts: str) -> Column:
     return F.coalesce(counts, per_hour("0L"))

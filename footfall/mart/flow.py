@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, dead_letters, with_outcome
-from footfall.collection.raw import RAW_TABLES, append_raw
+from footfall.collection.raw import append_raw
 from footfall.mart.nearby import RADIUS_M, nearby_days
 from footfall.mart.popularity import score, store_index
-from footfall.session import materialized
+from footfall.session import side_by_side
 from footfall.sources import tables
+from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Warehouse
 from footfall.staging import places, population
 from footfall.staging.hourly import AREA_HOUR
@@ -24,19 +25,26 @@ def run_flow(
     Raw and staging tables take each ``load_id`` once, and the mart tables are rebuilt from all of
     staging. After a stop at any point, running it again finishes the work and doubles nothing.
     """
-    routed = materialized(with_outcome(calls.distinct()), "routed-calls")
-    good = routed.where(F.col("outcome") == "ok")
+    with scratch_copy(with_outcome(calls.distinct())) as routed:
+        good = routed.where(F.col("outcome") == "ok")
+        master, fact, _ = side_by_side(
+            warehouse.spark,
+            lambda: _load_places(warehouse, good, load_id),
+            lambda: _load_population(warehouse, good, areas, load_id),
+            lambda: warehouse.table(tables.FAILED_CALLS).append(dead_letters(routed), load_id),
+        )
+    return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(master, fact, radius_m)))
 
-    for source in RAW_TABLES:
-        append_raw(warehouse, good, source, load_id)
-    warehouse.table(tables.FAILED_CALLS).append(dead_letters(routed), load_id)
 
-    staged_places = warehouse.table(tables.STAGED_PLACES)
-    staged_places.append(places.parse_places(good.where(F.col("source").isin(PLACE_SEARCH, PLACE_DETAILS))), load_id)
-    population.load_staging(warehouse, good.where(F.col("source") == AREA_POPULATION), areas, load_id)
-    snapshots = warehouse.table(tables.STAGED_POPULATION).read()
+def _load_places(warehouse: Warehouse, good: DataFrame, load_id: str) -> DataFrame:
+    append_raw(warehouse, good, PLACE_SEARCH, load_id)
+    staged = warehouse.table(tables.STAGED_PLACES)
+    staged.append(places.parse_places(good.where(F.col("source").isin(PLACE_SEARCH, PLACE_DETAILS))), load_id)
+    return warehouse.store(tables.PLACES, places.master_from_sightings(staged.read()))
 
-    master = warehouse.store(tables.PLACES, places.master_from_sightings(staged_places.read()))
-    hourly = population.as_fact_rows(population.newest_snapshots(snapshots, *AREA_HOUR))
-    fact = warehouse.store(tables.POPULATION, hourly)
-    return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(master, fact, radius_m)))
+
+def _load_population(warehouse: Warehouse, good: DataFrame, areas: DataFrame, load_id: str) -> DataFrame:
+    append_raw(warehouse, good, AREA_POPULATION, load_id)
+    population.load_staging(warehouse, good.where(F.col("source") == AREA_POPULATION), areas, load_id)
+    hourly = population.newest_snapshots(warehouse.table(tables.STAGED_POPULATION).read(), *AREA_HOUR)
+    return warehouse.store(tables.POPULATION, population.as_fact_rows(hourly))

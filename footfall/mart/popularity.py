@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import instant, weekday_name
@@ -12,6 +12,7 @@ from footfall.functions.measures import percent_of
 from footfall.mart.nearby import PLACE, RADIUS_M, define_nearby_view, nearby_days
 from footfall.operators.day_rows import balanced_by_date, per_hour, unfold
 from footfall.operators.joins import null_safe_join
+from footfall.operators.picking import greatest_row
 from footfall.sources import tables
 from footfall.sources.warehouse import Table, Warehouse
 from footfall.staging.places import backfill_geom
@@ -20,24 +21,39 @@ from footfall.staging.places import backfill_geom
 INDEX_SOURCE = "population_500m"
 
 
-def score(days: DataFrame) -> DataFrame:
+def score(days: DataFrame, **other_peaks: str) -> DataFrame:
     """Add to day rows of ``population_nearby`` the two levels that a place is measured against.
 
     ``peak_population`` is the place id's greatest value ever, and ``baseline_avg`` its mean at each
-    hour of day. They are aggregated and joined back, as a window would put all of an id's rows into
-    one task. The merge join leaves a place's days side by side for the aggregates that follow.
+    hour of day. ``other_peaks`` names further peaks to add, each with its measure.
+
+    The levels are aggregated and joined back, as a window would put all of an id's rows into one
+    task. The merge join leaves a place's days side by side for the aggregates that follow.
     """
+    measures = {"peak_population": "population_nearby", **other_peaks}
     levels = (
         days.groupBy("place_id", "first_hour")
-        .agg(
-            per_hour("avg(population_nearby[{hour}])").alias("baseline_avg"),
-            F.max(F.array_max("population_nearby")).alias("peak_population"),
-        )
-        .withColumn("peak_population", F.max("peak_population").over(Window.partitionBy("place_id")))
+        .agg(_baseline(), *[F.max(F.array_max(measure)).alias(name) for name, measure in measures.items()])
+        .withColumns({name: F.max(name).over(Window.partitionBy("place_id")) for name in measures})
     )
     return null_safe_join(days, levels.hint("merge"), ["place_id", "first_hour"])
 
 
+def baselines(days: DataFrame) -> DataFrame:
+    """Each place id's ``baseline_avg`` per hour of day, and the ``n_rows`` that it rests on."""
+    n_rows = per_hour("count(population_nearby[{hour}])").alias("n_rows")
+    hours = unfold(days.groupBy("place_id", "first_hour").agg(_baseline(), n_rows), "baseline_avg")
+    return hours.select("place_id", "base_hour", "n_rows", "baseline_avg")
+
+
+def peaks(days: DataFrame) -> DataFrame:
+    """Each place id's ``peak_population``, and the latest date and hour at which it was reached."""
+    daily = days.selectExpr("*", "array_max(population_nearby) AS peak_population").selectExpr(
+        "*", "first_hour + 24 - array_position(reverse(population_nearby), peak_population) AS base_hour"
+    )
+    return greatest_row(daily, ["place_id"], ["peak_population", "base_date", "base_hour"])
+
+
 def index_rows(scored: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Unfold scored day rows into hourly rows that have all columns of the index table.
 
@@ -89,3 +105,7 @@ def build_mart(
     days = nearby_days(warehouse.table(tables.PLACES).read(), facts, radius_m)
     define_nearby_view(days)
     return store_index(warehouse.table(tables.POPULARITY), score(days), loaded_at)
+
+
+def _baseline() -> Column:
+    return per_hour("avg(population_nearby[{hour}])").alias("baseline_avg")

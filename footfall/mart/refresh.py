@@ -6,38 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days
-from footfall.mart.popularity import score, store_index
-from footfall.operators.day_rows import DAY, fold, per_hour
-from footfall.operators.joins import null_safe_join
+from footfall.mart.popularity import index_rows, score, store_index
+from footfall.operators.day_rows import DAY, balanced_by_date, fold, per_hour
+from footfall.operators.joins import union_all
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
 
 
 def rescore(stored: DataFrame, added_days: DataFrame) -> DataFrame:
-    """Add day rows to a stored index and score it anew, noting each row's ``change``.
+    """Add day rows to a stored index and score it anew. The index rows are spread for a write by date.
 
-    Nearby population is a sum, so the stored value is all the state that is needed. A row is
-    ``inserted``, ``recounted`` if its population moved, ``rescaled`` if only its place's peak did,
-    or else the ``same``.
+    Nearby population is a sum, so the stored value is all the state that is needed. A row's
+    ``change`` is ``inserted``, ``recounted`` if its population moved, ``rescaled`` if only its place's
+    peak did, or else ``same``.
     """
-    stored_days = fold(stored, PLACE, "population_nearby")
+    stored_days = fold(stored, PLACE, "population_nearby").withColumn("population_before", F.col("population_nearby"))
     days = (
-        stored_days.withColumn("is_stored", F.lit(True))
-        .unionByName(added_days.withColumn("is_stored", F.lit(False)))
+        union_all([stored_days, added_days])
         .groupBy(*PLACE, *DAY)
-        .agg(
-            per_hour("sum(population_nearby[{hour}])").alias("population_nearby"),
-            per_hour("max(if(is_stored, population_nearby[{hour}], NULL))").alias("population_before"),
-        )
+        .agg(*[per_hour(f"sum({name}[{{hour}}])").alias(name) for name in ("population_nearby", "population_before")])
     )
-    peaks_before = stored_days.groupBy("place_id").agg(F.max(F.array_max("population_nearby")).alias("peak_before"))
-    change = per_hour(
-        """CASE WHEN population_before[{hour}] IS NULL THEN 'inserted'
-                WHEN population_before[{hour}] != population_nearby[{hour}] THEN 'recounted'
-                WHEN peak_before != peak_population THEN 'rescaled'
-                ELSE 'same' END"""
+    change = (
+        F.when(F.isnull("population_before"), "inserted")
+        .when(F.col("population_before") != F.col("population_nearby"), "recounted")
+        .when(F.col("peak_before") != F.col("peak_population"), "rescaled")
+        .otherwise("same")
     )
-    return null_safe_join(score(days), peaks_before, ["place_id"], "left").withColumn("change", change)
+    scored = score(days, peak_before="population_before")
+    return index_rows(balanced_by_date(scored, PLACE)).withColumn("change", change)
 
 
 def refresh_mart(
@@ -49,4 +45,8 @@ def refresh_mart(
     new one is complete. ``places`` must be the same for all loads; rebuild after the master changes.
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
-    return store_index(mart, rescore(mart.read(), nearby_days(places, new_rows, radius_m)), load_id=load_id)
+    added_days = nearby_days(places, new_rows, radius_m)
+    if not mart.partitions():
+        return store_index(mart, score(added_days).withColumn("change", F.lit("inserted")), load_id=load_id)
+    mart.replace(rescore(mart.read(), added_days).select(*mart.schema.names), load_id, balanced=True)
+    return mart.read()

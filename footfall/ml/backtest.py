@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.staging.hourly import area_hours
-
 
 def seasonal_backtest(series: DataFrame) -> DataFrame:
     """Per area and week, the error of predicting an hour by the mean of that hour in earlier weeks."""
@@ -16,7 +14,7 @@ def seasonal_backtest(series: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        area_hours(series)
+        series.repartition("area_id")
         .withColumn("error", F.abs(F.avg("population").over(earlier_weeks) - F.col("population")))
         .where(F.isnotnull("error"))
         .groupBy("area_id", F.trunc("base_date", "week").alias("week_start"))

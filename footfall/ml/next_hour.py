@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from footfall.ml.training import ModelStore, clamp, is_rest_day, with_prediction
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
-from footfall.staging.hourly import AREA_HOUR, area_hours
+from footfall.staging.hourly import AREA_HOUR
 
 # How far, in natural logarithms, an hour counts as lying from its usual level at most. Feeds
 # deliver stray spikes, and the hour after one is ordinary again.
@@ -37,7 +37,7 @@ def recent_features(series: DataFrame, holidays: DataFrame) -> DataFrame:
 
     population = F.col("population")
     hours = (
-        area_hours(add_calendar(series, holidays))
+        add_calendar(series.repartition("area_id"), holidays)
         .select(*AREA_HOUR, "population", hour_number().alias("hour"), is_rest_day().alias("rest_day"))
         .withColumn("level", F.when(population > 0, F.log(population)))
         .withColumn("any_day", earlier_mean("base_hour"))
@@ -63,8 +63,8 @@ def forecast_next_hour(warehouse: Warehouse, series: DataFrame, holidays: DataFr
     """
     rows = materialized(recent_features(series, holidays), "next-hour-features")
     is_training = F.col("base_date") < cutoff
-    models = ModelStore(warehouse, "next_hour_forecast", LinearRegressionModel)
-    estimator = LinearRegression(solver="normal", regParam=1e-4)
+    models = ModelStore(warehouse, "next_hour_forecast", GeneralizedLinearRegressionModel)
+    estimator = GeneralizedLinearRegression(regParam=1e-4)
     model = models.train(estimator, rows.where(is_training & F.isnotnull("label")))
 
     predicted = F.coalesce(F.exp(F.col("usual") + F.col("prediction")), "previous_population").alias("predicted")

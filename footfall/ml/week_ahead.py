@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +68,8 @@ def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFr
     """
     rows = materialized(seasonal_features(days, cutoff), "week-features")
     is_training = F.col("base_date") < cutoff
-    models = ModelStore(warehouse, "week_forecast", LinearRegressionModel)
-    model = models.train(LinearRegression(solver="normal", regParam=1e-4), rows.where(is_training))
+    models = ModelStore(warehouse, "week_forecast", GeneralizedLinearRegressionModel)
+    model = models.train(GeneralizedLinearRegression(regParam=1e-4), rows.where(is_training))
 
     predicted = F.coalesce(F.col("prediction") * F.col("training_mean"), "seasonal_mean")
     forecast = with_prediction(rows.where(~is_training), model).withColumn("predicted", F.greatest(predicted, F.lit(0.0)))

@@ -13,7 +13,7 @@ AXES = ["x", "y", "z"]
 
 def positioned(points: DataFrame) -> DataFrame:
     """Add each point's Earth-centred ``x``, ``y`` and ``z`` in metres."""
-    return points.withColumns(dict(zip(AXES, geo.earth_centred(F.col("lng"), F.col("lat")))))
+    return points.withColumns(dict(zip(AXES, geo.earth_centred())))
 
 
 def cube_of(side_m: float) -> Column:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import date_of_hour, hour_of_day
+
 DAY = ("base_date", "first_hour")
 
 
@@ -24,13 +26,12 @@ def per_hour(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in range(24))})")
 
 
-def fold(hourly: DataFrame, keys: Sequence[str], *measures: str, aggregate: str = "sum") -> DataFrame:
-    """Aggregate measures per key, ``base_date`` and ``base_hour`` into day rows."""
+def fold(hourly: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Sum a measure per key, ``base_date`` and ``base_hour`` into day rows."""
     slotted = hourly.selectExpr(
         "*", "base_hour - pmod(base_hour, 24) AS first_hour", "coalesce(pmod(base_hour, 24), 0) AS _slot"
     )
-    arrays = [per_hour(f"{aggregate}(if(_slot = {{hour}}, {name}, NULL))").alias(name) for name in measures]
-    return slotted.groupBy(*keys, *DAY).agg(*arrays)
+    return slotted.groupBy(*keys, *DAY).agg(per_hour(f"sum({measure}) FILTER (WHERE _slot = {{hour}})").alias(measure))
 
 
 def sum_days(days: DataFrame, keys: Sequence[str], measure: str, count_as: str | None = None) -> DataFrame:
@@ -51,6 +52,26 @@ def unfold(days: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def cut_at_midnight(spans: DataFrame) -> DataFrame:
+    """One day row for each date that a span of hour numbers covers, from its ``first`` to its ``last``.
+
+    In the result those two are hours of that day.
+    """
+    first, last, midnight = F.col("first"), F.col("last"), F.col("midnight")
+    return (
+        spans.withColumn("midnight", F.explode(F.sequence(first - hour_of_day(first), last, F.lit(24).cast("long"))))
+        .withColumns(
+            {
+                "base_date": date_of_hour(midnight),
+                "first_hour": hour_of_day(midnight),
+                "first": F.greatest(first - midnight, F.lit(0)),
+                "last": F.least(last - midnight, F.lit(23)),
+            }
+        )
+        .drop("midnight")
+    )
+
+
 def balanced_by_date(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Day rows spread and ordered for a table partitioned by date, so that their hours needn't be.
 

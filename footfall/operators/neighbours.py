@@ -134,4 +134,4 @@ def _weights_in_crowds(
 
 
 def _metres(point: str, other: str) -> Column:
-    return geo.distance_m(*[F.col(f"{name}.{axis}") for name in (point, other) for axis in POINT])
+    return geo.distance_m(*[f"{name}.{axis}" for name in (point, other) for axis in POINT])

@@ -32,7 +32,7 @@ def inside_polygons(polygons: DataFrame, points: DataFrame) -> DataFrame:
     sized = _with_bounds(polygons)
     sizes = sized.agg(F.collect_set("_cell_size")).scalar()
     lookups = (
-        points.where(geo.is_valid("lng", "lat"))
+        points.where(geo.is_valid())
         .withColumn("_sizes", sizes)
         .withColumn("_cell_size", F.explode_outer("_sizes"))
         .withColumns({"_column": _cell_of(F.col("lng")), "_row": _cell_of(F.col("lat"))})
@@ -45,13 +45,16 @@ def inside_polygons(polygons: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _with_bounds(polygons: DataFrame) -> DataFrame:
-    """Usable polygons with their bounding box and cell size."""
-    usable = (F.size("ring") >= 3) & F.forall("ring", lambda vertex: geo.is_valid(vertex["lng"], vertex["lat"]))
+    """Usable polygons with their bounding box and cell size. All vertices are valid if the corners are."""
     west, east = F.array_min("ring.lng"), F.array_max("ring.lng")
     south, north = F.array_min("ring.lat"), F.array_max("ring.lat")
     wanted = F.greatest((east - west) / _CELLS_ACROSS, (north - south) / _CELLS_ACROSS, F.lit(_FINEST_CELL))
-    bounds = {"_west": west, "_east": east, "_south": south, "_north": north}
-    return polygons.where(usable).withColumns({**bounds, "_cell_size": F.pow(2.0, F.ceil(F.log2(wanted)))})
+    return (
+        polygons.where("size(ring) >= 3 AND forall(ring, vertex -> isnotnull(vertex.lng + vertex.lat))")
+        .withColumns({"_west": west, "_east": east, "_south": south, "_north": north})
+        .where(geo.is_valid("_west", "_south") & geo.is_valid("_east", "_north"))
+        .withColumn("_cell_size", F.pow(2.0, F.ceil(F.log2(wanted))))
+    )
 
 
 def _cover(sized: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ def within_radius(
     """
     if radius_m < 0:
         raise ValueError("The radius must not be negative.")
-    lng, lat = F.col("lng"), F.col("lat")
-    valid, position = geo.is_valid(lng, lat), dict(zip(_AXES, geo.earth_centred(lng, lat)))
+    valid, position = geo.is_valid(), dict(zip(_AXES, geo.earth_centred()))
     centres, points = (side.where(valid).withColumns(position) for side in (centres, points))
 
     side = 2 * (radius_m + MARGIN_M)
@@ -49,7 +48,7 @@ def within_radius(
 
     # The chord settles nearly every candidate, which leaves trigonometry to those right on the rim.
     chord = F.expr(f"sqrt({' + '.join(f'({a} - centre_{a}) * ({a} - centre_{a})' for a in _AXES)})")
-    distance = geo.distance_m(F.col("centre_lng"), F.col("centre_lat"), lng, lat)
+    distance = geo.distance_m("centre_lng", "centre_lat", "lng", "lat")
     limit = geo.chord_m(radius_m)
     return (
         salted_join(searching, homed, [*same, *_CELL], slicing)

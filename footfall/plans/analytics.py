@@ -14,7 +14,7 @@ from footfall.plans.defaults import WEEKEND_OUTINGS
 from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
 from footfall.sources.inputs import Inputs
 from footfall.staging.events import current_events
-from footfall.staging.hourly import area_days
+from footfall.staging.hourly import area_series
 
 
 def popular_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def weather_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how much each event raised the population around it, against comparable quiet hours."""
     inputs = Inputs(spark, tables_dir)
-    series = area_days(inputs.population)
+    series = area_series(inputs.population)
     return effects.event_effects(current_events(inputs.listings), event_spans_of(inputs), series, inputs.areas)
 
 
@@ -74,19 +74,19 @@ def demographic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlate hourly population with card spending per area and business category."""
     inputs = Inputs(spark, tables_dir)
-    return areas.spend_correlation(area_days(inputs.population), inputs.spend)
+    return areas.spend_correlation(area_series(inputs.population), inputs.spend)
 
 
 def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare subway stations by riders and surrounding population for each hour of day."""
     inputs = Inputs(spark, tables_dir)
-    return areas.station_profiles(inputs.ridership, area_days(inputs.population), inputs.areas)
+    return areas.station_profiles(inputs.ridership, area_series(inputs.population), inputs.areas)
 
 
 def grid_population(spark: SparkSession, tables_dir: str, cell_degrees: float = grid.CELL_DEGREES) -> DataFrame:
     """Sum the population per map grid cell and hour."""
     inputs = Inputs(spark, tables_dir)
-    return grid.cell_hours(area_days(inputs.population), inputs.areas, cell_degrees)
+    return grid.cell_hours(area_series(inputs.population), inputs.areas, cell_degrees)
 
 
 def hotspot_zones(spark: SparkSession, tables_dir: str, min_population: float = 1_000.0) -> DataFrame:
@@ -98,7 +98,7 @@ def district_population(spark: SparkSession, tables_dir: str, kind: str | None =
     """Sum the population per hour in every district, or in those of one kind."""
     inputs = Inputs(spark, tables_dir)
     shapes = inputs.districts.where(F.col("kind") == kind) if kind else inputs.districts
-    return districts.district_hours(area_days(inputs.population), districts.member_areas(shapes, inputs.areas))
+    return districts.district_hours(area_series(inputs.population), districts.member_areas(shapes, inputs.areas))
 
 
 def district_day_patterns(spark: SparkSession, tables_dir: str, kind: str = "admin") -> DataFrame:
@@ -110,4 +110,4 @@ def trade_area_profile(spark: SparkSession, tables_dir: str, kind: str = "trade"
     """Compare trade areas by their places, ratings, population, peak hour and card spending."""
     inputs = Inputs(spark, tables_dir)
     shapes = inputs.districts.where(F.col("kind") == kind)
-    return districts.district_profiles(shapes, inputs.places, area_days(inputs.population), inputs.areas, inputs.spend)
+    return districts.district_profiles(shapes, inputs.places, area_series(inputs.population), inputs.areas, inputs.spend)

@@ -99,7 +99,7 @@ def population_raw_ingest(
     is_recent = F.col("collected_at") >= instant(second_load_from)
     for in_load in (~is_recent, is_recent):
         load = calls.ok_calls(Inputs(spark, tables_dir).calls.where(in_load), calls.AREA_POPULATION)
-        raw.append_raw(warehouse, load, calls.AREA_POPULATION)
+        raw.append_raw(warehouse, load, calls.AREA_POPULATION, in_time_order=True)
     return warehouse.table(tables.POPULATION_RAW).read()
 
 

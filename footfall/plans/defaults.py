@@ -38,8 +38,11 @@ def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
 
 
 def seeded_warehouse(inputs: Inputs, output: str | None, *specs: TableSpec) -> Warehouse:
-    """A warehouse whose given tables start from the input tables of the same name. That happens once."""
+    """A warehouse whose given tables start from the input tables of the same name. That happens once.
+
+    Input facts are stored by load day, so they reach their date partitions without a shuffle.
+    """
     warehouse = warehouse_at(inputs.spark, output)
     for spec in specs:
-        warehouse.table(spec).append(inputs.table(spec.name), load_id="seed")
+        warehouse.table(spec).append(inputs.table(spec.name), load_id="seed", balanced=True)
     return warehouse

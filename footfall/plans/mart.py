@@ -30,12 +30,16 @@ def nearby_population(spark: SparkSession, tables_dir: str, radius_m: float = RA
 
 
 def popularity_mart(
-    spark: SparkSession, tables_dir: str, output: str | None = None, radius_m: float = RADIUS_M
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    radius_m: float = RADIUS_M,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """The main job: score each place's hourly crowd against its own peak and replace the index table."""
     inputs = Inputs(spark, tables_dir)
     warehouse = seeded_warehouse(inputs, output, tables.PLACES)
-    return popularity.build_mart(warehouse, radius_m, population=inputs.population)
+    return popularity.build_mart(warehouse, radius_m, loaded_at, inputs.population)
 
 
 def clean_popularity_mart(
@@ -116,17 +120,17 @@ def enriched_mart(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 def adjustment_factors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Estimate how day type, weather, events, ridership, nearby places, rating and reviews shift the index."""
-    multipliers = adjustment.estimate_multipliers(_levelled_index(Inputs(spark, tables_dir)))
-    return warehouse_at(spark, output).store(tables.MULTIPLIERS, multipliers)
+    levelled = adjustment.with_all_levels(_factor_days(Inputs(spark, tables_dir)))
+    return warehouse_at(spark, output).store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
 
 
 def adjusted_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Correct the index for day type, weather, events, ridership, nearby places, rating and reviews."""
-    levelled = materialized(_levelled_index(Inputs(spark, tables_dir)), "levelled-index")
+    levelled = adjustment.with_all_levels(materialized(_factor_days(Inputs(spark, tables_dir)), "factor-days"))
     multipliers = warehouse_at(spark, output).store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
-    return adjustment.adjust(levelled, multipliers).drop(*adjustment.FACTORS)
+    adjusted = adjustment.adjust(levelled, multipliers)
+    return adjusted.select(*PLACE_HOUR, "popularity_index", "multiplier", "adjusted_index")
 
 
-def _levelled_index(inputs: Inputs) -> DataFrame:
-    levelled = adjustment.with_all_levels(scored_in_context(inputs), inputs.places, inputs.ridership)
-    return levelled.select(*PLACE_HOUR, "popularity_index", *adjustment.FACTORS)
+def _factor_days(inputs: Inputs) -> DataFrame:
+    return adjustment.with_factor_values(scored_in_context(inputs), inputs.places, inputs.ridership)

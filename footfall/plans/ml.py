@@ -10,7 +10,7 @@ from footfall.ml import anomalies, backtest, clusters, levels, next_hour, week_a
 from footfall.plans.defaults import FORECAST_CUTOFF, warehouse_at
 from footfall.plans.views import index_of, nearby_of
 from footfall.sources.inputs import Inputs
-from footfall.staging.hourly import area_days
+from footfall.staging.hourly import area_series
 
 
 def congestion_forecast(
@@ -25,7 +25,7 @@ def next_hour_forecast(
 ) -> DataFrame:
     """Predict each area's population one hour ahead from its recent counts and usual pattern."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    return next_hour.forecast_next_hour(warehouse, area_days(inputs.population), inputs.holidays, cutoff)
+    return next_hour.forecast_next_hour(warehouse, area_series(inputs.population), inputs.holidays, cutoff)
 
 
 def congestion_level_forecast(
@@ -38,7 +38,7 @@ def congestion_level_forecast(
 
 def seasonal_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure week by week how well each area's own past predicts it, as the yardstick for forecasts."""
-    return backtest.seasonal_backtest(area_days(Inputs(spark, tables_dir).population))
+    return backtest.seasonal_backtest(area_series(Inputs(spark, tables_dir).population))
 
 
 def congestion_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:

@@ -10,7 +10,7 @@ from footfall.plans.defaults import HISTORY_END, HISTORY_START, PRESENT, SERVICE
 from footfall.quality import calls, places, population
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
-from footfall.staging.hourly import area_days
+from footfall.staging.hourly import area_series
 
 
 def api_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def duplicate_place_groups(spark: SparkSession, tables_dir: str, radius_m: float
 
 def population_spikes(spark: SparkSession, tables_dir: str, ratio: int = 3) -> DataFrame:
     """Flag implausible head counts: zeros and sudden jumps or drops."""
-    return population.spikes(area_days(Inputs(spark, tables_dir).population), ratio)
+    return population.spikes(area_series(Inputs(spark, tables_dir).population), ratio)
 
 
 def missing_hours(spark: SparkSession, tables_dir: str, start: date = HISTORY_START, end: date = HISTORY_END) -> DataFrame:

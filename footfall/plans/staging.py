@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, payloads
-from footfall.operators.day_rows import unfold
 from footfall.operators.joins import union_all
 from footfall.plans.defaults import warehouse_at
 from footfall.sources import tables
@@ -36,8 +34,9 @@ def stg_population(
 
 def load_rejects(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the population records that don't fit the fact table, naming the failing columns."""
-    records = population.parse_records(payloads(Inputs(spark, tables_dir).calls, AREA_POPULATION))
-    return warehouse_at(spark, output).store(tables.REJECTED_RECORDS, population.rejected_records(records)).drop("record")
+    answers = population.population_answers(Inputs(spark, tables_dir).calls)
+    rejected = population.rejected_records(population.parse_records(answers))
+    return warehouse_at(spark, output).store(tables.REJECTED_RECORDS, rejected).drop("record")
 
 
 def population_csv_ingest(
@@ -54,7 +53,8 @@ def population_csv_ingest(
 
 def city_context(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split the combined city payloads into weather, event, traffic and commerce rows."""
-    return warehouse_at(spark, output).store(tables.CITY_CONTEXT, city.stage_city_context(Inputs(spark, tables_dir).calls))
+    staged = city.stage_city_context(Inputs(spark, tables_dir).calls)
+    return warehouse_at(spark, output).store(tables.CITY_CONTEXT, staged)
 
 
 def observation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +69,7 @@ def population_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_hour_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose one trusted head count per area and hour across snapshots and sources."""
-    series = hourly.area_days(Inputs(spark, tables_dir).population)
-    return unfold(series, "population").select(*hourly.AREA_HOUR, "population", "tier")
+    return hourly.area_series(Inputs(spark, tables_dir).population)
 
 
 def population_union(spark: SparkSession, tables_dir: str, priority: Sequence[str] = hourly.FEED_PRIORITY) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, payloads
 from footfall.functions.clock import instant
 from footfall.plans.defaults import seeded_warehouse, warehouse_at
 from footfall.quality.warehouse import daily_volumes, inventory
+from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.staging import events, places, population
@@ -48,16 +48,20 @@ def dim_place_upsert(spark: SparkSession, tables_dir: str, output: str | None =
     inputs = Inputs(spark, tables_dir)
     warehouse = seeded_warehouse(inputs, output, tables.PLACES)
     staged = warehouse.store(tables.STAGED_PLACES, places.stage_places(inputs.calls))
-    return places.upsert_places(warehouse, staged).drop("place_resource_name", "geom", "regular_opening_hours", "source")
+    master = places.upsert_places(warehouse, staged)
+    return master.drop("place_resource_name", "geom", "regular_opening_hours", "source")
 
 
 def population_fact_merge(
     spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str = "recorded-calls"
 ) -> DataFrame:
     """Turn the collected population payloads into hourly rows and upsert them into the fact table."""
-    inputs = Inputs(spark, tables_dir)
-    warehouse = seeded_warehouse(inputs, output, tables.POPULATION)
-    population.load_staging(warehouse, payloads(inputs.calls, AREA_POPULATION), inputs.areas, load_id)
+    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    side_by_side(
+        spark,
+        lambda: seeded_warehouse(inputs, warehouse.folder, tables.POPULATION),
+        lambda: population.load_staging(warehouse, population.population_answers(inputs.calls), inputs.areas, load_id),
+    )
     population.merge_into_fact(warehouse, warehouse.table(tables.STAGED_POPULATION).read())
     return warehouse.table(tables.POPULATION).read().select(*population.FACT_KEY, *population.LOAD_ORDER)
 

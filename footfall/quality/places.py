@@ -32,7 +32,7 @@ class Box(NamedTuple):
 def check_coordinates(places: DataFrame, areas: DataFrame, box: Box | None = None) -> DataFrame:
     """A ``verdict`` for each place and area row: ``missing``, ``out_of_range``, ``outside_box`` or ``ok``."""
     lat, lng = F.col("lat"), F.col("lng")
-    verdict = F.when(lat.isNull() | lng.isNull(), "missing").when(~geo.is_valid(lng, lat), "out_of_range")
+    verdict = F.when(lat.isNull() | lng.isNull(), "missing").when(~geo.is_valid(), "out_of_range")
     if box is not None:
         verdict = verdict.when(~(lat.between(box.south, box.north) & lng.between(box.west, box.east)), "outside_box")
     entities = union_all(

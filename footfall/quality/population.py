@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import geo
-from footfall.functions.clock import date_of_hour, hour_number, hour_of_day, seconds_between
+from footfall.functions.clock import date_and_hour, hour_number, seconds_between
 from footfall.functions.measures import head_count
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
-from footfall.staging.hourly import AREA_HOUR, area_days, area_hours
+from footfall.staging.hourly import AREA_HOUR, area_series
 
 PUBLISHED_COUNTS = ("population_total", *SEX_COUNTS, *AGE_COUNTS)
 
@@ -30,8 +30,7 @@ def spikes(series: DataFrame, ratio: int = 3) -> DataFrame:
         .when(F.try_multiply(now, F.lit(ratio)) <= before, "drop")
     )
     return (
-        area_hours(series)
-        .select(*AREA_HOUR, "population", F.lag("population").over(in_order).alias("previous_population"))
+        series.select(*AREA_HOUR, "population", F.lag("population").over(in_order).alias("previous_population"))
         .withColumn("flag", flag)
         .where(F.col("flag").isNotNull())
     )
@@ -53,12 +52,11 @@ def unobserved_hours(population: DataFrame, areas: DataFrame, start: date, end:
     # A mark just beyond the range closes each area's last run, also if the area never reported.
     marks = observed.unionByName(areas.select("area_id", beyond.alias("hour")))
     run_start = F.coalesce(F.lag("hour").over(Window.partitionBy("area_id").orderBy("hour")) + 1, first)
-    missing = F.col("missing")
     return (
         marks.withColumn("gap_hours", F.col("hour") - run_start)
         .where(F.col("gap_hours") > 0)
         .withColumn("missing", F.explode(F.sequence(F.col("hour") - F.col("gap_hours"), F.col("hour") - 1)))
-        .withColumns({"base_date": date_of_hour(missing), "base_hour": hour_of_day(missing)})
+        .withColumns(date_and_hour(F.col("missing")))
         .select(*AREA_HOUR, "gap_hours")
     )
 
@@ -87,7 +85,7 @@ def daily_scorecard(population: DataFrame, areas: DataFrame, late_after: timedel
         (F.sum("rows") - F.sum("located")).alias("n_unlocated"),
         F.sum("late").alias("n_late"),
     )
-    spike_counts = spikes(area_days(population)).groupBy(*day).agg(F.count("*").alias("n_spikes"))
+    spike_counts = spikes(area_series(population)).groupBy(*day).agg(F.count("*").alias("n_spikes"))
     return (
         days.join(spike_counts, day, "left")
         .join(areas.select("area_id", F.lit(True).alias("registered")), "area_id", "left")

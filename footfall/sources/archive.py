@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.clock import instant, utc_date, wall_clock
+from footfall.functions.clock import instant, utc_date, utc_text
 from footfall.session import materialized
 from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.warehouse import no_rows
@@ -31,7 +31,7 @@ _HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 def object_key(source: Column, name: Column, collected_at: Column) -> Column:
     """The key that names one payload: ``raw/source=S/date=D/hour=HH/NAME-STAMP.json``."""
-    utc = F.substring(wall_clock(collected_at, "UTC").cast("string"), 1, 19)
+    utc = utc_text(collected_at)
     return F.format_string(
         "raw/source=%s/date=%s/hour=%s/%s-%sZ.json",
         source,
@@ -61,7 +61,7 @@ class Archive:
             "body",
             "source",
             utc_date(collected_at).alias("date"),
-            F.lpad(F.hour(wall_clock(collected_at, "UTC")).cast("string"), 2, "0").alias("hour"),
+            F.substring(utc_text(collected_at), 12, 2).alias("hour"),
         )
         folders = ("source", "date", "hour")
         writer = records.hint("rebalance", *folders).write.partitionBy(*folders).options(**_JSON_OPTIONS)

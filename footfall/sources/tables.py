@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from footfall.sources.schemas import COUNT_FIELDS, INPUT_SCHEMAS
 
@@ -150,13 +150,7 @@ MULTIPLIERS = TableSpec(
 INGESTED_CALLS = TableSpec(
     "raw", "ingested_calls", "response_id bigint, collected_at timestamp", "collected_at", ("response_id",)
 )
-WATCHED_CALLS = TableSpec(
-    "stg",
-    "watched_calls",
-    "response_id bigint, collected_at timestamp, source string, failed boolean",
-    partition_by="collected_at",
-    cluster_by=("response_id",),
-)
+WATCHED_CALLS = replace(INGESTED_CALLS, layer="stg", name="watched_calls")
 LATE_SNAPSHOTS = TableSpec("stg", "late_snapshots", _SNAPSHOT_COLUMNS, "collected_at", ("response_id",))
 LIVE_HOURLY = TableSpec("mart", "live_population_hourly", _SNAPSHOT_COLUMNS, "base_date", ("area_id", "base_hour"))
 LIVE_NEARBY = TableSpec(
@@ -180,6 +174,7 @@ FAILURE_ALERTS = TableSpec(
     partition_by="window_start",
     cluster_by=("source", "window_start"),
 )
+CALL_WINDOWS = replace(FAILURE_ALERTS, layer="stg", name="call_windows")
 
 WEEK_FORECAST = TableSpec(
     "ml",

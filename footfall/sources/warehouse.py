@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,23 +33,39 @@ from footfall.sources.tables import CORE_TABLES, LAYERS, TableSpec
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
+_VERSION_FILE = "_versions/{:010d}.json"
+
 
 class SchemaMismatch(ValueError):
     """Rows don't fit the table they are loaded into."""
 
 
+class Batch(NamedTuple):
+    """The load id of a stream's batch. Batches come in order, so a table only remembers the latest."""
+
+    stream: str
+    number: int
+
+
+LoadId = str | Batch
+
+
 @dataclass
 class _Version:
     """A table's content: the current partitions of each load folder, and the load ids taken in."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
-    load_ids: list[str] = field(default_factory=list)
+    taken: dict[str, int] = field(default_factory=dict)
 
 
 def _latest_record(folder: Folder) -> dict | None:
-    names = folder.names("_versions")
-    return json.loads(folder.read_text(f"_versions/{names[-1]}")) if names else None
+    """Versions are numbered without gaps, so the latest is found without listing a stream's many."""
+    beyond = 1
+    while folder.exists(_VERSION_FILE.format(beyond)):
+        beyond *= 2
+    latest = bisect(range(1, beyond), False, key=lambda number: not folder.exists(_VERSION_FILE.format(number)))
+    return json.loads(folder.read_text(_VERSION_FILE.format(latest))) if latest else None
 
 
 class Table:
@@ -54,7 +73,8 @@ class Table:
 
     Every write accepts a ``load_id`` and does nothing if the table has taken that id in before,
     which makes reruns and replayed stream batches harmless. Rows are shuffled by partition first, so
-    that files are few and full, unless the caller says that they are ``balanced`` already.
+    that files are few and full, unless they are ``balanced`` already: evenly spread over tasks that
+    each hold few dates.
     """
 
     def __init__(self, spark: SparkSession, warehouse_folder: str, spec: TableSpec):
@@ -96,20 +116,25 @@ class Table:
         """The rows of the given partitions. Other folders are not even listed."""
         return self._scan(lambda value: value in values)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False) -> None:
         """Add rows, keeping all earlier ones."""
-        self._write(rows, load_id, keep=lambda value: True)
+        self._write(rows, load_id, keep=lambda value: True, balanced=balanced)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None, balanced: bool = False) -> None:
+    def replace(self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, load_id, keep=lambda value: False, balanced=balanced)
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[str], load_id: str | None = None, balanced: bool = False
+        self, rows: DataFrame, values: Collection[str], load_id: LoadId | None = None, balanced: bool = False
     ) -> None:
         """Put ``rows`` in the place of the given partitions. The files of the others stay untouched."""
         self._write(rows, load_id, keep=lambda value: value not in values, balanced=balanced)
 
+    def fragmented_partitions(self, max_loads: int) -> set[str]:
+        """The partitions whose rows lie in the folders of more than ``max_loads`` loads."""
+        loads = Counter(value for values in self._current().loads.values() for value in values)
+        return {value for value, n in loads.items() if n > max_loads}
+
     def compact(self, values: Collection[str]) -> None:
         """Rewrite partitions that many small loads have fed into full-sized, clustered files."""
         self.replace_partitions(self.read_partitions(values), values)
@@ -131,7 +156,7 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         record = {"spec": asdict(self.spec), "version": asdict(version)}
-        self.folder.publish_text(f"_versions/{version.number:010d}.json", json.dumps(record))
+        self.folder.publish_text(_VERSION_FILE.format(version.number), json.dumps(record))
 
     def _path(self, load: str, value: str) -> str:
         partition = "" if value == _WHOLE_TABLE else f"/{self._partition_name}={value}"
@@ -154,16 +179,17 @@ class Table:
         files = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
         return files.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, load_id: str | None, keep: Callable[[str], bool], balanced: bool = False) -> None:
+    def _write(self, rows: DataFrame, load_id: LoadId | None, keep: Callable[[str], bool], balanced: bool) -> None:
         before = self._current()
-        if load_id in before.load_ids:
+        name, number = load_id if isinstance(load_id, Batch) else (load_id, 0)
+        if number <= before.taken.get(name, -1):
             return
         load = f"load=w{uuid.uuid4().hex}"
         self._write_files(self._conformed(rows), f"{self.folder.path}/{load}", balanced)
         loads = {old: [value for value in values if keep(value)] for old, values in before.loads.items()}
         loads[load] = self._written_partitions(load)
-        load_ids = before.load_ids if load_id is None else [*before.load_ids, load_id]
-        self._publish(_Version(before.number + 1, {name: values for name, values in loads.items() if values}, load_ids))
+        taken = before.taken if name is None else {**before.taken, name: number}
+        self._publish(_Version(before.number + 1, {load: values for load, values in loads.items() if values}, taken))
 
     def _write_files(self, rows: DataFrame, path: str, balanced: bool) -> None:
         partition = [self._partition_name] if self.spec.partition_by else []
@@ -208,18 +234,40 @@ class Warehouse:
     def read(self, name: str, start: date | None = None, end: date | None = None) -> DataFrame:
         """Read a stored table by name, touching only the dates from ``start`` to ``end``."""
         for layer in LAYERS:
-            record = _latest_record(Folder(self.spark, f"{self.folder}/{layer}/{name}"))
-            if record:
-                return self.table(TableSpec(**record["spec"])).read(start, end)
+            if table := self._stored(layer, name):
+                return table.read(start, end)
         raise KeyError(f"{self.folder} holds no table {name}.")
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that the folder holds."""
+        root = Folder(self.spark, self.folder)
+        return [table for layer in LAYERS for name in root.names(layer) if (table := self._stored(layer, name))]
+
+    def register_views(self) -> None:
+        """Offer every stored table, as it is now, to the session's SQL under its name."""
+        for table in self.stored_tables():
+            table.read().createOrReplaceTempView(table.spec.name)
+
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as stored."""
         table = self.table(spec)
         table.replace(rows)
         return table.read()
 
+    def compact(self, max_loads: int = 8) -> list[str]:
+        """Compact every partition that is spread over more loads. Returns the folders no longer in use."""
+        stored = self.stored_tables()
+        for table in stored:
+            if fragmented := table.fragmented_partitions(max_loads):
+                table.compact(fragmented)
+        return [folder for table in stored for folder in table.superseded_folders()]
+
+    def _stored(self, layer: str, name: str) -> Table | None:
+        record = _latest_record(Folder(self.spark, f"{self.folder}/{layer}/{name}"))
+        return self.table(TableSpec(**record["spec"])) if record else None
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

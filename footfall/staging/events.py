@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import geo
-from footfall.functions.clock import LOCAL_ZONE, date_of_hour, hour_holding, hour_of_day, hour_starting_from
+from footfall.functions.clock import LOCAL_ZONE, hour_holding, hour_starting_from
 from footfall.operators.picking import greatest_row
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def current_events(listings: DataFrame, known: DataFrame | None = None) -> DataF
         versions = versions.unionByName(known.drop("usable"))
     order = ["updated_at", "listing_id", "event_name", "lng", "lat", "start_time", "end_time"]
     latest = greatest_row(versions, ["event_id"], order, F.min("created_at").alias("created_at"))
-    usable = geo.is_valid("lng", "lat") & (F.col("end_time") > F.col("start_time"))
+    usable = geo.is_valid() & (F.col("end_time") > F.col("start_time"))
     return latest.select(*versions.columns, F.coalesce(usable, F.lit(False)).alias("usable"))
 
 
@@ -60,20 +60,3 @@ def event_spans(events: DataFrame, period: DataFrame, zone: str = LOCAL_ZONE) ->
         .where("observed.first IS NOT NULL AND first <= last")
         .select("event_id", "event_name", "lng", "lat", "first", "last")
     )
-
-
-def event_days(spans: DataFrame) -> DataFrame:
-    """Cut spans at midnight into day rows, with ``first`` and ``last`` as hours of that day."""
-    first, last, midnight = F.col("first"), F.col("last"), F.col("midnight")
-    return (
-        spans.withColumn("midnight", F.explode(F.sequence(first - hour_of_day(first), last, F.lit(24).cast("long"))))
-        .withColumns(
-            {
-                "base_date": date_of_hour(midnight),
-                "first_hour": hour_of_day(midnight),
-                "first": F.greatest(first - midnight, F.lit(0)),
-                "last": F.least(last - midnight, F.lit(23)),
-            }
-        )
-        .drop("midnight")
-    )

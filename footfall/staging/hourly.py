@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import head_count
-from footfall.operators.day_rows import DAY, fold, per_hour, unfold
+from footfall.operators.day_rows import fold
 from footfall.operators.joins import union_all
 from footfall.operators.picking import greatest_row
 from footfall.staging.population import FACT_KEY, LOAD_ORDER
@@ -37,23 +37,31 @@ def latest_per_source(population: DataFrame) -> DataFrame:
     return greatest_row(distinct_snapshots, FACT_KEY, LOAD_ORDER, F.count("base_time").alias("n_snapshots"))
 
 
-def area_days(population: DataFrame) -> DataFrame:
-    """The series that area analyses build on: the latest usable count of the most trusted source.
+def area_series(population: DataFrame) -> DataFrame:
+    """The series that area analyses build on: per hour, the latest usable count of the most trusted source.
 
-    It has day rows of ``population`` and its source's ``tier``, so an area's share of it is bounded
-    by the calendar, however many rows the area had.
+    It has the ``population`` and its source's ``tier``. An area's share of it is bounded by the
+    calendar, however many rows the area had, so windows over an area are safe on it.
     """
     source_rank = F.array_position(F.lit(list(TRUSTED_SOURCES)), F.col("source")).cast("int")
     tier = F.when(source_rank > 0, source_rank).otherwise(len(TRUSTED_SOURCES) + 1)
-    offer = F.struct((-tier).alias("trust"), "base_time", "loaded_at", "population")
-    offers = _with_usable_count(population, head_count()).withColumn("best", offer)
-    chosen = fold(offers, ["area_id"], "best", aggregate="max")
-    return chosen.select("area_id", *DAY, "best.population", per_hour("-best[{hour}].trust").alias("tier"))
+    offers = _with_usable_count(population, head_count()).withColumn("trust", -tier)
+    chosen = greatest_row(offers, AREA_HOUR, ["trust", "base_time", "loaded_at", "population"])
+    return chosen.selectExpr(*AREA_HOUR, "population", "-trust AS tier")
 
 
-def area_hours(series: DataFrame) -> DataFrame:
-    """:func:`area_days` as hourly rows with each area's in one task, ready for windows over an area."""
-    return unfold(series.repartition("area_id"), "population")
+def source_series(population: DataFrame) -> DataFrame:
+    """Each source's own latest usable count per area and hour, as ``population``."""
+    offers = _with_usable_count(population, head_count())
+    return greatest_row(offers, FACT_KEY, ["base_time", "loaded_at", "population"]).select(*FACT_KEY, "population")
+
+
+def area_days(series: DataFrame) -> DataFrame:
+    """An :func:`area_series` as day rows of ``population``, for joins that multiply it.
+
+    A day's hours are brought together first, or every task would emit a mostly empty row for it.
+    """
+    return fold(series.repartition("area_id"), ["area_id"], "population")
 
 
 def align_feeds(

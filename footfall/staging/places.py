@@ -43,6 +43,9 @@ _INDEPENDENT_FIELDS = (
     "source",
 )
 
+# A master row's point: geom, which has the last word, or else its coordinates.
+_OWN_POINT = "coalesce(geom, struct(lng, lat))"
+
 
 def stage_places(calls: DataFrame) -> DataFrame:
     """The places of the ok search and details calls; a redelivered call counts once."""
@@ -80,7 +83,7 @@ def merge_places(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy("place_id")
         .agg(
             *[latest(F.col(name)).alias(name) for name in (*_INDEPENDENT_FIELDS, "geom")],
-            latest(F.when(geo.is_valid("lng", "lat"), F.struct("lat", "lng"))).alias("position"),
+            latest(F.when(geo.is_valid(), F.struct("lat", "lng"))).alias("position"),
             F.min("created_at").alias("created_at"),
             F.max("updated_at").alias("updated_at"),
         )
@@ -99,7 +102,7 @@ def master_from_sightings(staged: DataFrame) -> DataFrame:
         .groupBy("place_id")
         .agg(
             *[latest(F.col(name)).alias(name) for name in _INDEPENDENT_FIELDS],
-            latest(geo.valid_point(F.col("lng"), F.col("lat"))).alias("geom"),
+            latest(geo.valid_point()).alias("geom"),
             F.min("created_at").alias("created_at"),
             F.max("updated_at").alias("updated_at"),
         )
@@ -131,7 +134,7 @@ def upsert_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def fill_geom(places: DataFrame) -> DataFrame:
     """Give rows without ``geom`` the point of their valid coordinates, and mark them as ``filled``."""
-    own_point = geo.valid_point(F.col("lng"), F.col("lat"))
+    own_point = geo.valid_point()
     filled = F.col("geom").isNull() & own_point.isNotNull()
     return places.withColumns({"filled": filled, "geom": F.coalesce("geom", own_point)})
 
@@ -144,20 +147,19 @@ def backfill_geom(warehouse: Warehouse) -> DataFrame:
     return updated
 
 
-def own_point() -> Column:
-    """A master row's point: ``geom``, which has the last word, or else its coordinates."""
-    return F.coalesce("geom", geo.point(F.col("lng"), F.col("lat")))
+def has_valid_point() -> Column:
+    """Whether a master row's point is valid. Never null."""
+    return geo.is_valid(f"{_OWN_POINT}.lng", f"{_OWN_POINT}.lat").eqNullSafe(True)
 
 
 def at_own_point(places: DataFrame) -> DataFrame:
-    """Master rows with the ``lng`` and ``lat`` of their :func:`own_point`."""
-    point = own_point()
-    return places.withColumns({"lng": point["lng"], "lat": point["lat"]})
+    """Master rows with the ``lng`` and ``lat`` of their point."""
+    return places.withColumns({name: F.expr(f"{_OWN_POINT}.{name}") for name in ("lng", "lat")})
 
 
 def located_places(places: DataFrame) -> DataFrame:
     """The master rows that have an id and a valid point, at that point."""
-    return at_own_point(places).where(F.col("place_id").isNotNull() & geo.is_valid("lng", "lat"))
+    return at_own_point(places).where(F.col("place_id").isNotNull() & geo.is_valid())
 
 
 def place_points(places: DataFrame) -> DataFrame:

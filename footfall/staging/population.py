@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, payloads
+from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, answered_calls, once_each
 from footfall.functions import geo
-from footfall.functions.clock import LOCAL_ZONE, parse_instant, wall_clock
+from footfall.functions.clock import LOCAL_ZONE, date_and_hour, hour_holding, parse_instant
 from footfall.functions.payload import at_path, evaluated_once, list_elements, parse_paths
 from footfall.functions.text import parse_count
 from footfall.operators.picking import greatest_row
+from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.folders import scratch_copy
 from footfall.sources.schemas import COUNTS
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import LoadId, Warehouse
 
 RECORD_FIELDS = ("area_id", "area_name", "base_time", "congestion_level", "congestion_message", *COUNTS)
 
@@ -46,16 +47,21 @@ class FeedLayout:
         return self.field_paths.get(name, name)
 
 
-def parse_records(population_payloads: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
-    """Every record of the payloads with its JSON, its typed fields and its ``failed_columns``.
+def population_answers(calls: DataFrame) -> DataFrame:
+    """The answered population calls, each once. Checking their bodies is left to :func:`parse_records`."""
+    return once_each(answered_calls(calls, AREA_POPULATION))
 
-    A field that can't be read is null and is listed there, so no value ever stops the job.
+
+def parse_records(answers: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+    """Every record in the bodies of population calls with its JSON, its typed fields and its ``failed_columns``.
+
+    A field that can't be read is null and is listed there, so no value ever stops the job. A body
+    that is not a complete JSON object has no records.
     """
     text = {name: at_path(F.col("fields"), layout.path(name)) for name in RECORD_FIELDS}
     typed = {
         **text,
         "area_name": F.trim(text["area_name"]),
-        "base_time": parse_instant(text["base_time"]),
         "congestion_level": F.lower(F.trim(text["congestion_level"])),
         **{count: parse_count(text[count]) for count in COUNTS},
     }
@@ -66,9 +72,10 @@ def parse_records(population_payloads: DataFrame, layout: FeedLayout = FeedLayou
     records = F.posexplode(list_elements(F.col("body"), layout.records_path))
     fields = parse_paths(F.col("record"), {layout.path(name): StringType() for name in RECORD_FIELDS})
     return (
-        population_payloads.select("response_id", "name", "collected_at", records.alias("position", "record"))
+        answers.select("response_id", "name", "collected_at", records.alias("position", "record"))
         .withColumn("fields", evaluated_once(fields))
         .withColumns(typed)
+        .withColumn("base_time", evaluated_once(parse_instant(F.col("base_time"))))
         .withColumn("failed_columns", failed_columns)
         .drop("fields")
     )
@@ -82,21 +89,17 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def usable_snapshots(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The records that name an area and a time, with their local date and hour."""
-    local = wall_clock(F.col("base_time"), zone)
-    return records.dropna(subset=["area_id", "base_time"]).select(
-        "response_id",
-        "position",
-        "collected_at",
-        F.lit(FEED_LABELS[AREA_POPULATION]).alias("source"),
-        *RECORD_FIELDS,
-        local.cast("date").alias("base_date"),
-        F.hour(local).cast("long").alias("base_hour"),
+    source = F.lit(FEED_LABELS[AREA_POPULATION]).alias("source")
+    return (
+        records.dropna(subset=["area_id", "base_time"])
+        .select("response_id", "position", "collected_at", source, *RECORD_FIELDS)
+        .withColumns(date_and_hour(hour_holding(F.col("base_time"), zone)))
     )
 
 
 def snapshots(calls: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
     """The usable snapshots of the ok population calls; a redelivered call counts once."""
-    return usable_snapshots(parse_records(payloads(calls, AREA_POPULATION), layout), layout.zone)
+    return usable_snapshots(parse_records(population_answers(calls), layout), layout.zone)
 
 
 def newest_snapshots(staged: DataFrame, *keys: str) -> DataFrame:
@@ -107,7 +110,7 @@ def newest_snapshots(staged: DataFrame, *keys: str) -> DataFrame:
 
 def area_centres(areas: DataFrame) -> DataFrame:
     """The registered areas that have a valid centre."""
-    return areas.where(geo.is_valid("lng", "lat")).select("area_id", "lng", "lat")
+    return areas.where(geo.is_valid()).select("area_id", "lng", "lat")
 
 
 def locate(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -117,27 +120,29 @@ def locate(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
 def load_staging(
     warehouse: Warehouse,
-    population_payloads: DataFrame,
+    answers: DataFrame,
     areas: DataFrame,
-    load_id: str | None = None,
+    load_id: LoadId | None = None,
     layout: FeedLayout = FeedLayout(),
 ) -> None:
-    """Append located snapshots to staging and faulty records to quarantine.
+    """Append the located snapshots of population calls to staging and their faulty records to quarantine.
 
     Parsing is the costly part, so the records are stored once and both tables are fed from there.
     """
-    parsed = parse_records(population_payloads, layout)
+    staged, rejected = warehouse.table(tables.STAGED_POPULATION), warehouse.table(tables.REJECTED_RECORDS)
     faulty_json = F.when(F.size("failed_columns") > 0, F.col("record"))
-    with scratch_copy(parsed.withColumn("record", faulty_json)) as records:
-        warehouse.table(tables.REJECTED_RECORDS).append(rejected_records(records), load_id)
-        warehouse.table(tables.STAGED_POPULATION).append(locate(usable_snapshots(records, layout.zone), areas), load_id)
+    with scratch_copy(parse_records(answers, layout).withColumn("record", faulty_json)) as records:
+        side_by_side(
+            warehouse.spark,
+            lambda: staged.append(locate(usable_snapshots(records, layout.zone), areas), load_id),
+            lambda: rejected.append(rejected_records(records), load_id),
+        )
 
 
 def as_fact_rows(staged: DataFrame) -> DataFrame:
     """Located snapshots as rows of the fact table, loaded at the time they were collected."""
-    geom = geo.valid_point(F.col("lng"), F.col("lat"))
-    loaded_at = F.col("collected_at").alias("loaded_at")
-    return staged.select(*RECORD_FIELDS, "source", "base_date", "base_hour", geom.alias("geom"), loaded_at)
+    geom, loaded_at = geo.valid_point().alias("geom"), F.col("collected_at").alias("loaded_at")
+    return staged.select(*RECORD_FIELDS, "source", "base_date", "base_hour", geom, loaded_at)
 
 
 def merge_into_fact(warehouse: Warehouse, staged: DataFrame) -> None:

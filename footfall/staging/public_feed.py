@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.payload import evaluated_once
-from footfall.functions.text import parse_count
+from footfall.functions.text import parse_count, unquote_path
+from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
 
@@ -28,9 +29,9 @@ _HEADER = r'^(?: *base_date *|" *base_date *")(?:,|\z)'
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of UTF-8 files. Large files are split, so lines are not numbered."""
     return spark.read.text(folder).select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        unquote_path(F.col("_metadata.file_name")).alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
-        F.regexp_replace("value", "^﻿", "").alias("line_text"),
+        F.regexp_replace("value", "^\ufeff", "").alias("line_text"),
     )
 
 
@@ -74,5 +75,9 @@ def load_csv_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None =
     """Append the good lines to staging and the others to quarantine."""
     parsed = parse_csv_lines(lines)
     is_ok = F.col("status") == "ok"
-    warehouse.table(tables.PUBLIC_POPULATION).append(parsed.where(is_ok).drop("line_text", "status"), load_id)
-    warehouse.table(tables.REJECTED_LINES).append(parsed.where(~is_ok).drop(*CSV_FIELDS), load_id)
+    staged, rejected = warehouse.table(tables.PUBLIC_POPULATION), warehouse.table(tables.REJECTED_LINES)
+    side_by_side(
+        warehouse.spark,
+        lambda: staged.append(parsed.where(is_ok).drop("line_text", "status"), load_id),
+        lambda: rejected.append(parsed.where(~is_ok).drop(*CSV_FIELDS), load_id),
+    )

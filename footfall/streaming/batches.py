@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.sources.warehouse import Table, Warehouse
+from footfall.sources.warehouse import Batch, Table, Warehouse
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, take_batch: Callable[[DataFrame, str], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, take_batch: Callable[[DataFrame, Batch], None]
 ) -> DataStreamWriter:
     """A job, ready for a trigger and ``start()``, that hands each batch on with a load id.
 
@@ -19,7 +19,7 @@ def for_each_batch(
     took it skip it. Progress is saved inside the warehouse, as it only makes sense with its tables.
     """
     return stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/progress/{name}").foreachBatch(
-        lambda batch, number: take_batch(batch, f"{name}-{number}")
+        lambda batch, number: take_batch(batch, Batch(name, number))
     )
 
 
@@ -28,6 +28,10 @@ def unseen_calls(calls: DataFrame, seen: Table) -> DataFrame:
 
     A redelivery repeats the call's time, so only the dates of the batch have to be searched. Unlike
     deduplication in stream state, this neither grows without bound nor forgets behind a watermark.
+    The stored ids are first narrowed to the batch's, which lets a small batch filter them in place.
     """
-    earlier = seen.read_partitions(seen.partitions_of(calls))
-    return calls.join(earlier.select("response_id"), "response_id", "left_anti")
+    if not seen.partitions():
+        return calls
+    stored = seen.read_partitions(seen.partitions_of(calls)).select("response_id")
+    redelivered = stored.join(calls.select("response_id"), "response_id", "left_semi")
+    return calls.join(redelivered, "response_id", "left_anti")

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.collection.calls import AREA_POPULATION, dead_letters, outcome, with_outcome
 from footfall.collection.raw import append_raw
 from footfall.functions.clock import window_start
+from footfall.operators.joins import union_all
+from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.folders import scratch_copy
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Batch, Warehouse
 from footfall.staging.population import FeedLayout, load_staging
 from footfall.streaming.batches import for_each_batch, unseen_calls
 
@@ -26,44 +28,55 @@ def ingest(
     """
     ingested = warehouse.table(tables.INGESTED_CALLS)
 
-    def take_batch(batch: DataFrame, load_id: str) -> None:
+    def take_batch(batch: DataFrame, load_id: Batch) -> None:
         with scratch_copy(with_outcome(unseen_calls(batch, ingested).distinct())) as fresh:
             good = fresh.where((F.col("outcome") == "ok") & (F.col("source") == AREA_POPULATION))
-            warehouse.table(tables.FAILED_CALLS).append(dead_letters(fresh), load_id)
-            append_raw(warehouse, good, AREA_POPULATION, load_id)
-            load_staging(warehouse, good, areas, load_id, layout)
+            side_by_side(
+                batch.sparkSession,
+                lambda: warehouse.table(tables.FAILED_CALLS).append(dead_letters(fresh), load_id),
+                lambda: append_raw(warehouse, good, AREA_POPULATION, load_id, in_time_order=True),
+                lambda: load_staging(warehouse, good, areas, load_id, layout),
+            )
             # Last, so that a batch that stopped halfway finds the same calls new when it is replayed.
-            ingested.append(fresh.select("response_id", "collected_at"), load_id)
+            ingested.append(fresh.select("response_id", "collected_at"), load_id, balanced=True)
 
     return for_each_batch(calls, warehouse, "ingest", take_batch)
 
 
-def failing_windows(
-    watched: DataFrame, window_seconds: int = 600, min_failed: int = 3, min_rate: float = 0.2
-) -> DataFrame:
-    """The windows in which enough of a source's calls, in number and in share, are ``failed``."""
+def count_into_windows(counts: DataFrame, judged: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Add calls, each marked as ``failed`` or not, to the counts per source and tumbling window."""
+    ones = judged.select(
+        "source",
+        window_start(F.col("collected_at"), window_seconds).alias("window_start"),
+        F.lit(1).alias("n_calls"),
+        F.col("failed").cast("long").alias("n_failed"),
+    )
     return (
-        watched.groupBy("source", window_start(F.col("collected_at"), window_seconds).alias("window_start"))
-        .agg(F.count("*").alias("n_calls"), F.count_if("failed").alias("n_failed"))
+        union_all([counts, ones])
+        .groupBy("source", "window_start")
+        .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_failed").alias("n_failed"))
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
-        .where((F.col("n_failed") >= min_failed) & (F.col("failure_rate") >= min_rate))
     )
 
 
 def watch_failures(
     calls: DataFrame, warehouse: Warehouse, min_failed: int = 3, min_rate: float = 0.2
 ) -> DataStreamWriter:
-    """Keep the table of ten-minute failure alerts current.
+    """Keep the table of ten-minute windows current in which enough calls failed, in number and in share.
 
-    The dates that a batch touches are counted anew, so a late call can raise or withdraw an alert.
+    The counts of all windows are kept beside it, so a call can raise or withdraw an alert however
+    late it comes, and no call is ever read twice.
     """
-    watched, alerts = warehouse.table(tables.WATCHED_CALLS), warehouse.table(tables.FAILURE_ALERTS)
+    watched, windows, alerts = map(warehouse.table, (tables.WATCHED_CALLS, tables.CALL_WINDOWS, tables.FAILURE_ALERTS))
+    is_alarming = (F.col("n_failed") >= min_failed) & (F.col("failure_rate") >= min_rate)
 
-    def take_batch(batch: DataFrame, load_id: str) -> None:
+    def take_batch(batch: DataFrame, load_id: Batch) -> None:
         judged = batch.select("response_id", "collected_at", "source", (outcome() != "ok").alias("failed"))
-        dates = watched.partitions_of(batch)
-        watched.append(unseen_calls(judged, watched).distinct(), load_id)
-        recounted = failing_windows(watched.read_partitions(dates), min_failed=min_failed, min_rate=min_rate)
-        alerts.replace_partitions(recounted, dates, load_id)
+        with scratch_copy(unseen_calls(judged, watched).distinct()) as fresh:
+            dates = watched.partitions_of(fresh)
+            windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
+            alerts.replace_partitions(windows.read_partitions(dates).where(is_alarming), dates, load_id, balanced=True)
+            # Last, so that a batch that stopped halfway finds the same calls new when it is replayed.
+            watched.append(fresh.select("response_id", "collected_at"), load_id, balanced=True)
 
     return for_each_batch(calls, warehouse, "failure-alerts", take_batch)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.collection.calls import AREA_POPULATION, ok_calls
+from footfall.collection.calls import AREA_POPULATION, answered_calls
 from footfall.functions.clock import seconds_between, window_start
 from footfall.functions.measures import head_count, percent_of
 from footfall.mart.clean import clean_nearby_days, clean_sites
@@ -16,10 +16,10 @@ from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
 from footfall.operators.day_rows import balanced_by_date, fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
-from footfall.session import materialized
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.folders import scratch_copy
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Batch, Table, Warehouse
 from footfall.staging import population as staging
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming.batches import for_each_batch, unseen_calls
@@ -38,27 +38,38 @@ def is_late(grace: timedelta = GRACE) -> Column:
 
 
 def keep_hourly_current(calls: DataFrame, warehouse: Warehouse, grace: timedelta = GRACE) -> DataStreamWriter:
-    """Keep the newest snapshot of each area and hour, and put late snapshots aside for replay."""
+    """Keep the newest snapshot of each area and hour, and put late ones aside for :func:`settle_late`."""
     hourly, late = warehouse.table(tables.LIVE_HOURLY), warehouse.table(tables.LATE_SNAPSHOTS)
 
-    def take_batch(batch: DataFrame, load_id: str) -> None:
+    def take_batch(batch: DataFrame, load_id: Batch) -> None:
         with scratch_copy(staging.snapshots(batch)) as arrived:
-            late.append(unseen_calls(arrived.where(is_late(grace)), late), load_id)
-            timely = arrived.where(~is_late(grace))
-            dates = hourly.partitions_of(timely)
-            newest = staging.newest_snapshots(hourly.read_partitions(dates).unionByName(timely), *AREA_HOUR)
-            hourly.replace_partitions(newest, dates, load_id)
+            side_by_side(
+                batch.sparkSession,
+                lambda: _keep_newest(hourly, arrived.where(~is_late(grace)), load_id),
+                lambda: late.append(unseen_calls(arrived.where(is_late(grace)), late), load_id),
+            )
 
     return for_each_batch(calls, warehouse, "hourly-population", take_batch)
 
 
+def settle_late(warehouse: Warehouse, start: date | None = None, end: date | None = None) -> None:
+    """Let the late snapshots collected on the given UTC dates count after all. Safe to run again."""
+    _keep_newest(warehouse.table(tables.LIVE_HOURLY), warehouse.table(tables.LATE_SNAPSHOTS).read(start, end))
+
+
+def _keep_newest(hourly: Table, snapshots: DataFrame, load_id: Batch | None = None) -> None:
+    dates = hourly.partitions_of(snapshots)
+    newest = staging.newest_snapshots(hourly.read_partitions(dates).unionByName(snapshots), *AREA_HOUR)
+    hourly.replace_partitions(newest, dates, load_id)
+
+
 def keep_nearby_current(
     population: DataFrame, warehouse: Warehouse, places: DataFrame, radius_m: float = RADIUS_M
 ) -> DataStreamWriter:
     """Add each batch of population rows to the stored sums near each place, whatever their dates."""
     nearby = warehouse.table(tables.LIVE_NEARBY)
 
-    def take_batch(batch: DataFrame, load_id: str) -> None:
+    def take_batch(batch: DataFrame, load_id: Batch) -> None:
         dates = nearby.partitions_of(batch)
         stored = nearby.read_partitions(dates).withColumnRenamed("population_500m", "population_nearby")
         both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
@@ -87,11 +98,11 @@ def keep_map_current(calls: DataFrame, warehouse: Warehouse, links: DataFrame) -
     redelivered calls change nothing and no watermark is needed.
     """
     live_map = warehouse.table(tables.LIVE_MAP)
-    arriving = staging.usable_snapshots(staging.parse_records(ok_calls(calls, AREA_POPULATION)))
+    arriving = staging.usable_snapshots(staging.parse_records(answered_calls(calls, AREA_POPULATION)))
     counted = arriving.withColumn("population", head_count()).where(F.isnotnull("population"))
     current = greatest_row(counted, ["area_id"], [*staging.ARRIVAL_ORDER, "population"])
 
-    def take_state(state: DataFrame, load_id: str) -> None:
+    def take_state(state: DataFrame, load_id: Batch) -> None:
         # A join may skip partitions that it finds no use for, but the state has to be read in full.
         with scratch_copy(state) as areas_now:
             crowds = (

@@ -82,7 +82,7 @@ def test_a_grid_cell_owns_its_west_edge(spark):
 
 def test_distance_is_great_circle_and_null_without_a_coordinate(spark):
     longitudes = [179.999, -179.999, -0.001, None]
-    found = evaluate(spark, "double", longitudes, lambda lng: geo.distance_m(F.lit(179.999), F.lit(10.0), lng, F.lit(10.0)))
+    found = evaluate(spark, "double", longitudes, lambda _: geo.distance_m("179.999D", "10D", "value", "10D"))
     assert found == pytest.approx([*(metres((179.999, 10), (lng, 10)) for lng in longitudes[:-1]), None], abs=1e-6)
 
 

@@ -12,7 +12,7 @@ from footfall.plans import ml, quality
 from footfall.plans.defaults import FORECAST_CUTOFF
 from footfall.plans.definitions import definition
 from footfall.sources.inputs import Inputs
-from footfall.staging.hourly import AREA_HOUR, area_days
+from footfall.staging.hourly import AREA_HOUR, area_series
 from tests.comparison import database
 from tests.rows import values
 
@@ -45,7 +45,7 @@ def test_the_next_hour_forecast_beats_persistence_and_never_sees_its_hour(spark,
 
     inputs, day, hour = Inputs(spark, sample_tables), F.col("base_date"), F.col("base_hour")
     changed = inflated_from(inputs.population, (day > FORECAST_CUTOFF) | ((day == FORECAST_CUTOFF) & (hour >= 12)))
-    again = next_hour.forecast_next_hour(warehouse, area_days(changed), inputs.holidays, FORECAST_CUTOFF)
+    again = next_hour.forecast_next_hour(warehouse, area_series(changed), inputs.holidays, FORECAST_CUTOFF)
     until_noon = again.where((day == FORECAST_CUTOFF) & (hour <= 12)).toPandas().sort_values(list(AREA_HOUR))
     before = rows[(rows.base_date == FORECAST_CUTOFF) & (rows.base_hour <= 12)]
     np.testing.assert_allclose(until_noon.predicted, before.predicted, rtol=1e-6)
