@@ -1,62 +1,99 @@
-"""The command line: ``python -m footfall list`` and ``python -m footfall run PLAN --tables FOLDER``."""
+"""The command line: list and run plans, and query and maintain a warehouse."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
+from pyspark.sql import DataFrame
+
+from footfall.collection.raw import recover
+from footfall.mart.nearby import define_nearby_view, nearby_days
 from footfall.plans.catalog import all_plans
+from footfall.plans.options import add_options, chosen_settings
 from footfall.session import build_session
+from footfall.sources import tables
+from footfall.sources.archive import Archive
+from footfall.sources.warehouse import Warehouse
 
-# The plan parameters that can be given as options, by their annotation.
-_OPTION_TYPES = {
-    "int": int,
-    "float": float,
-    "str": str,
-    "str | None": str,
-    "date": date.fromisoformat,
-    "datetime": datetime.fromisoformat,
-}
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    arguments = _parser().parse_args(argv)
+    arguments.command(arguments)
 
-def _purpose(plan: Callable) -> str:
-    return inspect.getdoc(plan).splitlines()[0]
 
+def _parser() -> argparse.ArgumentParser:
+    session, result, stored = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    result.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
+    stored.add_argument("--warehouse", required=True, help="the warehouse folder")
 
-def _options(plan: Callable) -> list[inspect.Parameter]:
-    settings = list(inspect.signature(plan).parameters.values())[2:]
-    return [parameter for parameter in settings if parameter.annotation in _OPTION_TYPES]
+    parser = argparse.ArgumentParser(prog="footfall", description="Foot-traffic analytics on Spark.")
+    commands = parser.add_subparsers(required=True)
 
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=_purpose(action), description=_purpose(action), parents=shared)
+        added.set_defaults(command=action)
+        return added
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="footfall", description="Foot-traffic analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the plans")
-    plans = commands.add_parser("run", help="run a plan").add_subparsers(dest="plan", required=True, metavar="PLAN")
+    command("list", _list)
+    plans = command("run", _run).add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in all_plans().items():
-        run = plans.add_parser(name, description=_purpose(plan))
+        run = plans.add_parser(name, description=_purpose(plan), parents=[session, result])
         run.add_argument("--tables", required=True, help="the folder of the input tables")
-        run.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
-        run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option in _options(plan):
-            flag = f"--{option.name.replace('_', '-')}"
-            run.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default, help="default: %(default)s")
+        add_options(run, plan)
+    command("sql", _sql, session, stored, result).add_argument("statement")
+    repair = command("recover", _recover, session, stored, result)
+    for limit in ("start", "end"):
+        repair.add_argument(f"--{limit}", type=date.fromisoformat, help=f"the UTC date to {limit} at")
+    command("compact", _compact, session, stored)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """List the plans or run one."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, plan in all_plans().items():
-            print(f"{name:30} {_purpose(plan)}")
-        return
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    """List the plans."""
+    for name, plan in all_plans().items():
+        print(f"{name:30} {_purpose(plan)}")
 
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run a plan."""
     plan = all_plans()[arguments.plan]
-    settings = {option.name: getattr(arguments, option.name) for option in _options(plan)}
-    result = plan(build_session(arguments.master), arguments.tables, **settings)
+    _deliver(plan(build_session(arguments.master), arguments.tables, **chosen_settings(arguments, plan)), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Query the stored tables and the nearby view by name in Spark SQL."""
+    warehouse = _open(arguments)
+    warehouse.register_views()
+    define_nearby_view(nearby_days(warehouse.table(tables.PLACES).read(), warehouse.table(tables.POPULATION).read()))
+    _deliver(warehouse.spark.sql(arguments.statement), arguments)
+
+
+def _recover(arguments: argparse.Namespace) -> None:
+    """After a stopped collector run, append the archived calls that the raw tables lack."""
+    warehouse = _open(arguments)
+    _deliver(recover(warehouse, Archive.of(warehouse), arguments.start, arguments.end), arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of many loads, and print the folders that no table uses any more."""
+    for folder in _open(arguments).compact():
+        print(folder)
+
+
+def _open(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(arguments.master), arguments.warehouse)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

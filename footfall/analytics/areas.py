@@ -8,11 +8,13 @@ from operator import add, and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import correlation, ratio_to_positive
+from footfall.functions.clock import LOCAL_ZONE, date_and_hour, hour_holding
+from footfall.functions.measures import correlation, head_count, ratio_to_positive
 from footfall.mart.enrichment import distinct_rides
 from footfall.mart.nearby import RADIUS_M
 from footfall.operators.day_rows import DAY, fold, sum_days, unfold
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import salted_join, union_all
+from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR, area_days
@@ -84,3 +86,36 @@ def station_profiles(
             ratio_to_positive(riders_when_observed, F.sum("population")).alias("riders_per_person"),
         )
     )
+
+
+def hourly_conditions(city: DataFrame, snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per area and local hour, the real-time population beside the city feed's weather, traffic and payments.
+
+    Every poll repeats what it knows, so each road, business category, the weather and the head count
+    first get their latest report of the hour. Speeds are then averaged and payments summed.
+    """
+    counted = snapshots.withColumns(
+        {"section": F.lit("population"), "start_time": F.col("base_time"), "population": head_count()}
+    ).where("population IS NOT NULL")
+    reports = (
+        union_all([city.where("section != 'events'"), counted])
+        .dropna(subset=["area_id", "start_time"])
+        .withColumns(date_and_hour(hour_holding(F.col("start_time"), zone)))
+        .withColumn("subject", F.when(F.col("section") != "weather", F.col("label")))
+    )
+    order = ["start_time", "response_id", "position", "label", "measure", "population"]
+
+    def of(section: str, column: str = "measure") -> Column:
+        return F.when(F.col("section") == section, F.col(column))
+
+    return (
+        greatest_row(reports, [*AREA_HOUR, "section", "subject"], order)
+        .groupBy(*AREA_HOUR)
+        .agg(
+            F.max("population").alias("population"),
+            F.max(of("weather", "label")).alias("weather"),
+            F.max(of("weather")).alias("temperature_c"),
+            F.avg(of("traffic")).alias("mean_speed_kmh"),
+            F.sum(of("commerce")).alias("payments"),
+        )
+    )

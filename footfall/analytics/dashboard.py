@@ -1,4 +1,4 @@
-"""What a dashboard reads from the index: typical hours, rankings, filtered rows and map markers."""
+"""What a dashboard reads from the index: typical hours, rankings, filtered rows, map markers and spells."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from datetime import date
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import hour_number
+from footfall.functions.clock import date_and_hour, hour_number
 from footfall.functions.measures import band
 from footfall.operators.picking import top_rows
 from footfall.staging.places import current_sites, place_types
@@ -95,3 +95,28 @@ def map_markers(mart: DataFrame, places: DataFrame, day: date, hour: int) -> Dat
     )
     markers = latest.join(current_sites(places, "rating"), "place_id")
     return markers.select("place_id", *[f"row.{name}" for name in shown], "lng", "lat", "rating")
+
+
+def crowded_spells(mart: DataFrame, min_index: float = BAND_CUTS[-1]) -> DataFrame:
+    """Each unbroken run of hours in which a place's index is at least ``min_index``, from its first hour.
+
+    An unobserved hour ends a run. The window sees one row per place and crowded hour.
+    """
+    crowded = (
+        scored_hours(mart)
+        .where(F.col("popularity_index") >= min_index)
+        .groupBy("place_id", hour_number().alias("hour"))
+        .agg(F.max("popularity_index").alias("index"), F.max("population_nearby").alias("population"))
+    )
+    spell = F.col("hour") - F.row_number().over(Window.partitionBy("place_id").orderBy("hour"))
+    return (
+        crowded.withColumn("spell", spell)
+        .groupBy("place_id", "spell")
+        .agg(
+            *[value.alias(name) for name, value in date_and_hour(F.min("hour")).items()],
+            F.count("*").alias("n_hours"),
+            F.max("index").alias("highest_index"),
+            F.avg("population").alias("mean_population"),
+        )
+        .drop("spell")
+    )

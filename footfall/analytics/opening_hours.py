@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.dashboard import scored_hours
-from footfall.functions.payload import evaluated_once, is_json_object, list_elements
+from footfall.functions.payload import evaluated_once, list_elements
 
 _HOURS_PER_WEEK = 7 * 24
 _MINUTES_PER_WEEK = 60 * _HOURS_PER_WEEK
@@ -29,10 +29,9 @@ def weekly_schedules(places: DataFrame) -> DataFrame:
     closes = opens + F.when(F.isnull("period.close"), _MINUTES_PER_WEEK).otherwise(until_close)
     first, last = F.ceil(opens / 60), F.ceil(closes / 60) - 1
 
-    json = F.col("regular_opening_hours")
     hours = (
         places.dropna(subset="place_id")
-        .select("place_id", F.explode(F.when(is_json_object(json), list_elements(json, "periods"))).alias("text"))
+        .select("place_id", F.explode(list_elements(F.col("regular_opening_hours"), "periods")).alias("text"))
         .select("place_id", evaluated_once(F.from_json("text", _PERIOD)).alias("period"))
         .where(F.isnotnull("period.open"))
         .select("place_id", F.explode_outer(F.when(first <= last, F.sequence(first, last))).alias("hour"))
@@ -44,9 +43,7 @@ def weekly_schedules(places: DataFrame) -> DataFrame:
 
 def crowding_by_opening(mart: DataFrame, places: DataFrame) -> DataFrame:
     """Per place, the number and mean index of the hours in which it is open and closed."""
-    that_day = F.element_at("open_hours", F.dayofweek("base_date"))
-    is_open = F.getbit(that_day, F.pmod("base_hour", F.lit(24)).cast("int")) == 1
-    index = F.col("popularity_index")
+    is_open, index = _is_open(), F.col("popularity_index")
     return (
         scored_hours(mart)
         .join(weekly_schedules(places), "place_id")
@@ -58,3 +55,30 @@ def crowding_by_opening(mart: DataFrame, places: DataFrame) -> DataFrame:
             F.avg(F.when(~is_open, index)).alias("mean_index_closed"),
         )
     )
+
+
+def quietest_open_hours(mart: DataFrame, places: DataFrame) -> DataFrame:
+    """Per place and weekday, the open hours with the smallest and the greatest mean crowd, with their mean index.
+
+    Ties go to the earlier hour. Places without known opening hours are left out.
+    """
+    typical = (
+        scored_hours(mart)
+        .join(weekly_schedules(places), "place_id")
+        .where(_is_open())
+        .groupBy("place_id", "day_of_week", "base_hour")
+        .agg(F.avg("population_nearby").alias("crowd"), F.avg("popularity_index").alias("mean_index"))
+    )
+    quietest, busiest = (F.min(F.struct(sign * F.col("crowd"), "base_hour", "mean_index")) for sign in (1, -1))
+    return typical.groupBy("place_id", "day_of_week").agg(
+        F.count("*").alias("n_open_hours"),
+        quietest["base_hour"].alias("quietest_hour"),
+        quietest["mean_index"].alias("quietest_index"),
+        busiest["base_hour"].alias("busiest_hour"),
+        busiest["mean_index"].alias("busiest_index"),
+    )
+
+
+def _is_open() -> Column:
+    that_day = F.element_at("open_hours", F.dayofweek("base_date"))
+    return F.getbit(that_day, F.pmod("base_hour", F.lit(24)).cast("int")) == 1

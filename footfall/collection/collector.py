@@ -20,23 +20,20 @@ from footfall.sources.warehouse import Warehouse
 
 
 def fetch(
-    manifests: DataFrame,
+    work: DataFrame,
     run_time: datetime,
     transport: Transport,
     endpoints: Endpoints = Endpoints(),
     key_pattern: str = calls.SERVICE_KEY_PATTERN,
 ) -> DataFrame:
-    """Make one call per target and return the calls with their outcome and without service keys.
+    """Make one call per work item and return the calls with their outcome and without service keys.
 
     The answers are stored at once, so that no later step or retry calls the services again.
     """
     collected_at = instant(run_time)
-    answered = transport(with_requests(targets(manifests), endpoints)).select(
-        F.xxhash64(collected_at, "manifest_id", "ordinal").alias("response_id"),
-        "manifest_id",
-        "ordinal",
-        "source",
-        "name",
+    answered = transport(with_requests(work, endpoints)).select(
+        F.xxhash64(collected_at, *work.columns).alias("response_id"),
+        *work.columns,
         collected_at.alias("collected_at"),
         "http_status",
         F.col("answer").alias("body"),
@@ -58,8 +55,8 @@ def run_collection(
     never stops the others. Returns one report row per manifest, also for those without targets.
     """
     warehouse = Warehouse(manifests.sparkSession, output_folder)
-    archive = Archive(warehouse.spark, f"{warehouse.folder}/archive")
-    fetched = fetch(manifests, run_time, transport, endpoints)
+    archive = Archive.of(warehouse)
+    fetched = fetch(targets(manifests), run_time, transport, endpoints)
     is_ok = F.col("outcome") == "ok"
 
     # The archive comes first, because the raw tables can be repaired from it after a stop.

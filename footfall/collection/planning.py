@@ -31,6 +31,7 @@ class Endpoints:
     """Where the services are. An id or name is appended to the details and population URLs."""
 
     search_url: str = "https://places.example/v1/places:searchText"
+    nearby_url: str = "https://places.example/v1/places:searchNearby"
     details_url: str = "https://places.example/v1/places/"
     population_url: str = "http://city.example/{KEY}/json/citydata_ppltn/1/5/"
     language_code: str = "ko"

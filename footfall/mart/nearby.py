@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import geo
 from footfall.functions.measures import head_count
 from footfall.operators.day_rows import DAY, fold, per_hour, unfold
+from footfall.operators.joins import union_all
 from footfall.operators.proximity import within_radius
 from footfall.staging.places import at_own_point
 
@@ -23,14 +25,28 @@ def place_sites(places: DataFrame) -> DataFrame:
     return named.groupBy(*PLACE, "lng", "lat").agg(F.count("*").alias("copies"))
 
 
+def area_sites(population: DataFrame) -> DataFrame:
+    """The distinct combinations of area and point in the population rows, with their ``n_rows``."""
+    return population.groupBy("area_id", "geom.lng", "geom.lat").agg(F.count("*").alias("n_rows"))
+
+
+def located_sites(places: DataFrame, population: DataFrame) -> DataFrame:
+    """The valid points of each ``entity``, a place or an area, with the ``n_rows`` that lie there."""
+    sites = (
+        place_sites(places).selectExpr("'place' AS entity", "place_id AS entity_id", "lng", "lat", "copies AS n_rows"),
+        area_sites(population).selectExpr("'area' AS entity", "area_id AS entity_id", "lng", "lat", "n_rows"),
+    )
+    located = union_all(sites).where(geo.is_valid())
+    return located.groupBy("entity", "entity_id", "lng", "lat").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def areas_in_range(places: DataFrame, population: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """Per place and area with rows in range: the least ``distance_m`` and the ``n_pairs`` of rows.
 
     Both sides are reduced to distinct points first, so the pairs are multiplied out, not listed.
     """
-    centres = population.groupBy("area_id", "geom.lng", "geom.lat").agg(F.count("*").alias("n_rows"))
     return (
-        within_radius(place_sites(places), centres, radius_m)
+        within_radius(place_sites(places), area_sites(population), radius_m)
         .groupBy("place_id", "area_id")
         .agg(F.min("distance_m").alias("distance_m"), F.sum(F.col("copies") * F.col("n_rows")).alias("n_pairs"))
     )

@@ -61,8 +61,8 @@ def _levels_from_histogram(days: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy(*_GROUP, "slot")
 
     def with_median(histogram: DataFrame, name: str, value: Column) -> DataFrame:
-        through = F.sum("count").over(same_hour.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        total = F.sum("count").over(same_hour)
+        so_far = same_hour.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        through, total = F.sum("count").over(so_far), F.sum("count").over(same_hour)
         holds_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
         return histogram.withColumn(name, F.when(holds_middle, value)).withColumn(name, F.avg(name).over(same_hour))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import percent_of
+from footfall.mart.popularity import peaks
 from footfall.ml.training import ModelStore, clamp, mean_of_others, with_prediction
 from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.operators.joins import union_all
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
@@ -66,11 +69,38 @@ def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFr
     The model and its predictions are stored in the ``ml`` layer, and the predictions are returned
     beside ``seasonal_mean``, the forecast to beat.
     """
+    return warehouse.store(tables.WEEK_FORECAST, _fit_and_predict(warehouse, "week_forecast", days, cutoff))
+
+
+def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7) -> DataFrame:
+    """Predict every hour of the days from ``start``, which need not have happened, from the history before.
+
+    ``predicted_index`` is the prediction as a percentage of the place's peak so far. The model and
+    its predictions are stored in the ``ml`` layer.
+    """
+    if n_days < 1:
+        raise ValueError("An outlook covers at least one day.")
+    history = materialized(days.where(F.col("base_date") < start), "history")
+    known_peaks = peaks(history).select("place_id", "peak_population")
+    # Counts from the start on are never looked at, so zeros can stand for the hours to be predicted.
+    coming = known_peaks.select(
+        "place_id",
+        F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=n_days - 1)))).alias("base_date"),
+        F.lit(0).cast("long").alias("first_hour"),
+        per_hour("0L").alias("population_nearby"),
+    )
+    forecast = _fit_and_predict(warehouse, "crowd_outlook", union_all([history, coming]), start)
+    index = percent_of("predicted", "peak_population").alias("predicted_index")
+    rows = forecast.join(known_peaks, "place_id").select("place_id", "base_date", "base_hour", "predicted", index)
+    return warehouse.store(tables.OUTLOOK, rows)
+
+
+def _fit_and_predict(warehouse: Warehouse, model_name: str, days: DataFrame, cutoff: date) -> DataFrame:
     rows = materialized(seasonal_features(days, cutoff), "week-features")
     is_training = F.col("base_date") < cutoff
-    models = ModelStore(warehouse, "week_forecast", GeneralizedLinearRegressionModel)
+    models = ModelStore(warehouse, model_name, GeneralizedLinearRegressionModel)
     model = models.train(GeneralizedLinearRegression(regParam=1e-4), rows.where(is_training))
 
-    predicted = F.coalesce(F.col("prediction") * F.col("training_mean"), "seasonal_mean")
-    forecast = with_prediction(rows.where(~is_training), model).withColumn("predicted", F.greatest(predicted, F.lit(0.0)))
-    return warehouse.store(tables.WEEK_FORECAST, forecast.drop("inputs", "label", "features", "prediction"))
+    predicted = F.greatest(F.coalesce(F.col("prediction") * F.col("training_mean"), "seasonal_mean"), F.lit(0.0))
+    forecast = with_prediction(rows.where(~is_training), model).withColumn("predicted", predicted)
+    return forecast.drop("inputs", "label", "features", "prediction")

@@ -1,4 +1,4 @@
-"""Plans for dashboards and analysts."""
+"""Plans for dashboards and analysts. Given a ``warehouse`` folder, they read its stored index table."""
 
 from __future__ import annotations
 
@@ -13,38 +13,57 @@ from footfall.mart.popularity import index_rows, score
 from footfall.plans.defaults import WEEKEND_OUTINGS
 from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
 from footfall.sources.inputs import Inputs
+from footfall.staging.city import stage_city_context
 from footfall.staging.events import current_events
 from footfall.staging.hourly import area_series
+from footfall.staging.population import snapshots
 
 
-def popular_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def popular_times(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show each place's typical crowding by hour of day, by weekday and by both."""
-    return dashboard.typical_crowding(index_of(Inputs(spark, tables_dir)))
+    return dashboard.typical_crowding(index_of(Inputs(spark, tables_dir), warehouse))
 
 
-def place_comparison(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def place_comparison(spark: SparkSession, tables_dir: str, warehouse: str | None = None, k: int = 10) -> DataFrame:
     """Rank the busiest places for each hour of day, overall and within each place type."""
     inputs = Inputs(spark, tables_dir)
-    return dashboard.busiest_places(index_of(inputs), inputs.places, k)
+    return dashboard.busiest_places(index_of(inputs, warehouse), inputs.places, k)
 
 
-def dashboard_slice(spark: SparkSession, tables_dir: str, filters: dashboard.Filters = WEEKEND_OUTINGS) -> DataFrame:
+def dashboard_slice(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, filters: dashboard.Filters = WEEKEND_OUTINGS
+) -> DataFrame:
     """Serve index rows with a congestion band, filtered by date, hour, place name, weekday and band."""
-    rows = dashboard.filtered_rows(index_of(Inputs(spark, tables_dir)), filters)
+    rows = dashboard.filtered_rows(index_of(Inputs(spark, tables_dir), warehouse), filters)
     shown = ("day_of_week", "population_nearby", "popularity_index", "band")
     return rows.select("place_id", "place_name", "base_date", "base_hour", *shown)
 
 
-def map_layer(spark: SparkSession, tables_dir: str, day: date = date(2025, 2, 28), hour: int = 18) -> DataFrame:
+def map_layer(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, day: date = date(2025, 2, 28), hour: int = 18
+) -> DataFrame:
     """Give each place one map marker, with its latest index at a chosen time, position and rating."""
     inputs = Inputs(spark, tables_dir)
-    return dashboard.map_markers(index_of(inputs), inputs.places, day, hour)
+    return dashboard.map_markers(index_of(inputs, warehouse), inputs.places, day, hour)
 
 
-def opening_hours_crowding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crowding_episodes(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, min_index: float = dashboard.BAND_CUTS[-1]
+) -> DataFrame:
+    """List the spells in which a place stayed very crowded, with their start, length and height."""
+    return dashboard.crowded_spells(index_of(Inputs(spark, tables_dir), warehouse), min_index)
+
+
+def opening_hours_crowding(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compare each place's crowd while it is open and closed, to show traffic that its hours miss."""
     inputs = Inputs(spark, tables_dir)
-    return opening_hours.crowding_by_opening(index_of(inputs), inputs.places)
+    return opening_hours.crowding_by_opening(index_of(inputs, warehouse), inputs.places)
+
+
+def best_visit_hours(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Name each place's quietest and busiest open hour on every weekday."""
+    inputs = Inputs(spark, tables_dir)
+    return opening_hours.quietest_open_hours(index_of(inputs, warehouse), inputs.places)
 
 
 def factor_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +96,12 @@ def sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.spend_correlation(area_series(inputs.population), inputs.spend)
 
 
+def area_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show each area's real-time crowd per hour beside its weather, road speed and card payments."""
+    calls = Inputs(spark, tables_dir).calls
+    return areas.hourly_conditions(stage_city_context(calls), snapshots(calls))
+
+
 def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare subway stations by riders and surrounding population for each hour of day."""
     inputs = Inputs(spark, tables_dir)
@@ -109,5 +134,5 @@ def district_day_patterns(spark: SparkSession, tables_dir: str, kind: str = "adm
 def trade_area_profile(spark: SparkSession, tables_dir: str, kind: str = "trade") -> DataFrame:
     """Compare trade areas by their places, ratings, population, peak hour and card spending."""
     inputs = Inputs(spark, tables_dir)
-    shapes = inputs.districts.where(F.col("kind") == kind)
-    return districts.district_profiles(shapes, inputs.places, area_series(inputs.population), inputs.areas, inputs.spend)
+    shapes, series = inputs.districts.where(F.col("kind") == kind), area_series(inputs.population)
+    return districts.district_profiles(shapes, inputs.places, series, inputs.areas, inputs.spend)

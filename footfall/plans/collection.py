@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.collection import calls, collector, planning, raw, retention
+from footfall.collection import calls, collector, details, discovery, planning, raw, retention
+from footfall.collection.planning import Endpoints
 from footfall.functions.clock import instant
-from footfall.plans.defaults import PRESENT, warehouse_at
+from footfall.mart.nearby import RADIUS_M
+from footfall.plans.defaults import PRESENT, seeded_warehouse, warehouse_at
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.archive import Archive, OwnArchive
 from footfall.sources.inputs import Inputs
-from footfall.sources.transport import HttpTransport, RecordedTransport
+from footfall.sources.transport import MAX_CONCURRENCY, HttpTransport, RecordedTransport, Transport
 
 # The environment variables that hold each live service's key.
 KEY_VARIABLES = {calls.PLACE_SEARCH: "FOOTFALL_PLACES_KEY", calls.AREA_POPULATION: "FOOTFALL_POPULATION_KEY"}
@@ -26,7 +29,7 @@ def collection_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.targets(Inputs(spark, tables_dir).manifests)
 
 
-def request_plan(spark: SparkSession, tables_dir: str, endpoints: planning.Endpoints = planning.Endpoints()) -> DataFrame:
+def request_plan(spark: SparkSession, tables_dir: str, endpoints: Endpoints = Endpoints()) -> DataFrame:
     """List every work item with the exact request for it."""
     return planning.with_requests(collection_targets(spark, tables_dir), endpoints)
 
@@ -44,29 +47,70 @@ def place_details_plan(spark: SparkSession, tables_dir: str, now: datetime = PRE
     return requests.select(F.col("name").alias("place_id"), "last_refreshed", "url", "field_mask")
 
 
+def nearby_search_plan(
+    spark: SparkSession,
+    tables_dir: str,
+    radius_m: float = RADIUS_M,
+    min_places: int = 3,
+    place_types: Sequence[str] = discovery.SOUGHT_TYPES,
+    endpoints: Endpoints = Endpoints(),
+) -> DataFrame:
+    """Plan a search around each area near which the master knows too few places."""
+    inputs = Inputs(spark, tables_dir)
+    return discovery.nearby_searches(inputs.places, inputs.areas, radius_m, min_places, place_types, endpoints)
+
+
 def api_fetch(spark: SparkSession, tables_dir: str, now: datetime = PRESENT) -> DataFrame:
     """Answer every target from the recorded calls: a dry run of the collector that loads no table."""
     inputs = Inputs(spark, tables_dir)
-    return collector.fetch(inputs.manifests, now, RecordedTransport(inputs.calls))
+    return collector.fetch(planning.targets(inputs.manifests), now, RecordedTransport(inputs.calls))
 
 
 def live_api_fetch(
     spark: SparkSession,
     tables_dir: str,
-    now: datetime = PRESENT,
-    endpoints: planning.Endpoints = planning.Endpoints(),
-    max_concurrency: int = 8,
+    output: str | None = None,
+    endpoints: Endpoints = Endpoints(),
+    max_concurrency: int = MAX_CONCURRENCY,
 ) -> DataFrame:
-    """Call the live services for every target. A target whose service key is not set fails unsent."""
-    keys = {source: os.environ.get(variable, "") for source, variable in KEY_VARIABLES.items()}
-    return collector.fetch(Inputs(spark, tables_dir).manifests, now, HttpTransport(keys, max_concurrency), endpoints)
+    """Call the live services for every target and record the calls. Without its key a target fails unsent."""
+    now = datetime.now(timezone.utc)
+    fetched = collector.fetch(collection_targets(spark, tables_dir), now, _live_transport(max_concurrency), endpoints)
+    recorded = fetched.withColumn("run_id", F.xxhash64("collected_at", "manifest_id")).drop("outcome")
+    warehouse_at(spark, output).table(tables.RECORDED_CALLS).append(recorded)
+    return fetched.select("manifest_id", "ordinal", "source", "name", "http_status", "outcome", "error")
 
 
-def collection_run(spark: SparkSession, tables_dir: str, output: str | None = None, now: datetime = PRESENT) -> DataFrame:
-    """Run every collector once against the recorded calls: archive, load the raw tables and report."""
+def collection_run(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    live: bool = False,
+    now: datetime | None = None,
+    endpoints: Endpoints = Endpoints(),
+    max_concurrency: int = MAX_CONCURRENCY,
+) -> DataFrame:
+    """Run every collector once, live or on recorded calls: archive, load the raw tables and report."""
     inputs = Inputs(spark, tables_dir)
+    present, transport = _services(inputs, live, max_concurrency)
     folder = warehouse_at(spark, output).folder
-    return collector.run_collection(inputs.manifests, now, folder, RecordedTransport(inputs.calls))
+    return collector.run_collection(inputs.manifests, now or present, folder, transport, endpoints)
+
+
+def place_details_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    live: bool = False,
+    now: datetime | None = None,
+    endpoints: Endpoints = Endpoints(),
+    max_concurrency: int = MAX_CONCURRENCY,
+) -> DataFrame:
+    """Make the details calls that are due, live or on recorded calls, and merge them into the place master."""
+    inputs = Inputs(spark, tables_dir)
+    present, transport = _services(inputs, live, max_concurrency)
+    warehouse = seeded_warehouse(inputs, output, tables.PLACES)
+    return details.refresh_details(warehouse, inputs.calls, now or present, transport, endpoints)
 
 
 def response_routing(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -105,29 +149,51 @@ def population_raw_ingest(
 
 def raw_zone_write(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Archive every good payload in folders by source, date and hour, and read the archive back."""
-    archived = _archive_calls(spark, tables_dir, output).read().withColumnsRenamed({"date": "utc_date", "hour": "utc_hour"})
-    return archived.select("response_id", "source", "utc_date", "utc_hour", "object_key", "body")
+    archived = _with_calls(Archive.of(warehouse_at(spark, output)), tables_dir).read()
+    return archived.selectExpr("response_id", "source", "date AS utc_date", "hour AS utc_hour", "object_key", "body")
 
 
 def raw_zone_replay(
     spark: SparkSession,
     tables_dir: str,
-    output: str | None = None,
+    archive: str | None = None,
+    sources: Sequence[str] = tuple(raw.RAW_TABLES),
     start: date = date(2025, 2, 23),
     end: date = date(2025, 3, 2),
 ) -> DataFrame:
-    """Archive the calls, then rebuild the raw rows of a date range from the archived files alone."""
-    return raw.replay(_archive_calls(spark, tables_dir, output), start=start, end=end)
+    """Rebuild the raw rows of a date range from an archive's files alone; by default a new one of all calls."""
+    return raw.replay(_archive_at(spark, tables_dir, archive), sources, start, end)
 
 
 def raw_retention(
-    spark: SparkSession, tables_dir: str, now: datetime = PRESENT, days: int = retention.RETENTION_DAYS
+    spark: SparkSession,
+    tables_dir: str,
+    archive: str | None = None,
+    now: datetime = PRESENT,
+    days: int = retention.RETENTION_DAYS,
+    preview: bool = False,
 ) -> DataFrame:
-    """Archive the calls in a new folder, expire the old payloads and report what went and what stayed."""
-    return retention.apply_expiry(_archive_calls(spark, tables_dir, None), now, days)
+    """Expire an archive's old payloads, or preview that, and report; by default in a new archive of all calls."""
+    expiry = retention.preview_expiry if preview else retention.apply_expiry
+    return expiry(_archive_at(spark, tables_dir, archive), now, days)
+
+
+def _live_transport(max_concurrency: int) -> Transport:
+    keys = {source: os.environ.get(variable, "") for source, variable in KEY_VARIABLES.items()}
+    return HttpTransport(keys, max_concurrency)
+
+
+def _services(inputs: Inputs, live: bool, max_concurrency: int) -> tuple[datetime, Transport]:
+    """The present and the transport of a live run, or of one on the recorded calls."""
+    if live:
+        return datetime.now(timezone.utc), _live_transport(max_concurrency)
+    return PRESENT, RecordedTransport(inputs.calls)
+
+
+def _archive_at(spark: SparkSession, tables_dir: str, folder: str | None) -> Archive:
+    return Archive(spark, folder) if folder else _with_calls(OwnArchive(spark), tables_dir)
 
 
-def _archive_calls(spark: SparkSession, tables_dir: str, output: str | None) -> Archive:
-    archive = Archive(spark, f"{output}/archive") if output else OwnArchive(spark)
-    archive.append(calls.payloads(Inputs(spark, tables_dir).calls))
+def _with_calls(archive: Archive, tables_dir: str) -> Archive:
+    archive.append(calls.payloads(Inputs(archive.spark, tables_dir).calls))
     return archive

@@ -17,6 +17,12 @@ from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 
 
+def located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the points at which places and areas enter the index, which also shows those that have moved."""
+    inputs = Inputs(spark, tables_dir)
+    return nearby.located_sites(inputs.places, inputs.population)
+
+
 def radius_join(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Find which counting areas lie within the radius of each place, with the distance."""
     inputs = Inputs(spark, tables_dir)
@@ -73,6 +79,16 @@ def raw_to_mart(
     return mart.select("place_id", "base_date", "base_hour", "place_name", *measures, "day_of_week")
 
 
+def hourly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show each place's usual crowd for every hour of day, and how many observations it rests on."""
+    return popularity.baselines(nearby_of(Inputs(spark, tables_dir)))
+
+
+def place_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show the crowd that counts as 100 for each place, and when it was last reached."""
+    return popularity.peaks(nearby_of(Inputs(spark, tables_dir)))
+
+
 def baseline_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each place's crowd against its usual level at that hour of day."""
     rows = popularity.with_baseline_index(index_of(Inputs(spark, tables_dir)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.ml import anomalies, backtest, clusters, levels, next_hour, week_ahead
-from footfall.plans.defaults import FORECAST_CUTOFF, warehouse_at
+from footfall.plans.defaults import FORECAST_CUTOFF, HISTORY_END, warehouse_at
 from footfall.plans.views import index_of, nearby_of
 from footfall.sources.inputs import Inputs
 from footfall.staging.hourly import area_series
@@ -20,6 +20,17 @@ def congestion_forecast(
     return week_ahead.forecast_week(warehouse_at(spark, output), nearby_of(Inputs(spark, tables_dir)), cutoff)
 
 
+def crowd_outlook(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    start: date = HISTORY_END + timedelta(days=1),
+    n_days: int = 7,
+) -> DataFrame:
+    """Publish each place's expected crowd and index for every hour of the week after the history ends."""
+    return week_ahead.outlook(warehouse_at(spark, output), nearby_of(Inputs(spark, tables_dir)), start, n_days)
+
+
 def next_hour_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from footfall.plans.defaults import HISTORY_END, HISTORY_START, PRESENT, SERVICE
 from footfall.quality import calls, places, population
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
-from footfall.staging.hourly import area_series
+from footfall.staging.hourly import TRUSTED_SOURCES, area_series
 
 
 def api_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def collection_freshness(spark: SparkSession, tables_dir: str, now: datetime = P
     return calls.target_freshness(inputs.manifests, inputs.calls, now)
 
 
+def place_call_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each day's paid place calls, and those that the one-week cache would have saved."""
+    return calls.paid_call_usage(Inputs(spark, tables_dir).calls)
+
+
 def coordinate_check(spark: SparkSession, tables_dir: str, box: places.Box | None = SERVICE_REGION) -> DataFrame:
     """Validate the coordinates of all places and areas."""
     inputs = Inputs(spark, tables_dir)
@@ -51,7 +57,9 @@ def population_spikes(spark: SparkSession, tables_dir: str, ratio: int = 3) -> D
     return population.spikes(area_series(Inputs(spark, tables_dir).population), ratio)
 
 
-def missing_hours(spark: SparkSession, tables_dir: str, start: date = HISTORY_START, end: date = HISTORY_END) -> DataFrame:
+def missing_hours(
+    spark: SparkSession, tables_dir: str, start: date = HISTORY_START, end: date = HISTORY_END
+) -> DataFrame:
     """List the hours for which a registered area has no observation."""
     inputs = Inputs(spark, tables_dir)
     return population.unobserved_hours(inputs.population, inputs.areas, start, end)
@@ -63,12 +71,21 @@ def area_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.daily_scorecard(inputs.population, inputs.areas)
 
 
+def feed_agreement(spark: SparkSession, tables_dir: str, yardstick: str = TRUSTED_SOURCES[0]) -> DataFrame:
+    """Compare the public and commercial counts with the real-time ones, to see which can stand in for them."""
+    return population.source_agreement(Inputs(spark, tables_dir).population, yardstick)
+
+
 def small_cell_suppression(
-    spark: SparkSession, tables_dir: str, output: str | None = None, threshold: int = 10
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    threshold: int = 10,
+    columns: Sequence[str] = population.PUBLISHED_COUNTS,
 ) -> DataFrame:
     """Publish the population counts with small cells blanked, so that no very small group shows."""
     counts = Inputs(spark, tables_dir).population.select("area_id", "source", "base_time", *population.PUBLISHED_COUNTS)
-    published = population.suppress_small_cells(counts, threshold=threshold)
+    published = population.suppress_small_cells(counts, columns, threshold)
     return warehouse_at(spark, output).store(tables.PUBLISHED_POPULATION, published)
 
 

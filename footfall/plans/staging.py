@@ -72,6 +72,11 @@ def area_hour_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.area_series(Inputs(spark, tables_dir).population)
 
 
+def population_gap_fill(spark: SparkSession, tables_dir: str, max_gap_hours: int = 3) -> DataFrame:
+    """Bridge short outages in each area's hourly series, so that charts and sums don't dip with them."""
+    return hourly.fill_short_gaps(area_hour_population(spark, tables_dir), max_gap_hours)
+
+
 def population_union(spark: SparkSession, tables_dir: str, priority: Sequence[str] = hourly.FEED_PRIORITY) -> DataFrame:
     """Align the real-time, public and commercial feeds, keeping the most trusted per area and hour."""
     inputs = Inputs(spark, tables_dir)

@@ -1,8 +1,16 @@
-"""Plans that backfill the streaming jobs' tables by replaying a stored table through them."""
+"""Plans that bring the streaming jobs' tables up to date.
+
+Given a ``landing`` folder, a plan resumes its job, takes in the files that have arrived there and
+stops, which suits a scheduler. Without one it backfills by replaying the stored input table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.plans.defaults import warehouse_at
 from footfall.sources import tables
@@ -10,41 +18,66 @@ from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming import calls, population
-from footfall.streaming.landing import replay
+from footfall.streaming.landing import catch_up, read_landing, replay
 
 
-def stream_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Clean, validate and store population calls as they arrive, each exactly once."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    replay(inputs, "api_responses", lambda stream: calls.ingest(stream, warehouse, inputs.areas))
-    return warehouse.table(tables.STAGED_POPULATION).read().drop("source", "congestion_message", *SEX_COUNTS, *AGE_COUNTS)
+    _feed(inputs, "api_responses", landing, partial(calls.ingest, warehouse=warehouse, areas=inputs.areas))
+    staged = warehouse.table(tables.STAGED_POPULATION).read()
+    return staged.drop("source", "congestion_message", *SEX_COUNTS, *AGE_COUNTS)
 
 
-def stream_population_hourly(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_population_hourly(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    landing: str | None = None,
+    settle_late: bool = False,
+) -> DataFrame:
     """Keep the hourly population table current from a stream of snapshots, with a rule for late ones."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    replay(inputs, "api_responses", lambda stream: population.keep_hourly_current(stream, warehouse))
+    _feed(inputs, "api_responses", landing, partial(population.keep_hourly_current, warehouse=warehouse))
+    if settle_late:
+        population.settle_late(warehouse)
     shown = ("base_time", "response_id", "congestion_level", "population_total", "max_population")
     return warehouse.table(tables.LIVE_HOURLY).read().select(*AREA_HOUR, *shown)
 
 
-def stream_nearby_population(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_nearby_population(
+    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep each place's hourly nearby population current while population rows stream in."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    replay(inputs, "fact_population_hourly", lambda stream: population.keep_nearby_current(stream, warehouse, inputs.places))
+    job = partial(population.keep_nearby_current, warehouse=warehouse, places=inputs.places)
+    _feed(inputs, "fact_population_hourly", landing, job)
     return warehouse.table(tables.LIVE_NEARBY).read()
 
 
-def stream_live_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_index(
+    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep a live map: each place's current crowd from streaming calls, against its historical peak."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
     links = population.live_map_links(inputs.places, inputs.population, inputs.areas)
-    replay(inputs, "api_responses", lambda stream: population.keep_map_current(stream, warehouse, links))
+    _feed(inputs, "api_responses", landing, partial(population.keep_map_current, warehouse=warehouse, links=links))
     return warehouse.table(tables.LIVE_MAP).read()
 
 
-def stream_failure_alerts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Watch the call stream for ten-minute windows in which a service fails unusually often."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    replay(inputs, "api_responses", lambda stream: calls.watch_failures(stream, warehouse))
+    _feed(inputs, "api_responses", landing, partial(calls.watch_failures, warehouse=warehouse))
     return warehouse.table(tables.FAILURE_ALERTS).read()
+
+
+def _feed(inputs: Inputs, table: str, landing: str | None, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    if landing:
+        catch_up(job(read_landing(inputs.spark, landing, table)))
+    else:
+        replay(inputs, table, job)

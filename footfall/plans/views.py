@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from footfall.mart.enrichment import add_context
 from footfall.mart.nearby import nearby_days
 from footfall.mart.popularity import index_rows, score
+from footfall.sources import tables
 from footfall.sources.inputs import Inputs
+from footfall.sources.warehouse import Warehouse
 from footfall.staging.events import current_events, event_spans
 
 
@@ -16,8 +18,10 @@ def nearby_of(inputs: Inputs) -> DataFrame:
     return nearby_days(inputs.places, inputs.population)
 
 
-def index_of(inputs: Inputs) -> DataFrame:
-    """The rows of the crowding index. Wherever this is used, the stored index table would serve as well."""
+def index_of(inputs: Inputs, warehouse: str | None = None) -> DataFrame:
+    """The rows of the crowding index: the table stored in a warehouse folder, or else worked out anew."""
+    if warehouse:
+        return Warehouse(inputs.spark, warehouse).read(tables.POPULARITY.name)
     return index_rows(score(nearby_of(inputs)))
 
 

@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, PLACE_SEARCH, ok_calls, outcome
+from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, ok_calls, outcome
 from footfall.collection.planning import PLACE_MAX_AGE, last_successes, targets
-from footfall.functions.clock import instant, seconds_between, window_start
+from footfall.functions.clock import instant, seconds_between, utc_date, window_start
 
 POLL_INTERVAL = timedelta(minutes=10)
 
@@ -73,3 +73,33 @@ def target_freshness(
         .withColumn("lag_seconds", seconds_between(F.col("last_success"), instant(now)))
         .withColumn("stale", F.coalesce(F.col("lag_seconds") > allowed, F.lit(True)))
     )
+
+
+def paid_call_usage(calls: DataFrame, max_age: timedelta = PLACE_MAX_AGE) -> DataFrame:
+    """Per place service and UTC date, the calls, their targets, and how many a cache would have saved.
+
+    A call is avoidable if its target was answered less than ``max_age`` before. Time is cut into
+    periods of that length, so it is enough to know the first success of the call's own period and
+    the last of the one before. No window runs over the calls of a popular target.
+    """
+    time, seconds = F.col("collected_at"), int(max_age.total_seconds())
+    period = F.floor(F.unix_seconds(time) / seconds).alias("period")
+    paid = (
+        calls.where(F.col("source").isin(PLACE_SEARCH, PLACE_DETAILS))
+        .select("response_id", "source", "name", "collected_at", period, outcome().alias("outcome"))
+        .distinct()
+    )
+    keys, success = ["source", "name", "period"], F.when(F.col("outcome") == "ok", time)
+    successes = paid.groupBy(*keys).agg(F.min(success).alias("first"), F.max(success).alias("last"))
+    is_avoidable = (F.col("first") < time) | (seconds_between(F.col("last"), time) < seconds)
+    return (
+        paid.join(successes.drop("last"), keys, "left")
+        .join(successes.drop("first").withColumn("period", F.col("period") + 1), keys, "left")
+        .groupBy("source", utc_date(F.col("collected_at")).alias("utc_date"))
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count_distinct("name").alias("n_targets"),
+            F.count_if(is_avoidable).alias("n_avoidable"),
+        )
+        .withColumn("avoidable_share", F.col("n_avoidable") / F.col("n_calls"))
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from footfall.staging.places import located_places
 STOP_TOKENS = ("지구", "거리", "광장", "공원", "시장")
 
 
-class Box(NamedTuple):
+@dataclass(frozen=True)
+class Box:
     """A region in degrees, limits included."""
 
     south: float

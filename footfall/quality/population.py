@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions import geo
 from footfall.functions.clock import date_and_hour, hour_number, seconds_between
-from footfall.functions.measures import head_count
+from footfall.functions.measures import correlation, head_count
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
-from footfall.staging.hourly import AREA_HOUR, area_series
+from footfall.staging.hourly import AREA_HOUR, TRUSTED_SOURCES, area_series, source_series
 
 PUBLISHED_COUNTS = ("population_total", *SEX_COUNTS, *AGE_COUNTS)
 
@@ -94,6 +94,27 @@ def daily_scorecard(population: DataFrame, areas: DataFrame, late_after: timedel
     )
 
 
+def source_agreement(population: DataFrame, yardstick: str = TRUSTED_SOURCES[0]) -> DataFrame:
+    """Per area, how each other source's counts compare with the yardstick's in the hours that both have.
+
+    A ``level_ratio`` far from one with a high ``correlation`` means that a source only needs scaling
+    before it can stand in for the yardstick.
+    """
+    series, is_yardstick = source_series(population), F.col("source").eqNullSafe(yardstick)
+    trusted = series.where(is_yardstick).select(*AREA_HOUR, F.col("population").alias("trusted"))
+    return (
+        series.where(~is_yardstick)
+        .join(trusted, list(AREA_HOUR))
+        .groupBy("area_id", "source")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.try_divide(F.sum("population"), F.sum("trusted")).alias("level_ratio"),
+            F.avg(F.abs(F.col("population") - F.col("trusted"))).alias("mean_abs_difference"),
+            correlation("population", "trusted").alias("correlation"),
+        )
+    )
+
+
 def suppress_small_cells(rows: DataFrame, columns: Sequence[str] = PUBLISHED_COUNTS, threshold: int = 10) -> DataFrame:
     """Blank every count from 1 to just below ``threshold``, as it could point to individuals.
 

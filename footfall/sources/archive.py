@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timezone
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.clock import instant, utc_date, utc_text
-from footfall.session import materialized
+from footfall.functions.text import unquote_path
 from footfall.sources.folders import Folder, OwnFolder
-from footfall.sources.warehouse import no_rows
+from footfall.sources.warehouse import Warehouse, no_rows
 
 _FOLDER_COLUMNS = "source string, date date, hour string"
 _RECORD_COLUMNS = (
@@ -23,7 +26,11 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 # Files as Spark names them, and files of a single payload, which are named NAME-STAMP.json.
 _SHARED_FILES = "part-*c[0-9][0-9][0-9].json*"
 _SINGLE_FILES = "*-????????T??????Z.json"
-_OBJECT_NAME = r"(?s)^(.*)-(\d{8}T\d{6}Z)\.json\z"
+_OBJECT_PATH = r"/source=([^/]*)/date=[^/]*/hour=[^/]*/([^/]*)-(\d{8}T\d{6}Z)\.json\z"
+_HIDDEN_FILE = r"/[_.][^/]*\z"
+
+# Hadoop's schemes of object stores, with Arrow's. There the bucket is the start of a file's path.
+_ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
 
 _HORIZONS = "_expired"
 _HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
@@ -49,6 +56,11 @@ class Archive:
         self.spark = spark
         self.folder = Folder(spark, folder)
 
+    @staticmethod
+    def of(warehouse: Warehouse) -> Archive:
+        """The archive that lies beside a warehouse's layers."""
+        return Archive(warehouse.spark, f"{warehouse.folder}/archive")
+
     def append(self, calls: DataFrame) -> None:
         """Add one payload per row of ``calls``. Nothing already archived is touched."""
         collected_at = F.col("collected_at")
@@ -72,7 +84,7 @@ class Archive:
 
         A damaged file fails the read, so that it cannot pass for a complete archive.
         """
-        return self._unexpired(self._read_records(self._date_paths(sources, start, end)))
+        return self._unexpired(self._read_records(self._date_folders(sources, start, end)))
 
     def read_single_payloads(
         self, sources: Sequence[str] = (), start: date | None = None, end: date | None = None
@@ -80,22 +92,20 @@ class Archive:
         """Payloads stored one per file under their object key, as a simple collector writes them.
 
         The key is all that is known of such a call: its time has whole seconds, and its name has
-        underscores for slashes and spaces. Spark hides files whose name starts with an underscore
-        or a dot, so those are not read.
+        underscores for slashes and spaces.
         """
-        paths = self._date_paths(sources, start, end)
-        if not paths:
-            return self.read(sources, start, end).select("source", "name", "collected_at", "body")
+        days = self._date_folders(sources, start, end)
+        if not days:
+            return self._read_records([]).select("source", "name", "collected_at", "body")
         reader = self.spark.read.schema(f"value string, {_FOLDER_COLUMNS}").option("basePath", self.folder.path)
-        files = reader.text(paths, wholetext=True, pathGlobFilter=_SINGLE_FILES)
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        stamp = F.regexp_extract(file_name, _OBJECT_NAME, 2)
-        payloads = files.select(
-            "source",
-            F.regexp_extract(file_name, _OBJECT_NAME, 1).alias("name"),
-            F.to_timestamp_ltz(stamp, F.lit("yyyyMMdd'T'HHmmssX")).alias("collected_at"),
-            F.col("value").alias("body"),
-        )
+        files = reader.text(self._paths(days), wholetext=True, pathGlobFilter=_SINGLE_FILES)
+        files = files.select(unquote_path(F.col("_metadata.file_path")).alias("path"), "value")
+        hidden = [path for day in days for path in self.folder.matching(f"{day}/hour=*/[_.]{_SINGLE_FILES}")]
+        if hidden:
+            files = files.where(~F.col("path").rlike(_HIDDEN_FILE)).union(_read_hidden_files(self.spark, hidden))
+        source, name, stamp = (F.regexp_extract("path", _OBJECT_PATH, group) for group in (1, 2, 3))
+        collected_at = F.to_timestamp_ltz(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+        payloads = files.select(source, name, collected_at, "value").toDF("source", "name", "collected_at", "body")
         return self._unexpired(payloads)
 
     def expire(self, horizon: datetime) -> None:
@@ -118,12 +128,12 @@ class Archive:
         horizon = self.horizon()
         return self._hour_folders_until(horizon)[0] if horizon else []
 
-    def _read_records(self, paths: list[str]) -> DataFrame:
+    def _read_records(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{_RECORD_COLUMNS}, {_FOLDER_COLUMNS}")
-        if not paths:
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.folder.path, **_JSON_OPTIONS)
-        return reader.json(paths, mode="FAILFAST", pathGlobFilter=_SHARED_FILES)
+        return reader.json(self._paths(folders), mode="FAILFAST", pathGlobFilter=_SHARED_FILES)
 
     def _unexpired(self, payloads: DataFrame) -> DataFrame:
         horizon = self.horizon()
@@ -134,8 +144,8 @@ class Archive:
         source_folders = [f"source={source}" for source in dict.fromkeys(sources)] or self.folder.names()
         return [f"{s}/{day}" for s in source_folders for day in self.folder.names(s) if first <= day <= last]
 
-    def _date_paths(self, sources: Sequence[str], start: date | None, end: date | None) -> list[str]:
-        return [f"{self.folder.path}/{folder}" for folder in self._date_folders(sources, start, end)]
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.folder.path}/{folder}" for folder in folders]
 
     def _hour_folders_until(self, horizon: datetime) -> tuple[list[str], list[str]]:
         """The folders of the hours before a UTC time, and those of its own hour."""
@@ -153,15 +163,37 @@ class OwnArchive(Archive):
         self.folder = OwnFolder(spark, "archive")
 
     def expire(self, horizon: datetime) -> None:
-        """Drop expired payloads and delete their files. Folders without any stay untouched."""
+        """Drop expired payloads and delete their files. Folders without any stay untouched.
+
+        In the horizon's own hour the younger payloads are written anew first, so a stop loses none.
+        """
         horizon = horizon.astimezone(timezone.utc)
         is_expired = F.col("collected_at") <= instant(horizon)
         earlier, straddling = self._hour_folders_until(horizon)
         for folder in earlier:
             self.folder.remove(folder)
         for folder in straddling:
-            payloads = self._read_records([f"{self.folder.path}/{folder}"])
+            payloads, files = self._read_records([folder]), self.folder.names(folder)
             if not payloads.where(is_expired).isEmpty():
-                younger = materialized(payloads.where(~is_expired), "unexpired")
-                self.folder.remove(folder)
-                self.append(younger)
+                self.append(payloads.where(~is_expired))
+                for file in files:
+                    self.folder.remove(f"{folder}/{file}")
+
+
+def _read_hidden_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path`` and ``value`` of files that Spark's readers skip for their leading underscore or dot.
+
+    A target whose name starts with a space or slash gets such a key. The executors open them through Arrow.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, _ = FileSystem.from_uri(storage_uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with storage.open_input_stream(bucket + path.removeprefix(prefix)) as file:
+                yield pa.record_batch({"path": [path], "value": [file.read().decode(errors="replace")]})
+
+    scheme, host, *_ = urlsplit(paths[0])
+    prefix = f"{scheme}://{host}" if host else f"{scheme}:"
+    storage_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+    bucket = host if scheme in _ARROW_SCHEMES else ""
+    return spark.createDataFrame(pa.table({"path": paths})).mapInArrow(read, "path string, value string")

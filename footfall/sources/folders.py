@@ -37,6 +37,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a Hadoop glob, hidden ones included."""
+        return [status.getPath().toString() for status in self._file_system.globStatus(self._at(pattern)) or []]
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._at(relative))

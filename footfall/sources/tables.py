@@ -43,6 +43,9 @@ POPULATION_RAW = TableSpec(
     partition_by="collected_at",
     cluster_by=("area_name", "source"),
 )
+RECORDED_CALLS = TableSpec(
+    "raw", "api_responses", INPUT_SCHEMAS["api_responses"], partition_by="collected_at", cluster_by=("source", "name")
+)
 FAILED_CALLS = TableSpec(
     "raw",
     "failed_calls",
@@ -184,6 +187,13 @@ WEEK_FORECAST = TableSpec(
     partition_by="base_date",
     cluster_by=("place_id", "base_hour"),
 )
+OUTLOOK = TableSpec(
+    "ml",
+    "crowd_outlook",
+    "place_id string, base_date date, base_hour bigint, predicted double, predicted_index double",
+    partition_by="base_date",
+    cluster_by=("place_id", "base_hour"),
+)
 NEXT_HOUR_FORECAST = TableSpec(
     "ml",
     "next_hour_forecast",

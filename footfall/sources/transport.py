@@ -32,16 +32,17 @@ KEY_HEADER = "X-Goog-Api-Key"
 FIELD_MASK_HEADER = "X-Goog-FieldMask"
 
 TIMEOUT_SECONDS = 30
+MAX_CONCURRENCY = 8
 
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers each request with the latest recorded call of the same collector for that target."""
+    """Answers each request with the latest recorded call for that target, by its collector if it names one."""
 
     calls: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        target = ["manifest_id", "source", "name"]
+        target = [name for name in ("manifest_id", "source", "name") if name in requests.columns]
         latest = greatest_row(self.calls, target, ["collected_at", "response_id", "http_status", "body", "error"])
         answered = requests.join(latest.withColumnRenamed("body", "answer"), target, "left")
         error = F.when(F.col("response_id").isNull(), "no recorded answer").otherwise(F.col("error"))
@@ -59,13 +60,12 @@ class HttpTransport:
     """
 
     keys: Mapping[str, str] = field(repr=False)
-    max_concurrency: int = 8
+    max_concurrency: int = MAX_CONCURRENCY
     timeout_seconds: float = TIMEOUT_SECONDS
     open_url: Callable = urllib.request.urlopen
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        # This is the only code that runs in Python on executors. Sending it along with the task
-        # spares them an installation of the package.
+        # Sending this module along with the task spares the executors an installation of the package.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         answers = StructType.fromDDL("http_status int, answer string, error string")
         caller = _Caller(dict(self.keys), self.timeout_seconds, self.open_url)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import date_and_hour, hour_number
 from footfall.functions.measures import head_count
 from footfall.operators.day_rows import fold
 from footfall.operators.joins import union_all
@@ -50,6 +51,24 @@ def area_series(population: DataFrame) -> DataFrame:
     return chosen.selectExpr(*AREA_HOUR, "population", "-trust AS tier")
 
 
+def fill_short_gaps(series: DataFrame, max_gap_hours: int = 3) -> DataFrame:
+    """An :func:`area_series` in which short runs of missing hours lie on a straight line, marked as ``filled``.
+
+    Filled counts are rounded down. Longer runs stay missing, as a line says nothing about a night.
+    """
+    in_order = Window.partitionBy("area_id").orderBy("hour")
+    until_next = F.lead("hour").over(in_order) - F.col("hour")
+    steps = F.when(until_next.between(1, max_gap_hours + 1), until_next).otherwise(1)
+    on_the_line = "(population * (steps - step) + coalesce(following, 0) * step) div steps"
+    return (
+        series.select("area_id", hour_number().alias("hour"), "population")
+        .withColumns({"steps": steps, "following": F.lead("population").over(in_order)})
+        .withColumn("step", F.expr("explode(sequence(0L, steps - 1))"))
+        .withColumns(date_and_hour(F.col("hour") + F.col("step")))
+        .selectExpr(*AREA_HOUR, f"{on_the_line} AS population", "step > 0 AS filled")
+    )
+
+
 def source_series(population: DataFrame) -> DataFrame:
     """Each source's own latest usable count per area and hour, as ``population``."""
     offers = _with_usable_count(population, head_count())

@@ -127,8 +127,8 @@ def upsert_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     rejected.append(nameless, load_id=f"{master.spec.name}-{master.version()}")
     master.replace(merge_places(before, staged))
 
-    sides = [rows.select("place_id", F.lit(only).alias("only")) for rows, only in ((before, "kept"), (staged, "inserted"))]
-    action = F.when(F.min("only") == F.max("only"), F.min("only")).otherwise("merged")
+    sides = before.selectExpr("place_id", "'kept' AS alone"), staged.selectExpr("place_id", "'inserted' AS alone")
+    action = F.when(F.min("alone") == F.max("alone"), F.min("alone")).otherwise("merged")
     return master.read().join(union_all(sides).groupBy("place_id").agg(action.alias("action")), "place_id")
 
 
@@ -169,7 +169,8 @@ def place_points(places: DataFrame) -> DataFrame:
 
 def current_sites(places: DataFrame, attribute: str) -> DataFrame:
     """One point per place, from its latest located row, together with one attribute of that row."""
-    return greatest_row(located_places(places), ["place_id"], ["updated_at", "lat", "lng", attribute]).drop("updated_at")
+    latest = greatest_row(located_places(places), ["place_id"], ["updated_at", "lat", "lng", attribute])
+    return latest.drop("updated_at")
 
 
 def place_types(places: DataFrame) -> DataFrame:

@@ -72,11 +72,15 @@ def watch_failures(
 
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
         judged = batch.select("response_id", "collected_at", "source", (outcome() != "ok").alias("failed"))
-        with scratch_copy(unseen_calls(judged, watched).distinct()) as fresh:
-            dates = watched.partitions_of(fresh)
+        dates = watched.partitions_of(batch)
+        with scratch_copy(unseen_calls(judged, watched, dates).distinct()) as fresh:
             windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
-            alerts.replace_partitions(windows.read_partitions(dates).where(is_alarming), dates, load_id, balanced=True)
-            # Last, so that a batch that stopped halfway finds the same calls new when it is replayed.
-            watched.append(fresh.select("response_id", "collected_at"), load_id, balanced=True)
+            alarming = windows.read_partitions(dates).where(is_alarming)
+            # The ids follow the counts, so that a batch that stopped in between finds the same calls new.
+            side_by_side(
+                batch.sparkSession,
+                lambda: alerts.replace_partitions(alarming, dates, load_id, balanced=True),
+                lambda: watched.append(fresh.select("response_id", "collected_at"), load_id, balanced=True),
+            )
 
     return for_each_batch(calls, warehouse, "failure-alerts", take_batch)

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from footfall.collection import collector, raw, retention
+from footfall.collection import collector, planning, raw, retention
 from footfall.plans import collection as plans
 from footfall.sources import tables
 from footfall.sources.archive import Archive, OwnArchive
@@ -77,7 +77,8 @@ def test_the_latest_recorded_call_answers_even_if_it_failed(spark):
         call(2, "google_places", "q", "2025-03-02", {}),
     ]
     transport = RecordedTransport(frame(spark, "api_responses", recorded))
-    fetched = collector.fetch(frame(spark, "target_manifests", [(1, ["q", "q"], None)]), NOW, transport)
+    work = planning.targets(frame(spark, "target_manifests", [(1, ["q", "q"], None)]))
+    fetched = collector.fetch(work, NOW, transport)
     assert values(fetched, "outcome", "error") == [("http_error", "at ***/x")] * 2
 
 

@@ -15,11 +15,19 @@ DEFINED_AS = {
     "congestion_forecast": ("week_forecast_baseline", ["predicted"]),
     "next_hour_forecast": ("next_hour_baseline", ["predicted"]),
     "congestion_level_forecast": ("level_forecast_baseline", ["predicted_level"]),
+    "nearby_search_plan": ("nearby_search_areas", ["method", "url", "body", "field_mask"]),
     "stream_nearby_population": ("nearby_population", []),
 }
 
 # Plans that other test modules check by their properties.
-WITHOUT_SQL = {"api_fetch", "live_api_fetch", "place_pattern_clusters", "population_quantiles_approx", "feed_coverage_approx"}
+WITHOUT_SQL = {
+    "api_fetch",
+    "live_api_fetch",
+    "crowd_outlook",
+    "place_pattern_clusters",
+    "population_quantiles_approx",
+    "feed_coverage_approx",
+}
 
 
 @pytest.mark.parametrize("name", [name for name in all_plans() if name not in WITHOUT_SQL])
