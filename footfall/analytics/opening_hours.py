@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.dashboard import scored_hours
+from footfall.functions.clock import WEEKDAYS
 from footfall.functions.payload import evaluated_once, list_elements
 
 _HOURS_PER_WEEK = 7 * 24
@@ -43,16 +44,15 @@ def weekly_schedules(places: DataFrame) -> DataFrame:
 
 def crowding_by_opening(mart: DataFrame, places: DataFrame) -> DataFrame:
     """Per place, the number and mean index of the hours in which it is open and closed."""
-    is_open, index = _is_open(), F.col("popularity_index")
+    states = {"open": F.col("is_open"), "closed": ~F.col("is_open")}
+    counts = {state: F.sum(F.when(holds, F.col("n_rows")).otherwise(0)) for state, holds in states.items()}
+    sums = {state: F.sum(F.when(holds, F.col("index_sum"))) for state, holds in states.items()}
     return (
-        scored_hours(mart)
-        .join(weekly_schedules(places), "place_id")
+        _scheduled_cells(mart, places)
         .groupBy("place_id")
         .agg(
-            F.count_if(is_open).alias("n_open"),
-            F.count_if(~is_open).alias("n_closed"),
-            F.avg(F.when(is_open, index)).alias("mean_index_open"),
-            F.avg(F.when(~is_open, index)).alias("mean_index_closed"),
+            *[counts[state].alias(f"n_{state}") for state in states],
+            *[F.try_divide(sums[state], counts[state]).alias(f"mean_index_{state}") for state in states],
         )
     )
 
@@ -62,23 +62,37 @@ def quietest_open_hours(mart: DataFrame, places: DataFrame) -> DataFrame:
 
     Ties go to the earlier hour. Places without known opening hours are left out.
     """
-    typical = (
-        scored_hours(mart)
-        .join(weekly_schedules(places), "place_id")
-        .where(_is_open())
-        .groupBy("place_id", "day_of_week", "base_hour")
-        .agg(F.avg("population_nearby").alias("crowd"), F.avg("popularity_index").alias("mean_index"))
-    )
-    quietest, busiest = (F.min(F.struct(sign * F.col("crowd"), "base_hour", "mean_index")) for sign in (1, -1))
-    return typical.groupBy("place_id", "day_of_week").agg(
-        F.count("*").alias("n_open_hours"),
-        quietest["base_hour"].alias("quietest_hour"),
-        quietest["mean_index"].alias("quietest_index"),
-        busiest["base_hour"].alias("busiest_hour"),
-        busiest["mean_index"].alias("busiest_index"),
+    mean_index = (F.col("index_sum") / F.col("n_rows")).alias("mean_index")
+    quietest, busiest = (F.min(F.struct(sign * F.col("mean_population"), "base_hour", mean_index)) for sign in (1, -1))
+    return (
+        _scheduled_cells(mart, places)
+        .where("is_open")
+        .groupBy("place_id", "day_of_week")
+        .agg(
+            F.count("*").alias("n_open_hours"),
+            quietest["base_hour"].alias("quietest_hour"),
+            quietest["mean_index"].alias("quietest_index"),
+            busiest["base_hour"].alias("busiest_hour"),
+            busiest["mean_index"].alias("busiest_index"),
+        )
     )
 
 
-def _is_open() -> Column:
-    that_day = F.element_at("open_hours", F.dayofweek("base_date"))
-    return F.getbit(that_day, F.pmod("base_hour", F.lit(24)).cast("int")) == 1
+def _scheduled_cells(mart: DataFrame, places: DataFrame) -> DataFrame:
+    """The index summed per weekday and hour of each place that has opening periods, with ``is_open``.
+
+    Summing comes first, so that a place meets its schedule with 168 rows however long its history.
+    """
+    days_since_sunday = F.pmod(F.array_position(F.lit(WEEKDAYS), F.col("day_of_week")), F.lit(7)).cast("int")
+    is_open = F.getbit(F.get("open_hours", days_since_sunday), F.pmod("base_hour", F.lit(24)).cast("int")) == 1
+    return (
+        scored_hours(mart)
+        .groupBy("place_id", "day_of_week", "base_hour")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("popularity_index").alias("index_sum"),
+            F.avg("population_nearby").alias("mean_population"),
+        )
+        .join(weekly_schedules(places), "place_id")
+        .withColumn("is_open", is_open)
+    )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 LOCAL_ZONE = "+09:00"
 
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
@@ -87,8 +89,7 @@ def hour_starting_from(time: Column, zone: str = LOCAL_ZONE) -> Column:
 
 def weekday_name(date: Column) -> Column:
     """The full English weekday, such as ``Monday``."""
-    names = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-    return F.get(F.lit(names), F.weekday(date))
+    return F.get(F.lit(WEEKDAYS), F.weekday(date))
 
 
 def day_type(date: Column, is_holiday: Column) -> Column:

@@ -15,6 +15,7 @@ from footfall.mart.nearby import PLACE
 from footfall.mart.popularity import index_rows
 from footfall.mart.surroundings import nearby_place_counts
 from footfall.operators.day_rows import DAY
+from footfall.operators.joins import broadcast_if_small
 from footfall.staging.places import place_ratings
 
 UNKNOWN = "unknown"
@@ -81,7 +82,7 @@ def estimate_multipliers(levelled: DataFrame, factors: Sequence[str] = FACTORS)
 
 def adjust(levelled: DataFrame, multipliers: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Add the product of a row's multipliers, and the index divided by it and clamped to 0 to 100."""
-    rows = levelled
+    rows, multipliers = levelled, broadcast_if_small(multipliers)
     for factor in factors:
         own = multipliers.where(F.col("factor") == factor).select("level", "multiplier")
         rows = rows.join(own.toDF(factor, f"{factor}_multiplier"), factor, "left")

@@ -9,13 +9,14 @@ from footfall.functions.measures import head_count
 from footfall.mart.nearby import PLACE, RADIUS_M
 from footfall.mart.popularity import score, store_index
 from footfall.operators.day_rows import sum_days
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.proximity import within_radius
-from footfall.session import side_by_side
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
 from footfall.staging.hourly import area_days, area_series
 from footfall.staging.places import current_sites, has_valid_point
-from footfall.staging.population import area_centres, locate
+from footfall.staging.population import area_centres
 
 
 def clean_sites(places: DataFrame) -> DataFrame:
@@ -39,15 +40,22 @@ def unusable_places(places: DataFrame) -> DataFrame:
 
 
 def unusable_population(population: DataFrame, areas: DataFrame) -> DataFrame:
-    """The population rows that the clean index can't use, each with its ``reason``."""
+    """The population rows that the clean index can't use, each with its ``reason``.
+
+    The rows only meet the list of the areas without a centre, which is mostly short enough to spare
+    them a shuffle.
+    """
+    reporting = population.select("area_id").distinct()
+    adrift = materialized(reporting.join(area_centres(areas), "area_id", "left_anti"), "areas-without-centre")
     reason = (
         F.when(F.isnull("area_id"), "no_area_id")
         .when(F.isnull("base_date") | F.isnull("base_hour"), "no_hour")
         .when(head_count().isNull(), "no_count")
         .when(head_count() < 0, "negative_count")
-        .when(F.isnull("lng"), "no_area_centre")
+        .when(F.col("is_adrift"), "no_area_centre")
     )
-    return locate(population, areas).withColumn("reason", reason).where(F.isnotnull("reason")).drop("lng", "lat")
+    marked = population.join(broadcast_if_small(adrift).withColumn("is_adrift", F.lit(True)), "area_id", "left")
+    return marked.withColumn("reason", reason).where(F.isnotnull("reason")).drop("is_adrift")
 
 
 def build_clean_mart(

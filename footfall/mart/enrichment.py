@@ -83,19 +83,27 @@ def add_weather(
 
 
 def add_events(days: DataFrame, places: DataFrame, spans: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Add, per hour, the ``n_events`` nearby spans that cover it and their names as ``event_name``."""
+    """Add, per hour, the ``n_events`` nearby spans that cover it and their names as ``event_name``.
+
+    Events are summed per venue and day first, so a busy venue meets each place with one row a day.
+    The only lists gathered are those of the names that the result spells out.
+    """
 
     def names(n_events: Column, hour: Column) -> Column:
         return F.when(n_events > 0, joined_names(_covering("named", hour)["event_name"]))
 
-    in_range = within_radius(place_points(places), spans, radius_m).select("place_id", *spans.columns)
-    nearby = (
-        cut_at_midnight(in_range.distinct())
-        .groupBy("place_id", *DAY)
+    venues = (
+        cut_at_midnight(spans)
+        .groupBy("lng", "lat", *DAY)
         .agg(
             per_hour("count_if({hour} BETWEEN first AND last)").alias("n_events"),
             F.collect_set(F.when(F.isnotnull("event_name"), F.struct("event_name", "first", "last"))).alias("named"),
         )
+    )
+    nearby = (
+        _once_per_place(places, venues, radius_m)
+        .groupBy("place_id", *DAY)
+        .agg(per_hour("sum(n_events[{hour}])").alias("n_events"), F.flatten(F.collect_set("named")).alias("named"))
         .withColumn("event_name", F.transform("n_events", names))
         .drop("named")
     )
@@ -110,8 +118,7 @@ def distinct_rides(ridership: DataFrame) -> DataFrame:
 def add_transit(days: DataFrame, places: DataFrame, ridership: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """Add, per hour, the ``riders`` at nearby station entrances, null without any, and ``n_stations``."""
     entrances = fold(distinct_rides(ridership).select("*", "geom.*"), ["station_id", "lng", "lat"], "riders")
-    in_range = within_radius(place_points(places), entrances, radius_m).select("place_id", *entrances.columns)
-    stations = sum_days(in_range.distinct(), ["place_id", "station_id"], "riders")
+    stations = sum_days(_once_per_place(places, entrances, radius_m), ["place_id", "station_id"], "riders")
     nearby = sum_days(stations, ["place_id"], "riders", count_as="n_stations")
     return days.join(nearby, ["place_id", *DAY], "left").withColumn("n_stations", _or_zeros("n_stations"))
 
@@ -123,6 +130,11 @@ def add_context(
     return add_calendar(add_events(add_weather(days, places, readings), places, spans), holidays)
 
 
+def _once_per_place(places: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:
+    """Each located row with each ``place_id`` in range, however many of the place's points are."""
+    return within_radius(place_points(places), located, radius_m).select("place_id", *located.columns).distinct()
+
+
 def _covering(spans: str, hour: Column) -> Column:
     return F.filter(spans, lambda span: hour.between(span["first"], span["last"]))
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from operator import add
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import percent_of
 from footfall.mart.popularity import peaks
-from footfall.ml.training import ModelStore, clamp, mean_of_others, with_prediction
-from footfall.operators.day_rows import DAY, per_hour, unfold
+from footfall.ml.training import ModelStore, clamp, with_prediction
+from footfall.operators.day_rows import DAY, per_hour
 from footfall.operators.joins import union_all
 from footfall.session import materialized
 from footfall.sources import tables
@@ -20,46 +21,74 @@ from footfall.sources.warehouse import Warehouse
 # A training value counts as at most this multiple of its place's mean, so spikes don't steer the fit.
 _MAX_RELATIVE_LABEL = 4.0
 
+# The ever wider sets of a place's hours that an hour is compared with, and what their members share.
+_PEERS = {
+    "same_weekday": ("base_hour", "weekend", "weekday"),
+    "same_kind": ("base_hour", "weekend"),
+    "any_day": ("base_hour",),
+    "any_hour": (),
+}
 
-def seasonal_features(days: DataFrame, cutoff: date) -> DataFrame:
-    """One row per place and hour with its ``actual`` crowd and model inputs from before the cutoff.
 
-    The inputs are the place's means for that hour on the same weekday, on the same kind of day and
-    on any day. They are relative to its ``training_mean``, so one model serves places of all sizes.
+def weekly_cells(days: DataFrame, cutoff: date) -> DataFrame:
+    """One row per place, weekday and hour with its ``weeks``, and the totals from before the cutoff.
+
+    There is a ``_sum`` and a ``_count`` for each of :data:`_PEERS`. A cell has one value per week,
+    and the windows see 168 cells per place however long the history is.
     """
-    per_place = (
+    observed = "filter(days, day -> day.actual[slot] IS NOT NULL)"
+    at_slot = f"transform({observed}, day -> struct(day.base_date AS base_date, day.actual[slot] AS actual))"
+    cells = (
         days.where("place_id IS NOT NULL AND base_date IS NOT NULL AND first_hour IS NOT NULL")
         .groupBy("place_id", *DAY)
         .agg(per_hour("max(population_nearby[{hour}])").alias("actual"))
         .repartition("place_id")
+        .groupBy("place_id", "first_hour", F.weekday("base_date").alias("weekday"))
+        .agg(F.collect_list(F.struct("base_date", "actual")).alias("days"))
+        .withColumn("slot", F.expr("explode(sequence(0, 23))"))
+        .selectExpr("place_id", "first_hour + slot AS base_hour", "weekday", f"{at_slot} AS weeks")
+        .withColumn("weekend", F.col("weekday") >= 5)
+        .withColumn("known", F.filter("weeks", lambda week: week["base_date"] < cutoff)["actual"])
+        .withColumns({"sum": F.aggregate("known", F.lit(0).cast("long"), add), "count": F.size("known")})
     )
-    hours = unfold(per_place, "actual").withColumns(
-        {
-            "known": F.when(F.col("base_date") < cutoff, F.col("actual")),
-            "weekday": F.weekday("base_date"),
-            "weekend": F.weekday("base_date") >= 5,
-        }
-    )
-    known, training_mean = F.col("known"), F.col("training_mean")
-    means = (
-        hours.withColumn("same_weekday", mean_of_others(known, ["place_id", "base_hour", "weekend", "weekday"]))
-        .withColumn("same_kind", mean_of_others(known, ["place_id", "base_hour", "weekend"]))
-        .withColumn("any_day", mean_of_others(known, ["place_id", "base_hour"]))
-        .withColumn("training_mean", F.avg(known).over(Window.partitionBy("place_id")))
-        .where(training_mean > 0)
-    )
-    any_day = F.coalesce("any_day", training_mean)
-    same_kind = F.coalesce("same_kind", any_day)
-    inputs = [mean / training_mean for mean in (F.coalesce("same_weekday", same_kind), same_kind, any_day)]
-    return means.select(
-        "place_id",
-        "base_date",
-        "base_hour",
-        "actual",
-        "training_mean",
-        F.coalesce("same_weekday", any_day).alias("seasonal_mean"),
-        F.array(*inputs).alias("inputs"),
-        clamp(known / training_mean, 0.0, _MAX_RELATIVE_LABEL).alias("label"),
+    totals = [
+        F.sum(total).over(Window.partitionBy("place_id", *keys)).alias(f"{peers}_{total}")
+        for peers, keys in _PEERS.items()
+        for total in ("sum", "count")
+    ]
+    return cells.select("place_id", "base_hour", "weeks", *totals)
+
+
+def seasonal_features(cells: DataFrame, cutoff: date) -> DataFrame:
+    """One row per place and hour with its ``actual`` crowd and model inputs from before the cutoff.
+
+    The inputs are the place's means for that hour on the same weekday, on the same kind of day and
+    on any day. They are relative to its ``training_mean``, so one model serves places of all sizes.
+    A training row's own value is left out of them, or the model would learn to over-trust them.
+    """
+    known, training_mean = F.when(F.col("base_date") < cutoff, F.col("actual")), F.col("training_mean")
+
+    def mean_without_own(peers: str) -> Column:
+        others = F.col(f"{peers}_count") - known.isNotNull().cast("int")
+        return F.try_divide(F.col(f"{peers}_sum") - F.zeroifnull(known), others)
+
+    same_weekday = mean_without_own("same_weekday")
+    any_day = F.coalesce(mean_without_own("any_day"), training_mean)
+    same_kind = F.coalesce(mean_without_own("same_kind"), any_day)
+    inputs = [mean / training_mean for mean in (F.coalesce(same_weekday, same_kind), same_kind, any_day)]
+    return (
+        cells.where("any_hour_sum > 0")
+        .selectExpr("*", "any_hour_sum / any_hour_count AS training_mean", "inline(weeks)")
+        .select(
+            "place_id",
+            "base_date",
+            "base_hour",
+            "actual",
+            "training_mean",
+            F.coalesce(same_weekday, any_day).alias("seasonal_mean"),
+            F.array(*inputs).alias("inputs"),
+            clamp(known / training_mean, 0.0, _MAX_RELATIVE_LABEL).alias("label"),
+        )
     )
 
 
@@ -96,7 +125,7 @@ def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7)
 
 
 def _fit_and_predict(warehouse: Warehouse, model_name: str, days: DataFrame, cutoff: date) -> DataFrame:
-    rows = materialized(seasonal_features(days, cutoff), "week-features")
+    rows = seasonal_features(materialized(weekly_cells(days, cutoff), "weekly-cells"), cutoff)
     is_training = F.col("base_date") < cutoff
     models = ModelStore(warehouse, model_name, GeneralizedLinearRegressionModel)
     model = models.train(GeneralizedLinearRegression(regParam=1e-4), rows.where(is_training))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # result, and holds less than one in this many of the rows.
 MAX_SLICED_KEYS = 10_000
 
+# Rows of a few short columns that fit into a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -30,6 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark stored, narrow rows for a broadcast if a count shows that they are few; else leave them to a shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

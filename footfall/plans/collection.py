@@ -21,7 +21,11 @@ from footfall.sources.inputs import Inputs
 from footfall.sources.transport import MAX_CONCURRENCY, HttpTransport, RecordedTransport, Transport
 
 # The environment variables that hold each live service's key.
-KEY_VARIABLES = {calls.PLACE_SEARCH: "FOOTFALL_PLACES_KEY", calls.AREA_POPULATION: "FOOTFALL_POPULATION_KEY"}
+KEY_VARIABLES = {
+    calls.PLACE_SEARCH: "FOOTFALL_PLACES_KEY",
+    calls.PLACE_DETAILS: "FOOTFALL_PLACES_KEY",
+    calls.AREA_POPULATION: "FOOTFALL_POPULATION_KEY",
+}
 
 
 def collection_targets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ WITH curves AS (
     GROUP BY ALL
 )
 SELECT c.*, c.mean_population / nullif(w.mean_population, 0) AS weekday_ratio,
-       row_number() OVER (PARTITION BY c.district_id, c.day_type ORDER BY c.mean_population DESC, c.base_hour) = 1 AS is_peak
+       row_number() OVER (PARTITION BY c.district_id, c.day_type ORDER BY c.mean_population DESC, c.base_hour) = 1
+           AS is_peak
 FROM curves c
 LEFT JOIN curves w ON w.district_id = c.district_id AND w.base_hour = c.base_hour AND w.day_type = 'weekday'

@@ -6,7 +6,8 @@ hours AS (
 ), near AS MATERIALIZED (
     SELECT event_id, start_time, end_time, area_id FROM usable e, area_centres a WHERE distance_m(e, a) <= 500
 ), touched AS (
-    SELECT * FROM near JOIN hours USING (area_id) WHERE start_time < hour_start + INTERVAL 1 HOUR AND end_time > hour_start
+    SELECT * FROM near JOIN hours USING (area_id)
+    WHERE start_time < hour_start + INTERVAL 1 HOUR AND end_time > hour_start
 ), quiet AS (
     SELECT area_id, weekday, base_hour, avg(population::DOUBLE) AS expectation
     FROM hours ANTI JOIN touched USING (area_id, hour_start)

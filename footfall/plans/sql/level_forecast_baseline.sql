@@ -13,6 +13,7 @@ WITH hours AS (
     SELECT area_id, base_hour, first(level ORDER BY n DESC, grade) AS usual FROM counts GROUP BY ALL
 )
 SELECT area_id, base_date, base_hour, level AS actual_level,
-       coalesce(usual, (SELECT level FROM counts GROUP BY level, grade ORDER BY sum(n) DESC, grade LIMIT 1)) AS usual_level
+       coalesce(usual, (SELECT level FROM counts GROUP BY level, grade ORDER BY sum(n) DESC, grade LIMIT 1))
+           AS usual_level
 FROM hours LEFT JOIN usual USING (area_id, base_hour)
 WHERE base_date >= '2025-02-24'

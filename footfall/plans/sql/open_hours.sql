@@ -2,7 +2,7 @@
 -- The index rows of places with opening periods, each marked as open or not.
 WITH listed AS (
     SELECT place_id,
-           unnest(json_extract(CASE WHEN json_valid(regular_opening_hours) THEN regular_opening_hours END, '$.periods[*]')) AS p
+           unnest(json_extract(if(json_valid(regular_opening_hours), regular_opening_hours, NULL), '$.periods[*]')) AS p
     FROM dim_place
 ), periods AS (
     SELECT place_id, (p ->> '$.close') IS NULL AS always,

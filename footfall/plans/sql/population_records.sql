@@ -12,7 +12,7 @@ WITH elements AS (
     FROM elements
 )
 SELECT *, record ->> 'area_id' AS area_id,
-       CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
+       CASE WHEN time_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'
             THEN try_cast(regexp_replace(time_text, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS TIMESTAMPTZ) END AS base_time,
        [CASE WHEN regexp_full_match(t, '[0-9]+') THEN try_cast(t AS BIGINT) END FOR t IN count_texts] AS counts
 FROM texts

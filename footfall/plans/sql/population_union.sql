@@ -11,4 +11,6 @@ SELECT area_id, base_date, base_hour, feed, coalesce(population_total, max_popul
 FROM offers
 WHERE area_id IS NOT NULL AND base_date IS NOT NULL AND base_hour IS NOT NULL AND population >= 0
 WINDOW same_hour AS (PARTITION BY area_id, base_date, base_hour)
-QUALIFY row_number() OVER (same_hour ORDER BY priority, file_name DESC, base_time DESC, loaded_at DESC, population DESC) = 1
+QUALIFY row_number() OVER (
+    same_hour ORDER BY priority, file_name DESC, base_time DESC, loaded_at DESC, population DESC
+) = 1

@@ -5,7 +5,8 @@ WITH lists AS (
     FROM ok_calls
     WHERE source IN ('google_places', 'place_details')
 ), hits AS (
-    SELECT response_id, (generate_subscripts(hits, 1) - 1)::INT AS position, collected_at, unnest(hits) AS hit FROM lists
+    SELECT response_id, (generate_subscripts(hits, 1) - 1)::INT AS position, collected_at, unnest(hits) AS hit
+    FROM lists
 )
 SELECT response_id, position, collected_at,
        hit ->> '$.id' AS place_id,

@@ -2,7 +2,8 @@
 WITH shops AS (
     SELECT district_id, count(*) AS n_places, avg(rating) AS mean_rating
     FROM (SELECT DISTINCT district_id, place_id FROM district_points JOIN located_places USING (lng, lat))
-    JOIN (SELECT place_id, max(rating) FILTER (NOT isnan(rating)) AS rating FROM dim_place GROUP BY ALL) USING (place_id)
+    JOIN (SELECT place_id, max(rating) FILTER (NOT isnan(rating)) AS rating FROM dim_place GROUP BY ALL)
+        USING (place_id)
     GROUP BY ALL
 ), crowds AS (
     SELECT district_id, avg(population::DOUBLE) AS mean_population FROM district_population GROUP BY ALL

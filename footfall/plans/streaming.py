@@ -6,11 +6,10 @@ stops, which suits a scheduler. Without one it backfills by replaying the stored
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.plans.defaults import warehouse_at
 from footfall.sources import tables
@@ -18,7 +17,7 @@ from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming import calls, population
-from footfall.streaming.landing import catch_up, read_landing, replay
+from footfall.streaming.landing import StreamJob, catch_up, read_landing, replay
 
 
 def stream_ingest(
@@ -53,7 +52,7 @@ def stream_nearby_population(
     """Keep each place's hourly nearby population current while population rows stream in."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
     job = partial(population.keep_nearby_current, warehouse=warehouse, places=inputs.places)
-    _feed(inputs, "fact_population_hourly", landing, job)
+    _feed(inputs, "fact_population_hourly", landing, job, population.NEARBY_COLUMNS)
     return warehouse.table(tables.LIVE_NEARBY).read()
 
 
@@ -76,8 +75,8 @@ def stream_failure_alerts(
     return warehouse.table(tables.FAILURE_ALERTS).read()
 
 
-def _feed(inputs: Inputs, table: str, landing: str | None, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def _feed(inputs: Inputs, table: str, landing: str | None, job: StreamJob, columns: Sequence[str] = ("*",)) -> None:
     if landing:
         catch_up(job(read_landing(inputs.spark, landing, table)))
     else:
-        replay(inputs, table, job)
+        replay(inputs, table, job, columns)

@@ -24,14 +24,14 @@ def for_each_batch(
 
 
 def unseen_calls(calls: DataFrame, seen: Table, dates: Collection[str] | None = None) -> DataFrame:
-    """The rows whose ``response_id`` a table partitioned by ``collected_at`` doesn't hold yet.
+    """The distinct rows whose ``response_id`` a table partitioned by ``collected_at`` doesn't hold yet.
 
     A redelivery repeats the call's time, so only the ``dates`` of the batch have to be searched. Unlike
     deduplication in stream state, this neither grows without bound nor forgets behind a watermark.
     The stored ids are first narrowed to the batch's, which lets a small batch filter them in place.
     """
     if not seen.partitions():
-        return calls
+        return calls.distinct()
     stored = seen.read_partitions(dates or seen.partitions_of(calls)).select("response_id")
-    redelivered = stored.join(calls.select("response_id"), "response_id", "left_semi")
-    return calls.join(redelivered, "response_id", "left_anti")
+    redelivered = stored.join(calls.select("response_id").distinct(), "response_id", "left_semi")
+    return calls.distinct().join(redelivered, "response_id", "left_anti")

@@ -29,7 +29,7 @@ def ingest(
     ingested = warehouse.table(tables.INGESTED_CALLS)
 
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
-        with scratch_copy(with_outcome(unseen_calls(batch, ingested).distinct())) as fresh:
+        with scratch_copy(with_outcome(unseen_calls(batch, ingested))) as fresh:
             good = fresh.where((F.col("outcome") == "ok") & (F.col("source") == AREA_POPULATION))
             side_by_side(
                 batch.sparkSession,
@@ -73,7 +73,7 @@ def watch_failures(
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
         judged = batch.select("response_id", "collected_at", "source", (outcome() != "ok").alias("failed"))
         dates = watched.partitions_of(batch)
-        with scratch_copy(unseen_calls(judged, watched, dates).distinct()) as fresh:
+        with scratch_copy(unseen_calls(judged, watched, dates)) as fresh:
             windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
             alarming = windows.read_partitions(dates).where(is_alarming)
             # The ids follow the counts, so that a batch that stopped in between finds the same calls new.

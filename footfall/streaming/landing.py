@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from footfall.sources.folders import OwnFolder
 from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import INPUT_SCHEMAS
 
+# Makes a job, ready for a trigger, from the stream that it is to read.
+StreamJob = Callable[[DataFrame], DataStreamWriter]
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder or below it, under an input table's schema."""
@@ -26,8 +29,8 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(inputs: Inputs, table: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """Feed all of a stored table to a streaming job, as a backfill would.
+def replay(inputs: Inputs, table: str, job: StreamJob, columns: Sequence[str] = ("*",), deliveries: int = 3) -> None:
+    """Feed all rows of a stored table to a streaming job, as a backfill would, with the ``columns`` it reads.
 
     The rows land in consecutive deliveries, in the order of their files. The job stops after each
     delivery and is restarted for the next.
@@ -36,7 +39,7 @@ def replay(inputs: Inputs, table: str, job: Callable[[DataFrame], DataStreamWrit
     position = F.col("_metadata.row_index")
     longest_file = rows.agg(F.max(position) + 1).scalar()
     folder = OwnFolder(inputs.spark, "replay")
-    numbered = rows.withColumn("delivery", F.floor(position * deliveries / longest_file))
+    numbered = rows.select(*columns, F.floor(position * deliveries / longest_file).alias("delivery"))
     numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
 
     folder.make("landing")

@@ -27,6 +27,9 @@ from footfall.streaming.batches import for_each_batch, unseen_calls
 # How long after the end of its hour a snapshot may be collected and still count.
 GRACE = timedelta(minutes=30)
 
+# What the nearby sums need of a population row. Spark cannot prune a stream's columns from inside a batch.
+NEARBY_COLUMNS = ("geom", "base_date", "base_hour", "population_total", "max_population")
+
 
 def is_late(grace: timedelta = GRACE) -> Column:
     """Whether a snapshot was collected too long after its hour ended.
@@ -76,8 +79,7 @@ def keep_nearby_current(
         days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), PLACE)
         nearby.replace_partitions(nearby_hours(days), dates, load_id, balanced=True)
 
-    needed = population.select("geom", "base_date", "base_hour", "population_total", "max_population")
-    return for_each_batch(needed, warehouse, "nearby-population", take_batch)
+    return for_each_batch(population.select(*NEARBY_COLUMNS), warehouse, "nearby-population", take_batch)
 
 
 def live_map_links(places: DataFrame, history: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:

@@ -40,7 +40,8 @@ def _sometimes(rng: random.Random, value, *instead):
 
 
 def _manifests() -> list[dict]:
-    lists = [(None, None), ([], [None]), (["q", None, "q", " Q/x"], ["가·나 +*~%", None, "never called"]), (["old"], ["poll"])]
+    untidy = (["q", None, "q", " Q/x"], ["가·나 +*~%", None, "never called"])
+    lists = [(None, None), ([], [None]), untidy, (["old"], ["poll"])]
     return [
         {"manifest_id": FIRST_ID + n, "google_place_queries": queries, "seoul_realtime_areas": areas}
         for n, (queries, areas) in enumerate(lists)
@@ -59,8 +60,9 @@ def _calls() -> list[dict]:
     broken = ["", "null", "[]", '[{"rows":[]}]', '{"rows":[', "{} trailing", "{}{}", "{'rows':[]}", "<html>", None]
     for body in (*broken, " {}\n", '{"a":1,"a":2}', '{"rows":null}', '{"rows":"none"}'):
         add("seoul_population", "가·나 +*~%", "2025-03-03 11:00:00", body, manifest=2)
+    leaky = "FAKEKEYa1, FAKEKEY fakekey"
     for status in (None, 399, 400, 499, 500):
-        add("city_data", "_hidden", "2025-03-03 11:09:59.999999", {}, http_status=status, error="FAKEKEYa1, FAKEKEY fakekey")
+        add("city_data", "_hidden", "2025-03-03 11:09:59.999999", {}, http_status=status, error=leaky)
 
     for time in ("10:00:00", "10:15:00", "10:30:00.000001", "10:30:00.000001", "11:30:00", "12:00:00.000001"):
         add("seoul_population", "poll", f"2025-03-03 {time}", {"rows": []})
@@ -71,13 +73,16 @@ def _calls() -> list[dict]:
     bad_times = ["2025-02-30T10:00:00Z", "2025-03-02T10:00:00", "2025-03-02 10:00:00Z", "2025-03-02T25:00:00Z", 5, None]
     counts = [0, "007", 12, -1, 1.5, "1,500", "", " 5", "5\n", "５", True, [1], 2**63 - 1, 2**63, None]
     records = [{"area_id": "X0", "base_time": time, "population_total": 7} for time in times + bad_times]
-    records += [{"area_id": "unlisted", "base_time": times[0], "age_10": n, "congestion_level": " BUSY "} for n in counts]
+    unlisted = {"area_id": "unlisted", "base_time": times[0], "congestion_level": " BUSY "}
+    records += [{**unlisted, "age_10": n} for n in counts]
     records += [7, None, "text", {}, {"area_id": "XBAD", "base_time": times[0], "area_name": " \t가 "}]
     for time in ("2025-03-02 15:30:00", "2025-03-02 15:30:00.000001", "2025-03-02 15:30:00"):
         add("seoul_population", " 가/나", time, json.dumps({"rows": records}, indent=2))
-    add("seoul_population", "x", "2025-03-02 16:00:00", {"rows": [{"area_id": "X0", "base_time": "2025-03-02T15:55:00Z"}]})
+    uncounted = {"area_id": "X0", "base_time": "2025-03-02T15:55:00Z"}
+    add("seoul_population", "x", "2025-03-02 16:00:00", {"rows": [uncounted]})
 
-    hit = {"id": "tie", "displayName": {"text": " 나"}, "location": {"latitude": 20, "longitude": 10}, "types": ["b", "a"]}
+    location = {"latitude": 20, "longitude": 10}
+    hit = {"id": "tie", "displayName": {"text": " 나"}, "location": location, "types": ["b", "a"]}
     other = {**hit, "displayName": {"text": "가"}, "location": {"latitude": 95.0, "longitude": 10}, "types": ["b"]}
     add("google_places", "q", "2025-03-01 00:00:00", {"places": [{"rating": 4}, None, other, hit]}, manifest=2)
     add("google_places", " Q/x", "2025-03-02 23:59:59.999999", {"places": [{"id": "new", "types": []}]}, manifest=2)
@@ -181,7 +186,8 @@ def _districts() -> list[dict]:
         return [point(west, south), point(east, south), point(east, north), point(west, north)]
 
     notch = [point(9.9, 19.9), point(10.1, 19.9), point(10.1, 20.1), point(10.003, 20.001), point(9.9, 20.1)]
-    rings = [box(9.0, 19.0, 10.0, 21.0), box(10.0, 19.0, 11.0, 20.0)[::-1], box(10.0, 20.0, 11.0, 21.0), notch + notch[:1]]
+    rings = [box(9.0, 19.0, 10.0, 21.0), box(10.0, 19.0, 11.0, 20.0)[::-1], box(10.0, 20.0, 11.0, 21.0)]
+    rings.append(notch + notch[:1])
     rings += [box(-180.0, -90.0, 180.0, 90.0), box(9.0, 19.0, 181.0, 21.0), [*notch, None], notch[:2], [], None]
     shapes = [(kind, ring) for kind in ("admin", "trade", None) for ring in rings]
     return [{"district_id": FIRST_ID + n, "kind": kind, "ring": ring} for n, (kind, ring) in enumerate(shapes)]
@@ -280,4 +286,5 @@ def write_awkward_tables(sample_folder: str, target: Path) -> None:
     }
     for name, rows in extras.items():
         sample = pq.read_table(f"{sample_folder}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{name}.parquet")
+        both = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        pq.write_table(both, target / f"{name}.parquet")

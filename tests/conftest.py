@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.session import build_session
+from footfall.sources.schemas import INPUT_SCHEMAS
 from footfall.sources.warehouse import Warehouse
 from tests.awkward_rows import write_awkward_tables
 
@@ -14,6 +16,8 @@ def spark():
     """A session in a zone that is neither UTC nor the business's, as no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many short queries, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
@@ -36,6 +40,15 @@ def awkward_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory, sample_tables) -> str:
+    """Every input table without a single row, as on a new installation."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_SCHEMAS:
+        pq.write_table(pq.read_schema(f"{sample_tables}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -6,12 +6,12 @@ import io
 import json
 import urllib.error
 import urllib.response
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 
-from footfall.collection import collector, planning, raw, retention
+from footfall.collection import collector, details, discovery, planning, raw, retention
 from footfall.plans import collection as plans
 from footfall.sources import tables
 from footfall.sources.archive import Archive, OwnArchive
@@ -52,21 +52,29 @@ def test_a_live_run_goes_on_after_failures_and_stores_no_key(spark, warehouse):
     assert area["url"] == "http://city.example/***/json/citydata_ppltn/1/5/%EB%82%98%20/"
 
     failures = values(warehouse.table(tables.FAILED_CALLS).read(), "name", "http_status", "outcome", "error")
-    assert [row[:3] for row in failures] == [("busy", 429, "http_error"), ("page", 200, "bad_body"), ("slow", None, "no_response")]
+    outcomes = [("busy", 429, "http_error"), ("page", 200, "bad_body"), ("slow", None, "no_response")]
+    assert [row[:3] for row in failures] == outcomes
     assert "city-key" not in f"{failures}{transport}"
 
 
-def test_without_service_keys_every_live_target_fails_unsent(spark, awkward_tables, monkeypatch):
+def test_without_service_keys_every_live_target_fails_unsent(spark, warehouse, awkward_tables, monkeypatch):
     for variable in plans.KEY_VARIABLES.values():
         monkeypatch.delenv(variable, raising=False)
-    fetched = plans.live_api_fetch(spark, awkward_tables, max_concurrency=1)
-    assert values(fetched, "manifest_id", "ordinal", "source", "name") == values(plans.collection_targets(spark, awkward_tables))
+    began = datetime.now(timezone.utc)
+    fetched = plans.live_api_fetch(spark, awkward_tables, warehouse.folder, max_concurrency=1)
+    targets = plans.collection_targets(spark, awkward_tables)
+    assert values(fetched, *targets.columns) == values(targets)
     assert all(error.startswith("no service key") for (error,) in values(fetched, "error"))
 
+    recorded = warehouse.read("api_responses")
+    assert values(recorded, *targets.columns) == values(targets)
+    assert all(time >= began for (time,) in values(recorded, "collected_at"))
+
 
 def test_the_dry_run_answers_each_target_once(spark, awkward_tables):
     fetched = plans.api_fetch(spark, awkward_tables)
-    assert values(fetched, "manifest_id", "ordinal", "source", "name") == values(plans.collection_targets(spark, awkward_tables))
+    targets = plans.collection_targets(spark, awkward_tables)
+    assert values(fetched, *targets.columns) == values(targets)
     assert ("never called", "no_response", "no recorded answer") in values(fetched, "name", "outcome", "error")
 
 
@@ -125,3 +133,42 @@ def test_recovery_tells_calls_apart_that_look_alike(spark, warehouse, tmp_path):
     raw.append_raw(warehouse, calls.where("response_id = 1"), "seoul_population")
     assert values(raw.recover(warehouse, archive)) == [("seoul_population", date(2025, 3, 3), 3, 1, 2, 3)]
     assert values(raw.recover(warehouse, archive), "n_recovered", "n_after") == [(0, 3)]
+
+
+def test_replay_reads_single_payloads_whose_names_spark_hides(spark, tmp_path):
+    hour = tmp_path / "an archive/source=seoul_population/date=2025-03-01/hour=10"
+    hour.mkdir(parents=True)
+    names = [".dot", "_a=b", "_가 1%", "plain"]
+    for name in names:
+        (hour / f"{name}-20250301T100005Z.json").write_text(f'{{\n  "가": "{name}"\n}}', encoding="utf-8")
+    replayed = raw.replay(Archive(spark, str(tmp_path / "an archive")))
+    assert values(replayed, "name", "raw_json") == [(name, f'{{\n  "가": "{name}"\n}}') for name in names]
+
+
+def test_the_weekly_refresh_calls_only_due_places_and_keeps_those_that_fail(spark, warehouse):
+    old, recent = at("2025-01-01"), at("2025-03-01")
+    stored = {"answers": old, "fails": old, "fresh": recent}
+    master = warehouse.table(tables.PLACES)
+    master.append(frame(spark, "dim_place", [{"place_id": p, "rating": 3.0, "updated_at": stored[p]} for p in stored]))
+    answers = [call(n, "place_details", p, "2025-01-01", {"id": p, "rating": 5}) for n, p in enumerate(stored)]
+    recorded = frame(spark, "api_responses", answers).where("name != 'fails'")
+
+    report = details.refresh_details(warehouse, recorded, NOW, RecordedTransport(recorded))
+    assert values(report) == [("answers", old, "ok", NOW), ("fails", old, "no_response", old)]
+    assert values(master.read(), "place_id", "rating") == [("answers", 5.0), ("fails", 3.0), ("fresh", 3.0)]
+    assert values(Archive.of(warehouse).read(), "name") == [("answers",)]
+    again = details.refresh_details(warehouse, recorded, NOW, RecordedTransport(recorded))
+    assert values(again, "place_id") == [("fails",)]
+
+
+def test_a_nearby_search_is_planned_around_each_thinly_covered_area(spark):
+    places = frame(spark, "dim_place", [{"place_id": "P1", "lng": 127.0, "lat": 37.5}] * 2)
+    areas = frame(spark, "dim_area", [("A1", None, 37.5, 127.0), ("A2", None, 36.5, 128.0), ("A3", None, None, None)])
+    ((area_id, body),) = values(discovery.nearby_searches(places, areas, 500, 1, ["cafe"]), "area_id", "body")
+    assert area_id == "A2"
+    assert json.loads(body) == {
+        "includedTypes": ["cafe"],
+        "locationRestriction": {"circle": {"center": {"latitude": 36.5, "longitude": 128.0}, "radius": 500.0}},
+        "languageCode": "ko",
+        "regionCode": "KR",
+    }

@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+import argparse
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from footfall import __main__ as command_line
+from footfall.analytics.dashboard import Filters
+from footfall.plans import options
+from footfall.plans.analytics import dashboard_slice
+from footfall.plans.defaults import WEEKEND_OUTINGS
+from footfall.plans.definitions import definition
 from footfall.session import shared_folder
+from footfall.sources import tables
+from tests.comparison import assert_matches_sql
+from tests.rows import frame, population_call, values
+from tests.stops import stop_at
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory, monkeypatch):
+    """Run a command in the tests' session and read back the result that it saved."""
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+
+    def saved_result(*arguments: str):
+        folder = str(tmp_path_factory.mktemp("command") / "result")
+        command_line.main([*arguments, "--result", folder])
+        return spark.read.parquet(folder)
+
+    return saved_result
 
 
 def test_list_names_each_plan_with_its_purpose(capsys):
     command_line.main(["list"])
-    assert any(line.startswith("popularity_mart") and "main job" in line for line in capsys.readouterr().out.splitlines())
+    lines = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("popularity_mart") and "main job" in line for line in lines)
 
 
-def test_run_passes_options_and_writes_the_result(spark, sample_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
-    result = str(tmp_path / "result")
-    command_line.main(["run", "radius_join", "--tables", sample_tables, "--radius-m", "120", "--result", result])
-    assert 100 < spark.read.parquet(result).selectExpr("max(distance_m)").first()[0] <= 120
+def test_run_passes_options_and_writes_the_result(run, sample_tables):
+    pairs = run("run", "radius_join", "--tables", sample_tables, "--radius-m", "120")
+    assert 100 < pairs.selectExpr("max(distance_m)").first()[0] <= 120
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -28,3 +51,39 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_list_and_group_options_become_settings():
+    parser = argparse.ArgumentParser()
+    options.add_options(parser, dashboard_slice)
+    given = parser.parse_args("--dates 2025-01-01 2025-01-31 --hours 9 17 --name-parts --bands high".split())
+    filters = Filters([date(2025, 1, 1), date(2025, 1, 31)], [9, 17], None, WEEKEND_OUTINGS.weekdays, ["high"])
+    assert options.chosen_settings(given, dashboard_slice) == {"warehouse": None, "filters": filters}
+
+
+def test_a_built_warehouse_serves_sql_and_dashboards(spark, run, awkward_tables, warehouse):
+    run("run", "warehouse_setup", "--tables", awkward_tables, "--output", warehouse.folder)
+    mart = run("run", "popularity_mart", "--tables", awkward_tables, "--output", warehouse.folder)
+    counts = """SELECT count(*) AS n FROM v_place_population_500m
+        UNION ALL SELECT count(*) FROM fact_place_popularity_hourly"""
+    assert values(run("sql", "--warehouse", warehouse.folder, counts)) == [(mart.count(),)] * 2
+
+    markers = run("run", "map_layer", "--tables", awkward_tables, "--warehouse", warehouse.folder)
+    assert assert_matches_sql(markers, definition("map_layer"), awkward_tables) > 0
+
+
+def test_a_stopped_collector_run_is_recovered_from_its_archive(run, awkward_tables, warehouse):
+    with stop_at(tables.POPULATION_RAW):
+        run("run", "collection_run", "--tables", awkward_tables, "--output", warehouse.folder)
+    report = run("recover", "--warehouse", warehouse.folder, "--start", "2025-03-03")
+    assert values(report.where("n_recovered > 0"), "source", "n_before") == [("seoul_population", 0)]
+    assert values(report, "n_after") == values(report, "n_archived")
+
+
+def test_a_scheduled_stream_takes_in_what_has_landed_since_its_last_run(spark, run, awkward_tables, tmp_path):
+    landing = str(tmp_path / "landing")
+    folders = ("--tables", awkward_tables, "--output", str(tmp_path / "warehouse"), "--landing", landing)
+    for hour in (1, 2):
+        polled = population_call(hour, f"2025-03-03 0{hour}:10", f"2025-03-03 0{hour}:05", 7)
+        frame(spark, "api_responses", [polled]).write.mode("append").parquet(landing)
+        assert run("run", "stream_population_hourly", *folders).count() == hour

@@ -29,6 +29,13 @@ def test_only_one_complete_object_is_a_json_object(spark):
     check(spark, "string", payload.is_json_object, {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)})
 
 
+def test_a_list_is_only_taken_from_a_complete_object(spark):
+    # The corrupted bodies are made up for the test.
+    cases = {'{"a":[1,{"b":2},null]}': ["1", '{"b":2}', None], '{"a":[]}': [], '{"a":7}': None, "{}": None, None: None}
+    cases |= dict.fromkeys(['{"a":[1]', '{"a":[1]} x', '{"a":[1]},{}', '[{"a":[1]}]', '{"a":[1]}]', "]", "null"])
+    check(spark, "string", lambda body: payload.list_elements(body, "a"), cases)
+
+
 def test_first_place_id_never_falls_through_to_a_later_hit(spark):
     cases = {"{}": None, '{"places":[]}': None, '{"places":[{},{"id":"b"}]}': None, '{"places":[{"id":"a"},3]}': "a"}
     check(spark, "string", payload.first_place_id, cases)
@@ -40,7 +47,7 @@ def test_path_encoding_equals_pythons(spark):
 
 
 def test_counts_are_ascii_digits_that_fit(spark):
-    cases = {"0": 0, "007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "-1": None, "1\n": None, "５": None, "": None}
+    cases = {"0": 0, "007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None} | dict.fromkeys(["-1", "1\n", "５", ""])
     check(spark, "string", text.parse_count, cases)
 
 

@@ -59,7 +59,8 @@ def population(spark):
 def test_the_main_job_on_a_hand_worked_case(spark, warehouse, places, population):
     warehouse.table(tables.PLACES).append(places)
     warehouse.table(tables.POPULATION).append(population)
-    warehouse.table(tables.POPULARITY).append(frame(spark, tables.POPULARITY.columns, [{"base_date": date(2020, 1, 1)}]))
+    outdated = frame(spark, tables.POPULARITY.columns, [{"base_date": date(2020, 1, 1)}])
+    warehouse.table(tables.POPULARITY).append(outdated)
 
     first = popularity.build_mart(warehouse, loaded_at=at("2025-01-01"))
     assert values(first, *SCORED) == INDEX
@@ -73,7 +74,8 @@ def test_the_main_job_on_a_hand_worked_case(spark, warehouse, places, population
 
 def test_a_refresh_rescales_history_survives_a_stop_and_counts_a_load_once(spark, warehouse, places, population):
     refresh.refresh_mart(warehouse, places, population, "history")
-    new_peak = frame(spark, "fact_population_hourly", [head_count("A9", "2024-01-02", 9, 600, geom=point(127.0, 37.51))])
+    crowd = head_count("A9", "2024-01-02", 9, 600, geom=point(127.0, 37.51))
+    new_peak = frame(spark, "fact_population_hourly", [crowd])
     with stop_at(tables.INCREMENTAL_POPULARITY):
         refresh.refresh_mart(warehouse, places, new_peak, "new")
     assert values(warehouse.table(tables.INCREMENTAL_POPULARITY).read(), *SCORED) == INDEX

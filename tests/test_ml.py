@@ -21,13 +21,15 @@ def inflated_from(population, condition):
     """The same rows with much larger counts and the highest label wherever the condition holds."""
     changes = {name: F.col(name) * 7 for name in ("population_total", "max_population")}
     changes["congestion_level"] = F.regexp_replace("congestion_level", "(?i)relaxed|normal|busy", "crowded")
-    return population.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in changes.items()})
+    inflated = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in changes.items()}
+    return population.withColumns(inflated)
 
 
 def test_the_week_forecast_keeps_up_with_the_seasonal_mean_and_never_sees_the_week(spark, warehouse, sample_tables):
     key = ["place_id", "base_date", "base_hour"]
     rows = ml.congestion_forecast(spark, sample_tables, warehouse.folder).toPandas().sort_values(key)
-    error = {name: ((rows[name] - rows.actual).abs() / rows.training_mean).mean() for name in ("predicted", "seasonal_mean")}
+    forecasts = ("predicted", "seasonal_mean")
+    error = {name: ((rows[name] - rows.actual).abs() / rows.training_mean).mean() for name in forecasts}
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
     assert error["predicted"] <= error["seasonal_mean"]
 
@@ -38,6 +40,23 @@ def test_the_week_forecast_keeps_up_with_the_seasonal_mean_and_never_sees_the_we
     np.testing.assert_allclose(again.predicted, rows.predicted, rtol=1e-6, atol=1e-6)
 
 
+def test_the_outlook_covers_every_coming_hour_and_holds_up_against_what_then_happened(spark, sample_tables):
+    outlook = ml.crowd_outlook(spark, sample_tables, start=FORECAST_CUTOFF).toArrow()
+    connection = database(sample_tables)
+    connection.register("outlook", outlook)
+    connection.sql(f"CREATE TABLE happened AS {definition('week_forecast_baseline')}")
+    hours_per_place = connection.sql("SELECT count(DISTINCT (base_date, base_hour)) FROM outlook GROUP BY place_id")
+    assert set(hours_per_place.fetchall()) == {(7 * 24,)}
+
+    unpredicted, error, seasonal_error = connection.sql(
+        """SELECT count(*) - count(predicted), avg(abs(predicted - actual) / training_mean),
+                  avg(abs(seasonal_mean - actual) / training_mean)
+        FROM happened LEFT JOIN outlook USING (place_id, base_date, base_hour)"""
+    ).fetchall()[0]
+    assert unpredicted == 0 and error <= seasonal_error
+    assert np.isfinite(outlook["predicted_index"]).all() and np.min(outlook["predicted_index"]) >= 0
+
+
 def test_the_next_hour_forecast_beats_persistence_and_never_sees_its_hour(spark, warehouse, sample_tables):
     rows = ml.next_hour_forecast(spark, sample_tables, warehouse.folder).toPandas().sort_values(list(AREA_HOUR))
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
@@ -61,14 +80,15 @@ def test_level_features_never_see_later_labels(spark, awkward_tables):
     inputs = Inputs(spark, awkward_tables)
     changed = inflated_from(inputs.population, F.col("base_date") >= FORECAST_CUTOFF)
     honest, tampered = (
-        values(levels.level_features(levels.hourly_levels(rows), inputs.holidays, FORECAST_CUTOFF), *AREA_HOUR, "label", "inputs")
+        levels.level_features(levels.hourly_levels(rows), inputs.holidays, FORECAST_CUTOFF)
         for rows in (inputs.population, changed)
     )
-    assert honest == tampered
+    assert values(honest, *AREA_HOUR, "label", "inputs") == values(tampered, *AREA_HOUR, "label", "inputs")
 
 
 def test_clusters_are_tight_and_their_distances_true(spark, warehouse, sample_tables):
-    found = ml.place_pattern_clusters(spark, sample_tables, warehouse.folder).toPandas().set_index("place_id").sort_index()
+    clustered = ml.place_pattern_clusters(spark, sample_tables, warehouse.folder)
+    found = clustered.toPandas().set_index("place_id").sort_index()
     hours = database(sample_tables).sql(definition("popular_times")).df().query("grain == 'hour'")
     profiles = hours.pivot(index="place_id", columns="base_hour", values="mean_index").dropna().sort_index()
     assert list(found.index) == list(profiles.index) and set(found.cluster_id) <= set(range(5))
@@ -78,7 +98,8 @@ def test_clusters_are_tight_and_their_distances_true(spark, warehouse, sample_ta
     own = np.linalg.norm(profiles.to_numpy() - centres.loc[found.cluster_id].to_numpy(), axis=1)
     np.testing.assert_allclose(found.centre_distance, own, atol=1e-9)
     np.testing.assert_allclose(found.profile_mean, profiles.mean(axis=1))
-    np.testing.assert_allclose([c for _, c in values(warehouse.read("day_pattern_centres"), "cluster_id", "centre")], centres)
+    stored = values(warehouse.read("day_pattern_centres"), "cluster_id", "centre")
+    np.testing.assert_allclose([centre for _, centre in stored], centres)
     assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.98
     assert (own**2).sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
 
@@ -97,7 +118,8 @@ def test_estimated_quantiles_are_within_half_a_percent_of_rank(spark, request, t
         group = counts[area_id, source]
         assert (n_rows, peak) == (len(group), group.max())
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in group and (group < estimate).mean() <= q + 0.005 and (group <= estimate).mean() >= q - 0.005
+            assert estimate in group
+            assert (group < estimate).mean() <= q + 0.005 and (group <= estimate).mean() >= q - 0.005
 
 
 @pytest.mark.parametrize("tables_fixture", ["sample_tables", "awkward_tables"])

@@ -52,9 +52,17 @@ def test_radius_join_finds_every_pair_once(spark, radius_m, spread):
 @pytest.mark.parametrize("max_sliced_keys", [1, 100])
 def test_salted_join_equals_the_plain_join(spark, monkeypatch, max_sliced_keys):
     monkeypatch.setattr(joins, "MAX_SLICED_KEYS", max_sliced_keys)
-    crowded = frame(spark, "key int, a int", [(key, n) for key, size in ((1, 90), (2, 25), (3, 1), (None, 40)) for n in range(size)])
+    sizes = {1: 90, 2: 25, 3: 1, None: 40}
+    crowded = frame(spark, "key int, a int", [(key, n) for key, size in sizes.items() for n in range(size)])
     other = frame(spark, "key int, b int", [(1, 1), (1, 1), (1, 2), (2, 3), (3, 4), (4, 5), (None, 6)])
-    assert values(joins.salted_join(crowded, other, ["key"], joins.Slicing(rows=10))) == values(crowded.join(other, "key"))
+    salted = joins.salted_join(crowded, other, ["key"], joins.Slicing(rows=10))
+    assert values(salted) == values(crowded.join(other, "key"))
+
+
+def test_only_few_rows_are_marked_for_a_broadcast(spark):
+    rows = spark.range(3)
+    assert joins.broadcast_if_small(rows, max_rows=2) is rows
+    assert joins.broadcast_if_small(rows, max_rows=3).sameSemantics(F.broadcast(rows))
 
 
 def test_day_rows_round_trip_with_odd_hours(spark):
@@ -72,7 +80,8 @@ def test_polygons_hold_what_exact_ray_casting_says(spark):
 
     def holds(ring, x, y) -> bool:
         edges = [[Fraction(v) for v in (*a, *b)] for a, b in zip(ring, ring[1:] + ring[:1])]
-        crossings = [ax + (Fraction(y) - ay) * (bx - ax) / (by - ay) for ax, ay, bx, by in edges if (ay > y) != (by > y)]
+        spanning = [edge for edge in edges if (edge[1] > y) != (edge[3] > y)]
+        crossings = [ax + (Fraction(y) - ay) * (bx - ax) / (by - ay) for ax, ay, bx, by in spanning]
         return sum(x < crossing for crossing in crossings) & 1 == 1
 
     polygons = frame(spark, f"id int, ring array<{POINT}>", [(n, [point(*v) for v in r]) for n, r in enumerate(rings)])
@@ -109,9 +118,8 @@ def test_neighbour_counts_are_exact_in_and_around_crowds(spark, crowd_size):
 
     near = {(p[0], q[0]) for p, q in product(points, points) if p[0] != q[0] and metres(p[1:], q[1:]) <= 500}
     expected = Counter((n, label) for n, (other, label) in product(range(len(spots)), labels) if (n, other) in near)
-    counts = count_neighbours(
-        frame(spark, "id int, lng double, lat double", points), frame(spark, "id int, label string", labels), 500, crowd_size
-    )
+    located = frame(spark, "id int, lng double, lat double", points)
+    counts = count_neighbours(located, frame(spark, "id int, label string", labels), 500, crowd_size)
     assert {(n, label): count for n, label, count in values(counts)} == expected
 
 
@@ -120,7 +128,8 @@ def test_best_jaccard_match_for_short_and_long_sets(spark, min_score):
     rng = random.Random(6)
 
     def token_set() -> list[str]:
-        return sorted({*rng.sample("abcdefghijklmnopqrstuvwx", rng.choice([0, 1, 2, 3, 5, 6, 7, 10])), *rng.choice(["", "z"])})
+        tokens = rng.sample("abcdefghijklmnopqrstuvwx", rng.choice([0, 1, 2, 3, 5, 6, 7, 10]))
+        return sorted({*tokens, *rng.choice(["", "z"])})
 
     queries, candidates = [token_set() for _ in range(200)], [token_set() for _ in range(120)]
     expected = {}

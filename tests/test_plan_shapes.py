@@ -7,6 +7,9 @@ import re
 import pytest
 
 from footfall.plans import analytics, mart, quality, staging
+from footfall.sources.inputs import Inputs
+from footfall.sources.schemas import POINT
+from footfall.staging.population import snapshots
 
 
 @pytest.fixture
@@ -32,6 +35,7 @@ def explain(spark, sample_tables, capsys):
         analytics.trade_area_profile,
         quality.place_area_name_match,
         quality.missing_hours,
+        quality.place_call_usage,
         staging.population_union,
     ],
 )
@@ -41,10 +45,22 @@ def test_every_join_has_keys_and_nothing_runs_in_python(explain, plan):
 
 def test_the_index_reads_five_fact_columns_and_filters_them_in_the_scan(explain):
     plan = explain(mart.baseline_index)
-    columns = "base_date:date,base_hour:bigint,max_population:bigint,population_total:bigint,geom:struct<lng:double,lat:double>"
+    columns = f"base_date:date,base_hour:bigint,max_population:bigint,population_total:bigint,geom:{POINT}"
     assert set(re.findall(r"ReadSchema: struct<(.*base_hour.*)>", plan)) == {columns}
     assert "LessThanOrEqual(geom.lat,90.0)" in plan
 
 
 def test_rankings_are_cut_before_the_shuffle(explain):
     assert re.search(r"row_number\(\), 10, Partial", explain(analytics.place_comparison))
+
+
+@pytest.mark.parametrize(
+    "plan", [staging.observation_dedup, staging.population_gap_fill, quality.population_spikes, quality.collection_gaps]
+)
+def test_a_hot_key_shrinks_before_the_first_shuffle(explain, plan):
+    steps = re.findall(r"^\(\d+\) (\w*(?:Aggregate|Exchange|Window))", explain(plan), re.MULTILINE)
+    assert steps[0].endswith("Aggregate") and steps[1] == "Exchange"
+
+
+def test_a_population_body_and_each_of_its_records_are_parsed_once(explain):
+    assert explain(lambda spark, folder: snapshots(Inputs(spark, folder).calls)).count("from_json(") == 2

@@ -39,3 +39,22 @@ def test_plan_matches_its_definition(spark, awkward_tables, name):
 
 def test_no_definition_goes_unchecked():
     assert not any(has_definition(name) for name in WITHOUT_SQL)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collection_run",
+        "raw_retention",
+        "population_fact_merge",
+        "mart_incremental_refresh",
+        "nearby_poi_count",
+        "hotspot_zones",
+        "crowd_outlook",
+        "congestion_level_forecast",
+        "place_pattern_clusters",
+        "stream_ingest",
+    ],
+)
+def test_plans_that_act_on_their_data_accept_empty_tables(spark, empty_tables, name):
+    assert all_plans()[name](spark, empty_tables).count() == 0

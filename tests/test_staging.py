@@ -14,10 +14,11 @@ from tests.rows import at, call, frame, head_count, point, population_call, valu
 
 def test_another_feed_layout_and_zone(spark):
     record = {"where": {"code": "A1"}, "at": "2025-07-01T02:30:00Z", "where_else": 1, "population_total": "12"}
-    calls = frame(spark, "api_responses", [call(1, "seoul_population", "x", "2025-07-01", {"data": {"list": [record]}})])
+    body = {"data": {"list": [record]}}
+    calls = frame(spark, "api_responses", [call(1, "seoul_population", "x", "2025-07-01", body)])
     layout = population.FeedLayout("data.list", {"area_id": "where.code", "base_time": "at"}, "America/New_York")
     staged = population.snapshots(calls, layout)
-    assert values(staged, "area_id", "base_date", "base_hour", "population_total") == [("A1", date(2025, 6, 30), 22, 12)]
+    assert values(staged, *hourly.AREA_HOUR, "population_total") == [("A1", date(2025, 6, 30), 22, 12)]
 
 
 def test_the_fact_merge_rewrites_only_staged_dates_and_can_be_repeated(spark, warehouse):
@@ -28,12 +29,16 @@ def test_the_fact_merge_rewrites_only_staged_dates_and_can_be_repeated(spark, wa
     fact.append(frame(spark, "fact_population_hourly", stored))
     first_of_march = fact.read(end=date(2025, 3, 1)).inputFiles()
 
-    calls = [population_call(1, "2025-03-02 01:30", "2025-03-02 01:20", 40), population_call(2, "2025-03-02 01:40", "2025-03-02 01:10", 50)]
+    calls = [
+        population_call(1, "2025-03-02 01:30", "2025-03-02 01:20", 40),
+        population_call(2, "2025-03-02 01:40", "2025-03-02 01:10", 50),
+    ]
     areas = frame(spark, "dim_area", [("A1", None, 37.0, 127.0)])
     staged = population.locate(population.snapshots(frame(spark, "api_responses", calls)), areas)
     for _ in range(2):
         population.merge_into_fact(warehouse, staged)
-        assert values(fact.read(), "population_total", "geom") == [(1, None), (3, None), (3, None), (40, point(127.0, 37.0))]
+        merged = values(fact.read(), "population_total", "geom")
+        assert merged == [(1, None), (3, None), (3, None), (40, point(127.0, 37.0))]
     assert fact.read(end=date(2025, 3, 1)).inputFiles() == first_of_march
 
 
@@ -62,7 +67,8 @@ def test_csv_files_load_from_a_folder(spark, warehouse, tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
     header = ",".join(public_feed.CSV_FIELDS)
-    (folder / "a b.csv").write_text(f'{header}\r\n20250301,7,A1,"가, 나",12,*,\r\n\r\nshort,line\r\n', encoding="utf-8-sig")
+    content = f'{header}\r\n20250301,7,A1,"가, 나",12,*,\r\n\r\nshort,line\r\n'
+    (folder / "a b.csv").write_text(content, encoding="utf-8-sig")
     public_feed.load_csv_lines(warehouse, public_feed.read_csv_lines(spark, str(folder)))
     loaded = ("a b.csv", date(2025, 3, 1), 7, "A1", "가, 나", 12, None, None)
     assert values(warehouse.table(tables.PUBLIC_POPULATION).read()) == [loaded]
@@ -77,3 +83,10 @@ def test_the_feeds_priority_decides(spark):
     assert values(aligned, "feed", "population", "n_feeds") == [("commercial", 3, 2)]
     with pytest.raises(ValueError, match="priority"):
         hourly.align_feeds(realtime, public, facts, priority=["gossip"])
+
+
+def test_only_short_gaps_are_filled_also_across_midnight(spark):
+    observed = [("2025-03-01", 22, 10), ("2025-03-02", 1, 20), ("2025-03-02", 5, 0)]
+    series = hourly.area_series(frame(spark, "fact_population_hourly", [head_count("A1", *row) for row in observed]))
+    filled = [row[2:] for row in values(hourly.fill_short_gaps(series, max_gap_hours=2))]
+    assert filled == [(22, 10, False), (23, 13, True), (0, 16, True), (1, 20, False), (5, 0, False)]

@@ -61,6 +61,18 @@ def test_late_calls_raise_and_withdraw_an_alert(warehouse, landing):
     assert alerts_after(*successes) == []
 
 
+@pytest.mark.parametrize("table", [tables.CALL_WINDOWS, tables.FAILURE_ALERTS, tables.WATCHED_CALLS])
+def test_alerts_count_each_call_once_wherever_a_batch_stops(warehouse, landing, table):
+    job = calls.watch_failures(landing.stream, warehouse)
+    failures = [call(n, "s", "x", "2025-03-03 10:00", None, http_status=500) for n in range(3)]
+    landing.deliver(*failures)
+    with stop_at(table):
+        catch_up(job)
+    catch_up(job)
+    assert values(warehouse.read("failure_alerts"), "n_calls", "n_failed") == [(3, 3)]
+    assert values(warehouse.read("watched_calls"), "response_id") == [(0,), (1,), (2,)]
+
+
 def test_the_hourly_table_takes_revisions_and_puts_late_snapshots_aside(warehouse, landing):
     job = population.keep_hourly_current(landing.stream, warehouse)
     late = population_call(3, "2025-03-03 11:30:00.000001", "2025-03-03 10:55", 30)
@@ -71,6 +83,9 @@ def test_the_hourly_table_takes_revisions_and_puts_late_snapshots_aside(warehous
     assert values(warehouse.table(tables.LIVE_HOURLY).read(), "base_hour", "population_total") == [(19, 20)]
     assert values(warehouse.table(tables.LATE_SNAPSHOTS).read(), "response_id") == [(3,)]
 
+    population.settle_late(warehouse)
+    assert values(warehouse.table(tables.LIVE_HOURLY).read(), "base_hour", "population_total") == [(19, 30)]
+
 
 def test_a_replayed_batch_adds_nothing_but_a_repeated_row_does(spark, warehouse, tmp_path):
     landing = Landing(spark, tmp_path / "landing", "fact_population_hourly")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.sources import tables
 from footfall.sources.tables import TableSpec
-from footfall.sources.warehouse import NULL_PARTITION, SchemaMismatch, Warehouse
+from footfall.sources.warehouse import NULL_PARTITION, Batch, SchemaMismatch, Warehouse
 from tests.rows import at, data_files, frame, values
 
 VISITS = TableSpec("mart", "visits", "day date, name string, n bigint", partition_by="day", cluster_by=("name",))
@@ -79,7 +79,8 @@ def test_other_partitions_keep_their_files(visits):
 
 def test_files_are_sorted_by_the_cluster_keys(spark, warehouse):
     table = warehouse.table(VISITS)
-    table.append(frame(spark, VISITS.columns, [(day, f"{n * 37 & 127:03}", n) for n in range(128) for day in (MONDAY, TUESDAY)]))
+    unordered = [(day, f"{n * 37 & 127:03}", n) for n in range(128) for day in (MONDAY, TUESDAY)]
+    table.append(frame(spark, VISITS.columns, unordered))
     for file in data_files(table.folder.path):
         names = pq.ParquetFile(Path(table.folder.path, file)).read()["name"].to_pylist()
         assert names == sorted(names)
@@ -100,3 +101,16 @@ def test_creation_makes_typed_tables_and_is_safe_to_repeat(spark, warehouse):
     assert {path.name for path in Path(warehouse.folder).iterdir()} == {"raw", "stg", "mart", "ml"}
     assert [len(warehouse.read(spec.name).columns) for spec in tables.CORE_TABLES] == [5, 4, 15, 21, 13]
     assert values(warehouse.read("dim_place"), "place_id") == [("p",)]
+
+
+def test_batches_are_taken_once_per_stream_and_compaction_keeps_that(spark, warehouse, visits):
+    more = frame(spark, VISITS.columns, [(MONDAY, "b", 5)])
+    for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 1), Batch("one", 0), Batch("other", 0)):
+        visits.append(more, batch)
+    assert (visits.read().count(), visits.version()) == (len(ROWS) + 3, 4)
+
+    before = values(visits.read())
+    assert {Path(folder).name for folder in warehouse.compact(max_loads=3)} >= {"day=2025-02-03"}
+    visits.append(more, Batch("one", 1))
+    assert values(visits.read()) == before
+    assert (visits.fragmented_partitions(1), visits.version()) == (set(), 5)
