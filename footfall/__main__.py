@@ -5,17 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from footfall.collection.raw import recover
+from footfall.mart.flow import update_from_archive
 from footfall.mart.nearby import define_nearby_view, nearby_days
 from footfall.plans.catalog import all_plans
 from footfall.plans.options import add_options, chosen_settings
 from footfall.session import build_session
 from footfall.sources import tables
 from footfall.sources.archive import Archive
+from footfall.sources.inputs import Inputs
 from footfall.sources.warehouse import Warehouse
 
 
@@ -26,8 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, result, stored = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session, inputs, result, stored = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    inputs.add_argument("--tables", required=True, help="the folder of the input tables")
     result.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
     stored.add_argument("--warehouse", required=True, help="the warehouse folder")
 
@@ -42,13 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     plans = command("run", _run).add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in all_plans().items():
-        run = plans.add_parser(name, description=_purpose(plan), parents=[session, result])
-        run.add_argument("--tables", required=True, help="the folder of the input tables")
-        add_options(run, plan)
+        add_options(plans.add_parser(name, description=_purpose(plan), parents=[session, inputs, result]), plan)
+    add_options(command("update", _update, session, inputs, stored, result), update_from_archive)
+    add_options(command("recover", _recover, session, stored, result), recover)
     command("sql", _sql, session, stored, result).add_argument("statement")
-    repair = command("recover", _recover, session, stored, result)
-    for limit in ("start", "end"):
-        repair.add_argument(f"--{limit}", type=date.fromisoformat, help=f"the UTC date to {limit} at")
     command("compact", _compact, session, stored)
     return parser
 
@@ -69,6 +68,13 @@ def _run(arguments: argparse.Namespace) -> None:
     _deliver(plan(build_session(arguments.master), arguments.tables, **chosen_settings(arguments, plan)), arguments)
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    """Merge the payloads archived on a range of UTC dates into the warehouse and rebuild the index."""
+    warehouse = _open(arguments)
+    areas = Inputs(warehouse.spark, arguments.tables).areas
+    _deliver(update_from_archive(warehouse, areas, **chosen_settings(arguments, update_from_archive)), arguments)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Query the stored tables and the nearby view by name in Spark SQL."""
     warehouse = _open(arguments)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, dead_letters, with_outcome
 from footfall.collection.raw import append_raw
 from footfall.mart.nearby import RADIUS_M, nearby_days
-from footfall.mart.popularity import score, store_index
+from footfall.mart.popularity import build_mart, score, store_index
 from footfall.session import side_by_side
 from footfall.sources import tables
+from footfall.sources.archive import Archive
 from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Warehouse
 from footfall.staging import places, population
@@ -22,8 +25,9 @@ def run_flow(
 ) -> DataFrame:
     """Take a load of calls through all layers and return the index table as stored.
 
-    Raw and staging tables take each ``load_id`` once, and the mart tables are rebuilt from all of
-    staging. After a stop at any point, running it again finishes the work and doubles nothing.
+    Raw and staging tables take each ``load_id`` once, and the mart tables are rebuilt from staging
+    alone, so it needs a warehouse that no other feed is loaded into. After a stop at any point,
+    running it again finishes the work and doubles nothing.
     """
     with scratch_copy(with_outcome(calls.distinct())) as routed:
         good = routed.where(F.col("outcome") == "ok")
@@ -36,6 +40,33 @@ def run_flow(
     return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(master, fact, radius_m)))
 
 
+def update_from_archive(
+    warehouse: Warehouse,
+    areas: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    layout: population.FeedLayout = population.FeedLayout(),
+    radius_m: float = RADIUS_M,
+) -> DataFrame:
+    """Merge what the collector archived on a range of UTC dates into master and facts, and rebuild the index.
+
+    Rows from other feeds and earlier dates stay. Both merges can be repeated, so ranges may overlap
+    and a stopped update is simply run again. Returns the index table as stored.
+    """
+    archive = Archive.of(warehouse)
+
+    def merge_places() -> None:
+        places.upsert_places(warehouse, places.parse_places(archive.read([PLACE_SEARCH, PLACE_DETAILS], start, end)))
+
+    def merge_population() -> None:
+        records = population.parse_records(archive.read([AREA_POPULATION], start, end), layout)
+        with scratch_copy(population.locate(population.usable_snapshots(records, layout.zone), areas)) as snapshots:
+            population.merge_into_fact(warehouse, snapshots)
+
+    side_by_side(warehouse.spark, merge_places, merge_population)
+    return build_mart(warehouse, radius_m)
+
+
 def _load_places(warehouse: Warehouse, good: DataFrame, load_id: str) -> DataFrame:
     append_raw(warehouse, good, PLACE_SEARCH, load_id)
     staged = warehouse.table(tables.STAGED_PLACES)

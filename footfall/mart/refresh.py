@@ -46,7 +46,7 @@ def refresh_mart(
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
     added_days = nearby_days(places, new_rows, radius_m)
-    if not mart.partitions():
+    if not mart.is_loaded():
         return store_index(mart, score(added_days).withColumn("change", F.lit("inserted")), load_id=load_id)
     mart.replace(rescore(mart.read(), added_days).select(*mart.schema.names), load_id, balanced=True)
     return mart.read()

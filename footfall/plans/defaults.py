@@ -37,6 +37,12 @@ def warehouse_at(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or fresh_folder(spark, "warehouse"))
 
 
+def inputs_and_warehouse(spark: SparkSession, tables_dir: str, output: str | None) -> tuple[Inputs, Warehouse]:
+    """The warehouse that a plan writes to, and inputs in which its master and facts take precedence."""
+    warehouse = warehouse_at(spark, output)
+    return Inputs(spark, tables_dir, warehouse), warehouse
+
+
 def seeded_warehouse(inputs: Inputs, output: str | None, *specs: TableSpec) -> Warehouse:
     """A warehouse whose given tables start from the input tables of the same name. That happens once.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import instant
 from footfall.mart import adjustment, clean, enrichment, flow, nearby, popularity, refresh, surroundings
 from footfall.mart.nearby import PLACE_HOUR, RADIUS_M
-from footfall.plans.defaults import seeded_warehouse, warehouse_at
+from footfall.plans.defaults import inputs_and_warehouse, seeded_warehouse, warehouse_at
 from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
 from footfall.session import materialized
 from footfall.sources import tables
@@ -43,8 +43,8 @@ def popularity_mart(
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """The main job: score each place's hourly crowd against its own peak and replace the index table."""
-    inputs = Inputs(spark, tables_dir)
-    warehouse = seeded_warehouse(inputs, output, tables.PLACES)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    seeded_warehouse(inputs, warehouse.folder, tables.PLACES)
     return popularity.build_mart(warehouse, radius_m, loaded_at, inputs.population)
 
 
@@ -52,8 +52,8 @@ def clean_popularity_mart(
     spark: SparkSession, tables_dir: str, output: str | None = None, radius_m: float = RADIUS_M
 ) -> DataFrame:
     """Build the index after quality rules, so that repeated places, snapshots and sources don't inflate it."""
-    inputs = Inputs(spark, tables_dir)
-    return clean.build_clean_mart(warehouse_at(spark, output), inputs.places, inputs.population, inputs.areas, radius_m)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return clean.build_clean_mart(warehouse, inputs.places, inputs.population, inputs.areas, radius_m)
 
 
 def mart_incremental_refresh(
@@ -130,20 +130,22 @@ def transit_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_mart(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replace the index table with its holiday, weather and event columns filled, ready for dashboards."""
-    mart = warehouse_at(spark, output).table(tables.POPULARITY)
-    return popularity.store_index(mart, scored_in_context(Inputs(spark, tables_dir)))
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return popularity.store_index(warehouse.table(tables.POPULARITY), scored_in_context(inputs))
 
 
 def adjustment_factors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Estimate how day type, weather, events, ridership, nearby places, rating and reviews shift the index."""
-    levelled = adjustment.with_all_levels(_factor_days(Inputs(spark, tables_dir)))
-    return warehouse_at(spark, output).store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    levelled = adjustment.with_all_levels(_factor_days(inputs))
+    return warehouse.store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
 
 
 def adjusted_index(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Correct the index for day type, weather, events, ridership, nearby places, rating and reviews."""
-    levelled = adjustment.with_all_levels(materialized(_factor_days(Inputs(spark, tables_dir)), "factor-days"))
-    multipliers = warehouse_at(spark, output).store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    levelled = adjustment.with_all_levels(materialized(_factor_days(inputs), "factor-days"))
+    multipliers = warehouse.store(tables.MULTIPLIERS, adjustment.estimate_multipliers(levelled))
     adjusted = adjustment.adjust(levelled, multipliers)
     return adjusted.select(*PLACE_HOUR, "popularity_index", "multiplier", "adjusted_index")
 

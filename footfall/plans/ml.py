@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.ml import anomalies, backtest, clusters, levels, next_hour, week_ahead
-from footfall.plans.defaults import FORECAST_CUTOFF, HISTORY_END, warehouse_at
+from footfall.plans.defaults import FORECAST_CUTOFF, HISTORY_END, inputs_and_warehouse
 from footfall.plans.views import index_of, nearby_of
 from footfall.sources.inputs import Inputs
 from footfall.staging.hourly import area_series
@@ -17,7 +17,8 @@ def congestion_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Forecast each place's hourly nearby population for the coming week, with one model over all places."""
-    return week_ahead.forecast_week(warehouse_at(spark, output), nearby_of(Inputs(spark, tables_dir)), cutoff)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return week_ahead.forecast_week(warehouse, nearby_of(inputs), cutoff)
 
 
 def crowd_outlook(
@@ -28,14 +29,15 @@ def crowd_outlook(
     n_days: int = 7,
 ) -> DataFrame:
     """Publish each place's expected crowd and index for every hour of the week after the history ends."""
-    return week_ahead.outlook(warehouse_at(spark, output), nearby_of(Inputs(spark, tables_dir)), start, n_days)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return week_ahead.outlook(warehouse, nearby_of(inputs), start, n_days)
 
 
 def next_hour_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Predict each area's population one hour ahead from its recent counts and usual pattern."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     return next_hour.forecast_next_hour(warehouse, area_series(inputs.population), inputs.holidays, cutoff)
 
 
@@ -43,8 +45,8 @@ def congestion_level_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Predict the feed's congestion label for each area and hour of the coming week."""
-    inputs = Inputs(spark, tables_dir)
-    return levels.forecast_levels(warehouse_at(spark, output), inputs.population, inputs.holidays, cutoff)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return levels.forecast_levels(warehouse, inputs.population, inputs.holidays, cutoff)
 
 
 def seasonal_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,4 +61,5 @@ def congestion_anomalies(spark: SparkSession, tables_dir: str, threshold: float
 
 def place_pattern_clusters(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
     """Group places by the shape of their day, such as lunch-time, evening or overnight crowds."""
-    return clusters.cluster_places(warehouse_at(spark, output), index_of(Inputs(spark, tables_dir)), k)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    return clusters.cluster_places(warehouse, index_of(inputs), k)

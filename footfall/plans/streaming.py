@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.defaults import warehouse_at
+from footfall.plans.defaults import inputs_and_warehouse
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
@@ -24,7 +24,7 @@ def stream_ingest(
     spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Clean, validate and store population calls as they arrive, each exactly once."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     _feed(inputs, "api_responses", landing, partial(calls.ingest, warehouse=warehouse, areas=inputs.areas))
     staged = warehouse.table(tables.STAGED_POPULATION).read()
     return staged.drop("source", "congestion_message", *SEX_COUNTS, *AGE_COUNTS)
@@ -38,7 +38,7 @@ def stream_population_hourly(
     settle_late: bool = False,
 ) -> DataFrame:
     """Keep the hourly population table current from a stream of snapshots, with a rule for late ones."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     _feed(inputs, "api_responses", landing, partial(population.keep_hourly_current, warehouse=warehouse))
     if settle_late:
         population.settle_late(warehouse)
@@ -50,7 +50,7 @@ def stream_nearby_population(
     spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep each place's hourly nearby population current while population rows stream in."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     job = partial(population.keep_nearby_current, warehouse=warehouse, places=inputs.places)
     _feed(inputs, "fact_population_hourly", landing, job, population.NEARBY_COLUMNS)
     return warehouse.table(tables.LIVE_NEARBY).read()
@@ -60,7 +60,7 @@ def stream_live_index(
     spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep a live map: each place's current crowd from streaming calls, against its historical peak."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     links = population.live_map_links(inputs.places, inputs.population, inputs.areas)
     _feed(inputs, "api_responses", landing, partial(population.keep_map_current, warehouse=warehouse, links=links))
     return warehouse.table(tables.LIVE_MAP).read()
@@ -70,7 +70,7 @@ def stream_failure_alerts(
     spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Watch the call stream for ten-minute windows in which a service fails unusually often."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     _feed(inputs, "api_responses", landing, partial(calls.watch_failures, warehouse=warehouse))
     return warehouse.table(tables.FAILURE_ALERTS).read()
 

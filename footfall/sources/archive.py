@@ -52,9 +52,9 @@ def object_key(source: Column, name: Column, collected_at: Column) -> Column:
 class Archive:
     """An archive folder. Payloads share JSON Lines files, as a file each would swamp the storage."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Folder):
         self.spark = spark
-        self.folder = Folder(spark, folder)
+        self.folder = Folder(spark, folder) if isinstance(folder, str) else folder
 
     @staticmethod
     def of(warehouse: Warehouse) -> Archive:
@@ -159,8 +159,7 @@ class OwnArchive(Archive):
     """An archive in a new folder that this run makes itself, and may therefore delete from."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.folder = OwnFolder(spark, "archive")
+        super().__init__(spark, OwnFolder(spark, "archive"))
 
     def expire(self, horizon: datetime) -> None:
         """Drop expired payloads and delete their files. Folders without any stay untouched.

@@ -6,15 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources import tables
 from footfall.sources.schemas import INPUT_SCHEMAS
+from footfall.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy scans of ``<folder>/<table>.parquet``, each a file or a folder of files."""
+    """Lazy scans of ``<folder>/<table>.parquet``, each a file or a folder of files.
+
+    Given a ``warehouse``, its place master and population facts are read instead once it has them,
+    since merges keep those current.
+    """
 
     spark: SparkSession
     folder: str
+    warehouse: Warehouse | None = None
 
     def table(self, name: str) -> DataFrame:
         """Scan one input table under its declared schema."""
@@ -33,7 +40,7 @@ class Inputs:
     @property
     def places(self) -> DataFrame:
         """The place master."""
-        return self.table("dim_place")
+        return self._current(tables.PLACES)
 
     @property
     def areas(self) -> DataFrame:
@@ -43,7 +50,7 @@ class Inputs:
     @property
     def population(self) -> DataFrame:
         """Head counts of areas as the feeds were loaded, with several rows per hour."""
-        return self.table("fact_population_hourly")
+        return self._current(tables.POPULATION)
 
     @property
     def csv_lines(self) -> DataFrame:
@@ -79,3 +86,8 @@ class Inputs:
     def spend(self) -> DataFrame:
         """Card payments per area, hour and business category."""
         return self.table("card_spend")
+
+    def _current(self, spec: tables.TableSpec) -> DataFrame:
+        if self.warehouse and self.warehouse.table(spec).is_loaded():
+            return self.warehouse.table(spec).read()
+        return self.table(spec.name)

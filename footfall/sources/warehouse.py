@@ -94,6 +94,10 @@ class Table:
         """A number that rises with every write; 0 while the table is missing."""
         return self._current().number
 
+    def is_loaded(self) -> bool:
+        """Whether the table has any files."""
+        return bool(self._current().loads)
+
     def partitions(self) -> set[str]:
         """The values of the partitions that hold rows, as they stand in folder names."""
         return {value for values in self._current().loads.values() for value in values} - {_WHOLE_TABLE}

@@ -30,7 +30,7 @@ def unseen_calls(calls: DataFrame, seen: Table, dates: Collection[str] | None =
     deduplication in stream state, this neither grows without bound nor forgets behind a watermark.
     The stored ids are first narrowed to the batch's, which lets a small batch filter them in place.
     """
-    if not seen.partitions():
+    if not seen.is_loaded():
         return calls.distinct()
     stored = seen.read_partitions(dates or seen.partitions_of(calls)).select("response_id")
     redelivered = stored.join(calls.select("response_id").distinct(), "response_id", "left_semi")

@@ -16,8 +16,8 @@ def spark():
     """A session in a zone that is neither UTC nor the business's, as no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short queries, for which the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ import pytest
 
 from footfall.mart import clean, flow, popularity, refresh
 from footfall.sources import tables
+from footfall.sources.archive import Archive
 from tests.rows import at, call, frame, head_count, point, population_call, values
 from tests.stops import stop_at
 
@@ -112,3 +113,22 @@ def test_the_whole_flow_resumes_between_layers_without_doubling(spark, warehouse
 
     layers = (tables.PLACES_RAW, tables.POPULATION_RAW, tables.FAILED_CALLS, tables.REJECTED_RECORDS, tables.POPULATION)
     assert [warehouse.table(spec).read().count() for spec in layers] == [1, 3, 1, 1, 1]
+
+
+def test_an_update_merges_the_archived_dates_keeps_other_feeds_and_can_be_repeated(spark, warehouse, population):
+    warehouse.table(tables.POPULATION).append(population)
+    hit = {"id": "P1", "location": {"latitude": 37.508, "longitude": 127.0}}
+    archived = [
+        call(1, "google_places", "q", "2024-01-02", {"places": [hit]}),
+        population_call(2, "2024-01-02 01:11", "2024-01-02 01:10", 700, area_id="A2"),
+        population_call(3, "2024-01-02 01:21", "2024-01-02 01:20", 400, area_id="A2"),
+        population_call(4, "2024-01-03 01:21", "2024-01-03 01:20", 999, area_id="A2"),
+    ]
+    Archive.of(warehouse).append(frame(spark, "api_responses", archived))
+    areas = frame(spark, "dim_area", [("A2", None, 37.5044, 127.0)])
+    for _ in range(2):
+        assert values(flow.update_from_archive(warehouse, areas, end=TUESDAY), *SCORED) == [
+            ("P1", MONDAY, 10, 300, 75.0, 350.0),
+            ("P1", MONDAY, 11, 100, 25.0, 100.0),
+            ("P1", TUESDAY, 10, 400, 100.0, 350.0),
+        ]

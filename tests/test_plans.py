@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans.catalog import all_plans
@@ -30,11 +32,24 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables):
+    """The selected plans' comparisons, run a few at a time: on tables this small most time goes into planning."""
+
+    def compare(name: str) -> int:
+        sql_name, unstated = DEFINED_AS.get(name, (name, []))
+        result = all_plans()[name](spark, awkward_tables).drop(*unstated)
+        return assert_matches_sql(result, definition(sql_name), awkward_tables)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(compare, name) for name in selected}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_plans() if name not in WITHOUT_SQL])
-def test_plan_matches_its_definition(spark, awkward_tables, name):
-    sql_name, unstated = DEFINED_AS.get(name, (name, []))
-    result = all_plans()[name](spark, awkward_tables).drop(*unstated)
-    assert assert_matches_sql(result, definition(sql_name), awkward_tables) > 0
+def test_plan_matches_its_definition(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_no_definition_goes_unchecked():

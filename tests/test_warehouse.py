@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sources import tables
+from footfall.sources.inputs import Inputs
 from footfall.sources.tables import TableSpec
 from footfall.sources.warehouse import NULL_PARTITION, Batch, SchemaMismatch, Warehouse
 from tests.rows import at, data_files, frame, values
@@ -114,3 +115,11 @@ def test_batches_are_taken_once_per_stream_and_compaction_keeps_that(spark, ware
     visits.append(more, Batch("one", 1))
     assert values(visits.read()) == before
     assert (visits.fragmented_partitions(1), visits.version()) == (set(), 5)
+
+
+def test_a_loaded_master_takes_the_place_of_the_input_table(spark, warehouse, sample_tables):
+    warehouse.create()
+    warehouse.table(tables.PLACES).append(frame(spark, "dim_place", [{"place_id": "p"}]))
+    inputs = Inputs(spark, sample_tables, warehouse)
+    assert values(inputs.places, "place_id") == [("p",)]
+    assert inputs.population.inputFiles() == Inputs(spark, sample_tables).population.inputFiles()
