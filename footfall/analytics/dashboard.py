@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import date_and_hour, hour_number
 from footfall.functions.measures import band
+from footfall.operators.joins import union_all
 from footfall.operators.picking import top_rows
 from footfall.staging.places import current_sites, place_types
 
@@ -76,7 +77,9 @@ def busiest_places(mart: DataFrame, places: DataFrame, k: int = 10) -> DataFrame
         .groupBy("place_id", "base_hour")
         .agg(F.avg("population_nearby").alias("mean_population"))
     )
-    entries = means.join(place_types(places), "place_id").unionByName(means, allowMissingColumns=True)
+    types = place_types(places)
+    rankings = union_all([types, types.select("place_id").distinct()])
+    entries = means.join(rankings, "place_id", "left")
     order = [F.desc("mean_population"), F.asc("place_id")]
     ranked = top_rows(entries, ["place_type", "base_hour"], order, k, rank="ranking")
     return ranked.select("place_type", "base_hour", "ranking", "place_id", "mean_population")

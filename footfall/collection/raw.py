@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH, once_each
+from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH
 from footfall.functions.clock import utc_date
 from footfall.functions.payload import first_place_id
-from footfall.operators.joins import union_all
+from footfall.operators.joins import broadcast_if_small, union_all
 from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
@@ -20,15 +20,20 @@ from footfall.sources.warehouse import LoadId, Warehouse
 
 RAW_TABLES = {PLACE_SEARCH: tables.PLACES_RAW, AREA_POPULATION: tables.POPULATION_RAW}
 
+# The column in which each raw table keeps the name of a call's target.
+_TARGET_COLUMNS = {PLACE_SEARCH: "query", AREA_POPULATION: "area_name"}
 
-def raw_rows(payloads: DataFrame, source: str) -> DataFrame:
-    """One source's ok calls as rows of its raw table. The body is kept exactly as received."""
-    if source == PLACE_SEARCH:
-        target = [F.col("name").alias("query"), first_place_id(F.col("body")).alias("place_id")]
-    else:
-        target = [F.col("name").alias("area_name")]
+
+def raw_rows(payloads: DataFrame, source: str, *kept: str) -> DataFrame:
+    """One source's ok calls as rows of its raw table, plus any ``kept`` columns. The body stays as received."""
+    first_hit = [first_place_id(F.col("body")).alias("place_id")] if source == PLACE_SEARCH else []
     return payloads.where(F.col("source") == source).select(
-        "collected_at", *target, F.col("body").alias("raw_json"), F.lit(FEED_LABELS[source]).alias("source")
+        "collected_at",
+        F.col("name").alias(_TARGET_COLUMNS[source]),
+        *first_hit,
+        F.col("body").alias("raw_json"),
+        F.lit(FEED_LABELS[source]).alias("source"),
+        *kept,
     )
 
 
@@ -61,19 +66,31 @@ def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, e
     """Append the archived calls that the raw tables lack, and report the counts per source and date.
 
     Raw rows carry no call id, so the two are compared as multisets: of three archived calls that
-    look alike and one stored row, two are appended. A second recovery finds nothing missing.
+    look alike and one stored row, two are appended. Rows are compared by their SHA-256 digests, so
+    only the bodies of the missing ones have to move. A second recovery finds nothing missing.
     """
-    counts = ("n_archived", "n_before", "n_recovered", "n_after")
+    day = utc_date(F.col("collected_at")).alias("utc_date")
 
     def repair(source: str) -> DataFrame:
         table = warehouse.table(RAW_TABLES[source])
-        archived, before = archive.read([source], start, end), table.read(start, end)
-        missing = materialized(raw_rows(once_each(archived), source).exceptAll(before), "missing-raw-rows")
-        table.append(missing)
-        states = (archived.select("response_id", "collected_at").distinct(), before, missing, table.read(start, end))
-        day = (F.lit(source).alias("source"), utc_date(F.col("collected_at")).alias("utc_date"))
-        return union_all(rows.select(*day, F.lit(count).alias("counted_as")) for count, rows in zip(counts, states))
+        archived = raw_rows(archive.read([source], start, end), source, "response_id")
+        archived, stored = (rows.withColumn("digest", _digest(source)) for rows in (archived, table.read(start, end)))
+        sides = archived.select(day, "digest", "response_id").distinct(), stored.select(day, "digest")
+        counts = F.count("response_id").alias("n_archived"), F.count_if(F.isnull("response_id")).alias("n_before")
+        compared = materialized(union_all(sides).groupBy("utc_date", "digest").agg(*counts), "compared-raw-rows")
+        compared = compared.withColumn("n_recovered", F.expr("greatest(n_archived - n_before, 0)"))
+
+        lacking = broadcast_if_small(compared.where("n_recovered > 0").select("digest", "n_recovered"))
+        missing = archived.drop("response_id").join(lacking, "digest").distinct()
+        table.append(missing.selectExpr("*", "explode(sequence(1, n_recovered))").select(*table.schema.names))
+        after = table.read(start, end).select(day, F.lit(1).alias("n_after"))
+        return union_all([compared, after]).withColumn("source", F.lit(source))
 
     counted = side_by_side(warehouse.spark, *[partial(repair, source) for source in RAW_TABLES])
-    totals = [F.count_if(F.col("counted_as") == count).alias(count) for count in counts]
+    totals = [F.sum(count).alias(count) for count in ("n_archived", "n_before", "n_recovered", "n_after")]
     return union_all(counted).groupBy("source", "utc_date").agg(*totals)
+
+
+def _digest(source: str) -> Column:
+    time, target = F.unix_micros("collected_at"), F.col(_TARGET_COLUMNS[source])
+    return F.unhex(F.sha2(F.concat_ws(" ", time, F.length(target), target, "raw_json"), 256))

@@ -51,9 +51,10 @@ def count_neighbours(points: DataFrame, labels: DataFrame, radius_m: float, crow
     sides = [side / _CUTS**level for level in range(levels)]
     around = _weights_around(residents.select(*POINT, *AXES).distinct(), weights, radius_m, sides, slicing)
 
-    outposts = points.where(~at_home).select(F.col("id").alias("other"), F.col("home").alias("other_home"), *POINT)
+    outpost = ["other", "other_home", "cube"]
+    away = points.where(~at_home).select("id", "home", cube_of(side), *POINT, *AXES).toDF(*outpost, *POINT, *AXES)
     met_away = (
-        within_radius(outposts, points, radius_m, slicing=slicing)
+        _cubes_in_reach(points, away.groupBy(*outpost).agg(*outline()), away, outpost, radius_m)
         .where(_metres("home", "other_home") > radius_m)
         .selectExpr("stack(2, id, other, other, id) AS (id, other)")
         .distinct()
@@ -82,14 +83,27 @@ def link_neighbours(points: DataFrame, radius_m: float, same: Sequence[str] = ()
     within = placed.join(cubes.select(*cube, "other"), cube)
 
     spots = within.select(*same, F.col("other").alias("id"), *POINT, *AXES).distinct()
-    probes = (
-        within_radius(cubes, spots, 2 * radius_m, same)
-        .where((F.col("id") > F.col("other")) & (nearest_in_box() <= radius_m + MARGIN_M))
-        .select(F.struct(*cube).alias("probed"), "id", "other", F.struct(*POINT).alias("spot"))
-    )
-    members = placed.select(F.struct(*cube).alias("holder"), F.struct(*POINT).alias("member")).distinct()
-    in_range = (F.col("probed") == F.col("holder")) & (_metres("spot", "member") <= radius_m)
-    return within.select("id", "other").unionByName(probes.join(members, in_range, "left_semi").select("id", "other"))
+    between = _cubes_in_reach(spots, cubes, placed, cube, radius_m, same).where("id > other")
+    return within.select("id", "other").unionByName(between.select("id", "other"))
+
+
+def _cubes_in_reach(
+    probes: DataFrame,
+    cubes: DataFrame,
+    members: DataFrame,
+    key: Sequence[str],
+    radius_m: float,
+    same: Sequence[str] = (),
+) -> DataFrame:
+    """Pair each probe with the outlined cubes that have any member within the radius of it.
+
+    A cube's diagonal must not exceed the radius. The search of a cube ends at its first member in
+    range, so a crowded one gives a probe one row.
+    """
+    near = within_radius(cubes, probes, 2 * (radius_m + MARGIN_M), same).where(nearest_in_box() <= radius_m + MARGIN_M)
+    held = members.select(F.struct(*key).alias("holder"), F.struct(*POINT).alias("member")).distinct()
+    in_range = geo.distance_m(*POINT, "member.lng", "member.lat") <= radius_m
+    return near.join(held, (F.struct(*key) == F.col("holder")) & in_range, "left_semi")
 
 
 def _weights_around(

@@ -114,6 +114,7 @@ def test_neighbour_counts_are_exact_in_and_around_crowds(spark, crowd_size):
     spots = scatter(rng, 60, 0.008) + [(rng.gauss(127, 0.0006), rng.gauss(37, 0.0006)) for _ in range(400)]
     spots += [(127.0, 37.0)] * 20
     points = [(n, *spot) for n, spot in enumerate(spots)] + [(n, 127.004, 37.001 + n * 1e-4) for n in range(6)]
+    points += [(7, *spot) for spot in scatter(rng, 50, 0.004)]
     labels = [(n, label) for n in range(len(spots)) for label in (None, "a", "b") if rng.random() < 0.6]
 
     near = {(p[0], q[0]) for p, q in product(points, points) if p[0] != q[0] and metres(p[1:], q[1:]) <= 500}
