@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.dashboard import scored_hours
@@ -30,7 +30,8 @@ def cluster_places(warehouse: Warehouse, mart: DataFrame, k: int = 5, seed: int
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+        # The default block solver fails if there are fewer distinct profiles than groups.
+        k_means = KMeans(k=k, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id")
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
         assigned = k_means.fit(vectors).transform(vectors)
 
@@ -39,7 +40,7 @@ def cluster_places(warehouse: Warehouse, mart: DataFrame, k: int = 5, seed: int
     )
     centres = warehouse.store(tables.PATTERN_CENTRES, means)
 
-    def total(values):
+    def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.mart.enrichment import add_calendar
-from footfall.ml.training import ModelStore, is_rest_day, mean_of_others, with_prediction
+from footfall.ml.training import ModelStore, is_rest_day, with_prediction
 from footfall.operators.picking import greatest_row
 from footfall.session import materialized
 from footfall.sources import tables
@@ -35,7 +36,7 @@ def level_features(levels: DataFrame, holidays: DataFrame, cutoff: date) -> Data
 
     def shares(*keys: str) -> Column:
         hits = [(F.col("label") == level).cast("int") for level in range(len(LEVELS))]
-        return F.array(*[F.zeroifnull(mean_of_others(hit, ["area_id", "base_hour", *keys])) for hit in hits])
+        return F.array(*[F.zeroifnull(_mean_of_others(hit, ["area_id", "base_hour", *keys])) for hit in hits])
 
     known = F.when(F.col("base_date") < cutoff, F.col("level"))
     return (
@@ -76,3 +77,15 @@ def forecast_levels(warehouse: Warehouse, population: DataFrame, holidays: DataF
         name(F.zeroifnull("prediction")).alias("predicted_level"),
     )
     return warehouse.store(tables.LEVEL_FORECAST, forecast)
+
+
+def _mean_of_others(known: Column, keys: Sequence[str]) -> Column:
+    """The mean of the ``known`` values of a key's other rows; null if there are none.
+
+    ``known`` is null after the cutoff. A later row thus gets the plain training mean, and a
+    training row gets one without its own value, so the model doesn't learn to over-trust it. The
+    keys must include a series' id, which bounds the window by the calendar.
+    """
+    peers = Window.partitionBy(*keys)
+    total = F.sum(known).over(peers) - F.zeroifnull(known)
+    return F.try_divide(total, F.count(known).over(peers) - known.isNotNull().cast("int"))

@@ -1,32 +1,19 @@
-"""What the forecasts share: features that cannot see their own answer, and stored models."""
+"""What the forecasts share: feature expressions and stored models."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.folders import Folder
 from footfall.sources.warehouse import Warehouse
 
 
-def mean_of_others(known: Column, keys: Sequence[str]) -> Column:
-    """The mean of the ``known`` values of a key's other rows; null if there are none.
-
-    ``known`` is null after the cutoff. A later row thus gets the plain training mean, and a
-    training row gets one without its own value, so the model doesn't learn to over-trust it. The
-    keys must include a series' id, which bounds the window by the calendar.
-    """
-    peers = Window.partitionBy(*keys)
-    total = F.sum(known).over(peers) - F.zeroifnull(known)
-    return F.try_divide(total, F.count(known).over(peers) - known.isNotNull().cast("int"))
-
-
 def is_rest_day() -> Column:
     """Whether a row's ``day_type`` is a weekend or holiday."""
     return F.col("day_type") != "weekday"

@@ -40,11 +40,15 @@ def load_rejects(spark: SparkSession, tables_dir: str, output: str | None = None
 
 
 def population_csv_ingest(
-    spark: SparkSession, tables_dir: str, output: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    encoding: str | None = None,
 ) -> DataFrame:
     """Load the public feed's CSV lines, from their table or a folder of files, and quarantine bad ones."""
-    warehouse = warehouse_at(spark, output)
-    lines = public_feed.read_csv_lines(spark, csv_folder) if csv_folder else Inputs(spark, tables_dir).csv_lines
+    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+    lines = public_feed.read_csv_lines(spark, csv_folder, encoding) if csv_folder else inputs.csv_lines
     public_feed.load_csv_lines(warehouse, lines)
     loaded = warehouse.table(tables.PUBLIC_POPULATION).read().withColumn("status", F.lit("ok"))
     quarantined = warehouse.table(tables.REJECTED_LINES).read()

@@ -140,10 +140,14 @@ def fill_geom(places: DataFrame) -> DataFrame:
 
 
 def backfill_geom(warehouse: Warehouse) -> DataFrame:
-    """Fill missing points in the stored master. Returns its rows with the ``filled`` mark."""
+    """Fill missing points in the stored master. Returns its rows with the ``filled`` mark.
+
+    A master with nothing to fill is not written again.
+    """
     master = warehouse.table(tables.PLACES)
     updated = fill_geom(master.read())
-    master.replace(updated.drop("filled"))
+    if not updated.where("filled").isEmpty():
+        master.replace(updated.drop("filled"))
     return updated
 
 

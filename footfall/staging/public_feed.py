@@ -26,12 +26,17 @@ _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{{len(CSV_FIELDS) - 1}}}\z"
 _HEADER = r'^(?: *base_date *|" *base_date *")(?:,|\z)'
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of UTF-8 files. Large files are split, so lines are not numbered."""
+def read_csv_lines(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
+    """The lines of a folder of files. Large files are split, so lines are not numbered.
+
+    Files are UTF-8 unless ``encoding`` names another superset of ASCII, such as ``MS949``. For those
+    the session needs ``spark.sql.legacy.javaCharsets``.
+    """
+    text = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
     return spark.read.text(folder).select(
         unquote_path(F.col("_metadata.file_name")).alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
-        F.regexp_replace("value", "^\ufeff", "").alias("line_text"),
+        F.regexp_replace(text, "^\ufeff", "").alias("line_text"),
     )
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.mart.nearby import nearby_days
-from footfall.ml import levels, next_hour, week_ahead
+from footfall.mart.nearby import PLACE, nearby_days
+from footfall.ml import clusters, levels, next_hour, week_ahead
+from footfall.operators.day_rows import fold
 from footfall.plans import ml, quality
 from footfall.plans.defaults import FORECAST_CUTOFF
 from footfall.plans.definitions import definition
 from footfall.sources.inputs import Inputs
 from footfall.staging.hourly import AREA_HOUR, area_series
 from tests.comparison import database
-from tests.rows import values
+from tests.rows import frame, head_count, point, values
 
 
 def inflated_from(population, condition):
@@ -86,6 +89,53 @@ def test_level_features_never_see_later_labels(spark, awkward_tables):
     assert values(honest, *AREA_HOUR, "label", "inputs") == values(tampered, *AREA_HOUR, "label", "inputs")
 
 
+@pytest.mark.parametrize(("n_training_days", "label"), [(1, "relaxed"), (9, "busy")])
+def test_forecasts_cope_with_a_history_that_never_varies(spark, warehouse, n_training_days, label):
+    days = [str(FORECAST_CUTOFF - timedelta(days=n)) for n in range(n_training_days + 1)]
+    spot = point(127.0, 37.5)
+    rows = [head_count("A1", day, hour, 50, congestion_level=label, geom=spot) for day in days for hour in (3, 4)]
+    population, holidays = frame(spark, "fact_population_hourly", rows), frame(spark, "holiday_calendar", [])
+    nearby = nearby_days(frame(spark, "dim_place", [{"place_id": "P1", "geom": spot}]), population)
+
+    for forecast in (
+        week_ahead.forecast_week(warehouse, nearby, FORECAST_CUTOFF),
+        next_hour.forecast_next_hour(warehouse, area_series(population), holidays, FORECAST_CUTOFF),
+    ):
+        assert {round(predicted) for (predicted,) in values(forecast, "predicted")} == {50}
+    predicted_levels = levels.forecast_levels(warehouse, population, holidays, FORECAST_CUTOFF)
+    assert values(predicted_levels, "predicted_level") == [(label,)] * 2
+
+
+def test_clusters_find_planted_day_shapes_and_leave_incomplete_places_out(spark, warehouse):
+    peak_hours = {"lunch": 12, "lunch too": 12, "night": 23, "night too": 23, "gappy": 5, None: 5}
+    rows = [
+        (place, FORECAST_CUTOFF, hour, None if (place, hour) == ("gappy", 0) else 100.0 * (hour == peak))
+        for place, peak in peak_hours.items()
+        for hour in (*range(24), None)
+    ]
+    mart = frame(spark, "place_id string, base_date date, base_hour long, popularity_index double", rows + rows[:9])
+    found = values(clusters.cluster_places(warehouse, mart), "place_id", "cluster_id", "centre_distance")
+    places, (lunch, lunch_too, night, night_too), distances = zip(*found)
+    assert places == ("lunch", "lunch too", "night", "night too")
+    assert lunch == lunch_too != night == night_too and set(distances) == {0.0}
+
+
+def test_the_outlook_continues_a_weekly_pattern_past_odd_rows(spark, warehouse):
+    def crowd(day: date, hour: int) -> int:
+        return 100 + 10 * hour + 200 * (day.weekday() == 5)
+
+    past = [FORECAST_CUTOFF - timedelta(days=n) for n in range(1, 22)]
+    rows = [("steady", "a", day, hour, crowd(day, hour)) for day in past for hour in range(24)]
+    rows += [("steady", None, past[0], 3, 1), ("steady", "a", None, 3, 1), ("steady", "a", past[0], None, 1)]
+    rows += [(None, "a", past[0], 3, 50), ("empty", "a", past[0], 3, 0), ("new", "a", FORECAST_CUTOFF, 3, 50)]
+    columns = "place_id string, place_name string, base_date date, base_hour long, population_nearby long"
+    days = fold(frame(spark, columns, rows), PLACE, "population_nearby")
+    found = values(week_ahead.outlook(warehouse, days, FORECAST_CUTOFF))
+    assert len(found) == 7 * 24
+    for place, day, hour, *predicted in found:
+        assert place == "steady" and predicted == pytest.approx([crowd(day, hour), crowd(day, hour) / 5.3], rel=0.01)
+
+
 def test_clusters_are_tight_and_their_distances_true(spark, warehouse, sample_tables):
     clustered = ml.place_pattern_clusters(spark, sample_tables, warehouse.folder)
     found = clustered.toPandas().set_index("place_id").sort_index()

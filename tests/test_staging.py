@@ -63,13 +63,14 @@ def test_event_loads_may_come_in_any_order_and_twice(spark, warehouse, sample_ta
     assert values(warehouse.table(tables.EVENTS).read()) == values(events.current_events(listings))
 
 
-def test_csv_files_load_from_a_folder(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(("written_as", "read_as"), [("utf-8-sig", None), ("cp949", "MS949")])
+def test_csv_files_load_from_a_folder(spark, warehouse, tmp_path, written_as, read_as):
     folder = tmp_path / "delivery"
     folder.mkdir()
     header = ",".join(public_feed.CSV_FIELDS)
     content = f'{header}\r\n20250301,7,A1,"가, 나",12,*,\r\n\r\nshort,line\r\n'
-    (folder / "a b.csv").write_text(content, encoding="utf-8-sig")
-    public_feed.load_csv_lines(warehouse, public_feed.read_csv_lines(spark, str(folder)))
+    (folder / "a b.csv").write_text(content, encoding=written_as)
+    public_feed.load_csv_lines(warehouse, public_feed.read_csv_lines(spark, str(folder), read_as))
     loaded = ("a b.csv", date(2025, 3, 1), 7, "A1", "가, 나", 12, None, None)
     assert values(warehouse.table(tables.PUBLIC_POPULATION).read()) == [loaded]
     assert values(warehouse.table(tables.REJECTED_LINES).read()) == [("a b.csv", "short,line", "bad_shape")]
