@@ -90,8 +90,10 @@ def _recover(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Merge the small files of many loads, and print the folders that no table uses any more."""
-    for folder in _open(arguments).compact():
+    """Merge the small files of many loads, and print the superseded and expired folders."""
+    warehouse = _open(arguments)
+    archive = Archive.of(warehouse)
+    for folder in (*warehouse.compact(), *[f"{archive.folder.path}/{hour}" for hour in archive.expired_folders()]):
         print(folder)
 
 

@@ -51,15 +51,12 @@ def replay(
     archive: Archive, sources: Sequence[str] = tuple(RAW_TABLES), start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Rebuild the raw rows of a range of UTC dates from archived files of either layout."""
-    single = archive.read_single_payloads(sources, start, end)
-    archived = archive.read(sources, start, end).select(*single.columns).unionByName(single)
-    return archived.select(
-        "collected_at",
-        "source",
-        "name",
-        F.when(F.col("source") == PLACE_SEARCH, first_place_id(F.col("body"))).alias("place_id"),
-        F.col("body").alias("raw_json"),
-    ).replace(FEED_LABELS, subset="source")
+    first_hit = F.when(F.col("source") == PLACE_SEARCH, first_place_id(F.col("body")))
+    return (
+        archive.read_any_layout(sources, start, end)
+        .select("collected_at", "source", "name", first_hit.alias("place_id"), F.col("body").alias("raw_json"))
+        .replace(FEED_LABELS, subset="source")
+    )
 
 
 def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -69,21 +66,17 @@ def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, e
     look alike and one stored row, two are appended. Rows are compared by their SHA-256 digests, so
     only the bodies of the missing ones have to move. A second recovery finds nothing missing.
     """
-    day = utc_date(F.col("collected_at")).alias("utc_date")
 
     def repair(source: str) -> DataFrame:
-        table = warehouse.table(RAW_TABLES[source])
-        archived = raw_rows(archive.read([source], start, end), source, "response_id")
-        archived, stored = (rows.withColumn("digest", _digest(source)) for rows in (archived, table.read(start, end)))
-        sides = archived.select(day, "digest", "response_id").distinct(), stored.select(day, "digest")
-        counts = F.count("response_id").alias("n_archived"), F.count_if(F.isnull("response_id")).alias("n_before")
-        compared = materialized(union_all(sides).groupBy("utc_date", "digest").agg(*counts), "compared-raw-rows")
-        compared = compared.withColumn("n_recovered", F.expr("greatest(n_archived - n_before, 0)"))
+        table, digest = warehouse.table(RAW_TABLES[source]), _digest(source)
+        archived = raw_rows(archive.read([source], start, end), source, "response_id").withColumn("digest", digest)
+        compared = _compare(archived, table.read(start, end).withColumn("digest", digest))
 
         lacking = broadcast_if_small(compared.where("n_recovered > 0").select("digest", "n_recovered"))
         missing = archived.drop("response_id").join(lacking, "digest").distinct()
         table.append(missing.selectExpr("*", "explode(sequence(1, n_recovered))").select(*table.schema.names))
-        after = table.read(start, end).select(day, F.lit(1).alias("n_after"))
+
+        after = table.read(start, end).select(_utc_date(), F.lit(1).alias("n_after"))
         return union_all([compared, after]).withColumn("source", F.lit(source))
 
     counted = side_by_side(warehouse.spark, *[partial(repair, source) for source in RAW_TABLES])
@@ -91,6 +84,22 @@ def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, e
     return union_all(counted).groupBy("source", "utc_date").agg(*totals)
 
 
+def _compare(archived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per digest: the archived calls, the stored rows and how many rows are lacking."""
+    calls = archived.select(_utc_date(), "digest", "response_id").distinct()
+    counts = (
+        union_all([calls, stored.select(_utc_date(), "digest")])
+        .groupBy("utc_date", "digest")
+        .agg(F.count("response_id").alias("n_archived"), F.count_if(F.isnull("response_id")).alias("n_before"))
+        .withColumn("n_recovered", F.expr("greatest(n_archived - n_before, 0)"))
+    )
+    return materialized(counts, "compared-raw-rows")
+
+
+def _utc_date() -> Column:
+    return utc_date(F.col("collected_at")).alias("utc_date")
+
+
 def _digest(source: str) -> Column:
     time, target = F.unix_micros("collected_at"), F.col(_TARGET_COLUMNS[source])
     return F.unhex(F.sha2(F.concat_ws(" ", time, F.length(target), target, "raw_json"), 256))

@@ -56,10 +56,11 @@ def update_from_archive(
     archive = Archive.of(warehouse)
 
     def merge_places() -> None:
-        places.upsert_places(warehouse, places.parse_places(archive.read([PLACE_SEARCH, PLACE_DETAILS], start, end)))
+        payloads = archive.read_any_layout([PLACE_SEARCH, PLACE_DETAILS], start, end)
+        places.upsert_places(warehouse, places.parse_places(payloads))
 
     def merge_population() -> None:
-        records = population.parse_records(archive.read([AREA_POPULATION], start, end), layout)
+        records = population.parse_records(archive.read_any_layout([AREA_POPULATION], start, end), layout)
         with scratch_copy(population.locate(population.usable_snapshots(records, layout.zone), areas)) as snapshots:
             population.merge_into_fact(warehouse, snapshots)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import Estimator, Model
@@ -10,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.folders import Folder
+from footfall.sources.folders import Folder, draft_name
 from footfall.sources.warehouse import Warehouse
 
 
@@ -40,7 +39,7 @@ class ModelStore:
         """Fit and save a new version, and return it as read back; nothing without examples."""
         if examples.isEmpty():
             return None
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = draft_name()
         estimator.fit(with_feature_vector(examples)).save(f"{self.folder.path}/{draft}")
         self.folder.publish(draft, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
         return self.latest()

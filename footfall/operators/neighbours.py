@@ -35,12 +35,10 @@ def count_neighbours(points: DataFrame, labels: DataFrame, radius_m: float, crow
     weights. Only those that an id meets solely through another point are listed, to count them once.
     """
     side = radius_m / 2 + MARGIN_M
-    placed = positioned(points).withColumn("cube", cube_of(side))
-    placed = placed.join(placed.groupBy("cube").agg(F.count("*").alias("crowding")), "cube").drop("cube")
-    homes = greatest_row(placed, ["id"], ["crowding", *POINT]).select("id", F.struct(*POINT).alias("home"))
-    points = materialized(placed.join(homes, "id"), "neighbour-points")
+    points = materialized(_with_homes(points, side), "neighbour-points")
     at_home = F.struct(*POINT) == F.col("home")
 
+    # The fullest cube decides how many levels of finer cubes pay off. Without a crowd there are none.
     largest = points.agg(F.max("crowding")).first()[0] or 0
     levels = max(1, math.floor(math.log(largest, _CUTS**2))) if largest > crowd_size else 0
     slicing = Slicing(crowd_size, 4 * points.sparkSession.sparkContext.defaultParallelism) if levels else Slicing()
@@ -51,14 +49,7 @@ def count_neighbours(points: DataFrame, labels: DataFrame, radius_m: float, crow
     sides = [side / _CUTS**level for level in range(levels)]
     around = _weights_around(residents.select(*POINT, *AXES).distinct(), weights, radius_m, sides, slicing)
 
-    outpost = ["other", "other_home", "cube"]
-    away = points.where(~at_home).select("id", "home", cube_of(side), *POINT, *AXES).toDF(*outpost, *POINT, *AXES)
-    met_away = (
-        _cubes_in_reach(points, away.groupBy(*outpost).agg(*outline()), away, outpost, radius_m)
-        .where(_metres("home", "other_home") > radius_m)
-        .selectExpr("stack(2, id, other, other, id) AS (id, other)")
-        .distinct()
-    )
+    met_away = _met_away_from_home(points, points.where(~at_home), radius_m, side)
     counts = [
         residents.join(around, POINT).select("id", "label", "n"),
         own_labels.select("id", "label", F.lit(-1).alias("n")),
@@ -87,6 +78,26 @@ def link_neighbours(points: DataFrame, radius_m: float, same: Sequence[str] = ()
     return within.select("id", "other").unionByName(between.select("id", "other"))
 
 
+def _with_homes(points: DataFrame, side: float) -> DataFrame:
+    """Positioned points with the ``crowding`` of their cube and the ``home`` of their id."""
+    placed = positioned(points).withColumn("cube", cube_of(side))
+    placed = placed.join(placed.groupBy("cube").agg(F.count("*").alias("crowding")), "cube").drop("cube")
+    homes = greatest_row(placed, ["id"], ["crowding", *POINT]).select("id", F.struct(*POINT).alias("home"))
+    return placed.join(homes, "id")
+
+
+def _met_away_from_home(points: DataFrame, away: DataFrame, radius_m: float, side: float) -> DataFrame:
+    """The neighbours ``id`` and ``other``, in both orders, whose homes are too far apart to make them so."""
+    key = ["other", "other_home", "cube"]
+    members = away.select("id", "home", cube_of(side), *POINT, *AXES).toDF(*key, *POINT, *AXES)
+    return (
+        _cubes_in_reach(points, members.groupBy(*key).agg(*outline()), members, key, radius_m)
+        .where(_metres("home", "other_home") > radius_m)
+        .selectExpr("stack(2, id, other, other, id) AS (id, other)")
+        .distinct()
+    )
+
+
 def _cubes_in_reach(
     probes: DataFrame,
     cubes: DataFrame,

@@ -117,10 +117,12 @@ def place_details_refresh(
     return details.refresh_details(warehouse, inputs.calls, now or present, transport, endpoints)
 
 
-def response_routing(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def response_routing(
+    spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Sort calls into good and failed, and keep the failures with their reason and without service keys."""
     routed = materialized(calls.route(Inputs(spark, tables_dir).calls), "routed-calls")
-    warehouse_at(spark, output).table(tables.FAILED_CALLS).append(calls.dead_letters(routed))
+    warehouse_at(spark, output).table(tables.FAILED_CALLS).append(calls.dead_letters(routed), load_id)
     return routed.select("response_id", "source", "name", "outcome", "error")
 
 
@@ -129,10 +131,13 @@ def collection_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calls.run_reports(Inputs(spark, tables_dir).calls)
 
 
-def places_raw_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def places_raw_ingest(
+    spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Append the successful place searches to their raw table, tagged with the first hit's id."""
     warehouse = warehouse_at(spark, output)
-    raw.append_raw(warehouse, calls.ok_calls(Inputs(spark, tables_dir).calls, calls.PLACE_SEARCH), calls.PLACE_SEARCH)
+    searches = calls.ok_calls(Inputs(spark, tables_dir).calls, calls.PLACE_SEARCH)
+    raw.append_raw(warehouse, searches, calls.PLACE_SEARCH, load_id)
     return warehouse.table(tables.PLACES_RAW).read()
 
 

@@ -45,11 +45,12 @@ def population_csv_ingest(
     output: str | None = None,
     csv_folder: str | None = None,
     encoding: str | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load the public feed's CSV lines, from their table or a folder of files, and quarantine bad ones."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
     lines = public_feed.read_csv_lines(spark, csv_folder, encoding) if csv_folder else inputs.csv_lines
-    public_feed.load_csv_lines(warehouse, lines)
+    public_feed.load_csv_lines(warehouse, lines, load_id)
     loaded = warehouse.table(tables.PUBLIC_POPULATION).read().withColumn("status", F.lit("ok"))
     quarantined = warehouse.table(tables.REJECTED_LINES).read()
     return union_all([loaded, quarantined]).select("file_name", "status", *public_feed.CSV_FIELDS)

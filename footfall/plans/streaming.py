@@ -1,23 +1,21 @@
 """Plans that bring the streaming jobs' tables up to date.
 
 Given a ``landing`` folder, a plan resumes its job, takes in the files that have arrived there and
-stops, which suits a scheduler. Without one it backfills by replaying the stored input table.
+stops, which suits a scheduler. Without one it backfills from the stored input table, once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.defaults import inputs_and_warehouse
 from footfall.sources import tables
-from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming import calls, population
-from footfall.streaming.landing import StreamJob, catch_up, read_landing, replay
+from footfall.streaming.landing import StreamJob, backfill, catch_up, read_landing
 
 
 def stream_ingest(
@@ -25,7 +23,8 @@ def stream_ingest(
 ) -> DataFrame:
     """Clean, validate and store population calls as they arrive, each exactly once."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
-    _feed(inputs, "api_responses", landing, partial(calls.ingest, warehouse=warehouse, areas=inputs.areas))
+    job = partial(calls.ingest, warehouse=warehouse, areas=inputs.areas)
+    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/ingest")
     staged = warehouse.table(tables.STAGED_POPULATION).read()
     return staged.drop("source", "congestion_message", *SEX_COUNTS, *AGE_COUNTS)
 
@@ -39,7 +38,8 @@ def stream_population_hourly(
 ) -> DataFrame:
     """Keep the hourly population table current from a stream of snapshots, with a rule for late ones."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
-    _feed(inputs, "api_responses", landing, partial(population.keep_hourly_current, warehouse=warehouse))
+    job = partial(population.keep_hourly_current, warehouse=warehouse)
+    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/hourly-population")
     if settle_late:
         population.settle_late(warehouse)
     shown = ("base_time", "response_id", "congestion_level", "population_total", "max_population")
@@ -52,7 +52,8 @@ def stream_nearby_population(
     """Keep each place's hourly nearby population current while population rows stream in."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     job = partial(population.keep_nearby_current, warehouse=warehouse, places=inputs.places)
-    _feed(inputs, "fact_population_hourly", landing, job, population.NEARBY_COLUMNS)
+    stored = inputs.table("fact_population_hourly").select(*population.NEARBY_COLUMNS)
+    _feed(job, "fact_population_hourly", landing, stored, f"{warehouse.folder}/backfill/nearby-population")
     return warehouse.table(tables.LIVE_NEARBY).read()
 
 
@@ -62,7 +63,8 @@ def stream_live_index(
     """Keep a live map: each place's current crowd from streaming calls, against its historical peak."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     links = population.live_map_links(inputs.places, inputs.population, inputs.areas)
-    _feed(inputs, "api_responses", landing, partial(population.keep_map_current, warehouse=warehouse, links=links))
+    job = partial(population.keep_map_current, warehouse=warehouse, links=links)
+    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/live-map")
     return warehouse.table(tables.LIVE_MAP).read()
 
 
@@ -71,12 +73,13 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Watch the call stream for ten-minute windows in which a service fails unusually often."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
-    _feed(inputs, "api_responses", landing, partial(calls.watch_failures, warehouse=warehouse))
+    job = partial(calls.watch_failures, warehouse=warehouse)
+    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/failure-alerts")
     return warehouse.table(tables.FAILURE_ALERTS).read()
 
 
-def _feed(inputs: Inputs, table: str, landing: str | None, job: StreamJob, columns: Sequence[str] = ("*",)) -> None:
+def _feed(job: StreamJob, table: str, landing: str | None, stored: DataFrame, backfill_folder: str) -> None:
     if landing:
-        catch_up(job(read_landing(inputs.spark, landing, table)))
+        catch_up(job(read_landing(stored.sparkSession, landing, table)))
     else:
-        replay(inputs, table, job, columns)
+        backfill(stored, backfill_folder, table, job)

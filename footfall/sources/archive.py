@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.clock import instant, utc_date, utc_text
 from footfall.functions.text import unquote_path
+from footfall.operators.joins import union_all
 from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.warehouse import Warehouse, no_rows
 
@@ -86,27 +87,17 @@ class Archive:
         """
         return self._unexpired(self._read_records(self._date_folders(sources, start, end)))
 
-    def read_single_payloads(
+    def read_any_layout(
         self, sources: Sequence[str] = (), start: date | None = None, end: date | None = None
     ) -> DataFrame:
-        """Payloads stored one per file under their object key, as a simple collector writes them.
+        """As :meth:`read`, plus the payloads that a simple collector stored one per file under their object key.
 
-        The key is all that is known of such a call: its time has whole seconds, and its name has
-        underscores for slashes and spaces.
+        The key is all that is known of such a call: it has no ids, its time has whole seconds, and
+        its name has underscores for slashes and spaces.
         """
         days = self._date_folders(sources, start, end)
-        if not days:
-            return self._read_records([]).select("source", "name", "collected_at", "body")
-        reader = self.spark.read.schema(f"value string, {_FOLDER_COLUMNS}").option("basePath", self.folder.path)
-        files = reader.text(self._paths(days), wholetext=True, pathGlobFilter=_SINGLE_FILES)
-        files = files.select(unquote_path(F.col("_metadata.file_path")).alias("path"), "value")
-        hidden = [path for day in days for path in self.folder.matching(f"{day}/hour=*/[_.]{_SINGLE_FILES}")]
-        if hidden:
-            files = files.where(~F.col("path").rlike(_HIDDEN_FILE)).union(_read_hidden_files(self.spark, hidden))
-        source, name, stamp = (F.regexp_extract("path", _OBJECT_PATH, group) for group in (1, 2, 3))
-        collected_at = F.to_timestamp_ltz(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
-        payloads = files.select(source, name, collected_at, "value").toDF("source", "name", "collected_at", "body")
-        return self._unexpired(payloads)
+        shared = self._read_records(days).drop("object_key", "date", "hour")
+        return self._unexpired(union_all([shared, self._read_single_files(days)]) if days else shared)
 
     def expire(self, horizon: datetime) -> None:
         """Drop the payloads collected at or before ``horizon``: no later read returns them.
@@ -135,6 +126,17 @@ class Archive:
         reader = self.spark.read.schema(schema).options(basePath=self.folder.path, **_JSON_OPTIONS)
         return reader.json(self._paths(folders), mode="FAILFAST", pathGlobFilter=_SHARED_FILES)
 
+    def _read_single_files(self, days: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"value string, {_FOLDER_COLUMNS}").option("basePath", self.folder.path)
+        files = reader.text(self._paths(days), wholetext=True, pathGlobFilter=_SINGLE_FILES)
+        files = files.select(unquote_path(F.col("_metadata.file_path")).alias("path"), "value")
+        hidden = [path for day in days for path in self.folder.matching(f"{day}/hour=*/[_.]{_SINGLE_FILES}")]
+        if hidden:
+            files = files.where(~F.col("path").rlike(_HIDDEN_FILE)).union(_read_hidden_files(self.spark, hidden))
+        source, name, stamp = (F.regexp_extract("path", _OBJECT_PATH, group) for group in (1, 2, 3))
+        collected_at = F.to_timestamp_ltz(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+        return files.select(source, name, collected_at, "value").toDF("source", "name", "collected_at", "body")
+
     def _unexpired(self, payloads: DataFrame) -> DataFrame:
         horizon = self.horizon()
         return payloads.where(F.col("collected_at") > instant(horizon)) if horizon else payloads

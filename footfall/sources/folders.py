@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.session import fresh_folder
 
 
+def draft_name() -> str:
+    """An unused name that readers skip, for something that is published once it is complete."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on the file system that its path names. Other paths are relative to it."""
 
@@ -52,7 +57,7 @@ class Folder:
     def publish_text(self, relative: str, text: str) -> None:
         """Write a small new file so that it appears complete or not at all."""
         parent = relative.rpartition("/")[0]
-        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        draft = f"{parent}/{draft_name()}"
         stream = self._file_system.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))

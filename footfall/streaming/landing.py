@@ -1,15 +1,14 @@
-"""Landing folders: reading them as streams, and replaying a stored table through one."""
+"""Landing folders: reading them as streams, and backfilling from a stored table through one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.sources.folders import OwnFolder
-from footfall.sources.inputs import Inputs
+from footfall.sources.folders import Folder, draft_name
 from footfall.sources.schemas import INPUT_SCHEMAS
 
 # Makes a job, ready for a trigger, from the stream that it is to read.
@@ -29,22 +28,24 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(inputs: Inputs, table: str, job: StreamJob, columns: Sequence[str] = ("*",), deliveries: int = 3) -> None:
-    """Feed all rows of a stored table to a streaming job, as a backfill would, with the ``columns`` it reads.
+def backfill(scan: DataFrame, folder: str, table: str, job: StreamJob, deliveries: int = 3) -> None:
+    """Feed all rows of a Parquet scan to a streaming job through a landing folder inside ``folder``.
 
     The rows land in consecutive deliveries, in the order of their files. The job stops after each
-    delivery and is restarted for the next.
+    delivery and is restarted for the next. With the same folder a backfill resumes and repeats nothing.
     """
-    rows = inputs.table(table)
-    position = F.col("_metadata.row_index")
-    longest_file = rows.agg(F.max(position) + 1).scalar()
-    folder = OwnFolder(inputs.spark, "replay")
-    numbered = rows.select(*columns, F.floor(position * deliveries / longest_file).alias("delivery"))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-
-    folder.make("landing")
-    writer = job(read_landing(inputs.spark, f"{folder.path}/landing", table))
-    for delivery in range(deliveries):
-        if folder.exists(f"waiting/delivery={delivery}"):
-            folder.publish(f"waiting/delivery={delivery}", f"landing/{delivery}")
-            catch_up(writer)
+    root = Folder(scan.sparkSession, folder)
+    if not root.exists("waiting"):
+        position, draft = F.col("_metadata.row_index"), draft_name()
+        longest_file = scan.agg(F.max(position) + 1).scalar()
+        numbered = scan.withColumn("delivery", F.floor(position * deliveries / longest_file))
+        numbered.write.partitionBy("delivery").parquet(f"{root.path}/{draft}")
+        root.publish(draft, "waiting")
+
+    root.make("landing")
+    writer = job(read_landing(scan.sparkSession, f"{root.path}/landing", table))
+    if root.names("landing"):
+        catch_up(writer)
+    for delivery in root.names("waiting"):
+        root.publish(f"waiting/{delivery}", f"landing/{delivery.removeprefix('delivery=')}")
+        catch_up(writer)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -119,12 +121,14 @@ def test_an_update_merges_the_archived_dates_keeps_other_feeds_and_can_be_repeat
     warehouse.table(tables.POPULATION).append(population)
     hit = {"id": "P1", "location": {"latitude": 37.508, "longitude": 127.0}}
     archived = [
-        call(1, "google_places", "q", "2024-01-02", {"places": [hit]}),
         population_call(2, "2024-01-02 01:11", "2024-01-02 01:10", 700, area_id="A2"),
         population_call(3, "2024-01-02 01:21", "2024-01-02 01:20", 400, area_id="A2"),
         population_call(4, "2024-01-03 01:21", "2024-01-03 01:20", 999, area_id="A2"),
     ]
     Archive.of(warehouse).append(frame(spark, "api_responses", archived))
+    hour = Path(warehouse.folder, "archive/source=google_places/date=2024-01-02/hour=00")
+    hour.mkdir(parents=True)
+    (hour / "q-20240102T000000Z.json").write_text(json.dumps({"places": [hit]}, indent=2))
     areas = frame(spark, "dim_area", [("A2", None, 37.5044, 127.0)])
     for _ in range(2):
         assert values(flow.update_from_archive(warehouse, areas, end=TUESDAY), *SCORED) == [

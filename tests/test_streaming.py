@@ -6,9 +6,12 @@ from datetime import date
 
 import pytest
 
+from footfall.plans.definitions import definition
+from footfall.plans.streaming import stream_nearby_population
 from footfall.sources import tables
 from footfall.streaming import calls, population
 from footfall.streaming.landing import catch_up, read_landing
+from tests.comparison import assert_matches_sql
 from tests.rows import at, call, frame, head_count, point, population_call, values
 from tests.stops import stop_at
 
@@ -112,3 +115,12 @@ def test_an_older_snapshot_never_replaces_a_newer_one_on_the_map(spark, warehous
     )
     catch_up(job)
     assert values(warehouse.read("live_map")) == [("P1", 2, 60, at("2025-03-03 10:00"), 40, 150.0)]
+
+
+def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(spark, warehouse, awkward_tables):
+    with stop_at(tables.LIVE_NEARBY, published=True):
+        stream_nearby_population(spark, awkward_tables, warehouse.folder)
+    for _ in range(2):
+        nearby = stream_nearby_population(spark, awkward_tables, warehouse.folder)
+        assert assert_matches_sql(nearby, definition("nearby_population"), awkward_tables) > 0
+        assert warehouse.table(tables.LIVE_NEARBY).version() == 3
