@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import materialized
+from footfall.session import materialized, stored_step
 
 
+@stored_step
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes to the smallest node of their component, as ``node`` and ``root``.
 

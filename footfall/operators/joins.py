@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # result, and holds less than one in this many of the rows.
 MAX_SLICED_KEYS = 10_000
 
+# Enough slices of one key to keep every core of a large cluster busy.
+MAX_SLICES = 100_000
+
 # Rows of a few short columns that fit into a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -56,20 +59,35 @@ def salted_join(
     repeated for each slice. Rows of all other keys are not repeated. ``crowded`` should hold
     distinct rows, as identical ones share a slice.
     """
-    frequent = F.broadcast(
-        crowded.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / slicing.rows).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_SLICED_KEYS)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = crowded.join(frequent, list(keys), "left").select(
-        *crowded.columns, F.pmod(F.xxhash64(*crowded.columns), slices).alias("_slice")
+    slices = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / slicing.rows).alias("_slices"))
+    return _join_in_slices(crowded, other, slices, slicing.tasks)
+
+
+def lookup_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = 250
+) -> DataFrame:
+    """An inner or left join of ``rows`` with a stored ``summary`` of them, with frequent keys salted.
+
+    The summary's column ``n_rows`` tells how many of ``rows`` have each key, so nothing is counted again.
+    """
+    frequent = summary.where(F.col("n_rows") > slice_rows).groupBy(*keys)
+    slices = frequent.agg(F.ceil(F.max("n_rows") / slice_rows).alias("_slices"))
+    return _join_in_slices(rows, summary, slices, how=how)
+
+
+def _join_in_slices(
+    crowded: DataFrame, other: DataFrame, slices: DataFrame, tasks: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join on the keys of ``slices``, dealing out the ``crowded`` rows of each to that many slices."""
+    keys = slices.drop("_slices").columns
+    frequent = F.broadcast(slices.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(MAX_SLICED_KEYS))
+    count = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
+    dealt = crowded.join(frequent, keys, "left").select(
+        *crowded.columns, F.pmod(F.xxhash64(*crowded.columns), count).alias("_slice")
     )
-    repeated = other.join(frequent, list(keys), "left").select(
-        *other.columns, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("_slice")
+    repeated = other.join(frequent, keys, "left").select(
+        *other.columns, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("_slice")
     )
-    if slicing.tasks:
-        dealt, repeated = (side.repartition(slicing.tasks, *keys, "_slice") for side in (dealt, repeated))
-    return dealt.join(repeated, [*keys, "_slice"]).drop("_slice")
+    if tasks:
+        dealt, repeated = (side.repartition(tasks, *keys, "_slice") for side in (dealt, repeated))
+    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")

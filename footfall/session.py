@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# What the innermost ``scratch_scope`` has to remove when it ends.
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -56,11 +64,54 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and continue from there.
 
     This cuts the lineage like a checkpoint. Later steps can also prune columns, and Spark chooses
-    their join strategies from the table's real size.
+    their join strategies from the table's real size. The table lasts until the end of the
+    surrounding ``scratch_scope``; outside of one it stays, as a lazy result may still read it.
     """
-    folder = fresh_folder(df.sparkSession, purpose)
+    return _store(df, purpose, _removals.get())
+
+
+def _store(df: DataFrame, purpose: str, removals: ExitStack | None) -> DataFrame:
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    if removals is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        removals.callback(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete, path, True)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated job, the tables that ``materialized`` made within it."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame run at once and leave nothing on disk but its materialized result.
+
+    Its scratch tables go when it returns, and the shuffle files of each query when that ends, so a
+    chain of such steps needs the disk of its largest step and not that of all of them.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        outer = _removals.get()
+        with scratch_scope(), _setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+            return _store(step(rows, *args, **kwargs), step.__name__.strip("_"), outer)
+
+    return run
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -69,5 +120,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     A small write then doesn't leave the cluster idle. A failure is raised once all steps have ended.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
