@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import percent_of
 from footfall.mart.popularity import peaks
 from footfall.ml.training import ModelStore, clamp, with_prediction
-from footfall.operators.day_rows import DAY, per_hour
+from footfall.operators.day_rows import DAY, per_hour, unfold
 from footfall.operators.joins import union_all
 from footfall.session import materialized
 from footfall.sources import tables
@@ -104,8 +104,9 @@ def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFr
 def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7) -> DataFrame:
     """Predict every hour of the days from ``start``, which need not have happened, from the history before.
 
-    ``predicted_index`` is the prediction as a percentage of the place's peak so far. The model and
-    its predictions are stored in the ``ml`` layer.
+    ``predicted_index`` is the prediction as a percentage of the place's peak so far. A place whose
+    history adds up to no one gets 0 and no index. The model and its predictions are stored in the
+    ``ml`` layer.
     """
     if n_days < 1:
         raise ValueError("An outlook covers at least one day.")
@@ -119,8 +120,9 @@ def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7)
         per_hour("0L").alias("population_nearby"),
     )
     forecast = _fit_and_predict(warehouse, "crowd_outlook", union_all([history, coming]), start)
-    index = percent_of("predicted", "peak_population").alias("predicted_index")
-    rows = forecast.join(known_peaks, "place_id").select("place_id", "base_date", "base_hour", "predicted", index)
+    hour, index = ["place_id", "base_date", "base_hour"], percent_of("predicted", "peak_population")
+    rows = unfold(coming, "population_nearby").join(forecast, hour, "left").join(known_peaks, "place_id")
+    rows = rows.select(*hour, F.zeroifnull("predicted").alias("predicted"), index.alias("predicted_index"))
     return warehouse.store(tables.OUTLOOK, rows)
 
 

@@ -131,8 +131,9 @@ def test_the_outlook_continues_a_weekly_pattern_past_odd_rows(spark, warehouse):
     columns = "place_id string, place_name string, base_date date, base_hour long, population_nearby long"
     days = fold(frame(spark, columns, rows), PLACE, "population_nearby")
     found = values(week_ahead.outlook(warehouse, days, FORECAST_CUTOFF))
-    assert len(found) == 7 * 24
-    for place, day, hour, *predicted in found:
+    assert len({row[:3] for row in found}) == len(found) == 2 * 7 * 24
+    assert {(place, *predicted) for place, _, _, *predicted in found[: 7 * 24]} == {("empty", 0.0, None)}
+    for place, day, hour, *predicted in found[7 * 24 :]:
         assert place == "steady" and predicted == pytest.approx([crowd(day, hour), crowd(day, hour) / 5.3], rel=0.01)
 
 
