@@ -78,23 +78,42 @@ def target_freshness(
 def paid_call_usage(calls: DataFrame, max_age: timedelta = PLACE_MAX_AGE) -> DataFrame:
     """Per place service and UTC date, the calls, their targets, and how many a cache would have saved.
 
-    A call is avoidable if its target was answered less than ``max_age`` before. Time is cut into
-    periods of that length, so it is enough to know the first success of the call's own period and
-    the last of the one before. No window runs over the calls of a popular target.
+    A cache keeps an answer for ``max_age`` from the start of the poll interval in which it came. Only
+    a success that the cache would not have saved fills it again, so each target's chain of refills is
+    followed through time. The chain is picked from the first success per interval, so the calendar
+    bounds what is gathered for a target, however often it is called.
     """
     time, seconds = F.col("collected_at"), int(max_age.total_seconds())
-    period = F.floor(F.unix_seconds(time) / seconds).alias("period")
+
+    def interval(moment: Column) -> Column:
+        return F.unix_seconds(window_start(moment, int(POLL_INTERVAL.total_seconds())))
+
+    def covers(refill: Column, moment: Column) -> Column:
+        return (refill < moment) & (interval(moment) < interval(refill) + seconds)
+
+    def refilled(chain: Column, success: Column) -> Column:
+        is_cached = covers(F.try_element_at(chain, F.lit(-1)), success)
+        return F.when(is_cached, chain).otherwise(F.array_append(chain, success))
+
     paid = (
         calls.where(F.col("source").isin(PLACE_SEARCH, PLACE_DETAILS))
-        .select("response_id", "source", "name", "collected_at", period, outcome().alias("outcome"))
+        .select("response_id", "source", "name", "collected_at", outcome().alias("outcome"))
         .distinct()
     )
-    keys, success = ["source", "name", "period"], F.when(F.col("outcome") == "ok", time)
-    successes = paid.groupBy(*keys).agg(F.min(success).alias("first"), F.max(success).alias("last"))
-    is_avoidable = (F.col("first") < time) | (seconds_between(F.col("last"), time) < seconds)
+    firsts = paid.where(F.col("outcome") == "ok").groupBy("source", "name", interval(time)).agg(F.min(time).alias("at"))
+    chain = F.aggregate(F.sort_array(F.collect_list("at")), F.array().cast("array<timestamp>"), refilled)
+    # A refill covers calls in its own period of that length and the next, so a call meets two at most.
+    refills = (
+        firsts.groupBy("source", "name")
+        .agg(chain.alias("chain"))
+        .select("source", "name", F.explode("chain").alias("at"), F.explode(F.lit([0, 1])).alias("ahead"))
+        .groupBy("source", "name", (F.floor(interval(F.col("at")) / seconds) + F.col("ahead")).alias("period"))
+        .agg(F.collect_list("at").alias("refills"))
+    )
+    is_avoidable = F.exists("refills", lambda refill: covers(refill, time))
     return (
-        paid.join(successes.drop("last"), keys, "left")
-        .join(successes.drop("first").withColumn("period", F.col("period") + 1), keys, "left")
+        paid.withColumn("period", F.floor(interval(time) / seconds))
+        .join(refills, ["source", "name", "period"], "left")
         .groupBy("source", utc_date(F.col("collected_at")).alias("utc_date"))
         .agg(
             F.count("*").alias("n_calls"),
