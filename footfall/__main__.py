@@ -13,7 +13,8 @@ from footfall.mart.flow import update_from_archive
 from footfall.mart.nearby import define_nearby_view, nearby_days
 from footfall.plans.catalog import all_plans
 from footfall.plans.options import add_options, chosen_settings
-from footfall.session import build_session
+from footfall.plans.views import context_of
+from footfall.session import build_session, scratch_scope
 from footfall.sources import tables
 from footfall.sources.archive import Archive
 from footfall.sources.inputs import Inputs
@@ -21,9 +22,10 @@ from footfall.sources.warehouse import Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+    """Run the command that the arguments name. Its scratch tables are removed once its result is delivered."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    with scratch_scope():
+        arguments.command(arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,15 +73,16 @@ def _run(arguments: argparse.Namespace) -> None:
 def _update(arguments: argparse.Namespace) -> None:
     """Merge the payloads archived on a range of UTC dates into the warehouse and rebuild the index."""
     warehouse = _open(arguments)
-    areas = Inputs(warehouse.spark, arguments.tables).areas
-    _deliver(update_from_archive(warehouse, areas, **chosen_settings(arguments, update_from_archive)), arguments)
+    inputs, settings = Inputs(warehouse.spark, arguments.tables), chosen_settings(arguments, update_from_archive)
+    _deliver(update_from_archive(warehouse, inputs.areas, context_of(inputs), **settings), arguments)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Query the stored tables and the nearby view by name in Spark SQL."""
     warehouse = _open(arguments)
     warehouse.register_views()
-    define_nearby_view(nearby_days(warehouse.table(tables.PLACES).read(), warehouse.table(tables.POPULATION).read()))
+    places, population = warehouse.table(tables.PLACES).read(), warehouse.table(tables.POPULATION).read()
+    define_nearby_view(nearby_days(places, population, lazy=True))
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 

@@ -1,24 +1,75 @@
-"""One run of all collectors, from their target lists to the archive and the raw tables."""
+"""Runs of the collectors, from their target lists to the call log, the archive and the raw tables.
+
+A call goes to the log the moment it is made, and everything else is fed from there. So a run that is
+repeated under the same time, finished or not, makes no logged call again and stores nothing twice.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-from functools import partial
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection import calls
-from footfall.collection.planning import Endpoints, targets, with_requests
-from footfall.collection.raw import RAW_TABLES, append_raw
+from footfall.collection import calls, planning
+from footfall.collection.planning import PLACE_MAX_AGE, Endpoints, targets, with_requests
+from footfall.collection.raw import RAW_TABLES, store_calls
 from footfall.functions.clock import instant
-from footfall.session import materialized, side_by_side
+from footfall.session import scratch_scope, side_by_side, stored_step
 from footfall.sources import tables
 from footfall.sources.archive import Archive
 from footfall.sources.transport import Transport
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Warehouse, no_rows
+from footfall.staging import city
+
+TARGET = ["manifest_id", "ordinal", "source", "name"]
+
+
+@dataclass(frozen=True)
+class Run:
+    """One run: where it stores, the time that stamps its calls, and how they are made."""
+
+    warehouse: Warehouse
+    time: datetime
+    transport: Transport
+    endpoints: Endpoints = Endpoints()
+    key_pattern: str = calls.SERVICE_KEY_PATTERN
+
+    @scratch_scope()
+    def collect(self, work: DataFrame, *raw_sources: str) -> DataFrame:
+        """Call and log the work items, archive the good answers, and keep the failures.
 
+        The answers of the ``raw_sources`` also go to their raw tables. Returns the work's calls as
+        logged, with their ``outcome``.
+        """
+        log = self.warehouse.table(tables.RECORDED_CALLS)
+        ids = work.select(_response_id(work, self.time))
+        is_repeat = log.is_loaded() and not self.logged().isEmpty()
+        if is_repeat:
+            work = work.select("*", _response_id(work, self.time)).join(self.logged(), "response_id", "left_anti")
+        made = _calls_for(work, self.time, self.transport, self.endpoints, self.key_pattern).drop("outcome")
+        made = made.unionByName(no_rows(made.sparkSession, log.schema), allowMissingColumns=True)
+        # Without a shuffle behind the calls, a lost executor cannot make a finished task run again.
+        log.append(made.withColumn("run_id", F.xxhash64("collected_at", "manifest_id")), balanced=True)
 
+        logged = self.logged().join(ids, "response_id", "left_semi") if is_repeat else self.logged()
+        side_by_side(
+            self.warehouse.spark,
+            lambda: Archive.of(self.warehouse).append(logged.where(F.col("outcome") == "ok")),
+            lambda: store_calls(self.warehouse, logged, raw_sources),
+        )
+        return logged
+
+    def logged(self) -> DataFrame:
+        """The calls that the log holds under this run's time, with their ``outcome``."""
+        day = self.time.astimezone(timezone.utc).date()
+        stamped = self.warehouse.table(tables.RECORDED_CALLS).read(day, day)
+        outcome = F.when(_is_logged_ok(), "ok").otherwise(calls.outcome())
+        return stamped.where(F.col("collected_at") == instant(self.time)).withColumn("outcome", outcome)
+
+
+@stored_step
 def fetch(
     work: DataFrame,
     run_time: datetime,
@@ -26,20 +77,11 @@ def fetch(
     endpoints: Endpoints = Endpoints(),
     key_pattern: str = calls.SERVICE_KEY_PATTERN,
 ) -> DataFrame:
-    """Make one call per work item and return the calls with their outcome and without service keys.
+    """Make one call per work item, outside any warehouse, and return the calls with their outcome and without keys.
 
-    The answers are stored at once, so that no later step or retry calls the services again.
+    The answers are stored at once, so that no later step calls the services again.
     """
-    collected_at = instant(run_time)
-    answered = transport(with_requests(work, endpoints)).select(
-        F.xxhash64(collected_at, *work.columns).alias("response_id"),
-        *work.columns,
-        collected_at.alias("collected_at"),
-        "http_status",
-        F.col("answer").alias("body"),
-        "error",
-    )
-    return materialized(calls.with_outcome(answered, key_pattern), "fetched-calls")
+    return _calls_for(work, run_time, transport, endpoints, key_pattern)
 
 
 def run_collection(
@@ -48,6 +90,7 @@ def run_collection(
     output_folder: str,
     transport: Transport,
     endpoints: Endpoints = Endpoints(),
+    key_pattern: str = calls.SERVICE_KEY_PATTERN,
 ) -> DataFrame:
     """Call every target, archive and load the good payloads, and keep the failures.
 
@@ -55,18 +98,8 @@ def run_collection(
     never stops the others. Returns one report row per manifest, also for those without targets.
     """
     warehouse = Warehouse(manifests.sparkSession, output_folder)
-    archive = Archive.of(warehouse)
-    fetched = fetch(targets(manifests), run_time, transport, endpoints)
+    fetched = Run(warehouse, run_time, transport, endpoints, key_pattern).collect(targets(manifests), *RAW_TABLES)
     is_ok = F.col("outcome") == "ok"
-
-    # The archive comes first, because the raw tables can be repaired from it after a stop.
-    archive.append(fetched.where(is_ok))
-    side_by_side(
-        warehouse.spark,
-        *[partial(append_raw, warehouse, fetched.where(is_ok), source) for source in RAW_TABLES],
-        lambda: warehouse.table(tables.FAILED_CALLS).append(calls.dead_letters(fetched)),
-    )
-
     results = fetched.groupBy("manifest_id").agg(
         F.count_if(is_ok & (F.col("source") == calls.PLACE_SEARCH)).alias("places_ok"),
         F.count_if(is_ok & (F.col("source") == calls.AREA_POPULATION)).alias("population_ok"),
@@ -75,7 +108,7 @@ def run_collection(
     return (
         manifests.select("manifest_id")
         .join(results, "manifest_id", "left")
-        .join(_archived_counts(archive, run_time), "manifest_id", "left")
+        .join(_archived_counts(Archive.of(warehouse), run_time), "manifest_id", "left")
         .select(
             "manifest_id",
             *[F.coalesce(count, F.lit(0)).alias(count) for count in ("places_ok", "population_ok", "n_archived")],
@@ -85,6 +118,75 @@ def run_collection(
     )
 
 
+def run_with_cache(manifests: DataFrame, run: Run, max_age: timedelta = PLACE_MAX_AGE) -> DataFrame:
+    """Call every area, and once each the searches that no earlier run got answered within ``max_age``.
+
+    Returns every target with its call's ``outcome`` and ``http_status``, or ``skipped``, and the
+    ``last_success`` that the log shows for it, by any collector, up to and including this run.
+    """
+    log, collected_at = run.warehouse.table(tables.RECORDED_CALLS), F.col("collected_at")
+    now = run.time.astimezone(timezone.utc)
+    recent = log.read((now - max_age).date(), now.date()).where(collected_at > instant(now - max_age))
+    cached = recent.where((collected_at < instant(now)) & (F.col("source") == calls.PLACE_SEARCH) & _is_logged_ok())
+    work = targets(manifests)
+    called = run.collect(planning.without_cached_searches(work, cached.select("name").distinct()), *RAW_TABLES)
+
+    successes = log.read(end=now.date()).where((collected_at <= instant(now)) & _is_logged_ok())
+    latest = successes.groupBy("source", "name").agg(F.max(collected_at).alias("last_success"))
+    return (
+        work.join(called, TARGET, "left")
+        .join(latest, ["source", "name"], "left")
+        .fillna({"outcome": "skipped"})
+        .select(instant(now).alias("run_time"), *TARGET, "outcome", "http_status", "last_success")
+    )
+
+
+def run_city_collection(manifests: DataFrame, run: Run) -> DataFrame:
+    """Ask the combined city service about every listed area, and append the sections of its answers to staging.
+
+    Returns every target with its ``url`` and ``outcome`` and, if that is ok, the answer's ``area_id``
+    and the number of rows stored in each section.
+    """
+    called, is_ok = run.collect(planning.city_targets(manifests)), F.col("outcome") == "ok"
+    context = run.warehouse.table(tables.CITY_CONTEXT)
+    context.append_unseen(city.split_sections(called.where(is_ok)))
+
+    stored = context.read().join(called, "response_id", "left_semi").groupBy("response_id")
+    counts = stored.agg(*(F.count_if(F.col("section") == section).alias(section) for section in city.SECTIONS))
+    details = {"area_id": city.reported_area(), **{f"n_{section}": F.zeroifnull(section) for section in city.SECTIONS}}
+    report = called.join(counts, "response_id", "left")
+    report = report.withColumns({name: F.when(is_ok, value) for name, value in details.items()})
+    return with_requests(report, run.endpoints).select("manifest_id", "ordinal", "name", "url", "outcome", *details)
+
+
+def _target_of(work: DataFrame) -> list[str]:
+    """Work that comes from no manifest has only a source and a name."""
+    return [name for name in TARGET if name in work.columns]
+
+
+def _response_id(work: DataFrame, run_time: datetime) -> Column:
+    return F.xxhash64(instant(run_time), *_target_of(work)).alias("response_id")
+
+
+def _is_logged_ok() -> Column:
+    """Every failed call is logged with a reason, so no body has to be read to tell them apart."""
+    return F.isnull("error")
+
+
+def _calls_for(
+    work: DataFrame, run_time: datetime, transport: Transport, endpoints: Endpoints, key_pattern: str
+) -> DataFrame:
+    answered = transport(with_requests(work.select(_target_of(work)), endpoints)).select(
+        _response_id(work, run_time),
+        *_target_of(work),
+        instant(run_time).alias("collected_at"),
+        "http_status",
+        F.col("answer").alias("body"),
+        "error",
+    )
+    return calls.with_outcome(answered, key_pattern)
+
+
 def _archived_counts(archive: Archive, run_time: datetime) -> DataFrame:
     """How many payloads of one run the archive holds per manifest, read from that hour's folders."""
     utc = run_time.astimezone(timezone.utc)
@@ -92,5 +194,5 @@ def _archived_counts(archive: Archive, run_time: datetime) -> DataFrame:
         archive.read(tuple(RAW_TABLES), utc.date(), utc.date())
         .where((F.col("hour") == f"{utc:%H}") & (F.col("collected_at") == instant(utc)))
         .groupBy("manifest_id")
-        .agg(F.count_distinct("response_id").alias("n_archived"))
+        .agg(F.count("*").alias("n_archived"))
     )

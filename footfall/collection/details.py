@@ -7,12 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import dead_letters
-from footfall.collection.collector import fetch
+from footfall.collection.collector import Run
 from footfall.collection.planning import Endpoints, details_due
-from footfall.session import side_by_side
 from footfall.sources import tables
-from footfall.sources.archive import Archive
 from footfall.sources.transport import Transport
 from footfall.sources.warehouse import Warehouse
 from footfall.staging.places import parse_places, upsert_places
@@ -25,20 +22,13 @@ def refresh_details(
     transport: Transport,
     endpoints: Endpoints = Endpoints(),
 ) -> DataFrame:
-    """Look up the stored places that are due, archive the answers and merge them into the master.
+    """Look up the stored places that are due, log and archive the answers and merge them into the master.
 
     Returns each due place with its call's ``outcome`` and its ``updated_at`` afterwards. A place
     whose call failed keeps its data and stays due.
     """
     due = details_due(warehouse.table(tables.PLACES).read(), earlier_calls, run_time)
-    fetched = fetch(due, run_time, transport, endpoints).withColumn("manifest_id", F.lit(None).cast("long"))
-    good = fetched.where(F.col("outcome") == "ok")
-
-    Archive.of(warehouse).append(good)
-    master, _ = side_by_side(
-        warehouse.spark,
-        lambda: upsert_places(warehouse, parse_places(good)),
-        lambda: warehouse.table(tables.FAILED_CALLS).append(dead_letters(fetched)),
-    )
-    looked_up = fetched.select(F.col("name").alias("place_id"), "last_refreshed", "outcome")
+    fetched = Run(warehouse, run_time, transport, endpoints).collect(due)
+    master = upsert_places(warehouse, parse_places(fetched.where(F.col("outcome") == "ok")))
+    looked_up = due.join(fetched, "name").select(F.col("name").alias("place_id"), "last_refreshed", "outcome")
     return looked_up.join(master.select("place_id", "updated_at"), "place_id")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.planning import SEARCH_FIELD_MASK, Endpoints
+from footfall.collection.planning import Endpoints
 from footfall.operators.proximity import within_radius
 from footfall.staging.places import place_points
 from footfall.staging.population import area_centres
@@ -45,6 +45,6 @@ def nearby_searches(
             F.lit("POST").alias("method"),
             F.lit(endpoints.nearby_url).alias("url"),
             F.to_json(search).alias("body"),
-            F.lit(SEARCH_FIELD_MASK).alias("field_mask"),
+            F.lit(endpoints.search_mask()).alias("field_mask"),
         )
     )

@@ -9,18 +9,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, ok_calls
+from footfall.collection.calls import AREA_POPULATION, CITY_DATA, PLACE_DETAILS, PLACE_SEARCH, ok_calls
 from footfall.functions.clock import instant
 from footfall.functions.text import quote_path
 
-# The fields asked of the place service, which bills by them.
-SEARCH_FIELD_MASK = (
-    "places.id,places.displayName,places.formattedAddress,places.location,places.types,"
-    "places.rating,places.userRatingCount"
-)
-DETAILS_FIELD_MASK = (
-    "id,displayName,formattedAddress,location,types,rating,userRatingCount,regularOpeningHours,businessStatus"
-)
+# The sets of fields that can be asked of the place service, which bills by them.
+FIELD_SETS = {
+    "minimal": "id,formattedAddress,location,types",
+    "dashboard": "id,displayName,formattedAddress,location,types",
+    "standard": "id,displayName,formattedAddress,location,types,rating,userRatingCount",
+    "trade-area": (
+        "id,displayName,formattedAddress,location,types,rating,userRatingCount,regularOpeningHours,businessStatus"
+    ),
+}
+DETAILS_FIELD_MASK = FIELD_SETS["trade-area"]
 
 # Place data changes slowly and costs money, so an answer is reused for this long.
 PLACE_MAX_AGE = timedelta(days=7)
@@ -28,14 +30,22 @@ PLACE_MAX_AGE = timedelta(days=7)
 
 @dataclass(frozen=True)
 class Endpoints:
-    """Where the services are. An id or name is appended to the details and population URLs."""
+    """Where the services are and what they are asked. An id or name is appended to the URLs that end in a slash."""
 
     search_url: str = "https://places.example/v1/places:searchText"
     nearby_url: str = "https://places.example/v1/places:searchNearby"
     details_url: str = "https://places.example/v1/places/"
     population_url: str = "http://city.example/{KEY}/json/citydata_ppltn/1/5/"
+    city_url: str = "http://city.example/{KEY}/json/citydata/1/5/"
     language_code: str = "ko"
     region_code: str = "KR"
+    search_fields: str = "standard"
+
+    def search_mask(self) -> str:
+        """The field mask of a search, which names the fields of each of its ``places``."""
+        if self.search_fields not in FIELD_SETS:
+            raise ValueError(f"The search fields must be one of {', '.join(FIELD_SETS)}.")
+        return ",".join(f"places.{name}" for name in FIELD_SETS[self.search_fields].split(","))
 
 
 def targets(manifests: DataFrame) -> DataFrame:
@@ -54,6 +64,21 @@ def targets(manifests: DataFrame) -> DataFrame:
     return numbered.select("manifest_id", "ordinal", source.alias("source"), "name")
 
 
+def city_targets(manifests: DataFrame) -> DataFrame:
+    """One work item for the combined city service per listed area, numbered per collector; repeats stay."""
+    areas = F.posexplode(F.array_compact("seoul_realtime_areas")).alias("ordinal", "name")
+    numbered = manifests.select("manifest_id", areas)
+    return numbered.select("manifest_id", "ordinal", F.lit(CITY_DATA).alias("source"), "name")
+
+
+def without_cached_searches(work: DataFrame, cached: DataFrame) -> DataFrame:
+    """The work items but the searches for a ``name`` in ``cached``. Of the others' repeats only the first stays."""
+    is_search = F.col("source") == PLACE_SEARCH
+    first = F.min(F.struct("manifest_id", "ordinal")).alias("first")
+    searches = work.where(is_search).groupBy("source", "name").agg(first).join(cached, "name", "left_anti")
+    return work.where(~is_search).unionByName(searches.select("first.*", "source", "name"))
+
+
 def with_requests(work: DataFrame, endpoints: Endpoints = Endpoints()) -> DataFrame:
     """Add ``method``, ``url``, ``body`` and ``field_mask`` to rows of ``source`` and ``name``.
 
@@ -69,6 +94,7 @@ def with_requests(work: DataFrame, endpoints: Endpoints = Endpoints()) -> DataFr
     url = (
         F.when(is_search, endpoints.search_url)
         .when(is_details, F.concat(F.lit(endpoints.details_url), name))
+        .when(F.col("source") == CITY_DATA, F.concat(F.lit(endpoints.city_url), quote_path(name)))
         .otherwise(F.concat(F.lit(endpoints.population_url), quote_path(name)))
     )
     return work.withColumns(
@@ -76,7 +102,7 @@ def with_requests(work: DataFrame, endpoints: Endpoints = Endpoints()) -> DataFr
             "method": F.when(is_search, "POST").otherwise("GET"),
             "url": url,
             "body": F.when(is_search, F.to_json(search)),
-            "field_mask": F.when(is_search, SEARCH_FIELD_MASK).when(is_details, DETAILS_FIELD_MASK),
+            "field_mask": F.when(is_search, endpoints.search_mask()).when(is_details, DETAILS_FIELD_MASK),
         }
     )
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH
+from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH, dead_letters
 from footfall.functions.clock import utc_date
 from footfall.functions.payload import first_place_id
 from footfall.operators.joins import broadcast_if_small, union_all
 from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
-from footfall.sources.warehouse import LoadId, Warehouse
+from footfall.sources.folders import scratch_copy
+from footfall.sources.warehouse import LoadId, Table, Warehouse
 
 RAW_TABLES = {PLACE_SEARCH: tables.PLACES_RAW, AREA_POPULATION: tables.POPULATION_RAW}
 
@@ -24,8 +26,8 @@ RAW_TABLES = {PLACE_SEARCH: tables.PLACES_RAW, AREA_POPULATION: tables.POPULATIO
 _TARGET_COLUMNS = {PLACE_SEARCH: "query", AREA_POPULATION: "area_name"}
 
 
-def raw_rows(payloads: DataFrame, source: str, *kept: str) -> DataFrame:
-    """One source's ok calls as rows of its raw table, plus any ``kept`` columns. The body stays as received."""
+def raw_rows(payloads: DataFrame, source: str) -> DataFrame:
+    """One source's ok calls as rows of its raw table, with their ``response_id``. The body stays as received."""
     first_hit = [first_place_id(F.col("body")).alias("place_id")] if source == PLACE_SEARCH else []
     return payloads.where(F.col("source") == source).select(
         "collected_at",
@@ -33,7 +35,7 @@ def raw_rows(payloads: DataFrame, source: str, *kept: str) -> DataFrame:
         *first_hit,
         F.col("body").alias("raw_json"),
         F.lit(FEED_LABELS[source]).alias("source"),
-        *kept,
+        "response_id",
     )
 
 
@@ -47,6 +49,29 @@ def append_raw(
     warehouse.table(RAW_TABLES[source]).append(raw_rows(payloads, source), load_id, balanced=in_time_order)
 
 
+def store_calls(warehouse: Warehouse, routed: DataFrame, sources: Sequence[str] = tuple(RAW_TABLES)) -> None:
+    """Append distinct calls with an outcome: ok ones of the ``sources`` to the raw tables, failed ones to theirs.
+
+    A call that a table holds already is skipped, so any load can be offered again.
+    """
+    good = routed.where(F.col("outcome") == "ok")
+    loads = {RAW_TABLES[source]: raw_rows(good, source) for source in sources}
+    loads[tables.FAILED_CALLS] = dead_letters(routed)
+    side_by_side(warehouse.spark, *(partial(warehouse.table(spec).append_unseen, rows) for spec, rows in loads.items()))
+
+
+@contextmanager
+def new_calls(calls: DataFrame, ledger: Table) -> Iterator[DataFrame]:
+    """The distinct calls that a job's ``ledger`` doesn't list, stored for the length of a block.
+
+    They are listed only once the block has ended, so after a stop they count as new again. Unlike a
+    watermark this never misses a late call, and unlike stream state it costs no memory.
+    """
+    with scratch_copy(ledger.unseen(calls).distinct()) as fresh:
+        yield fresh
+        ledger.append(fresh.select("response_id", "collected_at"))
+
+
 def replay(
     archive: Archive, sources: Sequence[str] = tuple(RAW_TABLES), start: date | None = None, end: date | None = None
 ) -> DataFrame:
@@ -62,19 +87,21 @@ def replay(
 def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, end: date | None = None) -> DataFrame:
     """Append the archived calls that the raw tables lack, and report the counts per source and date.
 
-    Raw rows carry no call id, so the two are compared as multisets: of three archived calls that
-    look alike and one stored row, two are appended. Rows are compared by their SHA-256 digests, so
-    only the bodies of the missing ones have to move. A second recovery finds nothing missing.
+    Raw rows need not carry a call id, so the two are compared as multisets: of three archived calls
+    that look alike and one stored row, two are appended. Rows are compared by their SHA-256 digests,
+    so only the bodies of the missing ones have to move. A second recovery finds nothing missing.
     """
 
     def repair(source: str) -> DataFrame:
         table, digest = warehouse.table(RAW_TABLES[source]), _digest(source)
-        archived = raw_rows(archive.read([source], start, end), source, "response_id").withColumn("digest", digest)
+        archived = raw_rows(archive.read([source], start, end), source).withColumn("digest", digest)
         compared = _compare(archived, table.read(start, end).withColumn("digest", digest))
 
         lacking = broadcast_if_small(compared.where("n_recovered > 0").select("digest", "n_recovered"))
-        missing = archived.drop("response_id").join(lacking, "digest").distinct()
-        table.append(missing.selectExpr("*", "explode(sequence(1, n_recovered))").select(*table.schema.names))
+        absent = table.unseen(archived.join(lacking, "digest")).distinct()
+        rank = F.row_number().over(Window.partitionBy("digest").orderBy("response_id"))
+        chosen = absent.select("response_id", (rank <= F.col("n_recovered")).alias("is_missing")).where("is_missing")
+        table.append(absent.join(chosen, "response_id", "left_semi").drop("digest", "n_recovered"))
 
         after = table.read(start, end).select(_utc_date(), F.lit(1).alias("n_after"))
         return union_all([compared, after]).withColumn("source", F.lit(source))

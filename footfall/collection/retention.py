@@ -29,12 +29,26 @@ def preview_expiry(archive: Archive, now: datetime, days: int = RETENTION_DAYS)
 
 
 def apply_expiry(archive: Archive, now: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the payloads at least ``days`` old. Returns the preview and what the archive still holds."""
+    """Drop the payloads at least ``days`` old. Returns the preview and what the archive still holds.
+
+    Of the expired payloads, ``n_hidden`` are only hidden from reads while the others are deleted.
+    Their space is freed by removing the ``folders_to_free``, which hold nothing else.
+    """
     preview = materialized(preview_expiry(archive, now, days), "expiry-preview")
     archive.expire(_horizon(now, days))
-    kept = archive.read().groupBy("source", F.col("date").alias("utc_date")).agg(F.count("*").alias("n_kept"))
-    report = preview.join(kept, ["source", "utc_date"], "left").fillna({"n_kept": 0})
-    return report.select("source", "utc_date", "n_before", "n_expired", "n_kept", "expired_bytes")
+    day = ["source", F.col("date").alias("utc_date")]
+    kept = archive.read().groupBy(*day).agg(F.count("*").alias("n_kept"))
+
+    hour = F.format_string("date=%s/hour=%s", F.col("date").cast("string"), "hour")
+    folder = F.concat(F.lit(f"{archive.folder.path}/source="), "source", F.lit("/"), hour)
+    horizon = archive.horizon() or _horizon(now, days)
+    to_free = F.sort_array(F.collect_set(F.when(hour < f"{horizon:date=%Y-%m-%d/hour=%H}", folder)))
+    hidden = archive.read_hidden().groupBy(*day).agg(F.count("*").alias("n_hidden"), to_free.alias("folders_to_free"))
+
+    counts = ["n_before", "n_expired", "n_kept", "expired_bytes", "n_hidden"]
+    report = preview.join(kept, ["source", "utc_date"], "left").join(hidden, ["source", "utc_date"], "full")
+    folders = F.coalesce("folders_to_free", F.array()).alias("folders_to_free")
+    return report.fillna(0, counts).select("source", "utc_date", *counts, folders)
 
 
 def _horizon(now: datetime, days: int) -> datetime:

@@ -87,6 +87,12 @@ def hour_starting_from(time: Column, zone: str = LOCAL_ZONE) -> Column:
     return hour_holding(F.timestamp_micros(F.unix_micros(time) - 1), zone) + 1
 
 
+def hour_start(zone: str = LOCAL_ZONE) -> Column:
+    """The instant at which the local ``base_date`` and ``base_hour`` begin."""
+    day = [part("base_date") for part in (F.year, F.month, F.day)]
+    return F.make_timestamp_ltz(*day, F.col("base_hour").cast("int"), F.lit(0), F.lit(0), F.lit(zone))
+
+
 def weekday_name(date: Column) -> Column:
     """The full English weekday, such as ``Monday``."""
     return F.get(F.lit(WEEKDAYS), F.weekday(date))

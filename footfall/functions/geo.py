@@ -24,6 +24,11 @@ def valid_point() -> Column:
     return F.when(is_valid(), F.struct("lng", "lat"))
 
 
+def geom_order() -> Column:
+    """Orders rows by their ``geom``: valid points by latitude and then longitude, and all others as null."""
+    return F.when(is_valid("geom.lng", "geom.lat"), F.struct("geom.lat", "geom.lng"))
+
+
 def distance_m(lng_a: str, lat_a: str, lng_b: str, lat_b: str) -> Column:
     """Great-circle distance in metres by the haversine formula; null if a coordinate is."""
     along, across = f"sin(radians({lat_b} - {lat_a}) / 2)", f"sin(radians({lng_b} - {lng_a}) / 2)"

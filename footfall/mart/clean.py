@@ -10,8 +10,8 @@ from footfall.mart.nearby import PLACE, RADIUS_M
 from footfall.mart.popularity import score, store_index
 from footfall.operators.day_rows import sum_days
 from footfall.operators.joins import broadcast_if_small
-from footfall.operators.proximity import within_radius
-from footfall.session import materialized, side_by_side
+from footfall.operators.proximity import series_within_radius
+from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
 from footfall.staging.hourly import area_days, area_series
@@ -29,7 +29,8 @@ def clean_nearby_days(
 ) -> DataFrame:
     """Day rows of ``population_nearby`` and ``n_areas`` that no repeated input row can inflate."""
     located = area_days(area_series(population)).join(area_centres(areas), "area_id")
-    days = sum_days(within_radius(clean_sites(places), located, radius_m), PLACE, "population", count_as="n_areas")
+    in_range = series_within_radius(clean_sites(places), located, radius_m)
+    days = sum_days(in_range, PLACE, "population", count_as="n_areas")
     return days.withColumnRenamed("population", "population_nearby")
 
 
@@ -58,6 +59,7 @@ def unusable_population(population: DataFrame, areas: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason).where(F.isnotnull("reason")).drop("is_adrift")
 
 
+@scratch_scope()
 def build_clean_mart(
     warehouse: Warehouse, places: DataFrame, population: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M
 ) -> DataFrame:

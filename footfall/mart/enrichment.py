@@ -6,6 +6,8 @@ exactly its rows. A place is at all the valid points of its master rows; a null
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,22 @@ from footfall.functions.text import joined_names
 from footfall.mart.nearby import RADIUS_M
 from footfall.operators.day_rows import DAY, cut_at_midnight, fold, per_hour, sum_days
 from footfall.operators.picking import greatest_row
-from footfall.operators.proximity import within_radius
+from footfall.operators.proximity import series_within_radius, within_radius
+from footfall.staging.events import current_events, event_spans
 from footfall.staging.places import place_points
 
 WEATHER_RADIUS_M = 5_000.0
 WEATHER_MAX_AGE_HOURS = 3
 
 
+class Context(NamedTuple):
+    """The feeds that fill the context columns of the index table."""
+
+    holidays: DataFrame
+    weather: DataFrame
+    listings: DataFrame
+
+
 def add_calendar(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday``, ``holiday_name`` and ``day_type`` to any rows that have a ``base_date``.
 
@@ -41,7 +52,7 @@ def nearest_zones(places: DataFrame, readings: DataFrame, radius_m: float = WEAT
     """Each place's nearest weather zone within the radius. Ties go to the lowest ``zone_id``."""
     gauges = readings.groupBy("geom.lng", "geom.lat").agg(F.min("zone_id").alias("zone_id"))
     nearest = F.min(F.struct("distance_m", "zone_id"))["zone_id"]
-    return within_radius(gauges, place_points(places), radius_m).groupBy("place_id").agg(nearest.alias("zone_id"))
+    return within_radius(place_points(places), gauges, radius_m).groupBy("place_id").agg(nearest.alias("zone_id"))
 
 
 def weather_days(
@@ -123,16 +134,16 @@ def add_transit(days: DataFrame, places: DataFrame, ridership: DataFrame, radius
     return days.join(nearby, ["place_id", *DAY], "left").withColumn("n_stations", _or_zeros("n_stations"))
 
 
-def add_context(
-    days: DataFrame, places: DataFrame, holidays: DataFrame, readings: DataFrame, spans: DataFrame
-) -> DataFrame:
-    """Add weather, events and calendar, which fill the three context columns of the index table."""
-    return add_calendar(add_events(add_weather(days, places, readings), places, spans), holidays)
+def add_context(days: DataFrame, places: DataFrame, population: DataFrame, context: Context) -> DataFrame:
+    """Add weather, calendar and the events within the dates of ``population``, for the index table's context."""
+    spans = event_spans(current_events(context.listings), population)
+    return add_calendar(add_events(add_weather(days, places, context.weather), places, spans), context.holidays)
 
 
 def _once_per_place(places: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:
     """Each located row with each ``place_id`` in range, however many of the place's points are."""
-    return within_radius(place_points(places), located, radius_m).select("place_id", *located.columns).distinct()
+    in_range = series_within_radius(place_points(places), located, radius_m)
+    return in_range.select("place_id", *located.columns).distinct()
 
 
 def _covering(spans: str, hour: Column) -> Column:

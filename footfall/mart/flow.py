@@ -1,82 +1,115 @@
-"""The whole flow in one run: from calls through raw, staging and the dimensions to the index."""
+"""The whole flow in one run: from calls through raw, staging and the dimensions to the index.
+
+Every table on the way takes a call once, by its id. So the calls that are offered may grow, overlap
+or come late from one run to the next, and a stopped run is simply started again.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, dead_letters, with_outcome
-from footfall.collection.raw import append_raw
+from footfall.collection.calls import AREA_POPULATION, PLACE_DETAILS, PLACE_SEARCH, SERVICE_KEY_PATTERN, with_outcome
+from footfall.collection.raw import new_calls, store_calls
+from footfall.mart.enrichment import Context, add_context
 from footfall.mart.nearby import RADIUS_M, nearby_days
-from footfall.mart.popularity import build_mart, score, store_index
-from footfall.session import side_by_side
+from footfall.mart.popularity import score, store_index
+from footfall.session import scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
-from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Warehouse
 from footfall.staging import places, population
 from footfall.staging.hourly import AREA_HOUR
+from footfall.staging.population import FeedLayout
+from footfall.staging.public_feed import merge_csv_lines
 
 
+@scratch_scope()
 def run_flow(
-    warehouse: Warehouse, calls: DataFrame, areas: DataFrame, load_id: str, radius_m: float = RADIUS_M
+    warehouse: Warehouse,
+    calls: DataFrame,
+    areas: DataFrame,
+    radius_m: float = RADIUS_M,
+    key_pattern: str = SERVICE_KEY_PATTERN,
 ) -> DataFrame:
-    """Take a load of calls through all layers and return the index table as stored.
+    """Take the unseen calls through all layers and return the index table as stored.
 
-    Raw and staging tables take each ``load_id`` once, and the mart tables are rebuilt from staging
-    alone, so it needs a warehouse that no other feed is loaded into. After a stop at any point,
-    running it again finishes the work and doubles nothing.
+    The mart tables are rebuilt from staging alone, so this needs a warehouse that no other feed is
+    loaded into. For any other use :func:`update`.
     """
-    with scratch_copy(with_outcome(calls.distinct())) as routed:
-        good = routed.where(F.col("outcome") == "ok")
-        master, fact, _ = side_by_side(
-            warehouse.spark,
-            lambda: _load_places(warehouse, good, load_id),
-            lambda: _load_population(warehouse, good, areas, load_id),
-            lambda: warehouse.table(tables.FAILED_CALLS).append(dead_letters(routed), load_id),
-        )
+    with new_calls(with_outcome(calls, key_pattern), warehouse.table(tables.STAGED_CALLS)) as fresh:
+        _stage(warehouse, fresh, areas, FeedLayout())
+    sightings, snapshots = (warehouse.table(spec).read() for spec in (tables.STAGED_PLACES, tables.STAGED_POPULATION))
+    hourly = population.as_fact_rows(population.newest_snapshots(snapshots, *AREA_HOUR))
+    master, fact = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.store(tables.PLACES, places.master_from_sightings(sightings)),
+        lambda: warehouse.store(tables.POPULATION, hourly),
+    )
     return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(master, fact, radius_m)))
 
 
-def update_from_archive(
+@scratch_scope()
+def update(
     warehouse: Warehouse,
+    run_time: datetime,
+    calls: DataFrame,
+    csv_lines: DataFrame | None,
     areas: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
-    layout: population.FeedLayout = population.FeedLayout(),
+    context: Context,
+    layout: FeedLayout = FeedLayout(),
     radius_m: float = RADIUS_M,
+    key_pattern: str = SERVICE_KEY_PATTERN,
 ) -> DataFrame:
-    """Merge what the collector archived on a range of UTC dates into master and facts, and rebuild the index.
+    """Merge unseen calls and delivered lines into master and facts, and rebuild the index with its context.
 
-    Rows from other feeds and earlier dates stay. Both merges can be repeated, so ranges may overlap
-    and a stopped update is simply run again. Returns the index table as stored.
+    Rows from other feeds stay. Failed calls, unusable records and malformed lines go to their own
+    tables. Returns the index table as stored.
     """
-    archive = Archive.of(warehouse)
-
-    def merge_places() -> None:
-        payloads = archive.read_any_layout([PLACE_SEARCH, PLACE_DETAILS], start, end)
-        places.upsert_places(warehouse, places.parse_places(payloads))
-
-    def merge_population() -> None:
-        records = population.parse_records(archive.read_any_layout([AREA_POPULATION], start, end), layout)
-        with scratch_copy(population.locate(population.usable_snapshots(records, layout.zone), areas)) as snapshots:
-            population.merge_into_fact(warehouse, snapshots)
-
-    side_by_side(warehouse.spark, merge_places, merge_population)
-    return build_mart(warehouse, radius_m)
-
+    with new_calls(with_outcome(calls, key_pattern), warehouse.table(tables.MERGED_CALLS)) as fresh:
+        snapshots = _stage(warehouse, fresh, areas, layout)
+        side_by_side(
+            warehouse.spark,
+            lambda: places.rebuild_master(warehouse),
+            lambda: population.merge_into_fact(warehouse, snapshots),
+        )
+    if csv_lines is not None:
+        merge_csv_lines(warehouse, csv_lines, areas, run_time, layout.zone)
 
-def _load_places(warehouse: Warehouse, good: DataFrame, load_id: str) -> DataFrame:
-    append_raw(warehouse, good, PLACE_SEARCH, load_id)
-    staged = warehouse.table(tables.STAGED_PLACES)
-    staged.append(places.parse_places(good.where(F.col("source").isin(PLACE_SEARCH, PLACE_DETAILS))), load_id)
-    return warehouse.store(tables.PLACES, places.master_from_sightings(staged.read()))
+    master, facts = warehouse.table(tables.PLACES).read(), warehouse.table(tables.POPULATION).read()
+    scored = add_context(score(nearby_days(master, facts, radius_m)), master, facts, context)
+    return store_index(warehouse.table(tables.POPULARITY), scored, run_time)
 
 
-def _load_population(warehouse: Warehouse, good: DataFrame, areas: DataFrame, load_id: str) -> DataFrame:
-    append_raw(warehouse, good, AREA_POPULATION, load_id)
-    population.load_staging(warehouse, good.where(F.col("source") == AREA_POPULATION), areas, load_id)
-    hourly = population.newest_snapshots(warehouse.table(tables.STAGED_POPULATION).read(), *AREA_HOUR)
-    return warehouse.store(tables.POPULATION, population.as_fact_rows(hourly))
+def update_from_archive(
+    warehouse: Warehouse,
+    areas: DataFrame,
+    context: Context,
+    start: date | None = None,
+    end: date | None = None,
+    layout: FeedLayout = FeedLayout(),
+    radius_m: float = RADIUS_M,
+) -> DataFrame:
+    """Run :func:`update` on the payloads archived on a range of UTC dates, in either layout of the archive."""
+    payloads = Archive.of(warehouse).read_any_layout([PLACE_SEARCH, PLACE_DETAILS, AREA_POPULATION], start, end)
+    response_id = F.coalesce("response_id", F.xxhash64("source", "name", "collected_at"))
+    calls = payloads.withColumns({"response_id": response_id, "http_status": F.lit(200), "error": F.lit("unreadable")})
+    return update(warehouse, datetime.now(timezone.utc), calls, None, areas, context, layout, radius_m)
+
+
+def _stage(warehouse: Warehouse, routed: DataFrame, areas: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Append calls with an outcome to the raw and staging tables, and return their located snapshots."""
+
+    def good(*sources: str) -> DataFrame:
+        return routed.where((F.col("outcome") == "ok") & F.col("source").isin(*sources))
+
+    sightings = places.parse_places(good(PLACE_SEARCH, PLACE_DETAILS))
+    snapshots, *_ = side_by_side(
+        warehouse.spark,
+        lambda: population.load_staging(warehouse, good(AREA_POPULATION), areas, layout),
+        lambda: warehouse.table(tables.STAGED_PLACES).append_unseen(sightings),
+        lambda: store_calls(warehouse, routed),
+    )
+    return snapshots

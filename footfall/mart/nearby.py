@@ -9,7 +9,7 @@ from footfall.functions import geo
 from footfall.functions.measures import head_count
 from footfall.operators.day_rows import DAY, fold, per_hour, unfold
 from footfall.operators.joins import union_all
-from footfall.operators.proximity import within_radius
+from footfall.operators.proximity import series_within_radius, within_radius
 from footfall.staging.places import at_own_point
 
 RADIUS_M = 500.0
@@ -52,17 +52,18 @@ def areas_in_range(places: DataFrame, population: DataFrame, radius_m: float = R
     )
 
 
-def nearby_days(places: DataFrame, population: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+def nearby_days(places: DataFrame, population: DataFrame, radius_m: float = RADIUS_M, lazy: bool = False) -> DataFrame:
     """Day rows of ``population_nearby``: the head counts of all population rows in range of a place.
 
     An area counts in full for every place in range. Snapshots, sources and repeated rows on either
     side all add, and a row without a count adds zero. The fact table is summed per point and day
-    inside each task first, so even the busiest area enters the join with one row per day.
+    inside each task first, so even the busiest area enters the join with one row per day. A
+    ``lazy`` result, as a view needs it, runs nothing yet and depends on no scratch table.
     """
     counts = F.coalesce(head_count(), F.lit(0)).alias("people")
     located = population.select("geom.lng", "geom.lat", "base_date", "base_hour", counts)
     return (
-        within_radius(place_sites(places), fold(located, ["lng", "lat"], "people"), radius_m)
+        series_within_radius(place_sites(places), fold(located, ["lng", "lat"], "people"), radius_m, lazy)
         .groupBy(*PLACE, *DAY)
         .agg(per_hour("sum(people[{hour}] * copies)").alias("population_nearby"))
     )

@@ -13,6 +13,7 @@ from footfall.mart.nearby import PLACE, RADIUS_M, define_nearby_view, nearby_day
 from footfall.operators.day_rows import balanced_by_date, per_hour, unfold
 from footfall.operators.joins import null_safe_join
 from footfall.operators.picking import greatest_row
+from footfall.session import scratch_scope
 from footfall.sources import tables
 from footfall.sources.warehouse import Table, Warehouse
 from footfall.staging.places import backfill_geom
@@ -89,6 +90,7 @@ def store_index(
     return table.read()
 
 
+@scratch_scope()
 def build_mart(
     warehouse: Warehouse,
     radius_m: float = RADIUS_M,
@@ -102,9 +104,9 @@ def build_mart(
     """
     backfill_geom(warehouse)
     facts = warehouse.table(tables.POPULATION).read() if population is None else population
-    days = nearby_days(warehouse.table(tables.PLACES).read(), facts, radius_m)
-    define_nearby_view(days)
-    return store_index(warehouse.table(tables.POPULARITY), score(days), loaded_at)
+    places = warehouse.table(tables.PLACES).read()
+    define_nearby_view(nearby_days(places, facts, radius_m, lazy=True))
+    return store_index(warehouse.table(tables.POPULARITY), score(nearby_days(places, facts, radius_m)), loaded_at)
 
 
 def _baseline() -> Column:

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import instant
 from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days
-from footfall.mart.popularity import index_rows, score, store_index
+from footfall.mart.popularity import index_rows, score
 from footfall.operators.day_rows import DAY, balanced_by_date, fold, per_hour
 from footfall.operators.joins import union_all
+from footfall.session import scratch_scope
 from footfall.sources import tables
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Table, Warehouse
+
+_FIRST_VERSION = "first version"
+
+
+class _Progress(NamedTuple):
+    """The latest load time in the index, the number of fact rows in it, and the refresh that wrote it."""
+
+    until_micros: int = -(2**62)
+    n_rows: int = -1
+    refresh: str = ""
 
 
-def rescore(stored: DataFrame, added_days: DataFrame) -> DataFrame:
-    """Add day rows to a stored index and score it anew. The index rows are spread for a write by date.
+def rescore(*parts: DataFrame) -> DataFrame:
+    """Add up day rows of ``population_nearby`` and ``population_before``, and score them for a write by date.
 
     Nearby population is a sum, so the stored value is all the state that is needed. A row's
     ``change`` is ``inserted``, ``recounted`` if its population moved, ``rescaled`` if only its place's
     peak did, or else ``same``.
     """
-    stored_days = fold(stored, PLACE, "population_nearby").withColumn("population_before", F.col("population_nearby"))
     days = (
-        union_all([stored_days, added_days])
+        union_all(parts)
         .groupBy(*PLACE, *DAY)
         .agg(*[per_hour(f"sum({name}[{{hour}}])").alias(name) for name in ("population_nearby", "population_before")])
     )
@@ -36,6 +50,7 @@ def rescore(stored: DataFrame, added_days: DataFrame) -> DataFrame:
     return index_rows(balanced_by_date(scored, PLACE)).withColumn("change", change)
 
 
+@scratch_scope()
 def refresh_mart(
     warehouse: Warehouse, places: DataFrame, new_rows: DataFrame, load_id: str, radius_m: float = RADIUS_M
 ) -> DataFrame:
@@ -45,8 +60,53 @@ def refresh_mart(
     new one is complete. ``places`` must be the same for all loads; rebuild after the master changes.
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
-    added_days = nearby_days(places, new_rows, radius_m)
-    if not mart.is_loaded():
-        return store_index(mart, score(added_days).withColumn("change", F.lit("inserted")), load_id=load_id)
-    mart.replace(rescore(mart.read(), added_days).select(*mart.schema.names), load_id, balanced=True)
+    rows = rescore(_stored_days(mart), nearby_days(places, new_rows, radius_m))
+    mart.replace(rows.select(*mart.schema.names), load_id, balanced=True)
     return mart.read()
+
+
+def follow_facts(
+    warehouse: Warehouse, places: DataFrame, facts: DataFrame, new_from: datetime, radius_m: float = RADIUS_M
+) -> DataFrame:
+    """Bring the incremental index up to date with a growing fact table, and return it.
+
+    The first run stores the index of the rows loaded before ``new_from`` and then adds the others.
+    The table notes up to which ``loaded_at`` it has taken rows in, and later runs add only those
+    beyond it, whatever their ``new_from``. While that stays the same, ``change`` keeps comparing with
+    the same earlier version; with a new one it compares with the table as it was found.
+    """
+    mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
+    if not mart.note():
+        is_earlier = F.isnull("loaded_at") | (F.col("loaded_at") < instant(new_from))
+        _take_new_rows(mart, places, facts.where(is_earlier), _FIRST_VERSION, radius_m)
+    _take_new_rows(mart, places, facts, new_from.astimezone(timezone.utc).isoformat(), radius_m)
+    return mart.read()
+
+
+@scratch_scope()
+def _take_new_rows(mart: Table, places: DataFrame, facts: DataFrame, refresh: str, radius_m: float) -> None:
+    """Of old facts only the load times are read. Should rows have appeared among them, all are counted anew."""
+    taken = _Progress(**mart.note())
+    is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(taken.until_micros))
+    latest = F.greatest(F.unix_micros(F.max("loaded_at")), F.lit(taken.until_micros))
+    n_rows, n_new, until = facts.agg(F.count("*"), F.count_if(is_new), latest).first()
+    recount = n_rows - n_new > taken.n_rows
+    if not (n_new or recount or taken.refresh == _FIRST_VERSION):
+        return
+
+    stored = _stored_days(mart, keep_before=taken.refresh == refresh)
+    if recount:
+        rows = rescore(stored.drop("population_nearby"), nearby_days(places, facts, radius_m))
+    else:
+        rows = rescore(stored, nearby_days(places, facts.where(is_new), radius_m))
+    note = _Progress(until, n_rows if recount else taken.n_rows + n_new, refresh)._asdict()
+    mart.replace(rows.select(*mart.schema.names, "population_before"), balanced=True, note=note)
+
+
+def _stored_days(mart: Table, keep_before: bool = False) -> DataFrame:
+    """The stored index as day rows. Its present population becomes the one before, unless that is kept."""
+    rows = mart.read_with_bookkeeping()
+    present = fold(rows, PLACE, "population_nearby")
+    if keep_before:
+        return union_all([present, fold(rows, PLACE, "population_before")])
+    return present.withColumn("population_before", F.col("population_nearby"))

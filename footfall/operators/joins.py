@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bounds the broadcast list of sliced keys. Any key beyond it is joined unsliced, with the same
@@ -22,13 +22,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Slicing:
-    """How finely a salted join cuts: the ``rows`` per slice, and optionally a fixed number of ``tasks``.
+    """How finely a salted join cuts: the ``rows`` and ``pairs`` per slice, and optionally a number of ``tasks``.
 
-    Fix the tasks where little input makes much output, as Spark would merge such slices again.
+    Fix the tasks where little input makes much output, as Spark would merge such slices again. Set
+    no bound on pairs where the other side has about one row per key, which spares counting it.
     """
 
     rows: int = 2_000
     tasks: int | None = None
+    pairs: int | None = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,16 +53,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(
     crowded: DataFrame, other: DataFrame, keys: Sequence[str], slicing: Slicing = Slicing()
 ) -> DataFrame:
-    """An inner join that spreads the frequent keys of ``crowded`` over many tasks.
+    """An inner join that spreads the keys with many ``crowded`` rows or many pairs over many tasks.
 
     Adaptive execution splits a join partition by the bytes that go in. In a many-to-many join a
-    small partition can still put out most of the result, so here a frequent key is cut by its row
-    count: its ``crowded`` rows are dealt out to slices by their hash, and its ``other`` rows are
-    repeated for each slice. Rows of all other keys are not repeated. ``crowded`` should hold
-    distinct rows, as identical ones share a slice.
+    small partition can still put out most of the result, so here a key is cut by the counts of both
+    sides. Its ``crowded`` rows are dealt out to slices by their hash, its ``other`` rows to as many
+    parts as keep the pairs of a slice and a part bounded, and every slice meets every part. Rows of
+    all other keys are not repeated. Both sides are read twice and should hold distinct rows, as
+    identical ones stay together.
     """
-    slices = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / slicing.rows).alias("_slices"))
-    return _join_in_slices(crowded, other, slices, slicing.tasks)
+    sides, n_crowded, parts = crowded.select(*keys, F.lit(True).alias("_crowded")), F.count_if("_crowded"), F.lit(1)
+    if slicing.pairs:
+        sides = sides.union(other.select(*keys, F.lit(False)))
+        parts = F.ceil(F.least(n_crowded, F.lit(slicing.rows)) * F.count_if(~F.col("_crowded")) / slicing.pairs)
+    slices = F.ceil(n_crowded / slicing.rows)
+    cuts = sides.groupBy(*keys).agg(slices.alias("_slices"), F.greatest(parts, F.lit(1)).alias("_parts"))
+    frequent = _most_cut(cuts, F.col("_slices") * F.col("_parts"), keys)
+    left = _salted(crowded, frequent, keys, dealt="_slices", repeated="_parts")
+    right = _salted(other, frequent, keys, dealt="_parts", repeated="_slices")
+    salted_keys = [*keys, "_slices", "_parts"]
+    if slicing.tasks:
+        left, right = (side.repartition(slicing.tasks, *salted_keys) for side in (left, right))
+    return left.join(right, salted_keys).drop("_slices", "_parts")
 
 
 def lookup_join(
@@ -70,24 +84,24 @@ def lookup_join(
 
     The summary's column ``n_rows`` tells how many of ``rows`` have each key, so nothing is counted again.
     """
-    frequent = summary.where(F.col("n_rows") > slice_rows).groupBy(*keys)
-    slices = frequent.agg(F.ceil(F.max("n_rows") / slice_rows).alias("_slices"))
-    return _join_in_slices(rows, summary, slices, how=how)
+    large = summary.where(F.col("n_rows") > slice_rows).groupBy(*keys)
+    frequent = _most_cut(large.agg(F.ceil(F.max("n_rows") / slice_rows).alias("_slices")), F.col("_slices"), keys)
+    left, right = _salted(rows, frequent, keys, dealt="_slices"), _salted(summary, frequent, keys, repeated="_slices")
+    return left.join(right, [*keys, "_slices"], how).drop("_slices")
 
 
-def _join_in_slices(
-    crowded: DataFrame, other: DataFrame, slices: DataFrame, tasks: int | None = None, how: str = "inner"
+def _most_cut(cuts: DataFrame, pieces: Column, keys: Sequence[str]) -> DataFrame:
+    return F.broadcast(cuts.where(pieces > 1).orderBy(pieces.desc(), *keys).limit(MAX_SLICED_KEYS))
+
+
+def _salted(
+    rows: DataFrame, frequent: DataFrame, keys: Sequence[str], dealt: str | None = None, repeated: str | None = None
 ) -> DataFrame:
-    """Join on the keys of ``slices``, dealing out the ``crowded`` rows of each to that many slices."""
-    keys = slices.drop("_slices").columns
-    frequent = F.broadcast(slices.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(MAX_SLICED_KEYS))
-    count = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
-    dealt = crowded.join(frequent, keys, "left").select(
-        *crowded.columns, F.pmod(F.xxhash64(*crowded.columns), count).alias("_slice")
-    )
-    repeated = other.join(frequent, keys, "left").select(
-        *other.columns, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("_slice")
-    )
-    if tasks:
-        dealt, repeated = (side.repartition(tasks, *keys, "_slice") for side in (dealt, repeated))
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    """Add salts named like the counts in ``frequent``: one ``dealt`` out by hash, one ``repeated`` in all values."""
+
+    def values(count: str) -> Column:
+        return F.expr(f"least(coalesce({count}, 1), {MAX_SLICES})")
+
+    salts = [F.pmod(F.xxhash64(*rows.columns), values(dealt)).alias(dealt)] if dealt else []
+    salts += [F.explode(F.sequence(F.lit(0).cast("long"), values(repeated) - 1)).alias(repeated)] if repeated else []
+    return rows.join(frequent, list(keys), "left").select(*rows.columns, *salts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import geo
 from footfall.operators.joins import Slicing, salted_join
+from footfall.session import materialized
 
 _AXES = ("_x", "_y", "_z")
 _CELL = [f"_cell{axis}" for axis in _AXES]
@@ -30,7 +31,7 @@ def within_radius(
     line and the poles need no special case. A chord is never longer than its arc, hence the ball
     around a centre lies within two cubes along each axis. A centre is sent to those eight cubes
     and a point stays in its own, so no pair is found twice and ``points`` can be the large side.
-    Cubes in which centres crowd are salted.
+    Cubes with many centres or many pairs are salted.
     """
     if radius_m < 0:
         raise ValueError("The radius must not be negative.")
@@ -56,3 +57,19 @@ def within_radius(
         .drop(*_CELL, *_AXES, *[f"centre_{axis}" for axis in _AXES])
         .withColumn("distance_m", distance)
     )
+
+
+def series_within_radius(centres: DataFrame, series: DataFrame, radius_m: float, lazy: bool = False) -> DataFrame:
+    """Pair each row of ``centres`` with every row of ``series`` in range, where a point has many rows.
+
+    The geometry is worked out once for the distinct points, so it doesn't grow with their history,
+    and the rows follow by a salted equi-join. The result has the series' coordinates. The series and
+    the links are each used more than once, and so are materialized unless the result has to be ``lazy``.
+    """
+
+    def shared(rows: DataFrame, purpose: str) -> DataFrame:
+        return rows if lazy else materialized(rows, purpose)
+
+    rows = shared(series.where(geo.is_valid()), "point-series")
+    in_range = within_radius(centres, rows.select("lng", "lat").distinct(), radius_m)
+    return salted_join(shared(in_range.select(*centres.columns), "point-links"), rows, ["lng", "lat"])

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.analytics import areas, dashboard, districts, effects, grid, opening_hours
+from footfall.analytics import areas, dashboard, districts, effects, grid, opening_hours, publishing
 from footfall.mart.enrichment import add_weather
 from footfall.mart.popularity import index_rows, score
-from footfall.plans.defaults import WEEKEND_OUTINGS
+from footfall.plans.defaults import MAP_DAY, MAP_HOUR, WEEKEND_OUTINGS, inputs_and_warehouse
 from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
+from footfall.session import materialized, scratch_scope
+from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.staging.city import stage_city_context
 from footfall.staging.events import current_events
@@ -40,7 +42,7 @@ def dashboard_slice(
 
 
 def map_layer(
-    spark: SparkSession, tables_dir: str, warehouse: str | None = None, day: date = date(2025, 2, 28), hour: int = 18
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, day: date = MAP_DAY, hour: int = MAP_HOUR
 ) -> DataFrame:
     """Give each place one map marker, with its latest index at a chosen time, position and rating."""
     inputs = Inputs(spark, tables_dir)
@@ -136,3 +138,27 @@ def trade_area_profile(spark: SparkSession, tables_dir: str, kind: str = "trade"
     inputs = Inputs(spark, tables_dir)
     shapes, series = inputs.districts.where(F.col("kind") == kind), area_series(inputs.population)
     return districts.district_profiles(shapes, inputs.places, series, inputs.areas, inputs.spend)
+
+
+@scratch_scope()
+def dashboard_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    day: date = MAP_DAY,
+    hour: int = MAP_HOUR,
+    threshold: int = 10,
+) -> DataFrame:
+    """Publish the map, grid, district and demographic datasets, with very small groups blanked."""
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    index = index_of(inputs, warehouse.folder if warehouse.table(tables.POPULARITY).is_loaded() else None)
+    series = materialized(area_series(inputs.population), "area-series")
+    publishing.publish_datasets(
+        warehouse,
+        dashboard.map_markers(index, inputs.places, day, hour),
+        grid.cell_hours(series, inputs.areas),
+        districts.district_hours(series, districts.member_areas(inputs.districts, inputs.areas)),
+        areas.demographic_shares(inputs.population),
+        threshold,
+    )
+    return publishing.published_rows(warehouse)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from footfall.collection import calls, collector, details, discovery, planning,
 from footfall.collection.planning import Endpoints
 from footfall.functions.clock import instant
 from footfall.mart.nearby import RADIUS_M
-from footfall.plans.defaults import PRESENT, seeded_warehouse, warehouse_at
+from footfall.operators.joins import union_all
+from footfall.plans.defaults import PRESENT, SCHEDULED_RUNS, seeded_warehouse, warehouse_at
+from footfall.plans.views import calls_of
 from footfall.session import materialized
 from footfall.sources import tables
 from footfall.sources.archive import Archive, OwnArchive
@@ -25,6 +27,7 @@ KEY_VARIABLES = {
     calls.PLACE_SEARCH: "FOOTFALL_PLACES_KEY",
     calls.PLACE_DETAILS: "FOOTFALL_PLACES_KEY",
     calls.AREA_POPULATION: "FOOTFALL_POPULATION_KEY",
+    calls.CITY_DATA: "FOOTFALL_POPULATION_KEY",
 }
 
 
@@ -78,10 +81,8 @@ def live_api_fetch(
     max_concurrency: int = MAX_CONCURRENCY,
 ) -> DataFrame:
     """Call the live services for every target and record the calls. Without its key a target fails unsent."""
-    now = datetime.now(timezone.utc)
-    fetched = collector.fetch(collection_targets(spark, tables_dir), now, _live_transport(max_concurrency), endpoints)
-    recorded = fetched.withColumn("run_id", F.xxhash64("collected_at", "manifest_id")).drop("outcome")
-    warehouse_at(spark, output).table(tables.RECORDED_CALLS).append(recorded)
+    run = collector.Run(warehouse_at(spark, output), _clock(), _live_transport(max_concurrency), endpoints)
+    fetched = run.collect(collection_targets(spark, tables_dir))
     return fetched.select("manifest_id", "ordinal", "source", "name", "http_status", "outcome", "error")
 
 
@@ -101,6 +102,43 @@ def collection_run(
     return collector.run_collection(inputs.manifests, now or present, folder, transport, endpoints)
 
 
+def scheduled_collection(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    live: bool = False,
+    run_times: Sequence[datetime] | None = None,
+    cache_days: float = planning.PLACE_MAX_AGE.days,
+    endpoints: Endpoints = Endpoints(),
+    max_concurrency: int = MAX_CONCURRENCY,
+) -> DataFrame:
+    """Run the collectors, live or on recorded calls, skipping the place searches that the cache covers."""
+    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
+
+    def run_at(time: datetime) -> DataFrame:
+        recorded = RecordedTransport(inputs.calls.where(F.col("collected_at") <= instant(time)))
+        run = collector.Run(warehouse, time, _live_transport(max_concurrency) if live else recorded, endpoints)
+        return collector.run_with_cache(inputs.manifests, run, timedelta(days=cache_days))
+
+    return union_all([run_at(time) for time in sorted(set(run_times or ([_clock()] if live else SCHEDULED_RUNS)))])
+
+
+def city_collection(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    live: bool = False,
+    now: datetime | None = None,
+    endpoints: Endpoints = Endpoints(),
+    max_concurrency: int = MAX_CONCURRENCY,
+) -> DataFrame:
+    """Ask the combined city service about every listed area, and store its weather, events, traffic and commerce."""
+    inputs = Inputs(spark, tables_dir)
+    present, transport = _services(inputs, live, max_concurrency)
+    run = collector.Run(warehouse_at(spark, output), now or present, transport, endpoints)
+    return collector.run_city_collection(inputs.manifests, run)
+
+
 def place_details_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -118,17 +156,17 @@ def place_details_refresh(
 
 
 def response_routing(
-    spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, key_pattern: str = calls.SERVICE_KEY_PATTERN
 ) -> DataFrame:
     """Sort calls into good and failed, and keep the failures with their reason and without service keys."""
-    routed = materialized(calls.route(Inputs(spark, tables_dir).calls), "routed-calls")
-    warehouse_at(spark, output).table(tables.FAILED_CALLS).append(calls.dead_letters(routed), load_id)
+    routed = materialized(calls.route(Inputs(spark, tables_dir).calls, key_pattern), "routed-calls")
+    warehouse_at(spark, output).table(tables.FAILED_CALLS).append_unseen(calls.dead_letters(routed))
     return routed.select("response_id", "source", "name", "outcome", "error")
 
 
-def collection_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report every recorded run: successes by source, failed targets and overall status."""
-    return calls.run_reports(Inputs(spark, tables_dir).calls)
+def collection_run_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Report every recorded or logged run: successes by source, failed targets and overall status."""
+    return calls.run_reports(calls_of(Inputs(spark, tables_dir), warehouse))
 
 
 def places_raw_ingest(
@@ -184,7 +222,13 @@ def raw_retention(
 ) -> DataFrame:
     """Expire an archive's old payloads, or preview that, and report; by default in a new archive of all calls."""
     expiry = retention.preview_expiry if preview else retention.apply_expiry
-    return expiry(_archive_at(spark, tables_dir, archive), now, days)
+    report = expiry(_archive_at(spark, tables_dir, archive), now, days)
+    # In an archive of its own the job deletes what expires, so nothing is hidden or left to free.
+    return report if archive else report.drop("n_hidden", "folders_to_free")
+
+
+def _clock() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def _live_transport(max_concurrency: int) -> Transport:
@@ -195,7 +239,7 @@ def _live_transport(max_concurrency: int) -> Transport:
 def _services(inputs: Inputs, live: bool, max_concurrency: int) -> tuple[datetime, Transport]:
     """The present and the transport of a live run, or of one on the recorded calls."""
     if live:
-        return datetime.now(timezone.utc), _live_transport(max_concurrency)
+        return _clock(), _live_transport(max_concurrency)
     return PRESENT, RecordedTransport(inputs.calls)
 
 

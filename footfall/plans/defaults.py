@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,15 @@ HISTORY_START = date(2025, 2, 3)
 HISTORY_END = date(2025, 3, 2)
 FORECAST_CUTOFF = date(2025, 2, 24)
 
+# The local date and hour that the map shows.
+MAP_DAY, MAP_HOUR = date(2025, 2, 28), 18
+
+# The runs that stand for a schedule on the recorded calls: a week ago, the one before last, and the present.
+SCHEDULED_RUNS = (PRESENT - timedelta(days=7), PRESENT - timedelta(minutes=10), PRESENT)
+
+# The load id under which a warehouse table takes in its input table.
+SEED_LOAD = "seed"
+
 SERVICE_REGION = Box(south=33, north=44, west=124, east=135)
 
 # The dashboard's start page: squares, restaurants and cafes that are not quiet around the weekend.
@@ -50,5 +59,5 @@ def seeded_warehouse(inputs: Inputs, output: str | None, *specs: TableSpec) -> W
     """
     warehouse = warehouse_at(inputs.spark, output)
     for spec in specs:
-        warehouse.table(spec).append(inputs.table(spec.name), load_id="seed", balanced=True)
+        warehouse.table(spec).append(inputs.table(spec.name), SEED_LOAD, balanced=True)
     return warehouse

@@ -5,16 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.clock import instant
+from footfall.collection.calls import SERVICE_KEY_PATTERN
 from footfall.mart import adjustment, clean, enrichment, flow, nearby, popularity, refresh, surroundings
 from footfall.mart.nearby import PLACE_HOUR, RADIUS_M
-from footfall.plans.defaults import inputs_and_warehouse, seeded_warehouse, warehouse_at
-from footfall.plans.views import event_spans_of, index_of, nearby_of, scored_in_context
-from footfall.session import materialized
+from footfall.plans.defaults import SEED_LOAD, inputs_and_warehouse, seeded_warehouse, warehouse_at
+from footfall.plans.views import context_of, csv_lines_of, event_spans_of, index_of, nearby_of, scored_in_context
+from footfall.session import materialized, scratch_scope
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
+from footfall.staging.places import fill_geom
+from footfall.staging.population import FeedLayout
 
 
 def located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def radius_join(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M
 def nearby_population(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Define the view that analysts query: the population around each place, per hour."""
     inputs = Inputs(spark, tables_dir)
-    return nearby.define_nearby_view(nearby.nearby_days(inputs.places, inputs.population, radius_m))
+    return nearby.define_nearby_view(nearby.nearby_days(inputs.places, inputs.population, radius_m, lazy=True))
 
 
 def popularity_mart(
@@ -44,7 +45,7 @@ def popularity_mart(
 ) -> DataFrame:
     """The main job: score each place's hourly crowd against its own peak and replace the index table."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
-    seeded_warehouse(inputs, warehouse.folder, tables.PLACES)
+    warehouse.table(tables.PLACES).append(fill_geom(inputs.table(tables.PLACES.name)), SEED_LOAD)
     return popularity.build_mart(warehouse, radius_m, loaded_at, inputs.population)
 
 
@@ -63,18 +64,34 @@ def mart_incremental_refresh(
     new_from: datetime = datetime(2025, 2, 28, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Store the index of the earlier loads, then bring it up to date with the new and late rows."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    is_new = F.col("loaded_at") >= instant(new_from)
-    refresh.refresh_mart(warehouse, inputs.places, inputs.population.where(F.isnull("loaded_at") | ~is_new), "history")
-    return refresh.refresh_mart(warehouse, inputs.places, inputs.population.where(is_new), new_from.isoformat())
+    inputs = Inputs(spark, tables_dir)
+    return refresh.follow_facts(warehouse_at(spark, output), inputs.places, inputs.population, new_from)
+
+
+def warehouse_update(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    now: datetime | None = None,
+    csv_folder: str | None = None,
+    encoding: str | None = None,
+    layout: FeedLayout = FeedLayout(),
+    key_pattern: str = SERVICE_KEY_PATTERN,
+) -> DataFrame:
+    """The recurring job: take unseen calls and delivered files in, and rebuild the index with its context."""
+    inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
+    seeded_warehouse(inputs, warehouse.folder, tables.PLACES, tables.POPULATION)
+    lines, context = csv_lines_of(inputs, csv_folder, encoding), context_of(inputs)
+    now = now or datetime.now(timezone.utc)
+    return flow.update(warehouse, now, inputs.calls, lines, inputs.areas, context, layout, key_pattern=key_pattern)
 
 
 def raw_to_mart(
-    spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str = "recorded-calls"
+    spark: SparkSession, tables_dir: str, output: str | None = None, key_pattern: str = SERVICE_KEY_PATTERN
 ) -> DataFrame:
     """Run the whole flow: recorded calls through raw, staging, place master and hourly fact to the index."""
     inputs = Inputs(spark, tables_dir)
-    mart = flow.run_flow(warehouse_at(spark, output), inputs.calls, inputs.areas, load_id)
+    mart = flow.run_flow(warehouse_at(spark, output), inputs.calls, inputs.areas, key_pattern=key_pattern)
     measures = ("population_nearby", "popularity_index", "baseline_avg")
     return mart.select("place_id", "base_date", "base_hour", "place_name", *measures, "day_of_week")
 
@@ -128,12 +145,14 @@ def transit_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*PLACE_HOUR, "riders", "n_stations")
 
 
+@scratch_scope()
 def enriched_mart(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Replace the index table with its holiday, weather and event columns filled, ready for dashboards."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     return popularity.store_index(warehouse.table(tables.POPULARITY), scored_in_context(inputs))
 
 
+@scratch_scope()
 def adjustment_factors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Estimate how day type, weather, events, ridership, nearby places, rating and reviews shift the index."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.ml import anomalies, backtest, clusters, levels, next_hour, week_ahead
 from footfall.plans.defaults import FORECAST_CUTOFF, HISTORY_END, inputs_and_warehouse
 from footfall.plans.views import index_of, nearby_of
+from footfall.session import scratch_scope
 from footfall.sources.inputs import Inputs
 from footfall.staging.hourly import area_series
 
 
+@scratch_scope()
 def congestion_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def congestion_forecast(
     return week_ahead.forecast_week(warehouse, nearby_of(inputs), cutoff)
 
 
+@scratch_scope()
 def crowd_outlook(
     spark: SparkSession,
     tables_dir: str,
@@ -33,6 +36,7 @@ def crowd_outlook(
     return week_ahead.outlook(warehouse, nearby_of(inputs), start, n_days)
 
 
+@scratch_scope()
 def next_hour_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
@@ -41,6 +45,7 @@ def next_hour_forecast(
     return next_hour.forecast_next_hour(warehouse, area_series(inputs.population), inputs.holidays, cutoff)
 
 
+@scratch_scope()
 def congestion_level_forecast(
     spark: SparkSession, tables_dir: str, output: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:

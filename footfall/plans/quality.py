@@ -1,4 +1,4 @@
-"""Plans that monitor the collectors and check the data."""
+"""Plans that monitor the collectors and check the data. Given a ``warehouse`` folder, monitors read its call log."""
 
 from __future__ import annotations
 
@@ -8,31 +8,34 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.defaults import HISTORY_END, HISTORY_START, PRESENT, SERVICE_REGION, warehouse_at
+from footfall.plans.views import calls_of
 from footfall.quality import calls, places, population
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.staging.hourly import TRUSTED_SOURCES, area_series
 
 
-def api_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_failure_rate(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Monitor the share of failed calls per source and hour, by kind of failure."""
-    return calls.failure_rates(Inputs(spark, tables_dir).calls)
+    return calls.failure_rates(calls_of(Inputs(spark, tables_dir), warehouse))
 
 
-def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collection_gaps(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Find stretches in which a collector got nothing for an area that it should poll every ten minutes."""
-    return calls.polling_gaps(Inputs(spark, tables_dir).calls)
+    return calls.polling_gaps(calls_of(Inputs(spark, tables_dir), warehouse))
 
 
-def collection_freshness(spark: SparkSession, tables_dir: str, now: datetime = PRESENT) -> DataFrame:
+def collection_freshness(
+    spark: SparkSession, tables_dir: str, now: datetime = PRESENT, warehouse: str | None = None
+) -> DataFrame:
     """Show how long ago each collector last succeeded for each of its targets."""
     inputs = Inputs(spark, tables_dir)
-    return calls.target_freshness(inputs.manifests, inputs.calls, now)
+    return calls.target_freshness(inputs.manifests, calls_of(inputs, warehouse), now)
 
 
-def place_call_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def place_call_usage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Count each day's paid place calls, and those that the one-week cache would have saved."""
-    return calls.paid_call_usage(Inputs(spark, tables_dir).calls)
+    return calls.paid_call_usage(calls_of(Inputs(spark, tables_dir), warehouse))
 
 
 def coordinate_check(spark: SparkSession, tables_dir: str, box: places.Box | None = SERVICE_REGION) -> DataFrame:

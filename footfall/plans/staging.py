@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import union_all
 from footfall.plans.defaults import warehouse_at
+from footfall.plans.views import csv_lines_of
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.staging import city, hourly, places, population, public_feed
@@ -49,8 +50,7 @@ def population_csv_ingest(
 ) -> DataFrame:
     """Load the public feed's CSV lines, from their table or a folder of files, and quarantine bad ones."""
     inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    lines = public_feed.read_csv_lines(spark, csv_folder, encoding) if csv_folder else inputs.csv_lines
-    public_feed.load_csv_lines(warehouse, lines, load_id)
+    public_feed.load_csv_lines(warehouse, csv_lines_of(inputs, csv_folder, encoding), load_id)
     loaded = warehouse.table(tables.PUBLIC_POPULATION).read().withColumn("status", F.lit("ok"))
     quarantined = warehouse.table(tables.REJECTED_LINES).read()
     return union_all([loaded, quarantined]).select("file_name", "status", *public_feed.CSV_FIELDS)

@@ -6,25 +6,49 @@ stops, which suits a scheduler. Without one it backfills from the stored input t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.collection.calls import SERVICE_KEY_PATTERN
 from footfall.plans.defaults import inputs_and_warehouse
 from footfall.sources import tables
+from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming import calls, population
-from footfall.streaming.landing import StreamJob, backfill, catch_up, read_landing
+from footfall.streaming.landing import MAX_BATCH_BYTES, StreamJob, backfill, catch_up, read_landing
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The folder in which a stream's files arrive, if any, and how many bytes of them one batch takes at most."""
+
+    landing: str | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
+
+    def run(self, name: str, job: StreamJob, inputs: Inputs, table: str, columns: Sequence[str] = ("*",)) -> None:
+        """Let the job of that name catch up with the landing folder, or with some columns of an input table."""
+        if self.landing:
+            catch_up(job(read_landing(inputs.spark, self.landing, table, self.max_batch_bytes)))
+        else:
+            scan, folder = inputs.table(table).select(*columns), f"{inputs.warehouse.folder}/backfill/{name}"
+            backfill(scan, inputs.path(table), folder, table, job, self.max_batch_bytes)
 
 
 def stream_ingest(
-    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    feed: Feed = Feed(),
+    key_pattern: str = SERVICE_KEY_PATTERN,
 ) -> DataFrame:
     """Clean, validate and store population calls as they arrive, each exactly once."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
-    job = partial(calls.ingest, warehouse=warehouse, areas=inputs.areas)
-    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/ingest")
+    job = partial(calls.ingest, warehouse=warehouse, areas=inputs.areas, key_pattern=key_pattern)
+    feed.run("ingest", job, inputs, "api_responses")
     staged = warehouse.table(tables.STAGED_POPULATION).read()
     return staged.drop("source", "congestion_message", *SEX_COUNTS, *AGE_COUNTS)
 
@@ -33,13 +57,13 @@ def stream_population_hourly(
     spark: SparkSession,
     tables_dir: str,
     output: str | None = None,
-    landing: str | None = None,
+    feed: Feed = Feed(),
     settle_late: bool = False,
 ) -> DataFrame:
     """Keep the hourly population table current from a stream of snapshots, with a rule for late ones."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     job = partial(population.keep_hourly_current, warehouse=warehouse)
-    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/hourly-population")
+    feed.run("hourly-population", job, inputs, "api_responses")
     if settle_late:
         population.settle_late(warehouse)
     shown = ("base_time", "response_id", "congestion_level", "population_total", "max_population")
@@ -47,39 +71,31 @@ def stream_population_hourly(
 
 
 def stream_nearby_population(
-    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each place's hourly nearby population current while population rows stream in."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     job = partial(population.keep_nearby_current, warehouse=warehouse, places=inputs.places)
-    stored = inputs.table("fact_population_hourly").select(*population.NEARBY_COLUMNS)
-    _feed(job, "fact_population_hourly", landing, stored, f"{warehouse.folder}/backfill/nearby-population")
+    feed.run("nearby-population", job, inputs, "fact_population_hourly", population.NEARBY_COLUMNS)
     return warehouse.table(tables.LIVE_NEARBY).read()
 
 
 def stream_live_index(
-    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep a live map: each place's current crowd from streaming calls, against its historical peak."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     links = population.live_map_links(inputs.places, inputs.population, inputs.areas)
     job = partial(population.keep_map_current, warehouse=warehouse, links=links)
-    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/live-map")
+    feed.run("live-map", job, inputs, "api_responses")
     return warehouse.table(tables.LIVE_MAP).read()
 
 
 def stream_failure_alerts(
-    spark: SparkSession, tables_dir: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession, tables_dir: str, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Watch the call stream for ten-minute windows in which a service fails unusually often."""
     inputs, warehouse = inputs_and_warehouse(spark, tables_dir, output)
     job = partial(calls.watch_failures, warehouse=warehouse)
-    _feed(job, "api_responses", landing, inputs.calls, f"{warehouse.folder}/backfill/failure-alerts")
+    feed.run("failure-alerts", job, inputs, "api_responses")
     return warehouse.table(tables.FAILURE_ALERTS).read()
-
-
-def _feed(job: StreamJob, table: str, landing: str | None, stored: DataFrame, backfill_folder: str) -> None:
-    if landing:
-        catch_up(job(read_landing(stored.sparkSession, landing, table)))
-    else:
-        backfill(stored, backfill_folder, table, job)

@@ -1,16 +1,18 @@
-"""Lazy views of the input tables that several plans start from."""
+"""Views of the input tables that several plans start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.mart.enrichment import add_context
+from footfall.mart.enrichment import Context, add_context
 from footfall.mart.nearby import nearby_days
 from footfall.mart.popularity import index_rows, score
+from footfall.session import stored_step
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.sources.warehouse import Warehouse
 from footfall.staging.events import current_events, event_spans
+from footfall.staging.public_feed import read_csv_lines
 
 
 def nearby_of(inputs: Inputs) -> DataFrame:
@@ -22,7 +24,23 @@ def index_of(inputs: Inputs, warehouse: str | None = None) -> DataFrame:
     """The rows of the crowding index: the table stored in a warehouse folder, or else worked out anew."""
     if warehouse:
         return Warehouse(inputs.spark, warehouse).read(tables.POPULARITY.name)
-    return index_rows(score(nearby_of(inputs)))
+    # Scoring reads the day rows twice, and a filter on the result would keep Spark from sharing that work.
+    return index_rows(score(stored_step(nearby_days)(inputs.places, inputs.population)))
+
+
+def calls_of(inputs: Inputs, warehouse: str | None = None) -> DataFrame:
+    """The calls that the collectors have logged in a warehouse folder, or else the recorded ones."""
+    return Warehouse(inputs.spark, warehouse).table(tables.RECORDED_CALLS).read() if warehouse else inputs.calls
+
+
+def csv_lines_of(inputs: Inputs, folder: str | None, encoding: str | None) -> DataFrame:
+    """The public feed's lines from a folder of delivered files, or else from their input table."""
+    return read_csv_lines(inputs.spark, folder, encoding) if folder else inputs.csv_lines
+
+
+def context_of(inputs: Inputs) -> Context:
+    """The holidays, weather readings and event listings."""
+    return Context(inputs.holidays, inputs.weather, inputs.listings)
 
 
 def event_spans_of(inputs: Inputs) -> DataFrame:
@@ -32,4 +50,4 @@ def event_spans_of(inputs: Inputs) -> DataFrame:
 
 def scored_in_context(inputs: Inputs) -> DataFrame:
     """Scored day rows with calendar, weather and events."""
-    return add_context(score(nearby_of(inputs)), inputs.places, inputs.holidays, inputs.weather, event_spans_of(inputs))
+    return add_context(score(nearby_of(inputs)), inputs.places, inputs.population, context_of(inputs))

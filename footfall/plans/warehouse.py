@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import instant
-from footfall.plans.defaults import seeded_warehouse, warehouse_at
+from footfall.plans.defaults import PRESENT, seeded_warehouse, warehouse_at
+from footfall.plans.views import csv_lines_of
 from footfall.quality.warehouse import daily_volumes, inventory
-from footfall.session import side_by_side
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
-from footfall.staging import events, places, population
+from footfall.staging import events, places, population, public_feed
 
 
 def warehouse_setup(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -47,25 +47,36 @@ def dim_place_upsert(spark: SparkSession, tables_dir: str, output: str | None =
     """Merge the collected search and details payloads into the place master, one row per place."""
     inputs = Inputs(spark, tables_dir)
     warehouse = seeded_warehouse(inputs, output, tables.PLACES)
-    staged = warehouse.store(tables.STAGED_PLACES, places.stage_places(inputs.calls))
-    master = places.upsert_places(warehouse, staged)
+    staged = warehouse.table(tables.STAGED_PLACES)
+    staged.append_unseen(places.stage_places(inputs.calls))
+    master = places.upsert_places(warehouse, staged.read())
     return master.drop("place_resource_name", "geom", "regular_opening_hours", "source")
 
 
-def population_fact_merge(
-    spark: SparkSession, tables_dir: str, output: str | None = None, load_id: str = "recorded-calls"
-) -> DataFrame:
-    """Turn the collected population payloads into hourly rows and upsert them into the fact table."""
-    inputs, warehouse = Inputs(spark, tables_dir), warehouse_at(spark, output)
-    side_by_side(
-        spark,
-        lambda: seeded_warehouse(inputs, warehouse.folder, tables.POPULATION),
-        lambda: population.load_staging(warehouse, population.population_answers(inputs.calls), inputs.areas, load_id),
-    )
-    population.merge_into_fact(warehouse, warehouse.table(tables.STAGED_POPULATION).read())
+def population_fact_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the population payloads that were not merged before into hourly rows and upsert them into the facts."""
+    inputs = Inputs(spark, tables_dir)
+    warehouse = seeded_warehouse(inputs, output, tables.POPULATION)
+    population.merge_new_calls(warehouse, inputs.calls, inputs.areas)
     return warehouse.table(tables.POPULATION).read().select(*population.FACT_KEY, *population.LOAD_ORDER)
 
 
+def public_feed_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    encoding: str | None = None,
+    now: datetime = PRESENT,
+) -> DataFrame:
+    """Carry the public feed's CSV lines, from their table or a folder, into the facts; a corrected file wins."""
+    inputs = Inputs(spark, tables_dir)
+    warehouse = seeded_warehouse(inputs, output, tables.POPULATION)
+    public_feed.merge_csv_lines(warehouse, csv_lines_of(inputs, csv_folder, encoding), inputs.areas, now)
+    shown = ("area_name", *population.LOAD_ORDER, "male_count", "female_count", "geom.lng", "geom.lat")
+    return warehouse.table(tables.POPULATION).read().select(*population.FACT_KEY, *shown)
+
+
 def dim_event_upsert(
     spark: SparkSession,
     tables_dir: str,

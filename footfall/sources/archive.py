@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timezone
-from urllib.parse import urlsplit
+from fnmatch import fnmatchcase
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ _SHARED_FILES = "part-*c[0-9][0-9][0-9].json*"
 _SINGLE_FILES = "*-????????T??????Z.json"
 _OBJECT_PATH = r"/source=([^/]*)/date=[^/]*/hour=[^/]*/([^/]*)-(\d{8}T\d{6}Z)\.json\z"
 _HIDDEN_FILE = r"/[_.][^/]*\z"
+_HIDDEN_SINGLE_FILES = f"[_.]{_SINGLE_FILES}"
 
 # Hadoop's schemes of object stores, with Arrow's. There the bucket is the start of a file's path.
 _ARROW_SCHEMES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
@@ -63,22 +65,16 @@ class Archive:
         return Archive(warehouse.spark, f"{warehouse.folder}/archive")
 
     def append(self, calls: DataFrame) -> None:
-        """Add one payload per row of ``calls``. Nothing already archived is touched."""
-        collected_at = F.col("collected_at")
-        records = calls.select(
-            "response_id",
-            "manifest_id",
-            "name",
-            "collected_at",
-            object_key(F.col("source"), F.col("name"), collected_at).alias("object_key"),
-            "body",
-            "source",
-            utc_date(collected_at).alias("date"),
-            F.substring(utc_text(collected_at), 12, 2).alias("hour"),
-        )
-        folders = ("source", "date", "hour")
-        writer = records.hint("rebalance", *folders).write.partitionBy(*folders).options(**_JSON_OPTIONS)
-        writer.mode("append").json(self.folder.path)
+        """Add one payload per row of ``calls`` whose ``response_id`` is not archived yet. Nothing else is touched.
+
+        A call that comes again has the same source and time, so only the hours of the load are searched.
+        """
+        if self.folder.names():
+            folder = F.format_string("source=%s/date=%s/hour=%s", "source", F.col("date").cast("string"), "hour")
+            hours = [hour for (hour,) in _records(calls).select(folder).distinct().collect()]
+            archived = self._read_records(list(filter(self.folder.exists, hours)))
+            calls = calls.join(archived.select("response_id"), "response_id", "left_anti")
+        self._write(calls)
 
     def read(self, sources: Sequence[str] = (), start: date | None = None, end: date | None = None) -> DataFrame:
         """The payloads of some or all sources and UTC dates. Only their folders are listed.
@@ -114,11 +110,24 @@ class Archive:
         names = self.folder.names(_HORIZONS)
         return datetime.strptime(names[-1], _HORIZON_FORMAT).replace(tzinfo=timezone.utc) if names else None
 
+    def read_hidden(self) -> DataFrame:
+        """The expired payloads whose files are still there."""
+        horizon = self.horizon()
+        if horizon is None:
+            return self._read_records([])
+        earlier, straddling = self._hour_folders_until(horizon)
+        return self._read_records(earlier + straddling).where(F.col("collected_at") <= instant(horizon))
+
     def expired_folders(self) -> list[str]:
         """The hour folders that hold only expired payloads, relative to the archive."""
         horizon = self.horizon()
         return self._hour_folders_until(horizon)[0] if horizon else []
 
+    def _write(self, calls: DataFrame) -> None:
+        folders = ("source", "date", "hour")
+        writer = _records(calls).hint("rebalance", *folders).write.partitionBy(*folders).options(**_JSON_OPTIONS)
+        writer.mode("append").json(self.folder.path)
+
     def _read_records(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{_RECORD_COLUMNS}, {_FOLDER_COLUMNS}")
         if not folders:
@@ -130,9 +139,7 @@ class Archive:
         reader = self.spark.read.schema(f"value string, {_FOLDER_COLUMNS}").option("basePath", self.folder.path)
         files = reader.text(self._paths(days), wholetext=True, pathGlobFilter=_SINGLE_FILES)
         files = files.select(unquote_path(F.col("_metadata.file_path")).alias("path"), "value")
-        hidden = [path for day in days for path in self.folder.matching(f"{day}/hour=*/[_.]{_SINGLE_FILES}")]
-        if hidden:
-            files = files.where(~F.col("path").rlike(_HIDDEN_FILE)).union(_read_hidden_files(self.spark, hidden))
+        files = files.where(~F.col("path").rlike(_HIDDEN_FILE)).union(_read_hidden_files(self.spark, self.folder, days))
         source, name, stamp = (F.regexp_extract("path", _OBJECT_PATH, group) for group in (1, 2, 3))
         collected_at = F.to_timestamp_ltz(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
         return files.select(source, name, collected_at, "value").toDF("source", "name", "collected_at", "body")
@@ -176,25 +183,49 @@ class OwnArchive(Archive):
         for folder in straddling:
             payloads, files = self._read_records([folder]), self.folder.names(folder)
             if not payloads.where(is_expired).isEmpty():
-                self.append(payloads.where(~is_expired))
+                self._write(payloads.where(~is_expired))
                 for file in files:
                     self.folder.remove(f"{folder}/{file}")
 
 
-def _read_hidden_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _records(calls: DataFrame) -> DataFrame:
+    collected_at = F.col("collected_at")
+    return calls.select(
+        "response_id",
+        "manifest_id",
+        "name",
+        "collected_at",
+        object_key(F.col("source"), F.col("name"), collected_at).alias("object_key"),
+        "body",
+        "source",
+        utc_date(collected_at).alias("date"),
+        F.substring(utc_text(collected_at), 12, 2).alias("hour"),
+    )
+
+
+def _read_hidden_files(spark: SparkSession, root: Folder, days: list[str]) -> DataFrame:
     """The ``path`` and ``value`` of files that Spark's readers skip for their leading underscore or dot.
 
-    A target whose name starts with a space or slash gets such a key. The executors open them through Arrow.
+    A target whose name starts with a space or slash gets such a key. The executors list the day
+    folders and open these files through Arrow. A storage that Arrow can't reach must not hold any.
     """
+    scheme, host, base, *_ = urlsplit(root.uri())
+    storage_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+    prefix = (host if scheme in _ARROW_SCHEMES else "") + unquote(base)
+    schema = StructType.fromDDL("path string, value string")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, _ = FileSystem.from_uri(storage_uri)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with storage.open_input_stream(bucket + path.removeprefix(prefix)) as file:
-                yield pa.record_batch({"path": [path], "value": [file.read().decode(errors="replace")]})
-
-    scheme, host, *_ = urlsplit(paths[0])
-    prefix = f"{scheme}://{host}" if host else f"{scheme}:"
-    storage_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
-    bucket = host if scheme in _ARROW_SCHEMES else ""
-    return spark.createDataFrame(pa.table({"path": paths})).mapInArrow(read, "path string, value string")
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for entry in storage.get_file_info(FileSelector(f"{prefix}/{days[number]}", recursive=True)):
+                if fnmatchcase(entry.base_name, _HIDDEN_SINGLE_FILES):
+                    with storage.open_input_stream(entry.path) as file:
+                        yield pa.record_batch({"path": [entry.path], "value": [file.read().decode(errors="replace")]})
+
+    try:
+        FileSystem.from_uri(storage_uri)
+    except (OSError, pa.ArrowException):
+        if any(root.matching(f"{day}/hour=*/{_HIDDEN_SINGLE_FILES}") for day in days):
+            raise
+        return no_rows(spark, schema)
+    return spark.range(len(days)).mapInArrow(read, schema)

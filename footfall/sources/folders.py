@@ -27,6 +27,10 @@ class Folder:
     def _at(self, relative: str):
         return self._path_class(f"{self.path}/{relative}")
 
+    def uri(self) -> str:
+        """The folder's full, percent-encoded URI."""
+        return self._file_system.makeQualified(self._path_class(self.path)).toUri().toString()
+
     def make(self, relative: str = "") -> None:
         """Create a subfolder, or this folder, if it is missing."""
         self._file_system.mkdirs(self._at(relative))

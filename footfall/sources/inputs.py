@@ -16,16 +16,20 @@ class Inputs:
     """Lazy scans of ``<folder>/<table>.parquet``, each a file or a folder of files.
 
     Given a ``warehouse``, its place master and population facts are read instead once it has them,
-    since merges keep those current.
+    since merges keep those current, and its call log is read along with the recorded calls.
     """
 
     spark: SparkSession
     folder: str
     warehouse: Warehouse | None = None
 
+    def path(self, name: str) -> str:
+        """Where one input table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """Scan one input table under its declared schema."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     @property
     def manifests(self) -> DataFrame:
@@ -35,7 +39,8 @@ class Inputs:
     @property
     def calls(self) -> DataFrame:
         """Recorded service calls; a redelivery repeats the whole row."""
-        return self.table("api_responses")
+        recorded = self.table(tables.RECORDED_CALLS.name)
+        return recorded.unionByName(self.warehouse.table(tables.RECORDED_CALLS).read()) if self.warehouse else recorded
 
     @property
     def places(self) -> DataFrame:

@@ -19,7 +19,9 @@ class TableSpec:
     """A table's definition.
 
     ``partition_by`` names a date or a short label, or a timestamp whose UTC date is then used.
-    Rows are sorted by ``cluster_by`` within each file, so that filters on it skip most pages.
+    An ``hourly`` table divides each date further by ``base_hour``. Rows are sorted by ``cluster_by``
+    within each file, so that filters on it skip most pages. The ``bookkeeping`` columns are stored
+    where a load brings them, and read only on request.
     """
 
     layer: str
@@ -27,6 +29,8 @@ class TableSpec:
     columns: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    bookkeeping: str | None = None
+    hourly: bool = False
 
 
 PLACES_RAW = TableSpec(
@@ -35,6 +39,7 @@ PLACES_RAW = TableSpec(
     "collected_at timestamp, query string, place_id string, raw_json string, source string",
     partition_by="collected_at",
     cluster_by=("place_id", "source"),
+    bookkeeping="response_id bigint",
 )
 POPULATION_RAW = TableSpec(
     "raw",
@@ -42,6 +47,7 @@ POPULATION_RAW = TableSpec(
     "collected_at timestamp, area_name string, raw_json string, source string",
     partition_by="collected_at",
     cluster_by=("area_name", "source"),
+    bookkeeping="response_id bigint",
 )
 RECORDED_CALLS = TableSpec(
     "raw", "api_responses", INPUT_SCHEMAS["api_responses"], partition_by="collected_at", cluster_by=("source", "name")
@@ -84,6 +90,9 @@ PUBLIC_POPULATION = TableSpec(
     partition_by="base_date",
     cluster_by=("area_id", "base_hour"),
 )
+PUBLIC_HOURS = replace(
+    PUBLIC_POPULATION, name="public_population_hours", columns=f"{PUBLIC_POPULATION.columns}, loaded_at timestamp"
+)
 REJECTED_LINES = TableSpec("stg", "rejected_csv_lines", "file_name string, line_text string, status string")
 CITY_CONTEXT = TableSpec(
     "stg",
@@ -98,8 +107,9 @@ UNUSABLE_PLACES = TableSpec("stg", "unusable_places", REJECTED_PLACES.columns)
 UNUSABLE_POPULATION = TableSpec(
     "stg", "unusable_population", f"{INPUT_SCHEMAS['fact_population_hourly']}, reason string"
 )
+ORIGINAL_PLACES = TableSpec("stg", "original_places", INPUT_SCHEMAS["dim_place"], cluster_by=("place_id",))
 
-PLACES = TableSpec("mart", "dim_place", INPUT_SCHEMAS["dim_place"], cluster_by=("place_id",))
+PLACES = replace(ORIGINAL_PLACES, layer="mart", name="dim_place", bookkeeping="filled boolean")
 EVENTS = TableSpec(
     "mart",
     "dim_event",
@@ -121,6 +131,35 @@ PUBLISHED_POPULATION = TableSpec(
     female_count bigint, age_10 bigint, age_20 bigint, age_30 bigint, age_40 bigint, age_50 bigint,
     age_60_plus bigint, n_suppressed int, suppressed boolean""",
 )
+PUBLISHED_MAP = TableSpec(
+    "mart",
+    "published_map_layer",
+    """place_id string, place_name string, base_date date, base_hour bigint, population_nearby bigint,
+    popularity_index double, lng double, lat double, rating double, suppressed boolean""",
+    cluster_by=("place_id",),
+)
+PUBLISHED_GRID = TableSpec(
+    "mart",
+    "published_grid_population",
+    """cell_x bigint, cell_y bigint, base_date date, base_hour bigint, population bigint, n_areas bigint,
+    suppressed boolean""",
+    partition_by="base_date",
+    cluster_by=("base_hour", "cell_x", "cell_y"),
+)
+PUBLISHED_DISTRICTS = TableSpec(
+    "mart",
+    "published_district_population",
+    """district_id bigint, base_date date, base_hour bigint, kind string, population bigint, n_areas bigint,
+    suppressed boolean""",
+    partition_by="base_date",
+    cluster_by=("district_id", "base_hour"),
+)
+PUBLISHED_DEMOGRAPHICS = TableSpec(
+    "mart",
+    "published_demographic_mix",
+    "area_id string, base_hour bigint, dimension string, band string, people bigint, share double, suppressed boolean",
+    cluster_by=("area_id", "base_hour"),
+)
 POPULARITY = TableSpec(
     "mart",
     "fact_place_popularity_hourly",
@@ -145,6 +184,7 @@ INCREMENTAL_POPULARITY = TableSpec(
     popularity_index double, baseline_avg double, change string""",
     partition_by="base_date",
     cluster_by=("place_id", "base_hour"),
+    bookkeeping="population_before bigint",
 )
 MULTIPLIERS = TableSpec(
     "mart", "index_multipliers", "factor string, level string, n_rows bigint, mean_index double, multiplier double"
@@ -154,21 +194,28 @@ INGESTED_CALLS = TableSpec(
     "raw", "ingested_calls", "response_id bigint, collected_at timestamp", "collected_at", ("response_id",)
 )
 WATCHED_CALLS = replace(INGESTED_CALLS, layer="stg", name="watched_calls")
+STAGED_CALLS = replace(INGESTED_CALLS, layer="stg", name="staged_calls")
+MERGED_CALLS = replace(INGESTED_CALLS, layer="stg", name="merged_calls")
+MERGED_POPULATION_CALLS = replace(INGESTED_CALLS, layer="stg", name="merged_population_calls")
 LATE_SNAPSHOTS = TableSpec("stg", "late_snapshots", _SNAPSHOT_COLUMNS, "collected_at", ("response_id",))
-LIVE_HOURLY = TableSpec("mart", "live_population_hourly", _SNAPSHOT_COLUMNS, "base_date", ("area_id", "base_hour"))
+LIVE_HOURLY = TableSpec("mart", "live_population_hourly", _SNAPSHOT_COLUMNS, "base_date", ("area_id",), hourly=True)
 LIVE_NEARBY = TableSpec(
     "mart",
     "live_place_population",
     "place_id string, place_name string, base_date date, base_hour bigint, population_500m bigint",
     partition_by="base_date",
-    cluster_by=("place_id", "base_hour"),
+    cluster_by=("place_id",),
+    hourly=True,
 )
+LIVE_AREAS = TableSpec("stg", "live_areas", "area_id string, base_time timestamp, population bigint")
 LIVE_MAP = TableSpec(
     "mart",
     "live_map",
     """place_id string, n_areas bigint, current_population bigint, oldest_time timestamp,
     peak_population bigint, live_index double""",
+    partition_by="sheet",
     cluster_by=("place_id",),
+    bookkeeping="sheet int",
 )
 FAILURE_ALERTS = TableSpec(
     "mart",

@@ -7,20 +7,25 @@ A transport is any callable that returns the requests, each exactly once, with t
 from __future__ import annotations
 
 import sys
+import threading
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.text import REDACTED
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.picking import greatest_row
+from footfall.session import materialized
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -34,17 +39,27 @@ FIELD_MASK_HEADER = "X-Goog-FieldMask"
 TIMEOUT_SECONDS = 30
 MAX_CONCURRENCY = 8
 
+NOT_REPEATED = "not sent, as a failed attempt of the same task may have made the call"
+
+_CHUNK_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers each request with the latest recorded call for that target, by its collector if it names one."""
+    """Answers each request with the latest recorded call for that target, by its collector if it names one.
+
+    The calls are chosen by their ids and times alone, so only the bodies of the answers are moved.
+    """
 
     calls: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         target = [name for name in ("manifest_id", "source", "name") if name in requests.columns]
-        latest = greatest_row(self.calls, target, ["collected_at", "response_id", "http_status", "body", "error"])
-        answered = requests.join(latest.withColumnRenamed("body", "answer"), target, "left")
+        latest = greatest_row(self.calls, target, ["collected_at", "response_id"]).drop("collected_at")
+        chosen = materialized(requests.join(latest, target, "left"), "chosen-answers")
+        answers = self.calls.join(broadcast_if_small(chosen.select("response_id")), "response_id", "left_semi")
+        answers = answers.select("response_id", "http_status", F.col("body").alias("answer"), "error").distinct()
+        answered = chosen.join(answers, "response_id", "left")
         error = F.when(F.col("response_id").isNull(), "no recorded answer").otherwise(F.col("error"))
         return answered.select(*requests.columns, "http_status", "answer", error.alias("error"))
 
@@ -55,8 +70,9 @@ class HttpTransport:
 
     ``keys`` maps a source to its service key. At most ``max_concurrency`` calls are under way,
     because that many tasks each call one request after the other. A failure becomes a row, and
-    no key appears in the result. Store the result before using it twice: Spark repeats the calls
-    for every action, as it does for the task of a lost executor.
+    no key appears in the result. ``timeout_seconds`` limits a call as a whole, however slowly its
+    answer trickles in. If Spark has to repeat a task, its targets fail unsent, so that no call is
+    paid for twice. Store the result before using it twice, as every action makes the calls anew.
     """
 
     keys: Mapping[str, str] = field(repr=False)
@@ -69,9 +85,9 @@ class HttpTransport:
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
         answers = StructType.fromDDL("http_status int, answer string, error string")
         caller = _Caller(dict(self.keys), self.timeout_seconds, self.open_url)
-        return requests.repartition(self.max_concurrency).mapInArrow(
-            caller.answer_batches, StructType([*requests.schema, *answers])
-        )
+        # Sorting reads all of a task's input first, so a lost shuffle file cannot end it between two calls.
+        dealt = requests.repartition(self.max_concurrency).sortWithinPartitions("source", "name")
+        return dealt.mapInArrow(caller.answer_batches, StructType([*requests.schema, *answers]))
 
 
 class _Caller:
@@ -84,8 +100,9 @@ class _Caller:
 
     def answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (("http_status", pa.int32()), ("answer", pa.string()), ("error", pa.string()))
+        is_repeat = TaskContext.get().attemptNumber() > 0
         for batch in batches:
-            answers = [self.answer(request) for request in batch.to_pylist()]
+            answers = [(None, None, NOT_REPEATED) if is_repeat else self.answer(row) for row in batch.to_pylist()]
             for index, (name, kind) in enumerate(columns):
                 batch = batch.append_column(name, pa.array([answer[index] for answer in answers], kind))
             yield batch
@@ -99,12 +116,29 @@ class _Caller:
             return text.replace(key, REDACTED).replace(quote(key, safe=""), REDACTED)
 
         try:
-            status, body = self.send(request, key)
+            status, body = self.send_in_time(request, key)
         except Exception as failure:
             return None, None, scrubbed(f"{type(failure).__name__}: {failure}")
         return status, scrubbed(body), f"status {status} from {request['url']}" if status >= 400 else None
 
-    def send(self, request: dict, key: str) -> tuple[int, str]:
+    def send_in_time(self, request: dict, key: str) -> tuple[int, str]:
+        """A socket's timeout starts anew with every packet, so the call runs in a thread that can be left behind."""
+        deadline, answer = time.monotonic() + self.timeout_seconds, Future()
+
+        def call() -> None:
+            try:
+                answer.set_result(self.send(request, key, deadline))
+            except Exception as failure:
+                answer.set_exception(failure)
+
+        thread = threading.Thread(target=call, daemon=True)
+        thread.start()
+        thread.join(self.timeout_seconds)
+        if time.monotonic() >= deadline:
+            raise TimeoutError(f"no complete answer within {self.timeout_seconds} s")
+        return answer.result()
+
+    def send(self, request: dict, key: str, deadline: float) -> tuple[int, str]:
         url = request["url"].replace(KEY_PLACEHOLDER, quote(key, safe=""))
         outgoing = urllib.request.Request(url, method=request["method"])
         if KEY_PLACEHOLDER not in request["url"]:
@@ -119,4 +153,7 @@ class _Caller:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode(errors="replace")
+            body = bytearray()
+            while time.monotonic() < deadline and (chunk := response.read1(_CHUNK_BYTES)):
+                body += chunk
+            return response.status, body.decode(errors="replace")

@@ -52,11 +52,12 @@ LoadId = str | Batch
 
 @dataclass
 class _Version:
-    """A table's content: the current partitions of each load folder, and the load ids taken in."""
+    """A table's content: the current partitions of each load folder, the load ids taken in, and a job's note."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
     taken: dict[str, int] = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
 
 
 def _latest_record(folder: Folder) -> dict | None:
@@ -82,8 +83,9 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self.folder = Folder(spark, f"{warehouse_folder}/{spec.layer}/{spec.name}")
-        self._by_utc_date = bool(spec.partition_by) and self.schema[spec.partition_by].dataType == TimestampType()
-        self._partition_name = "utc_date" if self._by_utc_date else spec.partition_by
+        self._stored = StructType.fromDDL(f"{spec.columns}, {spec.bookkeeping}") if spec.bookkeeping else self.schema
+        self._by_utc_date = bool(spec.partition_by) and self._stored[spec.partition_by].dataType == TimestampType()
+        self._partition_name = "date_hour" if spec.hourly else "utc_date" if self._by_utc_date else spec.partition_by
 
     def create(self) -> None:
         """Record the table's definition if it is missing. An existing table is left alone."""
@@ -98,12 +100,18 @@ class Table:
         """Whether the table has any files."""
         return bool(self._current().loads)
 
+    def note(self) -> dict:
+        """What a job recorded together with the table's content, such as how far it has read its input."""
+        return self._current().note
+
     def partitions(self) -> set[str]:
         """The values of the partitions that hold rows, as they stand in folder names."""
         return {value for values in self._current().loads.values() for value in values} - {_WHOLE_TABLE}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` would be stored. There is at most one per date."""
+        """The partitions in which ``rows`` would be stored. There is at most one per date, or per hour."""
+        if self.spec.partition_by is None:
+            return {_WHOLE_TABLE}
         value = F.coalesce(self._partition_value().cast("string"), F.lit(NULL_PARTITION))
         return {row[0] for row in rows.select(value).distinct().collect()}
 
@@ -114,19 +122,41 @@ class Table:
         if self.spec.partition_by is None:
             raise ValueError(f"{self.spec.name} is not partitioned by date.")
         first, last = (start or date.min).isoformat(), (end or date.max).isoformat()
-        return self._scan(lambda value: value != NULL_PARTITION and first <= value <= last)
+        return self._scan(lambda value: value != NULL_PARTITION and first <= value[: len(last)] <= last)
 
     def read_partitions(self, values: Collection[str]) -> DataFrame:
         """The rows of the given partitions. Other folders are not even listed."""
         return self._scan(lambda value: value in values)
 
+    def read_with_bookkeeping(self, values: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or the given partitions, with the bookkeeping columns too."""
+        return self._scan(lambda value: values is None or value in values, self._stored)
+
+    def unseen(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows whose ``response_id`` the table doesn't hold yet.
+
+        A call that comes again has the same rows, so only their ``partitions`` are searched. The
+        stored ids are first narrowed to those offered, which lets a small load filter them in place.
+        """
+        if not self.is_loaded():
+            return rows
+        stored = self.read_with_bookkeeping(partitions or self.partitions_of(rows)).select("response_id")
+        held = stored.join(rows.select("response_id").distinct(), "response_id", "left_semi")
+        return rows.join(held, "response_id", "left_anti")
+
     def append(self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False) -> None:
         """Add rows, keeping all earlier ones."""
         self._write(rows, load_id, keep=lambda value: True, balanced=balanced)
 
-    def replace(self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False) -> None:
+    def append_unseen(self, rows: DataFrame, balanced: bool = False) -> None:
+        """Add the rows of the calls that the table doesn't hold yet, so that loads may overlap in any way."""
+        self.append(self.unseen(rows), balanced=balanced and not self.is_loaded())
+
+    def replace(
+        self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False, note: dict | None = None
+    ) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, load_id, keep=lambda value: False, balanced=balanced)
+        self._write(rows, load_id, keep=lambda value: False, balanced=balanced, note=note)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[str], load_id: LoadId | None = None, balanced: bool = False
@@ -141,7 +171,7 @@ class Table:
 
     def compact(self, values: Collection[str]) -> None:
         """Rewrite partitions that many small loads have fed into full-sized, clustered files."""
-        self.replace_partitions(self.read_partitions(values), values)
+        self.replace_partitions(self.read_with_bookkeeping(values), values)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for the storage's own clean-up rules.
@@ -168,6 +198,8 @@ class Table:
 
     def _partition_value(self) -> Column:
         column = F.col(self.spec.partition_by)
+        if self.spec.hourly:
+            return F.concat(column.cast("string"), F.format_string("T%02d", F.pmod(F.zeroifnull("base_hour"), 24)))
         return utc_date(column) if self._by_utc_date else column
 
     def _written_partitions(self, load: str) -> list[str]:
@@ -175,15 +207,22 @@ class Table:
             return [_WHOLE_TABLE]
         return [name.partition("=")[2] for name in self.folder.names(load)]
 
-    def _scan(self, wanted: Callable[[str], bool]) -> DataFrame:
-        loads = self._current().loads
+    def _scan(self, wanted: Callable[[str], bool], columns: StructType | None = None) -> DataFrame:
+        loads, schema = self._current().loads, columns or self.schema
         paths = [self._path(load, value) for load, values in loads.items() for value in values if wanted(value)]
         if not paths:
-            return no_rows(self.spark, self.schema)
-        files = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
-        return files.select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, load_id: LoadId | None, keep: Callable[[str], bool], balanced: bool) -> None:
+            return no_rows(self.spark, schema)
+        files = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return files.select(*schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        load_id: LoadId | None,
+        keep: Callable[[str], bool],
+        balanced: bool,
+        note: dict | None = None,
+    ) -> None:
         before = self._current()
         name, number = load_id if isinstance(load_id, Batch) else (load_id, 0)
         if number <= before.taken.get(name, -1):
@@ -193,11 +232,12 @@ class Table:
         loads = {old: [value for value in values if keep(value)] for old, values in before.loads.items()}
         loads[load] = self._written_partitions(load)
         taken = before.taken if name is None else {**before.taken, name: number}
-        self._publish(_Version(before.number + 1, {load: values for load, values in loads.items() if values}, taken))
+        current = {load: values for load, values in loads.items() if values}
+        self._publish(_Version(before.number + 1, current, taken, note or before.note))
 
     def _write_files(self, rows: DataFrame, path: str, balanced: bool) -> None:
         partition = [self._partition_name] if self.spec.partition_by else []
-        if self._by_utc_date:
+        if self._partition_name != self.spec.partition_by:
             rows = rows.withColumn(self._partition_name, self._partition_value())
         if partition and not balanced:
             # Unlike repartition, a rebalance splits a large date over many tasks and merges small ones.
@@ -207,13 +247,14 @@ class Table:
         rows.write.partitionBy(*partition).parquet(path)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        expected = {(column.name, column.dataType.simpleString()) for column in self.schema}
+        columns = [column for column in self._stored if column.name in (*self.schema.names, *rows.columns)]
+        expected = {(column.name, column.dataType.simpleString()) for column in columns}
         given = set(rows.dtypes)
         if given != expected:
             raise SchemaMismatch(
                 f"Rows for {self.spec.name} lack {sorted(expected - given)} and bring {sorted(given - expected)}."
             )
-        return rows.select(*self.schema.names)
+        return rows.select(*(column.name for column in columns))
 
 
 class Warehouse:

@@ -22,6 +22,16 @@ SECTIONS = {
 
 def stage_city_context(calls: DataFrame) -> DataFrame:
     """One row per element of each section of the ok city calls. Unreadable values are null."""
+    return split_sections(payloads(calls, CITY_DATA))
+
+
+def reported_area() -> Column:
+    """The ``area_id`` that the city payload in ``body`` names."""
+    return parse_paths(F.col("body"), {"area_id": StringType()})["area_id"]
+
+
+def split_sections(city_payloads: DataFrame) -> DataFrame:
+    """The staged rows of city calls that are known to be ok and distinct."""
 
     def column(name: str) -> Column:
         sources = {section: fields[name] for section, fields in SECTIONS.items() if name in fields}
@@ -31,8 +41,7 @@ def stage_city_context(calls: DataFrame) -> DataFrame:
     lists = [F.struct(F.lit(s).alias("section"), F.col("city")[s].alias("elements")) for s in SECTIONS]
     element_types = {field: StringType() for fields in SECTIONS.values() for field in fields.values()}
     return (
-        payloads(calls, CITY_DATA)
-        .select("response_id", evaluated_once(city).alias("city"))
+        city_payloads.select("response_id", evaluated_once(city).alias("city"))
         .select("response_id", "city.area_id", F.inline(F.array(*lists)))
         .select("response_id", "area_id", "section", F.posexplode("elements").alias("position", "element"))
         .withColumn("fields", evaluated_once(parse_paths(F.col("element"), element_types)))

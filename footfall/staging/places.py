@@ -13,7 +13,7 @@ from footfall.functions.payload import at_path, evaluated_once, list_elements, p
 from footfall.operators.joins import union_all
 from footfall.operators.picking import greatest_row
 from footfall.sources import tables
-from footfall.sources.warehouse import Warehouse
+from footfall.sources.warehouse import Batch, Warehouse
 
 # Each staged column with its path in a place payload and its type. An object read as a string
 # stays JSON text.
@@ -70,8 +70,9 @@ def merge_places(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """One master row per place id, with the latest known value of each field.
 
     A call under a narrow field mask therefore never blanks what a wider one found. Coordinates
-    move as a valid pair. A stored ``geom`` is kept, and a missing one is filled from them. Among
-    equally late values the greatest wins, so merging the same rows again changes nothing.
+    move as a valid pair, and a valid stored ``geom`` is kept whatever they say. Among equally late
+    values the greatest wins, of points that with the greatest latitude, so merging the same rows
+    again changes nothing.
     """
 
     def latest(value: Column) -> Column:
@@ -82,13 +83,14 @@ def merge_places(stored: DataFrame, staged: DataFrame) -> DataFrame:
         versions.withColumn("rating", nan_to_null("rating"))
         .groupBy("place_id")
         .agg(
-            *[latest(F.col(name)).alias(name) for name in (*_INDEPENDENT_FIELDS, "geom")],
+            *[latest(F.col(name)).alias(name) for name in _INDEPENDENT_FIELDS],
+            latest(F.when(geo.geom_order().isNotNull(), F.struct(geo.geom_order(), "geom")))["geom"].alias("geom"),
             latest(F.when(geo.is_valid(), F.struct("lat", "lng"))).alias("position"),
             F.min("created_at").alias("created_at"),
             F.max("updated_at").alias("updated_at"),
         )
     )
-    return fill_geom(merged.select("*", "position.*")).select(*stored.columns)
+    return merged.select("*", "position.*").select(*stored.columns)
 
 
 def master_from_sightings(staged: DataFrame) -> DataFrame:
@@ -121,17 +123,36 @@ def upsert_places(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Returns the stored master with each place's ``action``: ``inserted``, ``kept`` or ``merged``.
     """
-    master, rejected = warehouse.table(tables.PLACES), warehouse.table(tables.REJECTED_PLACES)
+    master = warehouse.table(tables.PLACES)
     before = master.read()
-    nameless = before.where(F.col("place_id").isNull()).withColumn("reason", F.lit("no_place_id"))
-    rejected.append(nameless, load_id=f"{master.spec.name}-{master.version()}")
-    master.replace(merge_places(before, staged))
+    _set_nameless_aside(warehouse)
+    master.replace(fill_geom(merge_places(before, staged)))
 
     sides = before.selectExpr("place_id", "'kept' AS alone"), staged.selectExpr("place_id", "'inserted' AS alone")
     action = F.when(F.min("alone") == F.max("alone"), F.min("alone")).otherwise("merged")
     return master.read().join(union_all(sides).groupBy("place_id").agg(action.alias("action")), "place_id")
 
 
+def rebuild_master(warehouse: Warehouse) -> None:
+    """Merge all staged places with the master as it was first found, and set its rows without an id aside.
+
+    A merged row no longer tells how old each of its fields is. Starting from the original rows lets a
+    call that arrives late count just as if it had come in time.
+    """
+    master, original = warehouse.table(tables.PLACES), warehouse.table(tables.ORIGINAL_PLACES)
+    original.append(master.read(), load_id="first-found")
+    staged = warehouse.table(tables.STAGED_PLACES).read()
+    known = original.read().select("place_id").union(staged.select("place_id")).distinct()
+    _set_nameless_aside(warehouse)
+    master.replace(merge_places(original.read().union(master.read().join(known, "place_id", "left_anti")), staged))
+
+
+def _set_nameless_aside(warehouse: Warehouse) -> None:
+    master = warehouse.table(tables.PLACES)
+    nameless = master.read().where(F.col("place_id").isNull()).withColumn("reason", F.lit("no_place_id"))
+    warehouse.table(tables.REJECTED_PLACES).append(nameless, Batch(master.spec.name, master.version()))
+
+
 def fill_geom(places: DataFrame) -> DataFrame:
     """Give rows without ``geom`` the point of their valid coordinates, and mark them as ``filled``."""
     own_point = geo.valid_point()
@@ -140,15 +161,16 @@ def fill_geom(places: DataFrame) -> DataFrame:
 
 
 def backfill_geom(warehouse: Warehouse) -> DataFrame:
-    """Fill missing points in the stored master. Returns its rows with the ``filled`` mark.
+    """Fill missing points in the stored master. Returns it as stored, with the ``filled`` mark.
 
     A master with nothing to fill is not written again.
     """
     master = warehouse.table(tables.PLACES)
     updated = fill_geom(master.read())
-    if not updated.where("filled").isEmpty():
-        master.replace(updated.drop("filled"))
-    return updated
+    if updated.where("filled").isEmpty():
+        return master.read().withColumn("filled", F.lit(False))
+    master.replace(updated)
+    return master.read_with_bookkeeping()
 
 
 def has_valid_point() -> Column:

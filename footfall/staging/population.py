@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, answered_calls, once_each
+from footfall.collection.raw import new_calls
 from footfall.functions import geo
 from footfall.functions.clock import LOCAL_ZONE, date_and_hour, hour_holding, parse_instant
 from footfall.functions.payload import at_path, evaluated_once, list_elements, parse_paths
 from footfall.functions.text import parse_count
 from footfall.operators.picking import greatest_row
-from footfall.session import side_by_side
+from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
-from footfall.sources.folders import scratch_copy
 from footfall.sources.schemas import COUNTS
-from footfall.sources.warehouse import LoadId, Warehouse
+from footfall.sources.warehouse import Warehouse
 
 RECORD_FIELDS = ("area_id", "area_name", "base_time", "congestion_level", "congestion_message", *COUNTS)
 
@@ -98,8 +98,11 @@ def usable_snapshots(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def snapshots(calls: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
-    """The usable snapshots of the ok population calls; a redelivered call counts once."""
-    return usable_snapshots(parse_records(population_answers(calls), layout), layout.zone)
+    """The usable snapshots of the ok population calls; a redelivered call counts once.
+
+    Repeats are dropped after parsing, so typed records are shuffled and not whole bodies.
+    """
+    return usable_snapshots(parse_records(answered_calls(calls, AREA_POPULATION), layout), layout.zone).distinct()
 
 
 def newest_snapshots(staged: DataFrame, *keys: str) -> DataFrame:
@@ -119,24 +122,32 @@ def locate(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def load_staging(
-    warehouse: Warehouse,
-    answers: DataFrame,
-    areas: DataFrame,
-    load_id: LoadId | None = None,
-    layout: FeedLayout = FeedLayout(),
-) -> None:
-    """Append the located snapshots of population calls to staging and their faulty records to quarantine.
+    warehouse: Warehouse, answers: DataFrame, areas: DataFrame, layout: FeedLayout = FeedLayout()
+) -> DataFrame:
+    """Append the located snapshots of distinct population calls to staging and their faulty records to quarantine.
 
-    Parsing is the costly part, so the records are stored once and both tables are fed from there.
+    Each table skips the calls that it holds already. Parsing is the costly part, so the records are
+    materialized and both tables are fed from there. Returns the snapshots of all the given calls.
     """
     staged, rejected = warehouse.table(tables.STAGED_POPULATION), warehouse.table(tables.REJECTED_RECORDS)
     faulty_json = F.when(F.size("failed_columns") > 0, F.col("record"))
-    with scratch_copy(parse_records(answers, layout).withColumn("record", faulty_json)) as records:
-        side_by_side(
-            warehouse.spark,
-            lambda: staged.append(locate(usable_snapshots(records, layout.zone), areas), load_id),
-            lambda: rejected.append(rejected_records(records), load_id),
-        )
+    records = materialized(parse_records(answers, layout).withColumn("record", faulty_json), "population-records")
+    located = locate(usable_snapshots(records, layout.zone), areas)
+    side_by_side(
+        warehouse.spark,
+        lambda: staged.append_unseen(located),
+        lambda: rejected.append_unseen(rejected_records(records)),
+    )
+    return located
+
+
+@scratch_scope()
+def merge_new_calls(
+    warehouse: Warehouse, calls: DataFrame, areas: DataFrame, layout: FeedLayout = FeedLayout()
+) -> None:
+    """Stage the population calls that were not merged before, however old, and upsert them into the fact table."""
+    with new_calls(answered_calls(calls, AREA_POPULATION), warehouse.table(tables.MERGED_POPULATION_CALLS)) as fresh:
+        merge_into_fact(warehouse, load_staging(warehouse, fresh, areas, layout))
 
 
 def as_fact_rows(staged: DataFrame) -> DataFrame:
@@ -159,5 +170,6 @@ def merge_into_fact(warehouse: Warehouse, staged: DataFrame) -> None:
     staged_keys = incoming.select(*FACT_KEY).distinct()
     rivals = stored.join(staged_keys, list(FACT_KEY), "left_semi").unionByName(incoming)
     rest = [name for name in stored.columns if name not in (*FACT_KEY, *LOAD_ORDER)]
-    winners = greatest_row(rivals, FACT_KEY, [*LOAD_ORDER, *rest])
+    ranked = rivals.withColumn("point", geo.geom_order())
+    winners = greatest_row(ranked, FACT_KEY, [*LOAD_ORDER, "point", *rest]).drop("point")
     fact.replace_partitions(stored.join(staged_keys, list(FACT_KEY), "left_anti").unionByName(winners), dates)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions import geo
+from footfall.functions.clock import LOCAL_ZONE, hour_start, instant
 from footfall.functions.payload import evaluated_once
 from footfall.functions.text import parse_count, unquote_path
-from footfall.session import side_by_side
+from footfall.operators.joins import union_all
+from footfall.operators.picking import greatest_row
+from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
+from footfall.staging.population import FACT_KEY, locate
+
+# The feed, as it is named in the source column of the fact table.
+PUBLIC_FEED = "living_population"
 
 CSV_COUNTS = ("population_total", "male_count", "female_count")
 CSV_FIELDS = ("base_date", "base_hour", "area_id", "area_name", *CSV_COUNTS)
@@ -86,3 +95,44 @@ def load_csv_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None =
         lambda: staged.append(parsed.where(is_ok).drop("line_text", "status"), load_id),
         lambda: rejected.append(parsed.where(~is_ok).drop(*CSV_FIELDS), load_id),
     )
+
+
+@scratch_scope()
+def merge_csv_lines(
+    warehouse: Warehouse, lines: DataFrame, areas: DataFrame, loaded_at: datetime, zone: str = LOCAL_ZONE
+) -> None:
+    """Carry delivered lines into the fact table, and quarantine the malformed ones.
+
+    Per area and hour the row of the last file by name wins, in whatever order the files arrive, and
+    replaces this feed's stored rows. The winners are kept in staging with their file and the time
+    they first came, and the facts follow from that table. So offering a file again changes nothing,
+    and doing so after a stop finishes the merge. Only dates with a change are rewritten.
+    """
+    parsed, is_ok = materialized(parse_csv_lines(lines), "delivered-lines"), F.col("status") == "ok"
+    rejected = warehouse.table(tables.REJECTED_LINES)
+    malformed = parsed.where(~is_ok).select(*rejected.schema.names)
+    winners, _ = side_by_side(
+        warehouse.spark,
+        lambda: _keep_winners(warehouse, parsed.where(is_ok).withColumn("loaded_at", instant(loaded_at))),
+        lambda: rejected.append(malformed.exceptAll(rejected.read())),
+    )
+
+    fact = warehouse.table(tables.POPULATION)
+    added = {"source": F.lit(PUBLIC_FEED), "base_time": hour_start(zone), "geom": geo.valid_point()}
+    rows = locate(winners, areas).withColumns(added).drop("file_name", "lng", "lat")
+    held = fact.read_partitions(fact.partitions_of(winners)).where(F.col("source") == PUBLIC_FEED)
+    changed = materialized(rows.subtract(held.select(*rows.columns)), "changed-facts")
+    if dates := fact.partitions_of(changed):
+        others = fact.read_partitions(dates).join(changed, list(FACT_KEY), "left_anti")
+        fact.replace_partitions(union_all([others, changed]), dates)
+
+
+def _keep_winners(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Let delivered rows compete with the earlier winners of their dates, and return those dates as stored."""
+    table = warehouse.table(tables.PUBLIC_HOURS)
+    dates = table.partitions_of(delivered)
+    rivals = union_all([delivered, table.read_partitions(dates).withColumn("is_stored", F.lit(True))])
+    order = ["file_name", *CSV_COUNTS, "area_name", "is_stored", "loaded_at"]
+    winners = greatest_row(rivals, ["area_id", "base_date", "base_hour"], order)
+    table.replace_partitions(winners.drop("is_stored"), dates)
+    return table.read_partitions(dates)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.sources.warehouse import Batch, Table, Warehouse
+from footfall.session import scratch_scope
+from footfall.sources.warehouse import Batch, Warehouse
 
 
 def for_each_batch(
@@ -18,20 +19,9 @@ def for_each_batch(
     After a stop Spark replays the unfinished batch under the same id, and the tables that already
     took it skip it. Progress is saved inside the warehouse, as it only makes sense with its tables.
     """
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/progress/{name}").foreachBatch(
-        lambda batch, number: take_batch(batch, Batch(name, number))
-    )
 
+    def take(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            take_batch(batch, Batch(name, number))
 
-def unseen_calls(calls: DataFrame, seen: Table, dates: Collection[str] | None = None) -> DataFrame:
-    """The distinct rows whose ``response_id`` a table partitioned by ``collected_at`` doesn't hold yet.
-
-    A redelivery repeats the call's time, so only the ``dates`` of the batch have to be searched. Unlike
-    deduplication in stream state, this neither grows without bound nor forgets behind a watermark.
-    The stored ids are first narrowed to the batch's, which lets a small batch filter them in place.
-    """
-    if not seen.is_loaded():
-        return calls.distinct()
-    stored = seen.read_partitions(dates or seen.partitions_of(calls)).select("response_id")
-    redelivered = stored.join(calls.select("response_id").distinct(), "response_id", "left_semi")
-    return calls.distinct().join(redelivered, "response_id", "left_anti")
+    return stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/progress/{name}").foreachBatch(take)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.collection.calls import AREA_POPULATION, dead_letters, outcome, with_outcome
-from footfall.collection.raw import append_raw
+from footfall.collection.calls import AREA_POPULATION, SERVICE_KEY_PATTERN, outcome, with_outcome
+from footfall.collection.raw import new_calls, store_calls
 from footfall.functions.clock import window_start
 from footfall.operators.joins import union_all
 from footfall.session import side_by_side
@@ -15,11 +15,15 @@ from footfall.sources import tables
 from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Batch, Warehouse
 from footfall.staging.population import FeedLayout, load_staging
-from footfall.streaming.batches import for_each_batch, unseen_calls
+from footfall.streaming.batches import for_each_batch
 
 
 def ingest(
-    calls: DataFrame, warehouse: Warehouse, areas: DataFrame, layout: FeedLayout = FeedLayout()
+    calls: DataFrame,
+    warehouse: Warehouse,
+    areas: DataFrame,
+    layout: FeedLayout = FeedLayout(),
+    key_pattern: str = SERVICE_KEY_PATTERN,
 ) -> DataStreamWriter:
     """Store each call once, however late or often it comes.
 
@@ -28,17 +32,14 @@ def ingest(
     """
     ingested = warehouse.table(tables.INGESTED_CALLS)
 
-    def take_batch(batch: DataFrame, load_id: Batch) -> None:
-        with scratch_copy(with_outcome(unseen_calls(batch, ingested))) as fresh:
+    def take_batch(batch: DataFrame, _: Batch) -> None:
+        with new_calls(with_outcome(batch, key_pattern), ingested) as fresh:
             good = fresh.where((F.col("outcome") == "ok") & (F.col("source") == AREA_POPULATION))
             side_by_side(
                 batch.sparkSession,
-                lambda: warehouse.table(tables.FAILED_CALLS).append(dead_letters(fresh), load_id),
-                lambda: append_raw(warehouse, good, AREA_POPULATION, load_id, in_time_order=True),
-                lambda: load_staging(warehouse, good, areas, load_id, layout),
+                lambda: store_calls(warehouse, fresh, [AREA_POPULATION]),
+                lambda: load_staging(warehouse, good, areas, layout),
             )
-            # Last, so that a batch that stopped halfway finds the same calls new when it is replayed.
-            ingested.append(fresh.select("response_id", "collected_at"), load_id, balanced=True)
 
     return for_each_batch(calls, warehouse, "ingest", take_batch)
 
@@ -73,7 +74,7 @@ def watch_failures(
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
         judged = batch.select("response_id", "collected_at", "source", (outcome() != "ok").alias("failed"))
         dates = watched.partitions_of(batch)
-        with scratch_copy(unseen_calls(judged, watched, dates)) as fresh:
+        with scratch_copy(watched.unseen(judged, dates).distinct()) as fresh:
             windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
             alarming = windows.read_partitions(dates).where(is_alarming)
             # The ids follow the counts, so that a batch that stopped in between finds the same calls new.

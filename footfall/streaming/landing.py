@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,16 @@ from footfall.sources.schemas import INPUT_SCHEMAS
 # Makes a job, ready for a trigger, from the stream that it is to read.
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+# The most Parquet that one batch takes in, so that a backlog is worked off in steps. A larger file goes alone.
+MAX_BATCH_BYTES = 4 << 30
 
-def read_landing(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+
+def read_landing(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES, **options: str
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder or below it, under an input table's schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, **options).parquet(folder)
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -28,22 +33,37 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def backfill(scan: DataFrame, folder: str, table: str, job: StreamJob, deliveries: int = 3) -> None:
-    """Feed all rows of a Parquet scan to a streaming job through a landing folder inside ``folder``.
+def backfill(
+    scan: DataFrame, source: str, folder: str, table: str, job: StreamJob, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> None:
+    """Feed the Parquet table at ``source``, of which ``scan`` has the needed columns, to a streaming job.
 
-    The rows land in consecutive deliveries, in the order of their files. The job stops after each
-    delivery and is restarted for the next. With the same folder a backfill resumes and repeats nothing.
+    A folder of files is streamed where it lies: one file first, so that a faulty job fails early, and
+    after a restart the others. A stream cannot divide a single file, so such a one is copied into
+    deliveries inside ``folder``. Either way a repeated backfill resumes and takes nothing in twice.
     """
-    root = Folder(scan.sparkSession, folder)
+    spark, files = scan.sparkSession, scan.inputFiles()
+    if len(files) < 2:
+        _backfill_in_deliveries(scan, Folder(spark, folder), table, job, max_batch_bytes)
+        return
+    first = re.sub(r"(\W)", r"\\\1", unquote(min(files)).rpartition("/")[2])
+    for names in (first, "*"):
+        # By default a stream skips files that are a week older than one that it has seen.
+        catch_up(job(read_landing(spark, source, table, max_batch_bytes, pathGlobFilter=names, maxFileAge="36500d")))
+
+
+def _backfill_in_deliveries(
+    scan: DataFrame, root: Folder, table: str, job: StreamJob, max_batch_bytes: int, deliveries: int = 3
+) -> None:
+    """Land the rows in consecutive deliveries. The job stops after each and is restarted for the next."""
     if not root.exists("waiting"):
         position, draft = F.col("_metadata.row_index"), draft_name()
-        longest_file = scan.agg(F.max(position) + 1).scalar()
-        numbered = scan.withColumn("delivery", F.floor(position * deliveries / longest_file))
+        numbered = scan.withColumn("delivery", F.floor(position * deliveries / scan.agg(F.max(position) + 1).scalar()))
         numbered.write.partitionBy("delivery").parquet(f"{root.path}/{draft}")
         root.publish(draft, "waiting")
 
     root.make("landing")
-    writer = job(read_landing(scan.sparkSession, f"{root.path}/landing", table))
+    writer = job(read_landing(scan.sparkSession, f"{root.path}/landing", table, max_batch_bytes))
     if root.names("landing"):
         catch_up(writer)
     for delivery in root.names("waiting"):

@@ -16,17 +16,20 @@ from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
 from footfall.operators.day_rows import balanced_by_date, fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
-from footfall.session import materialized, side_by_side
+from footfall.session import side_by_side, stored_step
 from footfall.sources import tables
 from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Batch, Table, Warehouse
 from footfall.staging import population as staging
 from footfall.staging.hourly import AREA_HOUR
-from footfall.streaming.batches import for_each_batch, unseen_calls
+from footfall.streaming.batches import for_each_batch
 
 # How long after the end of its hour a snapshot may be collected and still count.
 GRACE = timedelta(minutes=30)
 
+# The partitions that the places of the live map are dealt out to.
+MAP_SHEETS = 16
+
 # What the nearby sums need of a population row. Spark cannot prune a stream's columns from inside a batch.
 NEARBY_COLUMNS = ("geom", "base_date", "base_hour", "population_total", "max_population")
 
@@ -41,7 +44,10 @@ def is_late(grace: timedelta = GRACE) -> Column:
 
 
 def keep_hourly_current(calls: DataFrame, warehouse: Warehouse, grace: timedelta = GRACE) -> DataStreamWriter:
-    """Keep the newest snapshot of each area and hour, and put late ones aside for :func:`settle_late`."""
+    """Keep the newest snapshot of each area and hour, and put late ones aside for :func:`settle_late`.
+
+    A batch rewrites only the hours that it has snapshots for.
+    """
     hourly, late = warehouse.table(tables.LIVE_HOURLY), warehouse.table(tables.LATE_SNAPSHOTS)
 
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
@@ -49,7 +55,7 @@ def keep_hourly_current(calls: DataFrame, warehouse: Warehouse, grace: timedelta
             side_by_side(
                 batch.sparkSession,
                 lambda: _keep_newest(hourly, arrived.where(~is_late(grace)), load_id),
-                lambda: late.append(unseen_calls(arrived.where(is_late(grace)), late), load_id),
+                lambda: late.append_unseen(arrived.where(is_late(grace))),
             )
 
     return for_each_batch(calls, warehouse, "hourly-population", take_batch)
@@ -61,27 +67,28 @@ def settle_late(warehouse: Warehouse, start: date | None = None, end: date | Non
 
 
 def _keep_newest(hourly: Table, snapshots: DataFrame, load_id: Batch | None = None) -> None:
-    dates = hourly.partitions_of(snapshots)
-    newest = staging.newest_snapshots(hourly.read_partitions(dates).unionByName(snapshots), *AREA_HOUR)
-    hourly.replace_partitions(newest, dates, load_id)
+    hours = hourly.partitions_of(snapshots)
+    newest = staging.newest_snapshots(hourly.read_partitions(hours).unionByName(snapshots), *AREA_HOUR)
+    hourly.replace_partitions(newest, hours, load_id)
 
 
 def keep_nearby_current(
     population: DataFrame, warehouse: Warehouse, places: DataFrame, radius_m: float = RADIUS_M
 ) -> DataStreamWriter:
-    """Add each batch of population rows to the stored sums near each place, whatever their dates."""
+    """Add each batch of population rows to the stored sums near each place, rewriting only their hours."""
     nearby = warehouse.table(tables.LIVE_NEARBY)
 
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
-        dates = nearby.partitions_of(batch)
-        stored = nearby.read_partitions(dates).withColumnRenamed("population_500m", "population_nearby")
+        hours = nearby.partitions_of(batch)
+        stored = nearby.read_partitions(hours).withColumnRenamed("population_500m", "population_nearby")
         both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
         days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), PLACE)
-        nearby.replace_partitions(nearby_hours(days), dates, load_id, balanced=True)
+        nearby.replace_partitions(nearby_hours(days), hours, load_id, balanced=True)
 
     return for_each_batch(population.select(*NEARBY_COLUMNS), warehouse, "nearby-population", take_batch)
 
 
+@stored_step
 def live_map_links(places: DataFrame, history: DataFrame, areas: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """The fixed side of the live map: each place's areas in range, with its historical peak."""
     peaks = (
@@ -90,33 +97,57 @@ def live_map_links(places: DataFrame, history: DataFrame, areas: DataFrame, radi
         .agg(F.max(F.array_max("population_nearby")).alias("peak_population"))
     )
     in_range = within_radius(clean_sites(places), staging.area_centres(areas), radius_m).select("place_id", "area_id")
-    return materialized(in_range.join(peaks, "place_id"), "live-map-links")
+    return in_range.join(peaks, "place_id")
 
 
 def keep_map_current(calls: DataFrame, warehouse: Warehouse, links: DataFrame) -> DataStreamWriter:
     """Keep each place's current crowd as a percentage of its peak, given :func:`live_map_links`.
 
     The stream's state is one snapshot per area. It only ever moves to a newer one, so late and
-    redelivered calls change nothing and no watermark is needed.
+    redelivered calls change nothing and no watermark is needed. A batch recomputes only the places
+    near an area that changed, and rewrites only the sheets of the map that hold them. The whole map
+    is redrawn when the links are not those that it was drawn with.
     """
-    live_map = warehouse.table(tables.LIVE_MAP)
+    live_map, shown = warehouse.table(tables.LIVE_MAP), warehouse.table(tables.LIVE_AREAS)
+    drawn_with = {"links": links.agg(F.bit_xor(F.xxhash64(*links.columns))).first()[0]}
     arriving = staging.usable_snapshots(staging.parse_records(answered_calls(calls, AREA_POPULATION)))
     counted = arriving.withColumn("population", head_count()).where(F.isnotnull("population"))
     current = greatest_row(counted, ["area_id"], [*staging.ARRIVAL_ORDER, "population"])
 
-    def take_state(state: DataFrame, load_id: Batch) -> None:
+    def take_state(state: DataFrame, _: Batch) -> None:
         # A join may skip partitions that it finds no use for, but the state has to be read in full.
-        with scratch_copy(state) as areas_now:
-            crowds = (
-                links.join(areas_now, "area_id")
-                .groupBy("place_id", "peak_population")
-                .agg(
-                    F.count("*").alias("n_areas"),
-                    F.sum("population").alias("current_population"),
-                    F.min("base_time").alias("oldest_time"),
-                )
-                .withColumn("live_index", percent_of("current_population", "peak_population"))
-            )
-            live_map.replace(crowds, load_id)
+        with scratch_copy(state.select(*shown.schema.names)) as areas_now:
+            if shown.note() == drawn_with:
+                _redraw_near(live_map, areas_now.subtract(shown.read()), links, areas_now)
+            else:
+                live_map.replace(_markers(links, areas_now))
+            # Last, so that a batch that stopped halfway finds the same areas changed when it is replayed.
+            shown.replace(areas_now, note=drawn_with)
 
     return for_each_batch(current, warehouse, "live-map", take_state).outputMode("complete")
+
+
+def _sheet() -> Column:
+    return F.pmod(F.hash("place_id"), F.lit(MAP_SHEETS)).alias("sheet")
+
+
+def _markers(links: DataFrame, areas_now: DataFrame) -> DataFrame:
+    return (
+        links.join(areas_now, "area_id")
+        .groupBy("place_id", "peak_population")
+        .agg(
+            F.count("*").alias("n_areas"),
+            F.sum("population").alias("current_population"),
+            F.min("base_time").alias("oldest_time"),
+        )
+        .select("*", percent_of("current_population", "peak_population").alias("live_index"), _sheet())
+    )
+
+
+def _redraw_near(live_map: Table, changed_areas: DataFrame, links: DataFrame, areas_now: DataFrame) -> None:
+    near = links.join(changed_areas, "area_id", "left_semi").select("place_id", _sheet()).distinct()
+    with scratch_copy(near) as places:
+        if sheets := live_map.partitions_of(places):
+            others = live_map.read_with_bookkeeping(sheets).join(places, "place_id", "left_anti")
+            redrawn = _markers(links.join(places, "place_id", "left_semi"), areas_now)
+            live_map.replace_partitions(others.unionByName(redrawn), sheets)

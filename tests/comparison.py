@@ -9,18 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.sources.schemas import INPUT_SCHEMAS
-
 
 def database(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table."""
+    """An in-process DuckDB with a view for each table of a folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in INPUT_SCHEMAS:
-        path = Path(tables_dir) / f"{name}.parquet"
+    for path in Path(tables_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         # Parquet statistics leave NaN out, and DuckDB would otherwise drop range tests on their word.
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import io
 import json
+import time as clock
 import urllib.error
 import urllib.response
 from datetime import date, datetime, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from footfall.collection import collector, details, discovery, planning, raw, retention
 from footfall.plans import collection as plans
+from footfall.plans import quality
 from footfall.sources import tables
 from footfall.sources.archive import Archive, OwnArchive
-from footfall.sources.transport import HttpTransport, RecordedTransport
+from footfall.sources.transport import NOT_REPEATED, HttpTransport, RecordedTransport
 from tests.rows import at, call, data_files, frame, values
+from tests.stops import stop_at
 
 NOW = at("2025-03-03 12:00")
 
@@ -71,6 +77,65 @@ def test_without_service_keys_every_live_target_fails_unsent(spark, warehouse, a
     assert all(time >= began for (time,) in values(recorded, "collected_at"))
 
 
+def test_a_call_whose_answer_trickles_in_ends_at_its_deadline(spark):
+    class Trickle(io.BytesIO):
+        def read1(self, size):
+            clock.sleep(0.05)
+            return b" "
+
+    def open_url(request, timeout):
+        if request.full_url.endswith("mute"):
+            clock.sleep(20)
+        return urllib.response.addinfourl(Trickle() if request.data else io.BytesIO(b"{}"), {}, request.full_url, 200)
+
+    work = planning.targets(frame(spark, "target_manifests", [(1, ["endless"], ["mute", "quick"])]))
+    fetched = collector.fetch(work, NOW, HttpTransport(KEYS, max_concurrency=1, timeout_seconds=1, open_url=open_url))
+    too_slow = "TimeoutError: no complete answer within 1 s"
+    assert values(fetched, "name", "error") == [("endless", too_slow), ("mute", too_slow), ("quick", None)]
+
+
+def test_a_repeated_task_sends_nothing(spark, monkeypatch):
+    requests = planning.with_requests(planning.targets(frame(spark, "target_manifests", [(1, ["q"], ["a"])])))
+    batches, sent = requests.toArrow().to_batches(), []
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(attemptNumber=lambda: 1))
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda _, task, schema: pa.Table.from_batches(task(batches)))
+    answered = HttpTransport(KEYS, open_url=lambda request, timeout: sent.append(request))(requests)
+    assert answered["error"].to_pylist() == [NOT_REPEATED] * 2 and not sent
+
+
+def test_a_stopped_or_repeated_run_calls_nothing_again_and_stores_nothing_twice(spark, warehouse):
+    manifests = frame(spark, "target_manifests", [(1, ["q", "q"], ["a", "busy"])])
+    with stop_at(tables.POPULATION_RAW):
+        collector.run_collection(manifests, NOW, warehouse.folder, HttpTransport(KEYS, 1, open_url=pretend_services()))
+    for _ in range(2):
+        report = collector.run_collection(manifests, NOW, warehouse.folder, HttpTransport({}, 1))
+        assert values(report) == [(1, 2, 1, 3, ["busy"], 207)]
+    stored = (tables.RECORDED_CALLS, tables.PLACES_RAW, tables.POPULATION_RAW, tables.FAILED_CALLS)
+    assert [warehouse.table(spec).read().count() for spec in stored] == [4, 2, 1, 1]
+
+
+def test_the_cache_skips_a_search_for_just_under_a_week_and_monitors_see_the_log(spark, warehouse, empty_tables):
+    manifests = frame(spark, "target_manifests", [(1, ["q"], ["busy"]), (2, ["q"], None)])
+    transport = HttpTransport(KEYS, 1, open_url=pretend_services())
+    first, almost = at("2025-02-24 12:00"), at("2025-03-03 11:59:59")
+
+    def outcomes(time):
+        run = collector.Run(warehouse, time, transport, planning.Endpoints(search_fields="minimal"))
+        return [row[2:] for row in values(collector.run_with_cache(manifests, run), *shown)]
+
+    shown = ("manifest_id", "ordinal", "outcome", "last_success")
+    assert outcomes(first) == [("ok", first), ("http_error", None), ("skipped", first)]
+    assert outcomes(almost) == [("skipped", first), ("http_error", None), ("skipped", first)]
+    assert outcomes(NOW) == outcomes(NOW) == [("ok", NOW), ("http_error", None), ("skipped", NOW)]
+
+    asked = json.loads(warehouse.table(tables.PLACES_RAW).read().first().raw_json)["headers"]["X-goog-fieldmask"]
+    assert asked == "places.id,places.formattedAddress,places.location,places.types"
+    runs = plans.collection_run_report(spark, empty_tables, warehouse.folder)
+    assert values(runs, "started_at", "places_ok", "n_errors") == [(first, 1, 1), (almost, 0, 1), (NOW, 1, 1)]
+    rates = quality.api_failure_rate(spark, empty_tables, warehouse.folder)
+    assert set(values(rates, "source", "failure_rate")) == {("google_places", 0.0), ("seoul_population", 1.0)}
+
+
 def test_the_dry_run_answers_each_target_once(spark, awkward_tables):
     fetched = plans.api_fetch(spark, awkward_tables)
     targets = plans.collection_targets(spark, awkward_tables)
@@ -117,9 +182,13 @@ def test_retention_drops_exactly_the_old_payloads(spark, tmp_path, own):
     assert values(retention.preview_expiry(archive, NOW), "n_expired") == [(1,), (1,)]
     assert data_files(archive.folder.path) == before
     report = retention.apply_expiry(archive, NOW)
-    assert values(report) == [("s", date(2024, 3, 2), 1, 1, 0, 9), ("s", date(2024, 3, 3), 3, 1, 2, 9)]
+    hidden, to_free = (0, []) if own else (1, [f"{tmp_path}/source=s/date=2024-03-02/hour=23"])
+    assert values(report) == [
+        ("s", date(2024, 3, 2), 1, 1, 0, 9, hidden, to_free),
+        ("s", date(2024, 3, 3), 3, 1, 2, 9, hidden, []),
+    ]
     assert values(archive.read(), "response_id") == [(2,), (3,)]
-    assert values(retention.apply_expiry(archive, NOW), "n_expired") == [(0,)]
+    assert values(retention.apply_expiry(archive, NOW), "n_expired") == [(0,)] * (1 + hidden)
 
     untouched = dict(before.items() & data_files(archive.folder.path).items())
     assert [Path(file).parent.name for file in untouched] == ["hour=13"] if own else untouched == before

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from footfall.mart import clean, flow, popularity, refresh
+from footfall.mart.enrichment import Context
 from footfall.sources import tables
 from footfall.sources.archive import Archive
 from tests.rows import at, call, frame, head_count, point, population_call, values
@@ -110,8 +111,8 @@ def test_the_whole_flow_resumes_between_layers_without_doubling(spark, warehouse
     ]
     calls, areas = frame(spark, "api_responses", recorded * 2), frame(spark, "dim_area", [("A1", None, 37.5, 127.0)])
     with stop_at(tables.STAGED_POPULATION):
-        flow.run_flow(warehouse, calls, areas, "load")
-    assert values(flow.run_flow(warehouse, calls, areas, "load"), *SCORED) == [("P1", MONDAY, 10, 50, 100.0, 50.0)]
+        flow.run_flow(warehouse, calls, areas)
+    assert values(flow.run_flow(warehouse, calls, areas), *SCORED) == [("P1", MONDAY, 10, 50, 100.0, 50.0)]
 
     layers = (tables.PLACES_RAW, tables.POPULATION_RAW, tables.FAILED_CALLS, tables.REJECTED_RECORDS, tables.POPULATION)
     assert [warehouse.table(spec).read().count() for spec in layers] == [1, 3, 1, 1, 1]
@@ -124,14 +125,21 @@ def test_an_update_merges_the_archived_dates_keeps_other_feeds_and_can_be_repeat
         population_call(2, "2024-01-02 01:11", "2024-01-02 01:10", 700, area_id="A2"),
         population_call(3, "2024-01-02 01:21", "2024-01-02 01:20", 400, area_id="A2"),
         population_call(4, "2024-01-03 01:21", "2024-01-03 01:20", 999, area_id="A2"),
+        population_call(5, "2024-01-02 01:21", "2024-01-02 01:20", 400, area_id=None),
     ]
     Archive.of(warehouse).append(frame(spark, "api_responses", archived))
     hour = Path(warehouse.folder, "archive/source=google_places/date=2024-01-02/hour=00")
     hour.mkdir(parents=True)
     (hour / "q-20240102T000000Z.json").write_text(json.dumps({"places": [hit]}, indent=2))
     areas = frame(spark, "dim_area", [("A2", None, 37.5044, 127.0)])
+    rain = {"reading_id": 1, "zone_id": 1, "geom": point(127.0, 37.5), "observed_at": at("2024-01-02 01:00")}
+    readings = frame(spark, "weather_readings", [{**rain, "weather": "rain"}])
+    context = Context(frame(spark, "holiday_calendar", [(MONDAY, "새해")]), readings, frame(spark, "event_listings", []))
     for _ in range(2):
-        assert values(flow.update_from_archive(warehouse, areas, end=TUESDAY), *SCORED) == [
+        mart = flow.update_from_archive(warehouse, areas, context, end=TUESDAY)
+        assert values(mart, "is_holiday", "weather") == [(False, "rain"), (True, None), (True, None)]
+        assert values(warehouse.table(tables.REJECTED_RECORDS).read(), "response_id") == [(5,)]
+        assert values(mart, *SCORED) == [
             ("P1", MONDAY, 10, 300, 75.0, 350.0),
             ("P1", MONDAY, 11, 100, 25.0, 100.0),
             ("P1", TUESDAY, 10, 400, 100.0, 350.0),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from footfall.operators.proximity import within_radius
 from footfall.plans import analytics, mart, quality, staging
 from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import POINT
@@ -13,10 +16,17 @@ from footfall.staging.population import snapshots
 
 
 @pytest.fixture
-def explain(spark, sample_tables, capsys):
-    """Plan as for large tables, where Spark broadcasts nothing by itself."""
+def explain(spark, sample_tables, capsys, monkeypatch):
+    """The plans of a job's scratch tables and result, as for large tables where Spark broadcasts nothing by itself."""
     large = spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
 
     def physical_plan(plan) -> str:
         plan(large, sample_tables).explain("formatted")
@@ -50,6 +60,30 @@ def test_the_index_reads_five_fact_columns_and_filters_them_in_the_scan(explain)
     assert "LessThanOrEqual(geom.lat,90.0)" in plan
 
 
+@pytest.mark.parametrize("plan", [analytics.dashboard_slice, analytics.map_layer, analytics.place_comparison])
+def test_a_dashboard_scans_the_facts_once_and_measures_distances_once_without_dates(explain, plan):
+    text = explain(plan)
+    assert len(re.findall(r"ReadSchema: .*population_total", text)) == 1
+    assert len(re.findall(r"Join condition: .*SQRT", text)) == 1
+    assert not re.search(r"Input \[.*(_cell_x.*base_date|base_date.*_cell_x)", text)
+
+
+@pytest.mark.parametrize("sizes", [(200_000, 400), (400, 200_000)])
+def test_no_task_makes_much_of_the_pairs_of_one_city(spark, sizes):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 200)
+    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def scattered(count: int):
+        share = [f"pmod(xxhash64(id, {count + axis}), 1000000) / 1e6" for axis in (0, 1)]
+        return wide.range(count).selectExpr(f"126.8 + 0.34 * {share[0]} AS lng", f"37.4 + 0.27 * {share[1]} AS lat")
+
+    pairs = within_radius(*map(scattered, sizes), 5_000).select(F.spark_partition_id().alias("task"))
+    per_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert max(per_task) < 0.03 * sum(per_task)
+
+
 def test_rankings_are_cut_before_the_shuffle(explain):
     assert re.search(r"row_number\(\), 10, Partial", explain(analytics.place_comparison))
 

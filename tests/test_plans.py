@@ -21,8 +21,9 @@ DEFINED_AS = {
     "stream_nearby_population": ("nearby_population", []),
 }
 
-# Plans that other test modules check by their properties.
+# Plans that other test modules check.
 WITHOUT_SQL = {
+    "warehouse_update",
     "api_fetch",
     "live_api_fetch",
     "crowd_outlook",
@@ -60,6 +61,10 @@ def test_no_definition_goes_unchecked():
     "name",
     [
         "collection_run",
+        "scheduled_collection",
+        "city_collection",
+        "warehouse_update",
+        "dashboard_publish",
         "raw_retention",
         "population_fact_merge",
         "mart_incremental_refresh",

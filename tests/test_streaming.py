@@ -7,12 +7,12 @@ from datetime import date
 import pytest
 
 from footfall.plans.definitions import definition
-from footfall.plans.streaming import stream_nearby_population
+from footfall.plans.streaming import Feed, stream_nearby_population
 from footfall.sources import tables
 from footfall.streaming import calls, population
 from footfall.streaming.landing import catch_up, read_landing
 from tests.comparison import assert_matches_sql
-from tests.rows import at, call, frame, head_count, point, population_call, values
+from tests.rows import at, call, data_files, frame, head_count, point, population_call, values
 from tests.stops import stop_at
 
 
@@ -124,3 +124,38 @@ def test_a_stopped_backfill_resumes_and_a_finished_one_adds_nothing(spark, wareh
         nearby = stream_nearby_population(spark, awkward_tables, warehouse.folder)
         assert assert_matches_sql(nearby, definition("nearby_population"), awkward_tables) > 0
         assert warehouse.table(tables.LIVE_NEARBY).version() == 3
+
+
+def test_a_folder_is_backfilled_in_place_in_batches_of_bounded_size(spark, warehouse, tmp_path):
+    place = {"place_id": "P1", "lng": 127.0, "lat": 37.5}
+    frame(spark, "dim_place", [place]).write.parquet(str(tmp_path / "dim_place.parquet"))
+    stored = Landing(spark, tmp_path / "fact_population_hourly.parquet", "fact_population_hourly")
+    for people in (1, 20, 300, 4_000):
+        stored.deliver(head_count("A1", "2025-03-03", 9, people, geom=point(127.0, 37.5)))
+    for _ in range(2):
+        nearby = stream_nearby_population(spark, str(tmp_path), warehouse.folder, Feed(max_batch_bytes=1))
+        assert values(nearby, "population_500m") == [(4_321,)]
+    assert warehouse.table(tables.LIVE_NEARBY).version() == 4 and not data_files(f"{warehouse.folder}/backfill")
+
+
+def test_a_batch_of_one_hour_leaves_the_other_hours_of_its_day_alone(warehouse, landing):
+    job, hourly = population.keep_hourly_current(landing.stream, warehouse), warehouse.table(tables.LIVE_HOURLY)
+    landing.deliver(*(population_call(n, f"2025-03-03 0{n}:10", f"2025-03-03 0{n}:05", 7) for n in range(4)))
+    catch_up(job)
+    before = set(hourly.read().inputFiles())
+    landing.deliver(population_call(9, "2025-03-03 03:20", "2025-03-03 03:15", 8))
+    catch_up(job)
+    assert len(before) == 4 and len(before & set(hourly.read().inputFiles())) == 3
+    assert values(hourly.read(date(2025, 3, 3), date(2025, 3, 3)), "population_total") == [(7,), (7,), (7,), (8,)]
+
+
+def test_the_map_is_redrawn_only_near_the_areas_that_changed(spark, warehouse, landing):
+    links = frame(spark, "place_id string, area_id string, peak_population long", [("P1", "A1", 40), ("P2", "A2", 40)])
+    live_map = warehouse.table(tables.LIVE_MAP)
+    landing.deliver(*(population_call(n, "2025-03-03 10:01", "2025-03-03 10:00", 10, area_id=f"A{n}") for n in (1, 2)))
+    catch_up(population.keep_map_current(landing.stream, warehouse, links))
+    before = set(live_map.read().inputFiles())
+    landing.deliver(population_call(3, "2025-03-03 10:11", "2025-03-03 10:10", 20))
+    catch_up(population.keep_map_current(landing.stream, warehouse, links))
+    assert len(before) == 2 and len(before & set(live_map.read().inputFiles())) == 1
+    assert values(live_map.read(), "place_id", "live_index") == [("P1", 50.0), ("P2", 25.0)]
