@@ -224,4 +224,5 @@ def _describe(words: Words, scores: np.ndarray, path: np.ndarray, writes: np.nda
     start, end = (words.starts[heads] - origin).astype(np.int32), (words.ends[tails] - origin).astype(np.int32)
     spans = struct_array(lang=names.take(path[heads]), start=start, end=end)
     lang_spans = pa.ListArray.from_arrays(np.searchsorted(heads, words.first_words).astype(np.int32), spans)
-    return struct_array(lang_pred=names.take(np.where(counts > 0, winner, languages)), score=score, lang_spans=lang_spans)
+    predicted = names.take(np.where(counts > 0, winner, languages))
+    return struct_array(lang_pred=predicted, score=score, lang_spans=lang_spans)
