@@ -14,10 +14,9 @@ from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH
 from footfall.functions.clock import utc_date
 from footfall.functions.payload import first_place_id
 from footfall.operators.joins import broadcast_if_small, union_all
-from footfall.session import materialized, side_by_side
+from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
-from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import LoadId, Table, Warehouse
 
 RAW_TABLES = {PLACE_SEARCH: tables.PLACES_RAW, AREA_POPULATION: tables.POPULATION_RAW}
@@ -65,9 +64,14 @@ def new_calls(calls: DataFrame, ledger: Table) -> Iterator[DataFrame]:
     """The distinct calls that a job's ``ledger`` doesn't list, stored for the length of a block.
 
     They are listed only once the block has ended, so after a stop they count as new again. Unlike a
-    watermark this never misses a late call, and unlike stream state it costs no memory.
+    watermark this never misses a late call, and unlike stream state it costs no memory. Only ids are
+    compared, so offering a long history again moves none of its bodies while the new calls are few.
     """
-    with scratch_copy(ledger.unseen(calls).distinct()) as fresh:
+    with scratch_scope():
+        if ledger.is_loaded():
+            ids = materialized(ledger.unseen(calls.select("response_id", "collected_at")), "new-calls")
+            calls = calls.join(broadcast_if_small(ids.select("response_id")), "response_id", "left_semi")
+        fresh = materialized(calls.distinct(), "calls")
         yield fresh
         ledger.append(fresh.select("response_id", "collected_at"))
 

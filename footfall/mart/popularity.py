@@ -78,15 +78,13 @@ def with_baseline_index(rows: DataFrame) -> DataFrame:
     return rows.withColumn("baseline_index", percent_of("population_nearby", "baseline_avg"))
 
 
-def store_index(
-    table: Table, scored: DataFrame, loaded_at: datetime | None = None, load_id: str | None = None
-) -> DataFrame:
+def store_index(table: Table, scored: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Replace an index table with scored day rows, and return it as stored.
 
     A new peak rescales all of a place's history, so no date can be left as it is.
     """
     rows = index_rows(balanced_by_date(scored, PLACE), loaded_at)
-    table.replace(rows.select(*table.schema.names), load_id, balanced=True)
+    table.replace_in_order(rows.select(*table.schema.names))
     return table.read()
 
 

@@ -17,7 +17,7 @@ from footfall.session import scratch_scope
 from footfall.sources import tables
 from footfall.sources.warehouse import Table, Warehouse
 
-_FIRST_VERSION = "first version"
+_EARLIER_VERSION = "earlier version"
 
 
 class _Progress(NamedTuple):
@@ -70,15 +70,15 @@ def follow_facts(
 ) -> DataFrame:
     """Bring the incremental index up to date with a growing fact table, and return it.
 
-    The first run stores the index of the rows loaded before ``new_from`` and then adds the others.
-    The table notes up to which ``loaded_at`` it has taken rows in, and later runs add only those
-    beyond it, whatever their ``new_from``. While that stays the same, ``change`` keeps comparing with
-    the same earlier version; with a new one it compares with the table as it was found.
+    The rows loaded before ``new_from`` make the earlier version, with which ``change`` compares, and
+    the others are then added. The table notes up to which ``loaded_at`` it has taken rows in, so no
+    run adds a row twice, whatever its ``new_from``. If the table is past a new ``new_from`` already,
+    the earlier version is the table as it was found.
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
-    if not mart.note():
+    if _Progress(**mart.note()).until_micros < round(new_from.timestamp() * 1e6):
         is_earlier = F.isnull("loaded_at") | (F.col("loaded_at") < instant(new_from))
-        _take_new_rows(mart, places, facts.where(is_earlier), _FIRST_VERSION, radius_m)
+        _take_new_rows(mart, places, facts.where(is_earlier), _EARLIER_VERSION, radius_m)
     _take_new_rows(mart, places, facts, new_from.astimezone(timezone.utc).isoformat(), radius_m)
     return mart.read()
 
@@ -91,7 +91,7 @@ def _take_new_rows(mart: Table, places: DataFrame, facts: DataFrame, refresh: st
     latest = F.greatest(F.unix_micros(F.max("loaded_at")), F.lit(taken.until_micros))
     n_rows, n_new, until = facts.agg(F.count("*"), F.count_if(is_new), latest).first()
     recount = n_rows - n_new > taken.n_rows
-    if not (n_new or recount or taken.refresh == _FIRST_VERSION):
+    if not (n_new or recount or taken.refresh == _EARLIER_VERSION):
         return
 
     stored = _stored_days(mart, keep_before=taken.refresh == refresh)

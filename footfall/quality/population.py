@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions import geo
 from footfall.functions.clock import date_and_hour, hour_number, seconds_between
 from footfall.functions.measures import correlation, head_count
+from footfall.session import materialized
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
 from footfall.staging.hourly import AREA_HOUR, TRUSTED_SOURCES, area_series, source_series
 
@@ -100,7 +101,8 @@ def source_agreement(population: DataFrame, yardstick: str = TRUSTED_SOURCES[0])
     A ``level_ratio`` far from one with a high ``correlation`` means that a source only needs scaling
     before it can stand in for the yardstick.
     """
-    series, is_yardstick = source_series(population), F.col("source").eqNullSafe(yardstick)
+    series = materialized(source_series(population), "source-series")
+    is_yardstick = F.col("source").eqNullSafe(yardstick)
     trusted = series.where(is_yardstick).select(*AREA_HOUR, F.col("population").alias("trusted"))
     return (
         series.where(~is_yardstick)

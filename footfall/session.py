@@ -98,14 +98,15 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         outer = _removals.get()
-        with scratch_scope(), _setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        with scratch_scope(), setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
             return _store(step(rows, *args, **kwargs), step.__name__.strip("_"), outer)
 
     return run
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. Other threads see it too, so it must be one that no result depends on."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:

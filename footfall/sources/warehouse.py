@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from footfall.functions.clock import utc_date
+from footfall.session import setting
 from footfall.sources.folders import Folder
 from footfall.sources.tables import CORE_TABLES, LAYERS, TableSpec
 
@@ -34,6 +35,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
 _VERSION_FILE = "_versions/{:010d}.json"
+_OPEN_FILES = 8
 
 
 class SchemaMismatch(ValueError):
@@ -158,6 +160,15 @@ class Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, load_id, keep=lambda value: False, balanced=balanced, note=note)
 
+    def replace_in_order(self, rows: DataFrame) -> None:
+        """Make balanced ``rows`` the whole table that are in the order of its partitions and cluster keys already.
+
+        Spark loses track of an order when it unfolds arrays, and would sort the many rows once more.
+        It does without if a task may keep a few files open at a time.
+        """
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            self._write(rows, None, keep=lambda value: False, balanced=True, in_order=True)
+
     def replace_partitions(
         self, rows: DataFrame, values: Collection[str], load_id: LoadId | None = None, balanced: bool = False
     ) -> None:
@@ -222,27 +233,28 @@ class Table:
         keep: Callable[[str], bool],
         balanced: bool,
         note: dict | None = None,
+        in_order: bool = False,
     ) -> None:
         before = self._current()
         name, number = load_id if isinstance(load_id, Batch) else (load_id, 0)
         if number <= before.taken.get(name, -1):
             return
         load = f"load=w{uuid.uuid4().hex}"
-        self._write_files(self._conformed(rows), f"{self.folder.path}/{load}", balanced)
+        self._write_files(self._conformed(rows), f"{self.folder.path}/{load}", balanced, in_order)
         loads = {old: [value for value in values if keep(value)] for old, values in before.loads.items()}
         loads[load] = self._written_partitions(load)
         taken = before.taken if name is None else {**before.taken, name: number}
         current = {load: values for load, values in loads.items() if values}
         self._publish(_Version(before.number + 1, current, taken, note or before.note))
 
-    def _write_files(self, rows: DataFrame, path: str, balanced: bool) -> None:
+    def _write_files(self, rows: DataFrame, path: str, balanced: bool, in_order: bool) -> None:
         partition = [self._partition_name] if self.spec.partition_by else []
         if self._partition_name != self.spec.partition_by:
             rows = rows.withColumn(self._partition_name, self._partition_value())
         if partition and not balanced:
             # Unlike repartition, a rebalance splits a large date over many tasks and merges small ones.
             rows = rows.hint("rebalance", *partition)
-        if partition or self.spec.cluster_by:
+        if (partition or self.spec.cluster_by) and not in_order:
             rows = rows.sortWithinPartitions(*partition, *self.spec.cluster_by)
         rows.write.partitionBy(*partition).parquet(path)
 

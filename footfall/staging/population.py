@@ -15,8 +15,9 @@ from footfall.functions import geo
 from footfall.functions.clock import LOCAL_ZONE, date_and_hour, hour_holding, parse_instant
 from footfall.functions.payload import at_path, evaluated_once, list_elements, parse_paths
 from footfall.functions.text import parse_count
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.picking import greatest_row
-from footfall.session import materialized, scratch_scope, side_by_side
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
 from footfall.sources.schemas import COUNTS
 from footfall.sources.warehouse import Warehouse
@@ -118,7 +119,7 @@ def area_centres(areas: DataFrame) -> DataFrame:
 
 def locate(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the ``lng`` and ``lat`` of each row's area; both are null without a valid centre."""
-    return rows.join(area_centres(areas), "area_id", "left")
+    return rows.join(broadcast_if_small(area_centres(areas)), "area_id", "left")
 
 
 def load_staging(
@@ -141,7 +142,6 @@ def load_staging(
     return located
 
 
-@scratch_scope()
 def merge_new_calls(
     warehouse: Warehouse, calls: DataFrame, areas: DataFrame, layout: FeedLayout = FeedLayout()
 ) -> None:

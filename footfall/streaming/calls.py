@@ -10,9 +10,8 @@ from footfall.collection.calls import AREA_POPULATION, SERVICE_KEY_PATTERN, outc
 from footfall.collection.raw import new_calls, store_calls
 from footfall.functions.clock import window_start
 from footfall.operators.joins import union_all
-from footfall.session import side_by_side
+from footfall.session import materialized, side_by_side
 from footfall.sources import tables
-from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Batch, Warehouse
 from footfall.staging.population import FeedLayout, load_staging
 from footfall.streaming.batches import for_each_batch
@@ -74,14 +73,14 @@ def watch_failures(
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
         judged = batch.select("response_id", "collected_at", "source", (outcome() != "ok").alias("failed"))
         dates = watched.partitions_of(batch)
-        with scratch_copy(watched.unseen(judged, dates).distinct()) as fresh:
-            windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
-            alarming = windows.read_partitions(dates).where(is_alarming)
-            # The ids follow the counts, so that a batch that stopped in between finds the same calls new.
-            side_by_side(
-                batch.sparkSession,
-                lambda: alerts.replace_partitions(alarming, dates, load_id, balanced=True),
-                lambda: watched.append(fresh.select("response_id", "collected_at"), load_id, balanced=True),
-            )
+        fresh = materialized(watched.unseen(judged, dates).distinct(), "judged-calls")
+        windows.replace_partitions(count_into_windows(windows.read_partitions(dates), fresh), dates, load_id)
+        alarming = windows.read_partitions(dates).where(is_alarming)
+        # The ids follow the counts, so that a batch that stopped in between finds the same calls new.
+        side_by_side(
+            batch.sparkSession,
+            lambda: alerts.replace_partitions(alarming, dates, load_id, balanced=True),
+            lambda: watched.append(fresh.select("response_id", "collected_at"), load_id, balanced=True),
+        )
 
     return for_each_batch(calls, warehouse, "failure-alerts", take_batch)

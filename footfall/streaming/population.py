@@ -16,9 +16,8 @@ from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
 from footfall.operators.day_rows import balanced_by_date, fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
-from footfall.session import side_by_side, stored_step
+from footfall.session import materialized, side_by_side, stored_step
 from footfall.sources import tables
-from footfall.sources.folders import scratch_copy
 from footfall.sources.warehouse import Batch, Table, Warehouse
 from footfall.staging import population as staging
 from footfall.staging.hourly import AREA_HOUR
@@ -51,12 +50,12 @@ def keep_hourly_current(calls: DataFrame, warehouse: Warehouse, grace: timedelta
     hourly, late = warehouse.table(tables.LIVE_HOURLY), warehouse.table(tables.LATE_SNAPSHOTS)
 
     def take_batch(batch: DataFrame, load_id: Batch) -> None:
-        with scratch_copy(staging.snapshots(batch)) as arrived:
-            side_by_side(
-                batch.sparkSession,
-                lambda: _keep_newest(hourly, arrived.where(~is_late(grace)), load_id),
-                lambda: late.append_unseen(arrived.where(is_late(grace))),
-            )
+        arrived = materialized(staging.snapshots(batch), "snapshots")
+        side_by_side(
+            batch.sparkSession,
+            lambda: _keep_newest(hourly, arrived.where(~is_late(grace)), load_id),
+            lambda: late.append_unseen(arrived.where(is_late(grace))),
+        )
 
     return for_each_batch(calls, warehouse, "hourly-population", take_batch)
 
@@ -116,13 +115,13 @@ def keep_map_current(calls: DataFrame, warehouse: Warehouse, links: DataFrame) -
 
     def take_state(state: DataFrame, _: Batch) -> None:
         # A join may skip partitions that it finds no use for, but the state has to be read in full.
-        with scratch_copy(state.select(*shown.schema.names)) as areas_now:
-            if shown.note() == drawn_with:
-                _redraw_near(live_map, areas_now.subtract(shown.read()), links, areas_now)
-            else:
-                live_map.replace(_markers(links, areas_now))
-            # Last, so that a batch that stopped halfway finds the same areas changed when it is replayed.
-            shown.replace(areas_now, note=drawn_with)
+        areas_now = materialized(state.select(*shown.schema.names), "area-states")
+        if shown.note() == drawn_with:
+            _redraw_near(live_map, areas_now.subtract(shown.read()), links, areas_now)
+        else:
+            live_map.replace(_markers(links, areas_now))
+        # Last, so that a batch that stopped halfway finds the same areas changed when it is replayed.
+        shown.replace(areas_now, note=drawn_with)
 
     return for_each_batch(current, warehouse, "live-map", take_state).outputMode("complete")
 
@@ -146,8 +145,8 @@ def _markers(links: DataFrame, areas_now: DataFrame) -> DataFrame:
 
 def _redraw_near(live_map: Table, changed_areas: DataFrame, links: DataFrame, areas_now: DataFrame) -> None:
     near = links.join(changed_areas, "area_id", "left_semi").select("place_id", _sheet()).distinct()
-    with scratch_copy(near) as places:
-        if sheets := live_map.partitions_of(places):
-            others = live_map.read_with_bookkeeping(sheets).join(places, "place_id", "left_anti")
-            redrawn = _markers(links.join(places, "place_id", "left_semi"), areas_now)
-            live_map.replace_partitions(others.unionByName(redrawn), sheets)
+    places = materialized(near, "changed-places")
+    if sheets := live_map.partitions_of(places):
+        others = live_map.read_with_bookkeeping(sheets).join(places, "place_id", "left_anti")
+        redrawn = _markers(links.join(places, "place_id", "left_semi"), areas_now)
+        live_map.replace_partitions(others.unionByName(redrawn), sheets)
