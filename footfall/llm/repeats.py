@@ -39,7 +39,7 @@ from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_fin
 from footfall.llm.seeds import gram_hashes, stored_repeats, window_minima
 from footfall.llm.spans import merged_spans, or_no_spans, remaining_text, total_length
 from footfall.llm.suffix_arrays import DIVERSE, enhanced_suffix_array, left_diverse_intervals
-from footfall.operators.joins import broadcast_if_small, lookup_join, union_all
+from footfall.operators.joins import Slicing, broadcast_if_small, lookup_join, salted_join, union_all
 from footfall.session import materialized, stored_step
 
 MIN_BYTES = 100
@@ -86,36 +86,66 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
 
 @stored_step
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
-    """One row per occurrence of each repeat: ``doc_id``, ``start``, ``length``, ``first_doc_id`` and ``first_start``.
+    """One row per occurrence of a maximal repeat: ``doc_id``, ``start``, ``length``, ``first_doc_id``, ``first_start``.
 
-    The last three name the group, and every group lists all of its occurrences. Groups that overlap
-    and have the same occurrences are joined across segments, so a repeat runs on for as long as they
-    agree. Where a long middle part also occurs elsewhere, that part is a group of its own, and the
-    repeat is reported as the stretches on either side. Odd rows count as in ``remove_repeats``.
+    The last three name the group. A group has ``min_bytes`` or more, lists all occurrences, and would
+    lose one if it grew by a byte on either side. Every repeated window lies in a group with just its
+    own occurrences. In periodic text, where a repeat overlaps itself, a group may list only some of
+    them. Odd rows count as in ``remove_repeats``.
     """
-    found = _occurrences(docs, min_bytes, bucket_segments, outermost=False).distinct()
-    found = materialized(found, "occurrences")
+    found = materialized(_occurrences(docs, min_bytes, bucket_segments, outermost=False).distinct(), "occurrences")
+    groups = _extended(_joined_across_segments(found), docs.select(document_key(), F.col("text").cast("binary")))
+    first = document_id("first.doc").alias("first_doc_id"), F.col("first.start").alias("first_start")
+    return groups.select(document_id("doc").alias("doc_id"), "start", "length", *first)
+
+
+@stored_step
+def _joined_across_segments(found: DataFrame) -> DataFrame:
+    """Merge the groups that overlap and have the same occurrences, such as those along one long repeat."""
     shift = F.col("start") - F.col("first.start")
     groups = found.groupBy("first", "length").agg(
         F.bit_xor(F.xxhash64("doc", shift)).alias("members"), F.count("*").alias("n_rows")
     )
-    groups = materialized(groups.where("n_rows > 1"), "groups")
-    stretches = lookup_join(found, groups, ["first", "length"]).select(
+    stretches = lookup_join(found, materialized(groups.where("n_rows > 1"), "groups"), ["first", "length"]).select(
         F.struct("doc", F.col("first.doc").alias("first"), "members", shift.alias("shift")).alias("doc"),
         "start",
         (F.col("start") + F.col("length")).alias("end"),
     )
-    return (
-        merged_spans(stretches)
-        .select("doc.*", F.inline("spans"))
-        .select(
-            document_id("doc").alias("doc_id"),
-            "start",
-            (F.col("end") - F.col("start")).alias("length"),
-            document_id("first").alias("first_doc_id"),
-            (F.col("start") - F.col("shift")).alias("first_start"),
+    merged = merged_spans(stretches).select("doc.*", F.inline("spans"))
+    first = F.struct(F.col("first").alias("doc"), (F.col("start") - F.col("shift")).alias("start"))
+    return merged.select("doc", "start", (F.col("end") - F.col("start")).alias("length"), first.alias("first"))
+
+
+def _extended(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Let groups that end at a segment's border grow for as long as all occurrences agree, in ever longer steps."""
+    settled, reach = [found.limit(0)], 256
+    while not found.isEmpty():
+        flanks = salted_join(found, texts, ["doc"], Slicing(pairs=None)).selectExpr(
+            "first",
+            "length",
+            f"reverse(hex(substring(text, greatest(start - {reach}, 0) + 1, least(start, {reach})))) AS left",
+            f"hex(substring(text, start + length + 1, {reach})) AS right",
         )
-    )
+        growth = flanks.groupBy("first", "length")
+        growth = growth.agg(_common_bytes("left"), _common_bytes("right"), F.count("*").alias("n_rows"))
+        grown = lookup_join(found, materialized(growth, "growth"), ["first", "length"]).selectExpr(
+            "doc",
+            "start - left AS start",
+            "left + length + right AS length",
+            "struct(first.doc, first.start - left AS start) AS first",
+            f"{reach} IN (left, right) AS grows",
+        )
+        grown = materialized(grown.distinct(), "grown")
+        settled.append(grown.where("NOT grows").drop("grows"))
+        found, reach = grown.where("grows").drop("grows"), min(reach * 32, 8 << 20)
+    return union_all(settled).distinct()
+
+
+def _common_bytes(flank: str) -> Column:
+    """Aggregate: the bytes with which all hexadecimal values begin, which are those of the least and the greatest."""
+    agree = f"n + step <= length(min({flank})) AND startswith(max({flank}), left(min({flank}), n + step))"
+    steps = "transform(sequence(24, 0), power -> shiftleft(2, power))"
+    return F.expr(f"shiftright(aggregate({steps}, 0, (n, step) -> if({agree}, n + step, n)), 1)").alias(flank)
 
 
 @stored_step
