@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, searched through a table of distances to pivots.
 
-Every distinct fingerprint gets its Hamming distances to 66 reference fingerprints, the pivots. By the
+Every distinct fingerprint gets its Hamming distances to 66 fixed fingerprints, the pivots. By the
 triangle inequality two fingerprints are at least as far apart as their rows of this table differ in
 any coordinate. That discards pairs, and only the survivors are compared bit by bit.
 
@@ -130,7 +130,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 
 
 def pivots() -> list[int]:
-    """The reference fingerprints, as signed longs: fixed walks from a random point to its complement."""
+    """The pivots, as signed longs: fixed walks from a random point to its complement."""
     chance = random.Random(_HASH_SEED)
     points = []
     for _ in range(_WALKS):
