@@ -6,8 +6,8 @@ One suffix array of a corpus would not fit anywhere, so suffixes are dealt out b
 
 1. Only hashes of anchors are shuffled at first. A segment whose anchor is unique holds no repeat.
 2. The other segments are cut out, and identical ones collapse into one with a count.
-3. Segments with the same anchor form a *bucket*. A crowded one is divided by longer substrings that
-   neighbouring windows share, down to single windows, so every bucket is small.
+3. Segments with the same anchor form a *bucket*. The segments of a crowded one are cut again with
+   longer anchors, up to whole windows, so every bucket is small.
 4. A task sorts the suffixes of some buckets and scans their interval tree with a stack. Each interval
    whose suffixes are preceded by different bytes is a repeat, with all of its occurrences.
 
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ from footfall.llm.batches import (
     run_starts,
     struct_array,
 )
-from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_findings
-from footfall.llm.seeds import gram_hashes, stored_repeats, window_minima
+from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_findings, without_documents
+from footfall.llm.seeds import gram_hashes, later_occurrences, minimizers, stored_repeats
 from footfall.llm.spans import merged_spans, or_no_spans, remaining_text, total_length
 from footfall.llm.suffix_arrays import DIVERSE, enhanced_suffix_array, left_diverse_intervals
 from footfall.operators.joins import Slicing, broadcast_if_small, lookup_join, salted_join, union_all
@@ -50,16 +51,7 @@ BUCKET_SEGMENTS = 1_000
 # Hashing makes many passes over a shard, so it should fit into a processor's cache.
 _SHARD_BYTES = 128 << 10
 _CUT_SEGMENTS = 20_000
-
-
-class Segments(NamedTuple):
-    """The segments of a shard. ``column`` numbers a segment's first window among those that hold its anchor."""
-
-    row: np.ndarray
-    start: np.ndarray
-    windows: np.ndarray
-    anchor: np.ndarray
-    column: np.ndarray
+_ANCHOR_COLUMNS = f"doc {KEY_TYPE}, start int, bucket long"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
@@ -150,9 +142,18 @@ def _common_bytes(flank: str) -> Column:
 
 @stored_step
 def _later_spans(docs: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    found = _occurrences(docs, min_bytes, bucket_segments, outermost=True)
-    later = found.where(F.struct("doc", "start") != F.col("first"))
-    return merged_spans(later.withColumn("end", F.col("start") + F.col("length")))
+    """A later copy of a whole text goes whole and holds no first occurrence, so it is left out of the search."""
+    copies = _later_copies(docs, min_bytes)
+    found = _occurrences(without_documents(docs, copies), min_bytes, bucket_segments, outermost=True)
+    later = found.where(F.struct("doc", "start") != F.col("first")).selectExpr("doc", "start", "start + length AS end")
+    return merged_spans(later.unionByName(copies))
+
+
+@stored_step
+def _later_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
+    texts = docs.select(document_key(), F.crc32("text").alias("checksum"), F.octet_length("text").alias("end"))
+    texts = materialized(texts.where(F.col("end") >= min_bytes).select("*", "doc.digest"), "text-digests")
+    return later_occurrences(texts, ["digest", "checksum", "end"], ["doc"]).selectExpr("doc", "0 AS start", "end")
 
 
 def _occurrences(docs: DataFrame, min_bytes: int, bucket_segments: int, outermost: bool) -> DataFrame:
@@ -170,16 +171,31 @@ def _anchor_bytes(min_bytes: int) -> int:
     return max(1, min(32, min_bytes // 2))
 
 
-def _segments(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> Segments:
-    columns = min_bytes - _anchor_bytes(min_bytes) + 1
-    hashes = gram_hashes(data, _anchor_bytes(min_bytes))
-    windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - min_bytes, 0))
-    anchors = window_minima(hashes, columns)[windows]
-    heads = run_starts(anchors)
-    starts, anchors = windows[heads], anchors[heads]
-    rows = np.searchsorted(bounds, starts, side="right") - 1
-    counts, first_columns = np.diff(heads, append=len(windows)), columns - 1 - (anchors - starts)
-    return Segments(rows, starts, counts, hashes[anchors].view(np.int64), first_columns.astype(np.int32))
+def _segments(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The joined texts, and each segment's ``row``, ``start`` in it, ``position`` in all, ``length`` and ``bucket``."""
+    text, bounds = joined_bytes(texts)
+    data = np.frombuffer(text, np.uint8)
+    hashes = gram_hashes(data, anchor_bytes)
+    found = minimizers(hashes, min_bytes - anchor_bytes + 1, bounds[:-1], np.maximum(np.diff(bounds) - min_bytes, 0))
+    columns = {
+        "row": found.text,
+        "start": (found.first_window - bounds[found.text]).astype(np.int32),
+        "position": found.first_window,
+        "length": found.n_windows + min_bytes - 1,
+        "bucket": hashes[found.position].view(np.int64),
+    }
+    return data, pa.record_batch(columns)
+
+
+def _with_bytes(data: np.ndarray, segments: pa.RecordBatch, docs: pa.Array) -> Iterator[pa.RecordBatch]:
+    width = segments["length"].to_numpy().max(initial=1)
+    windows = sliding_window_view(np.pad(data, (0, width)), width)
+    for offset in range(0, len(segments), _CUT_SEGMENTS):
+        part = segments.slice(offset, _CUT_SEGMENTS)
+        lengths = part["length"].to_numpy()
+        content = binary_array(windows[part["position"].to_numpy()][np.arange(width) < lengths[:, None]], lengths)
+        place = {"doc": docs.take(part["row"]), "start": part["start"]}
+        yield pa.record_batch({**place, "bucket": part["bucket"], "bytes": content})
 
 
 @stored_step
@@ -187,39 +203,32 @@ def _candidate_segments(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with their ``bytes`` and the anchor as ``bucket``."""
 
     def anchors(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        data, bounds = joined_bytes(shard["text"])
-        found = _segments(np.frombuffer(data, np.uint8), bounds, min_bytes)
-        start = (found.start - bounds[found.row]).astype(np.int32)
-        yield pa.record_batch({"anchor": found.anchor, "doc": shard["doc"].take(found.row), "start": start})
+        _, found = _segments(shard["text"], min_bytes, _anchor_bytes(min_bytes))
+        yield found.select(["start", "bucket"]).add_column(0, "doc", shard["doc"].take(found["row"]))
 
     def cut(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        text, bounds = joined_bytes(shard["text"])
-        data = np.frombuffer(text, np.uint8)
-        found = _segments(data, bounds, min_bytes)
-        starts = shard["starts"].flatten().to_numpy() + np.repeat(bounds[:-1], shard["starts"].value_lengths())
-        for at in np.array_split(np.searchsorted(found.start, starts), 1 + len(starts) // _CUT_SEGMENTS):
-            row, start, lengths = found.row[at], found.start[at], found.windows[at] + min_bytes - 1
-            place = {"doc": shard["doc"].take(row), "start": (start - bounds[row]).astype(np.int32)}
-            content = binary_array(data[ranges(start, lengths)], lengths)
-            yield pa.record_batch({**place, "bucket": found.anchor[at], "column": found.column[at], "bytes": content})
+        data, found = _segments(shard["text"], min_bytes, _anchor_bytes(min_bytes))
+        places = found["row"].to_numpy() << 32 | found["start"].to_numpy()
+        asked = pc.list_parent_indices(shard["starts"]).to_numpy() << 32 | shard["starts"].flatten().to_numpy()
+        return _with_bytes(data, found.take(np.searchsorted(places, asked)), shard["doc"])
 
     texts = docs.select(document_key(), "text")
-    seeds = map_shards(texts, anchors, f"anchor long, doc {KEY_TYPE}, start int", _SHARD_BYTES)
-    wanted = stored_repeats(seeds, "anchor").groupBy("doc").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    schema = f"doc {KEY_TYPE}, start int, bucket long, column int, bytes binary"
-    return map_shards(texts.join(wanted, "doc"), cut, schema, _SHARD_BYTES).withColumn("content", F.xxhash64("bytes"))
+    seeds = map_shards(texts, anchors, _ANCHOR_COLUMNS, _SHARD_BYTES)
+    wanted = stored_repeats(seeds, "bucket").groupBy("doc").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    segments = map_shards(texts.join(wanted, "doc"), cut, f"{_ANCHOR_COLUMNS}, bytes binary", _SHARD_BYTES)
+    return segments.withColumn("content", F.xxhash64("bytes"))
 
 
 def _in_small_buckets(segments: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    """Divide crowded buckets until none is left. With bands of one column a bucket is one distinct window."""
-    settled, band = [], min_bytes - _anchor_bytes(min_bytes) + 1
-    while band > 1:
+    """Divide crowded buckets until none is left. With a whole window as anchor, a bucket is one distinct window."""
+    settled, anchor_bytes = [], _anchor_bytes(min_bytes)
+    while anchor_bytes < min_bytes:
         crowded = _crowded_buckets(segments, bucket_segments)
         if crowded.isEmpty():
             break
-        crowded, band = broadcast_if_small(crowded), -(-band // 5)
+        crowded, anchor_bytes = broadcast_if_small(crowded), min_bytes - (min_bytes - anchor_bytes) // 5
         settled.append(segments.join(crowded, "bucket", "left_anti"))
-        segments = _cut_into_bands(segments.join(crowded, "bucket", "left_semi"), min_bytes, band)
+        segments = _cut_finer(segments.join(crowded, "bucket", "left_semi"), min_bytes, anchor_bytes)
     return union_all([*settled, segments])
 
 
@@ -230,23 +239,15 @@ def _crowded_buckets(segments: DataFrame, bucket_segments: int) -> DataFrame:
 
 
 @stored_step
-def _cut_into_bands(segments: DataFrame, min_bytes: int, band: int) -> DataFrame:
-    """Cut segments at every ``band`` columns. The bytes that all windows of a band hold name its new bucket."""
-    last = F.col("column") + F.length("bytes") - min_bytes
-    bands = segments.withColumn("edge", F.explode(F.sequence(F.expr(f"column - column % {band}"), last, F.lit(band))))
-    low, high = F.greatest("edge", "column"), F.least(F.col("edge") + band - 1, last)
-
-    def part(column: Column, length: Column) -> Column:
-        return F.substring("bytes", column - F.col("column") + 1, length)
-
-    common = part(F.col("edge") + band - 1, F.lit(min_bytes - band + 1))
-    return bands.select(
-        "doc",
-        (F.col("start") + low - F.col("column")).alias("start"),
-        F.xxhash64("bucket", "edge", common).alias("bucket"),
-        low.alias("column"),
-        part(low, high - low + min_bytes).alias("bytes"),
-    ).withColumn("content", F.xxhash64("bytes"))
+def _cut_finer(segments: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+    def cut(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, found = _segments(shard["text"], min_bytes, anchor_bytes)
+        start = pc.add(found["start"], shard["start"].take(found["row"]))
+        return _with_bytes(data, found.drop_columns("start").append_column("start", start), shard["doc"])
+
+    texts = segments.select("doc", "start", F.col("bytes").alias("text"))
+    finer = map_shards(texts, cut, f"{_ANCHOR_COLUMNS}, bytes binary", _SHARD_BYTES)
+    return finer.withColumn("content", F.xxhash64("bytes"))
 
 
 @stored_step

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import offsets_of, ranges, run_starts
 from footfall.operators.joins import lookup_join
 from footfall.session import materialized, stored_step
 
@@ -16,11 +18,41 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
+class Minimizers(NamedTuple):
+    """For each minimizer: its text, the first and the number of the windows that it serves, and its position."""
+
+    text: np.ndarray
+    first_window: np.ndarray
+    n_windows: np.ndarray
+    position: np.ndarray
+
+
 def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every ``length`` consecutive values."""
     return _scramble(_over_windows(values.astype(np.uint64), length, lambda left, right: _scramble(left) + right))
 
 
+def minimizers(hashes: np.ndarray, width: int, firsts: np.ndarray, counts: np.ndarray) -> Minimizers:
+    """Group windows of ``width`` hashes by their smallest hash. Text i has ``counts[i]`` windows from ``firsts[i]``.
+
+    Equal windows have the same smallest hash. In periodic text that hash recurs every few positions.
+    From its second occurrence on, ``width`` windows then share a minimizer, so such text yields no more
+    of them than any other.
+    """
+    ranked = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
+    windows, offsets = ranges(firsts, counts), offsets_of(counts)
+    smallest = (_over_windows(ranked, width, np.minimum)[windows] & _LOW_HALF).view(np.int64)
+
+    moves = run_starts(smallest)
+    is_new = np.zeros(len(moves), bool)
+    is_new[run_starts(hashes[smallest[moves]])] = is_new[np.searchsorted(moves, offsets[:-1][counts > 0])] = True
+    runs = moves[is_new | np.roll(is_new, 1)]
+    pieces = -(-np.diff(runs, append=len(windows)) // width)
+    heads = np.repeat(runs, pieces) + width * ranges(np.zeros_like(pieces), pieces)
+    texts = np.searchsorted(offsets, heads, side="right") - 1
+    return Minimizers(texts, windows[heads], np.diff(heads, append=len(windows)), smallest[heads])
+
+
 def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     """For every ``window`` consecutive hashes, the position of the leftmost one with the smallest upper half."""
     ranked = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
