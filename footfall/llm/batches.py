@@ -10,10 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # The text that a task works on at once. A shard exceeds this by less than its last text.
 SHARD_BYTES = 2 << 20
 
+_OBJECT_ROWS = 256
+
 BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
@@ -37,6 +41,23 @@ def map_shards(rows: DataFrame, function: BatchFunction, schema: str, shard_byte
     return rows.dropna(subset="text").mapInArrow(apply, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], kept: list[str], added: str) -> DataFrame:
+    """For each row, its ``kept`` columns with every tuple of ``added`` ones that ``function`` makes of the others.
+
+    Only a few rows at a time are turned into Python objects, which take many times their size in Arrow.
+    """
+    fields, inputs = StructType.fromDDL(added), rows.drop(*kept).columns
+    made_type = pa.list_(to_arrow_type(fields))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, _OBJECT_ROWS) for batch in batches for at in range(0, len(batch), _OBJECT_ROWS)):
+            made = pa.array(map(list, map(function, *(part[name].to_pylist() for name in inputs))), made_type)
+            columns = [*part.select(kept).take(pc.list_parent_indices(made)).columns, *made.flatten().flatten()]
+            yield pa.record_batch(columns, names=[*kept, *fields.names])
+
+    return rows.mapInArrow(apply, StructType([*rows.select(*kept).schema, *fields]))
+
+
 def _shards(texts: pa.Array, shard_bytes: int) -> list[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     firsts = run_starts((np.cumsum(sizes) - sizes) // shard_bytes)

@@ -22,19 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import joined_bytes, map_shards, ranges, run_starts, true_runs
+from footfall.llm.batches import joined_bytes, map_rows, map_shards, true_runs
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
 from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_findings
-from footfall.llm.seeds import gram_hashes, later_occurrences, stored_repeats, window_minima
+from footfall.llm.seeds import gram_hashes, later_occurrences, minimizers, stored_repeats
 from footfall.llm.spans import merged_spans, or_no_spans, remaining_text, total_length
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import Slicing, salted_join
 from footfall.session import stored_step
 
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
-_MATCH_TYPE = "struct<target:int,source:int,length:int>"
-_EXCERPT_TYPE = "struct<word:int,low:int,high:int>"
-_CHAINS_TYPE = f"array<struct<target:{_EXCERPT_TYPE},source:{_EXCERPT_TYPE},matches:array<{_MATCH_TYPE}>>>"
-_PASSAGES_TYPE = "array<struct<start:int,end:int,source_start:int,source_end:int,n_words:int,identity:double>>"
+_EXCERPT_TYPE = "struct<low:int,high:int>"
+_CHAIN_COLUMNS = f"target {_EXCERPT_TYPE}, source {_EXCERPT_TYPE}, matches array<int>"
+_PASSAGE_COLUMNS = "start int, end int, source_start int, source_end int, n_words int, identity double"
 
 
 @dataclass(frozen=True)
@@ -106,14 +105,16 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     wanted = chains.selectExpr("chain", "stack(2, true, doc, target, false, earlier, source) AS (is_target, doc, at)")
     excerpt = F.expr("substring(text, at.low + 1, at.high - at.low)").alias("excerpt")
     excerpts = (
-        salted_join(wanted, texts, ["doc"])
+        salted_join(wanted, texts, ["doc"], Slicing(rows=250, pairs=None))
         .select("chain", "is_target", excerpt)
         .groupBy("chain")
-        .agg(F.max_by("excerpt", "is_target").alias("target_text"), F.min_by("excerpt", "is_target").alias("source_text"))
+        .agg(F.max_by("excerpt", "is_target"), F.min_by("excerpt", "is_target"))
+        .toDF("chain", "target_text", "source_text")
     )
-    align = F.udf(partial(_align, rules), _PASSAGES_TYPE, useArrow=True)
-    aligned = F.inline(align("matches", "target", "source", "target_text", "source_text"))
-    return chains.join(excerpts, "chain").select("doc", "earlier", aligned).distinct()
+    pairs = chains.join(excerpts, "chain").selectExpr(
+        "doc", "earlier", "matches", "target.low AS low", "source.low AS source_low", "target_text", "source_text"
+    )
+    return map_rows(pairs, partial(_align, rules), ["doc", "earlier"], _PASSAGE_COLUMNS).distinct()
 
 
 @stored_step
@@ -135,8 +136,8 @@ def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
     pairs = pairs.groupBy("doc", "earlier").agg(
         F.flatten(F.collect_set("seed")).alias("seeds"), (F.max("end") - F.min("word")).alias("reach")
     )
-    chain = F.udf(partial(_chain, rules), _CHAINS_TYPE, useArrow=True)
-    chains = pairs.where(F.col("reach") >= rules.chain_words).select("doc", "earlier", F.inline(chain("seeds")))
+    promising = pairs.where(F.col("reach") >= rules.chain_words).drop("reach")
+    chains = map_rows(promising, partial(_chain, rules), ["doc", "earlier"], _CHAIN_COLUMNS)
     return chains.withColumn("chain", F.monotonically_increasing_id())
 
 
@@ -154,14 +155,13 @@ def _seeds(shard: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatc
     firsts = np.searchsorted(starts, bounds)
     words = np.pad(np.fromiter(map(zlib.crc32, data.lower().split()), np.uint64), (0, rules.min_words))
     hashes = gram_hashes(words, rules.seed_words)
-    windows = ranges(firsts[:-1], np.maximum(np.diff(firsts) - rules.seed_words - rules.seed_window + 2, 0))
-    at = window_minima(hashes, rules.seed_window)[windows]
-    at = at[run_starts(at)]
+    windows = np.maximum(np.diff(firsts) - rules.seed_words - rules.seed_window + 2, 0)
+    rows, _, _, at = minimizers(hashes, rules.seed_window, firsts[:-1], windows)
 
-    rows = np.searchsorted(firsts, at, side="right") - 1
     first, end = firsts[rows], firsts[rows + 1]
     context = gram_hashes(words, rules.context_words)[at].astype(np.int32)
-    low, high = starts[np.maximum(at - rules.min_words, first)], ends[np.minimum(at + rules.min_words, end - 1)]
+    low = starts[np.maximum(at - rules.min_words, first)]
+    high = ends[np.minimum(at + rules.min_words + rules.seed_window, end - 1)]
     yield pa.record_batch(
         {
             "seed": hashes[at].view(np.int64),
@@ -174,31 +174,36 @@ def _seeds(shard: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatc
     )
 
 
-def _chain(rules: PassageRules, numbers: list[int]) -> list[tuple]:
-    """Chain one pair's seeds, each given as seven numbers: a match, then the bytes around it in both texts."""
-    seeds = [numbers[at : at + 7] for at in range(0, len(numbers), 7)]
+def _chain(rules: PassageRules, numbers: list[int]) -> Iterator[tuple]:
+    """Chain one pair's seeds, each given as seven numbers: a match, then the bytes around it in both texts.
+
+    Yields the bytes that hold a chain in both texts, and its matches counted from there, three numbers each.
+    """
+    seeds = sorted(numbers[at : at + 7] for at in range(0, len(numbers), 7))
     starting = {(seed[0], seed[1]): seed for seed in seeds}
-    ending = {(seed[0] + seed[2], seed[1] + seed[2]): seed for seed in sorted(seeds)}
-    found = []
-    for chain in collinear_chains([Match(*seed[:3]) for seed in seeds], rules.gap_cost):
+    ending = {(seed[0] + seed[2], seed[1] + seed[2]): seed for seed in seeds}
+    for chain in collinear_chains([seed[:3] for seed in seeds], rules.gap_cost):
         (target, source, _), last = chain[0], chain[-1]
         if last.target + last.length - target >= rules.chain_words:
             opening, closing = starting[target, source], ending[last.target + last.length, last.source + last.length]
-            target_excerpt = (max(target - rules.min_words, 0), opening[3], closing[4])
-            source_excerpt = (max(source - rules.min_words, 0), opening[5], closing[6])
-            found.append((target_excerpt, source_excerpt, chain))
-    return found
+            origin = (max(target - rules.min_words, 0), max(source - rules.min_words, 0), 0)
+            matches = [number - shift for match in chain for number, shift in zip(match, origin)]
+            yield (opening[3], closing[4]), (opening[5], closing[6]), matches
 
 
-def _align(rules: PassageRules, matches: list, target, source, target_text: bytes, source_text: bytes) -> list[tuple]:
-    """The passages along one chain. ``target`` and ``source`` tell the word and byte at which the texts start."""
-    chain = [Match(at - target.word, other - source.word, length) for at, other, length in matches]
+def _align(
+    rules: PassageRules, matches: list[int], low: int, source_low: int, target_text: bytes, source_text: bytes
+) -> Iterator[tuple]:
+    """The passages along one chain, given excerpts that start at the bytes ``low`` and ``source_low``."""
+    chain = [Match(*matches[at : at + 3]) for at in range(0, len(matches), 3)]
     runs = align_chain(target_text.lower().split(), source_text.lower().split(), chain, rules.edit_cost)
-    (starts, ends), (source_starts, source_ends) = _word_spans(target_text), _word_spans(source_text)
-    found = []
-    for first, last, identity in similar_stretches(runs, rules.edit_cost):
-        if (words := last.target + last.length - first.target) >= rules.min_words:
-            here = target.low + np.array([starts[first.target], ends[last.target + last.length - 1]])
-            there = source.low + np.array([source_starts[first.source], source_ends[last.source + last.length - 1]])
-            found.append((*here.tolist(), *there.tolist(), words, identity))
-    return found
+    stretches = [
+        (first.target, last.target + last.length - 1, first.source, last.source + last.length - 1, identity)
+        for first, last, identity in similar_stretches(runs, rules.edit_cost)
+        if last.target + last.length - first.target >= rules.min_words
+    ]
+    if stretches:
+        (starts, ends), (source_starts, source_ends) = _word_spans(target_text), _word_spans(source_text)
+        for first, last, source_first, source_last, identity in stretches:
+            there = source_low + source_starts[source_first], source_low + source_ends[source_last]
+            yield low + starts[first], low + ends[last], *there, last - first + 1, identity

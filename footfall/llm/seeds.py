@@ -53,12 +53,6 @@ def minimizers(hashes: np.ndarray, width: int, firsts: np.ndarray, counts: np.nd
     return Minimizers(texts, windows[heads], np.diff(heads, append=len(windows)), smallest[heads])
 
 
-def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For every ``window`` consecutive hashes, the position of the leftmost one with the smallest upper half."""
-    ranked = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
-    return (_over_windows(ranked, window, np.minimum) & _LOW_HALF).view(np.int64)
-
-
 def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Fold every window in a logarithmic number of passes, each of which joins two narrower windows."""
     covered = 1
