@@ -134,10 +134,10 @@ def identify_languages(
     return with_columns_from(docs, result, lambda found: {at: found[at] for at in ("lang_pred", "score", "lang_spans")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that score ``min_score`` in a learned language.
 
-    So texts go that are null, have no letters, are in an unknown script or have no clear main language.
+    So texts go that are null, have no letters, are in an unknown script or have no majority language.
     """
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -68,7 +68,8 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_zero(s
 
 def test_only_recognised_rows_are_kept(spark, model):
     good = [(1, "thing skor"), (1, "thing skor"), (None, "lamiño zabé")]
-    docs = documents(spark, [*good, (2, None), (3, "..."), (4, "γλώσσα"), (5, "thing skor " * 9 + "lamiño zabé " * 9)])
+    thirds = "thing skor " * 9 + "lamiño zabé " * 9 + "каро нищеду " * 9
+    docs = documents(spark, [*good, (2, None), (3, "..."), (4, "γλώσσα"), (5, thirds)])
     assert bag(keep_identified(docs, model)) == bag(documents(spark, good))
 
 
