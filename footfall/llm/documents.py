@@ -54,11 +54,12 @@ def with_columns_from(rows: DataFrame, value: Column, columns: Columns) -> DataF
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Columns) -> DataFrame:
     """Add or replace the ``columns`` derived from each document's row in ``findings``, or from null without one.
 
-    ``findings`` has one row per ``doc`` at most, which ``columns`` is given as a struct.
+    ``findings`` has one row per ``doc`` at most, which ``columns`` is given as a struct. It is never
+    broadcast: it grows with the corpus, and its lists take far more memory than their files suggest.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     packed = findings.select(F.col("doc").alias(key), F.struct(*findings.drop("doc").columns).alias(found))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(packed.hint("merge"), key, "left")
     return joined.withColumns(columns(F.col(found))).drop(key, found)
 
 
