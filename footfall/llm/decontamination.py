@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import binary_array, joined_bytes, map_shards, ranges, run_starts, true_runs
+from footfall.llm.batches import binary_array, joined_bytes, map_shards, per_text, ranges, run_starts, true_runs
 from footfall.llm.documents import KEY_TYPE, document_id, document_key, text_or_empty, with_findings, without_documents
 from footfall.llm.spans import merged_spans, or_no_spans, total_length
 from footfall.llm.suffix_arrays import first_not_below, suffix_array
@@ -33,7 +33,6 @@ WINDOW_WORDS = 10
 # The benchmark text in one broadcast. A block exceeds this by less than its last item.
 BLOCK_BYTES = 8 << 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
 
@@ -131,13 +130,13 @@ def mark_contamination(
 
     def columns(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": total_length(found.spans),
             "hit_spans": or_no_spans(found.spans),
             "item_ids": F.coalesce(found.item_ids, F.array()),
         }
 
-    return with_findings(docs, _hits_by_document(docs, benchmark, window_words, block_bytes), columns)
+    counted = docs.withColumn("n_words", per_text(lambda texts: pa.array(np.diff(_words(texts)[1])), "long"))
+    return with_findings(counted, _hits_by_document(docs, benchmark, window_words, block_bytes), columns)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -182,7 +181,7 @@ def _search_shards(
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in one or more blocks, which pass through the driver one at a time."""
+    """The items in one or more blocks, which are collected one at a time."""
     items = benchmark.select("item_id", text_or_empty().alias("text"))
     size = F.octet_length("text") + 1
     if items.agg(F.zeroifnull(F.sum(size))).first()[0] <= block_bytes:
