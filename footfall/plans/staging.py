@@ -1,4 +1,7 @@
-"""Plans that turn payloads and delivered files into typed rows and hourly series."""
+"""Plans that turn payloads and delivered files into typed rows and hourly series.
+
+The staging tables are shared with the recurring jobs and streams, so these plans only add unseen calls to them.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ from footfall.staging import city, hourly, places, population, public_feed
 def stg_place(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stage one typed row per place in the search and details payloads, under any field set."""
     staged = places.stage_places(Inputs(spark, tables_dir).calls)
-    return warehouse_at(spark, output).store(tables.STAGED_PLACES, staged).drop("source")
+    return warehouse_at(spark, output).extend(tables.STAGED_PLACES, staged).drop("source")
 
 
 def stg_population(
@@ -30,14 +33,14 @@ def stg_population(
     """Stage typed, normalized and located population snapshots from the raw payloads."""
     inputs = Inputs(spark, tables_dir)
     staged = population.locate(population.snapshots(inputs.calls, layout), inputs.areas)
-    return warehouse_at(spark, output).store(tables.STAGED_POPULATION, staged)
+    return warehouse_at(spark, output).extend(tables.STAGED_POPULATION, staged)
 
 
 def load_rejects(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the population records that don't fit the fact table, naming the failing columns."""
     answers = population.population_answers(Inputs(spark, tables_dir).calls)
     rejected = population.rejected_records(population.parse_records(answers))
-    return warehouse_at(spark, output).store(tables.REJECTED_RECORDS, rejected).drop("record")
+    return warehouse_at(spark, output).extend(tables.REJECTED_RECORDS, rejected).drop("record")
 
 
 def population_csv_ingest(
@@ -59,7 +62,7 @@ def population_csv_ingest(
 def city_context(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split the combined city payloads into weather, event, traffic and commerce rows."""
     staged = city.stage_city_context(Inputs(spark, tables_dir).calls)
-    return warehouse_at(spark, output).store(tables.CITY_CONTEXT, staged)
+    return warehouse_at(spark, output).extend(tables.CITY_CONTEXT, staged)
 
 
 def observation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.collection.calls import SERVICE_KEY_PATTERN
 from footfall.plans.defaults import inputs_and_warehouse
+from footfall.session import scratch_scope
 from footfall.sources import tables
 from footfall.sources.inputs import Inputs
 from footfall.sources.schemas import AGE_COUNTS, SEX_COUNTS
@@ -80,6 +81,7 @@ def stream_nearby_population(
     return warehouse.table(tables.LIVE_NEARBY).read()
 
 
+@scratch_scope()
 def stream_live_index(
     spark: SparkSession, tables_dir: str, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:

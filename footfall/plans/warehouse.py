@@ -47,9 +47,8 @@ def dim_place_upsert(spark: SparkSession, tables_dir: str, output: str | None =
     """Merge the collected search and details payloads into the place master, one row per place."""
     inputs = Inputs(spark, tables_dir)
     warehouse = seeded_warehouse(inputs, output, tables.PLACES)
-    staged = warehouse.table(tables.STAGED_PLACES)
-    staged.append_unseen(places.stage_places(inputs.calls))
-    master = places.upsert_places(warehouse, staged.read())
+    staged = warehouse.extend(tables.STAGED_PLACES, places.stage_places(inputs.calls))
+    master = places.upsert_places(warehouse, staged)
     return master.drop("place_resource_name", "geom", "regular_opening_hours", "source")
 
 

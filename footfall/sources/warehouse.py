@@ -311,6 +311,12 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def extend(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Add the ``rows`` of the calls that a table doesn't hold yet, and return it as stored."""
+        table = self.table(spec)
+        table.append_unseen(rows)
+        return table.read()
+
     def compact(self, max_loads: int = 8) -> list[str]:
         """Compact every partition that is spread over more loads. Returns the folders no longer in use."""
         stored = self.stored_tables()

@@ -57,7 +57,18 @@ def test_the_outlook_covers_every_coming_hour_and_holds_up_against_what_then_hap
         FROM happened LEFT JOIN outlook USING (place_id, base_date, base_hour)"""
     ).fetchall()[0]
     assert unpredicted == 0 and error <= seasonal_error
-    assert np.isfinite(outlook["predicted_index"]).all() and np.min(outlook["predicted_index"]) >= 0
+
+    histories = connection.sql(
+        f"""SELECT place_id, sum(population_500m) > 0, sum(population_500m) <= 0
+        FROM ({definition("nearby_population")})
+        WHERE place_id NOTNULL AND base_hour NOTNULL AND base_date < '{FORECAST_CUTOFF}' GROUP BY place_id"""
+    )
+    predictions = connection.sql(
+        """SELECT place_id, count(*) = count(*) FILTER (isfinite(predicted_index) AND predicted_index >= 0),
+                  bool_and(predicted = 0 AND predicted_index ISNULL)
+        FROM outlook GROUP BY place_id"""
+    )
+    assert set(predictions.fetchall()) == set(histories.fetchall())
 
 
 def test_the_next_hour_forecast_beats_persistence_and_never_sees_its_hour(spark, warehouse, sample_tables):

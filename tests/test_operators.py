@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from footfall.operators.day_rows import fold, unfold
 from footfall.operators.neighbours import count_neighbours, link_neighbours
 from footfall.operators.polygons import inside_polygons
 from footfall.operators.proximity import within_radius
+from footfall.operators.running_totals import with_totals_before
 from footfall.operators.similarity import best_jaccard_match
+from footfall.session import materialized, scratch_scope, shared_folder, stored_step
 from footfall.sources.schemas import POINT
 from tests.rows import frame, metres, point, values
 
@@ -55,8 +58,35 @@ def test_salted_join_equals_the_plain_join(spark, monkeypatch, max_sliced_keys):
     sizes = {1: 90, 2: 25, 3: 1, None: 40}
     crowded = frame(spark, "key int, a int", [(key, n) for key, size in sizes.items() for n in range(size)])
     other = frame(spark, "key int, b int", [(1, 1), (1, 1), (1, 2), (2, 3), (3, 4), (4, 5), (None, 6)])
-    salted = joins.salted_join(crowded, other, ["key"], joins.Slicing(rows=10))
-    assert values(salted) == values(crowded.join(other, "key"))
+    for pairs in (100_000, 7, None):
+        salted = joins.salted_join(crowded, other, ["key"], joins.Slicing(rows=10, pairs=pairs))
+        assert values(salted) == values(crowded.join(other, "key"))
+    summary = crowded.where("key != 2").groupBy("key").agg(F.count("*").alias("n_rows"))
+    looked_up = joins.lookup_join(crowded, summary, ["key"], "left", slice_rows=10)
+    assert values(looked_up) == values(crowded.join(summary, "key", "left"))
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    ranged = spark.newSession()
+    ranged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(key, n) for key, size in {"hot": 200, "cold": 3, None: 50}.items() for n in range(size)]
+    totals = with_totals_before(frame(ranged, "key string, n long", rows), {"before": F.col("n")}, ["n"], by=["key"])
+    assert Counter(values(totals)) == Counter((key, n, n * (n - 1) // 2) for key, n in rows)
+
+
+def test_a_stored_step_keeps_only_its_result_and_a_scope_not_even_that(spark):
+    @stored_step
+    def doubled(rows):
+        return materialized(rows, "halfway").selectExpr("2 * id AS id")
+
+    def scratch_tables() -> set[str]:
+        return {path.name for path in Path(shared_folder(spark).removeprefix("file:")).glob("footfall/*")}
+
+    before = scratch_tables()
+    with scratch_scope():
+        assert values(doubled(spark.range(2))) == [(0,), (2,)]
+        assert [name.partition("-")[0] for name in scratch_tables() - before] == ["doubled"]
+    assert scratch_tables() == before
 
 
 def test_only_few_rows_are_marked_for_a_broadcast(spark):
