@@ -8,7 +8,7 @@ exactly its number of slots, and any stretch of slots holds nearly the target pr
 source's slots are ranked, and the k-th is joined with its k-th block.
 
 Only sizes are shuffled until texts are asked for. Neither a large source nor the list of sources
-passes through one task or the driver.
+passes through one task or is collected.
 """
 
 from __future__ import annotations
@@ -71,7 +71,9 @@ class Mixture:
 
         cut = let(F.regexp_extract_all("text", F.lit(r"\s*\S+\s*"), 0), excerpts)
         texts = F.when(F.col("whole"), F.array_repeat("text", F.size("pieces"))).otherwise(cut)
-        joined = docs.select(document_key(), "text").dropDuplicates(["doc"]).join(wanted, "doc")
+        # On plain key columns, dropping repeats and joining share one shuffle of the texts.
+        once = docs.select(document_key(), "text").select("doc.*", "text").dropDuplicates(["id", "digest"])
+        joined = once.join(wanted.select("*", "doc.*"), ["id", "digest"])
         pieces = joined.select("doc", F.inline(F.arrays_zip("pieces", texts.alias("text"))))
         return pieces.select(document_id("doc").alias("doc_id"), "text", "pieces.*")
 
