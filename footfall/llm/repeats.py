@@ -26,16 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import (
-    binary_array,
-    joined_bytes,
-    map_groups,
-    map_shards,
-    offsets_of,
-    ranges,
-    run_starts,
-    struct_array,
-)
+from footfall.llm.batches import binary_array, joined_bytes, map_groups, map_shards, offsets_of, ranges, struct_array
 from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_findings, without_documents
 from footfall.llm.seeds import gram_hashes, later_occurrences, minimizers, stored_repeats
 from footfall.llm.spans import merged_spans, or_no_spans, remaining_text, total_length
@@ -279,22 +270,20 @@ def _scan(segments: pa.RecordBatch, min_bytes: int, outermost: bool) -> Iterator
     lengths, low, high = _maximal_repeats(shared, preceding, own_repeats)
     if not len(lengths):
         return
-    members, groups = ranges(low, high - low), np.repeat(np.arange(len(lengths)), high - low)
-    owner, offset, length = owners[members], offsets[members], lengths[groups]
-
-    docs = segments["first"].field("doc").take(owner)
-    start = (segments["first"].field("start").to_numpy()[owner] + offset).astype(np.int32)
-    by_place = np.lexsort((start, docs.field("digest").to_numpy(), docs.field("id").to_numpy(), groups))
-    first = by_place[offsets_of(high - low)[:-1]][groups]
-    found = segments.select(["bucket", "content", "n_rows"]).take(owner)
-    found = found.append_column("offset", offset.astype(np.int32)).append_column("length", length.astype(np.int32))
-    found = found.append_column("first", struct_array(doc=docs.take(first), start=start[first]))
+    members, lengths = ranges(low, high - low), np.repeat(lengths, high - low)
+    docs, places = segments["first"].field("doc"), segments["first"].field("start").to_numpy()[owners] + offsets
+    _, doc_ranks = np.unique(np.column_stack(docs.flatten()), axis=0, return_inverse=True)
+    earliest = _earliest_members(members, (doc_ranks[owners] << 32 | places)[members], high - low)
     if outermost:
-        needed = copied[owner] & (length == sizes[owner])
-        later = np.flatnonzero(first != np.arange(len(first)))
-        needed[later[_not_nested(starts[members[later]], length[later])]] = True
-        found = found.filter(needed)
-    yield found
+        needed = own_repeats[members] == lengths
+        later = np.flatnonzero(earliest != members)
+        needed[later[_not_nested(starts[members[later]], lengths[later], len(data))]] = True
+        members, lengths, earliest = members[needed], lengths[needed], earliest[needed]
+
+    first = struct_array(doc=docs.take(owners[earliest]), start=places[earliest].astype(np.int32))
+    added = {"offset": offsets[members].astype(np.int32), "length": lengths.astype(np.int32), "first": first}
+    kept = {name: segments[name].take(owners[members]) for name in ("bucket", "content", "n_rows")}
+    yield pa.record_batch(kept | added)
 
 
 def _maximal_repeats(shared: np.ndarray, preceding: np.ndarray, own_repeats: np.ndarray) -> np.ndarray:
@@ -311,7 +300,15 @@ def _maximal_repeats(shared: np.ndarray, preceding: np.ndarray, own_repeats: np.
     return np.hstack([[lengths, inner[low], inner[high - 1] + 1], [own_repeats[leaves], leaves, leaves + 1]])
 
 
-def _not_nested(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of the spans that lie inside no other."""
-    order = np.lexsort((-lengths, starts))
-    return order[run_starts(np.maximum.accumulate((starts + lengths)[order]))]
+def _earliest_members(members: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each member of consecutive groups of these sizes, the one of its group with the smallest place."""
+    smallest = np.minimum.reduceat(places, offsets_of(sizes)[:-1])
+    return np.repeat(members[places == np.repeat(smallest, sizes)], sizes)
+
+
+def _not_nested(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Which of the spans within ``size`` positions lie inside no other."""
+    ends, reach = starts + lengths, np.zeros(size + 1, np.int64)
+    np.maximum.at(reach, starts + 1, ends)
+    reach = np.maximum.accumulate(reach)
+    return (ends == reach[starts + 1]) & (ends > reach[starts])

@@ -55,7 +55,7 @@ def enhanced_suffix_array(data: np.ndarray, starts: np.ndarray, lengths: np.ndar
     """The order of short suffixes of ``data``, and how many bytes each shares with the one before it."""
     width = int(lengths.max())
     rows = sliding_window_view(np.pad(data, (0, width + 4)), width + 4)[starts]
-    rows *= np.arange(width + 4, dtype=np.int32) < lengths.astype(np.int32)[:, None]
+    rows &= sliding_window_view(np.repeat(np.uint8([255, 0]), width + 4), width + 4)[width + 4 - lengths]
     # The length breaks ties between padding and real zero bytes.
     rows[:, width:] = lengths.astype(">u4").view(np.uint8).reshape(-1, 4)
     order = np.argsort(rows.view(f"S{width + 4}").ravel(), kind="stable")
