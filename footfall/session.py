@@ -107,12 +107,12 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for a block. Other threads see it too, so it must be one that no result depends on."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
+    with ExitStack() as undo:
+        # Of overlapping blocks only the one that made the change takes it back, so the original value returns.
+        if (before := spark.conf.get(key)) != value:
+            spark.conf.set(key, value)
+            undo.callback(spark.conf.set, key, before)
         yield
-    finally:
-        spark.conf.set(key, before)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

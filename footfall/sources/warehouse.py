@@ -223,7 +223,10 @@ class Table:
         paths = [self._path(load, value) for load, values in loads.items() for value in values if wanted(value)]
         if not paths:
             return no_rows(self.spark, schema)
-        files = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        # Left alone, Spark would list every small folder in a task of its own.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+            files = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return files.select(*schema.names)
 
     def _write(

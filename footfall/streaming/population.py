@@ -13,7 +13,7 @@ from footfall.functions.clock import seconds_between, window_start
 from footfall.functions.measures import head_count, percent_of
 from footfall.mart.clean import clean_nearby_days, clean_sites
 from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
-from footfall.operators.day_rows import balanced_by_date, fold, sum_days
+from footfall.operators.day_rows import fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
 from footfall.session import materialized, side_by_side, stored_step
@@ -81,8 +81,11 @@ def keep_nearby_current(
         hours = nearby.partitions_of(batch)
         stored = nearby.read_partitions(hours).withColumnRenamed("population_500m", "population_nearby")
         both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
-        days = balanced_by_date(sum_days(both, PLACE, "population_nearby"), PLACE)
-        nearby.replace_partitions(nearby_hours(days), hours, load_id, balanced=True)
+        sums = nearby_hours(sum_days(both, PLACE, "population_nearby"))
+        # A backlog means a file for each of many hours, so all cores should write however few the rows are.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        spread = sums.repartitionByRange(cores, "base_date", "base_hour", *PLACE)
+        nearby.replace_partitions(spread, hours, load_id, balanced=True)
 
     return for_each_batch(population.select(*NEARBY_COLUMNS), warehouse, "nearby-population", take_batch)
 
