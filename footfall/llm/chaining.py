@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import count
+from math import inf
 from typing import NamedTuple
 
 _NOTHING = (float("-inf"), -1)
@@ -81,10 +82,13 @@ def _coalesced(seeds: Sequence[Match]) -> list[Match]:
     return sorted(Match(target, target + diagonal, end - target) for diagonal, target, end in spans)
 
 
-def align_chain(target: list[bytes], source: list[bytes], chain: Sequence[Match], edit_cost: float) -> list[Match]:
+def align_chain(
+    target: list[bytes], source: list[bytes], chain: Sequence[Match], edit_cost: float, apart: float = inf
+) -> list[Match]:
     """The runs of equal words found by extending a chain's matches in both directions, in order.
 
-    Only compared words count, so a seed whose hashes merely collide adds nothing.
+    Only compared words count, so a seed whose hashes merely collide adds nothing. If both are parts of
+    one text, the target starts ``apart`` words after the source, and no gaps may lead a word to itself.
     """
     runs: list[Match] = []
     done_target = done_source = 0
@@ -93,18 +97,22 @@ def align_chain(target: list[bytes], source: list[bytes], chain: Sequence[Match]
         if skip >= length:
             continue
         at, other = at + skip, other + skip
-        back = _extend(target[done_target:at][::-1], source[done_source:other][::-1], 0, 0, edit_cost)
+        behind = target[done_target:at][::-1], source[done_source:other][::-1]
+        back = _extend(*behind, 0, 0, edit_cost, other - at - apart)
         runs += [Match(at - run.target - run.length, other - run.source - run.length, run.length) for run in back[::-1]]
-        runs += _extend(target, source, at, other, edit_cost)
+        runs += _extend(target, source, at, other, edit_cost, apart)
         if runs:
             done_target, done_source = runs[-1].target + runs[-1].length, runs[-1].source + runs[-1].length
     return runs
 
 
-def _extend(target: list[bytes], source: list[bytes], at: int, other: int, edit_cost: float) -> list[Match]:
+def _extend(
+    target: list[bytes], source: list[bytes], at: int, other: int, edit_cost: float, barred: float
+) -> list[Match]:
     """Greedy alignment to the right along furthest-reaching diagonals (Zhang et al., 2000).
 
-    A path is given up once it has fallen the cost of six edits behind the best score so far.
+    A path is given up once it has fallen the cost of six edits behind the best score so far. None
+    steps onto the ``barred`` diagonal.
     """
     front, best, best_trail = {other - at: (at, 0, ())}, 0.0, ()
     for edits in count():
@@ -119,7 +127,7 @@ def _extend(target: list[bytes], source: list[bytes], at: int, other: int, edit_
                 best, best_trail = matched - edit_cost * edits, trail
             if end < limit and matched - edit_cost * (edits - 6) > best:
                 for onto, reach in ((diagonal, end + 1), (diagonal - 1, end + 1), (diagonal + 1, end)):
-                    if onto not in ahead or (reach, matched) > ahead[onto][:2]:
+                    if onto != barred and (onto not in ahead or (reach, matched) > ahead[onto][:2]):
                         ahead[onto] = (reach, matched, trail)
         if not (front := ahead):
             break

@@ -2,17 +2,18 @@
 
 1. The minimizers of each document's word k-mers are its seeds, and shared seeds are joined. Each
    occurrence is matched with the earliest one of its seed, and with the earliest that also agrees on
-   the words that follow. So n copies cost n matches, and a common phrase does not hide a true source.
+   the words that follow. So n copies cost n matches.
 2. The matches of each pair of documents are chained in order, with gap costs, through a Fenwick tree.
 3. Only the text around a chain is fetched from both documents and aligned word by word. Stretches
    that are long and similar enough are passages.
+4. That covers most copied text cheaply, but misses passages whose minimizers are edited or occur first
+   elsewhere. So ``passage_sweep`` then compares every k-mer that is left with all its earlier occurrences.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,18 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import joined_bytes, map_rows, map_shards, true_runs
+from footfall.llm.banded import Bounds
+from footfall.llm.batches import joined_bytes, map_rows, map_shards
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
 from footfall.llm.documents import KEY_TYPE, document_id, document_key, with_findings
+from footfall.llm.passage_sweep import PASSAGE_COLUMNS, sweep, word_hashes, word_spans
 from footfall.llm.seeds import gram_hashes, later_occurrences, minimizers, stored_repeats
 from footfall.llm.spans import merged_spans, or_no_spans, remaining_text, total_length
 from footfall.operators.joins import Slicing, salted_join
-from footfall.session import stored_step
+from footfall.session import materialized, stored_step
 
-_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _EXCERPT_TYPE = "struct<low:int,high:int>"
-_CHAIN_COLUMNS = f"target {_EXCERPT_TYPE}, source {_EXCERPT_TYPE}, matches array<int>"
-_PASSAGE_COLUMNS = "start int, end int, source_start int, source_end int, n_words int, identity double"
+_CHAIN_COLUMNS = f"target {_EXCERPT_TYPE}, source {_EXCERPT_TYPE}, matches array<int>, apart int"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class PassageRules:
     """A passage has ``min_words`` words, and ``min_identity`` of its aligned positions match.
 
     One of every ``seed_window`` consecutive k-mers of ``seed_words`` words is a seed. A chain pays
-    ``gap_cost`` per skipped word, and is aligned if it spans three seeds' length.
+    ``gap_cost`` per skipped word, and is aligned if it spans three seeds' length. What chaining
+    misses with these three settings is left to the sweep, which does not depend on them.
     """
 
     min_words: int = 50
@@ -101,6 +103,13 @@ def remove_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Da
 @stored_step
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     texts = docs.select(document_key(), F.col("text").cast("binary"))
+    chained = _chained_passages(texts, rules)
+    swept = sweep(texts, materialized(merged_spans(chained), "covered"), Bounds.of(rules.min_words, rules.min_identity))
+    return chained.unionByName(swept.distinct())
+
+
+@stored_step
+def _chained_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     chains = _chains(texts, rules)
     wanted = chains.selectExpr("chain", "stack(2, true, doc, target, false, earlier, source) AS (is_target, doc, at)")
     excerpt = F.expr("substring(text, at.low + 1, at.high - at.low)").alias("excerpt")
@@ -111,10 +120,10 @@ def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
         .agg(F.max_by("excerpt", "is_target"), F.min_by("excerpt", "is_target"))
         .toDF("chain", "target_text", "source_text")
     )
-    pairs = chains.join(excerpts, "chain").selectExpr(
-        "doc", "earlier", "matches", "target.low AS low", "source.low AS source_low", "target_text", "source_text"
-    )
-    return map_rows(pairs, partial(_align, rules), ["doc", "earlier"], _PASSAGE_COLUMNS).distinct()
+    origins = "target.low AS low", "source.low AS source_low", "if(doc = earlier, apart, double('inf')) AS apart"
+    pairs = chains.join(excerpts, "chain")
+    pairs = pairs.selectExpr("doc", "earlier", "matches", *origins, "target_text", "source_text")
+    return map_rows(pairs, partial(_align, rules), ["doc", "earlier"], PASSAGE_COLUMNS).distinct()
 
 
 @stored_step
@@ -141,19 +150,15 @@ def _chains(texts: DataFrame, rules: PassageRules) -> DataFrame:
     return chains.withColumn("chain", F.monotonically_increasing_id())
 
 
-def _word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return true_runs(np.frombuffer(text.translate(_NOT_SPACE), bool))
-
-
 def _seeds(shard: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
     """Each minimizer at its ``word``, with the bytes ``low`` to ``high`` that hold a passage's length around it.
 
     ``context`` hashes the longer k-mer at the same word, and is null if the text ends before that does.
     """
     data, bounds = joined_bytes(shard["text"])
-    starts, ends = _word_spans(data)
+    starts, ends = word_spans(data)
     firsts = np.searchsorted(starts, bounds)
-    words = np.pad(np.fromiter(map(zlib.crc32, data.lower().split()), np.uint64), (0, rules.min_words))
+    words = np.pad(word_hashes(data), (0, rules.min_words))
     hashes = gram_hashes(words, rules.seed_words)
     windows = np.maximum(np.diff(firsts) - rules.seed_words - rules.seed_window + 2, 0)
     rows, _, _, at = minimizers(hashes, rules.seed_window, firsts[:-1], windows)
@@ -177,7 +182,8 @@ def _seeds(shard: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatc
 def _chain(rules: PassageRules, numbers: list[int]) -> Iterator[tuple]:
     """Chain one pair's seeds, each given as seven numbers: a match, then the bytes around it in both texts.
 
-    Yields the bytes that hold a chain in both texts, and its matches counted from there, three numbers each.
+    Yields the bytes that hold a chain in both texts, its matches counted from there, three numbers each,
+    and how many words later they start in the target.
     """
     seeds = sorted(numbers[at : at + 7] for at in range(0, len(numbers), 7))
     starting = {(seed[0], seed[1]): seed for seed in seeds}
@@ -188,22 +194,28 @@ def _chain(rules: PassageRules, numbers: list[int]) -> Iterator[tuple]:
             opening, closing = starting[target, source], ending[last.target + last.length, last.source + last.length]
             origin = (max(target - rules.min_words, 0), max(source - rules.min_words, 0), 0)
             matches = [number - shift for match in chain for number, shift in zip(match, origin)]
-            yield (opening[3], closing[4]), (opening[5], closing[6]), matches
+            yield (opening[3], closing[4]), (opening[5], closing[6]), matches, origin[0] - origin[1]
 
 
 def _align(
-    rules: PassageRules, matches: list[int], low: int, source_low: int, target_text: bytes, source_text: bytes
+    rules: PassageRules,
+    matches: list[int],
+    low: int,
+    source_low: int,
+    apart: float,
+    target_text: bytes,
+    source_text: bytes,
 ) -> Iterator[tuple]:
     """The passages along one chain, given excerpts that start at the bytes ``low`` and ``source_low``."""
     chain = [Match(*matches[at : at + 3]) for at in range(0, len(matches), 3)]
-    runs = align_chain(target_text.lower().split(), source_text.lower().split(), chain, rules.edit_cost)
+    runs = align_chain(target_text.lower().split(), source_text.lower().split(), chain, rules.edit_cost, apart)
     stretches = [
         (first.target, last.target + last.length - 1, first.source, last.source + last.length - 1, identity)
         for first, last, identity in similar_stretches(runs, rules.edit_cost)
         if last.target + last.length - first.target >= rules.min_words
     ]
     if stretches:
-        (starts, ends), (source_starts, source_ends) = _word_spans(target_text), _word_spans(source_text)
+        (starts, ends), (source_starts, source_ends) = word_spans(target_text), word_spans(source_text)
         for first, last, source_first, source_last, identity in stretches:
             there = source_low + source_starts[source_first], source_low + source_ends[source_last]
             yield low + starts[first], low + ends[last], *there, last - first + 1, identity

@@ -1,5 +1,7 @@
 import random
+import re
 
+import numpy as np
 import pytest
 
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
@@ -88,5 +90,66 @@ def test_every_passage_is_as_similar_to_its_source_as_it_claims(spark, planted):
         assert edit_distance(later, earlier) <= len(later) * (1 - row.identity) / row.identity + 1e-9
 
 
+def distinct_words(chance, count):
+    return [f"w{chance.getrandbits(40):x}" for _ in range(count)]
+
+
+def cut_words(spark, texts):
+    """For each list of words, the positions of those that are removed."""
+    rows = [(at, " ".join(text)) for at, text in enumerate(texts)]
+    spans = dict(remove_passages(documents(spark, rows)).select("doc_id", "removed_spans").collect())
+    starts = [[word.start() for word in re.finditer(r"\S+", text)] for _, text in rows]
+    return [
+        {word for word, byte in enumerate(starts[at]) if any(start <= byte < end for start, end in spans[at])}
+        for at in range(len(rows))
+    ]
+
+
+def by_trying_every_stretch(later, earlier):
+    """For texts of distinct words in one order: the words in any passage, and those in its runs of four matches."""
+    here, there = np.array([(at, earlier.index(word)) for at, word in enumerate(later) if word in earlier]).T
+    edits = np.cumsum([0, *(np.maximum(np.diff(here), np.diff(there)) - 1)]).tolist()
+    inside, in_runs = set(), set()
+    for first in range(len(here)):
+        for last in reversed(range(first, len(here))):
+            if here[last] - here[first] >= 49 and last - first + 1 >= 4 * (edits[last] - edits[first]):
+                inside.update(range(here[first], here[last] + 1))
+                in_runs.update(*(here[at : at + 4] for at in range(first, last - 2) if edits[at] == edits[at + 3]))
+                break
+    return inside, in_runs
+
+
+def edited_pairs(chance, size, percent, count):
+    """Made-up originals and their copies, in turn. Words are replaced, inserted and deleted at random."""
+    for _ in range(count):
+        original = distinct_words(chance, size)
+        copy = list(original)
+        for at in sorted(chance.sample(range(1, size - 1), size * (100 - percent) // 100), reverse=True):
+            new = distinct_words(chance, 1)
+            copy[at : at + 1] = chance.choice([new, new, [], [copy[at], *new]])
+        for passage in (original, copy):
+            yield distinct_words(chance, chance.randrange(30)) + passage + distinct_words(chance, chance.randrange(30))
+
+
+def test_short_and_much_edited_passages_are_found_as_by_brute_force(spark):
+    chance = random.Random(21)
+    kinds = [(size, percent) for size in (50, 60, 75, 100) for percent in (70, 80, 85, 90)]
+    texts = [text for size, percent in kinds for text in edited_pairs(chance, size, percent, 10)]
+    even = distinct_words(chance, 50)
+    texts += [even, [f"new{at}" if at % 5 == 3 else word for at, word in enumerate(even)]]
+    cut = cut_words(spark, texts)
+    for at in range(0, len(texts), 2):
+        inside, in_runs = by_trying_every_stretch(texts[at + 1], texts[at])
+        assert not cut[at] and in_runs <= cut[at + 1] <= inside, at
+    assert len(cut[-1]) == 50
+
+
+def test_a_short_refrain_does_not_align_a_text_with_itself(spark):
+    chance = random.Random(22)
+    refrains = [distinct_words(chance, period) * (40 // period) for period in (1, 2, 5, 20) * 3]
+    texts = [distinct_words(chance, 100) + refrain + distinct_words(chance, 100) for refrain in refrains]
+    assert not any(cut_words(spark, texts))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_passages(documents(spark, [])).isEmpty()
