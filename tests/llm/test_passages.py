@@ -151,5 +151,23 @@ def test_a_short_refrain_does_not_align_a_text_with_itself(spark):
     assert not any(cut_words(spark, texts))
 
 
+def behind_quotes(chance, size):
+    """Made-up texts: overlapping 45-word quotes of a passage and of its edited copy, then the passage and the copy."""
+    original = distinct_words(chance, size)
+    copy = [f"{word}x" if at % 28 == 13 and at < 120 else word for at, word in enumerate(original)]
+    quotes = [passage[at : at + 45] for passage in (original, copy) for at in range(0, size - 40, 5)]
+    return [distinct_words(chance, 5) + text + distinct_words(chance, 5) for text in (*quotes, original, copy)]
+
+
+@pytest.mark.parametrize("tile_places", [4_000, 3])
+def test_earlier_quotes_do_not_hide_the_source_of_a_passage(spark, monkeypatch, tile_places):
+    monkeypatch.setattr("footfall.llm.passage_sweep.TILE_PLACES", tile_places)
+    chance, texts, expected = random.Random(23), [], {}
+    for size in (80, 120, 400) * 3:
+        texts += behind_quotes(chance, size)
+        expected[len(texts) - 1] = set(range(5, 5 + size))
+    assert {at: words for at, words in enumerate(cut_words(spark, texts)) if words} == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_passages(documents(spark, [])).isEmpty()
