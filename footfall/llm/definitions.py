@@ -50,16 +50,19 @@ WHERE NOT is_item
 GROUP BY id
 """
 
-LINE_RUN_DEDUP_SQL = """
+LINE_RUN_DEDUP_SQL = r"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text != '')
-), runs AS (
-    SELECT doc_id, number, lead(number, 2) OVER below AS last,
-           [content, lead(content) OVER below, lead(content, 2) OVER below] AS run
+), ahead AS (
+    SELECT doc_id, number, list(number) OVER below AS numbers, list(content) OVER below AS contents
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines)
     WHERE content != ''
-    WINDOW below AS (PARTITION BY doc_id ORDER BY number)
+    WINDOW below AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number, numbers[size] AS last, contents[1:size] AS run
+    FROM ahead, range(1, 4) sizes(size)
+    WHERE size = 3 OR len(regexp_extract_all(array_to_string(contents[1:size], ' '), '[^ \t\r]+')) >= 50
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS gone
     FROM (FROM runs WHERE last NOTNULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1)

@@ -6,6 +6,8 @@ copies of that many lines are sure to share one. Positions with the same fingerp
 each match is extended backwards and forwards, in every way that makes it ``min_lines`` long.
 Occurrences that still agree are compared with the earliest among them, not pair by pair. Their
 extensions overlap along a longer repeat, and merge into its whole run.
+
+A shorter run fills no window. If it holds many words, as a paragraph on one line does, it is hashed whole.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from footfall.session import stored_step
 
 MIN_LINES = 3
 GRAM_LINES = 2
+MIN_WORDS = 50
 
 _PADDING = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier in the corpus.
 
+    A shorter run goes too if it has ``min_words`` words, which spaces, tabs and carriage returns separate.
     Earlier means in a document with a smaller id, or higher up in the same one; runs are judged on
     the input. Lines compare without the spaces, tabs and carriage returns around them. Blank lines
     neither count nor break a run, and go with a run that encloses them. Adds ``n_lines``,
@@ -44,16 +50,19 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = G
             "removed_runs": or_no_spans(found.spans),
         }
 
-    return with_findings(docs, repeated_runs(docs, min_lines, gram_lines), columns)
+    return with_findings(docs, repeated_runs(docs, min_lines, gram_lines, min_words), columns)
 
 
 @stored_step
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int = GRAM_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """For each ``doc`` that repeats earlier runs of lines, the ``spans`` of their line numbers."""
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be between 1 and min_lines.")
     fingerprints = let(_content_lines(), lambda lines: _winnow(lines, min_lines, gram_lines))
-    matches = stored_repeats(docs.select(document_key(), "text").select("doc", F.inline(fingerprints)), "fingerprint")
+    texts = docs.select(document_key(), "text")
+    matches = stored_repeats(texts.select("doc", F.inline(fingerprints)), "fingerprint")
 
     extensions = F.transform(_starts(F.size("around"), min_lines), lambda at: F.slice("around", at + 1, min_lines))
     extended = matches.select("doc", "fingerprint", F.explode(extensions).alias("run")).select(
@@ -63,6 +72,10 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, gram_lines: int =
         F.col("run")[0]["number"].alias("start"),
         (F.col("run")[min_lines - 1]["number"] + 1).alias("end"),
     )
+    if min_lines > 1:
+        wordy = let(_content_lines(with_words=True), lambda lines: _wordy_runs(lines, min_lines, min_words))
+        short = stored_repeats(texts.select("doc", F.inline(wordy)), "fingerprint")
+        extended = extended.unionByName(short.withColumn("extension", F.col("fingerprint")))
     return merged_spans(later_occurrences(extended, ["fingerprint", "extension"], ["doc", "start"]))
 
 
@@ -70,17 +83,41 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _content_lines() -> Column:
-    """The ``number`` and ``hash`` of every line that is not blank."""
+def _content_lines(with_words: bool = False) -> Column:
+    """The ``number`` and ``hash`` of every line that is not blank, and if asked for how many ``words`` it has."""
 
     def describe(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
-        return F.when(content != "", F.struct(number.alias("number"), F.xxhash64(content).alias("hash")))
+        words = [_word_count(content).alias("words")] if with_words else []
+        return F.when(content != "", F.struct(number.alias("number"), F.xxhash64(content).alias("hash"), *words))
 
     return F.array_compact(F.transform(_lines(), describe))
 
 
-def _starts(size: Column, width: int) -> Column:
+def _word_count(line: Column) -> Column:
+    for separator in _PADDING.strip(" "):
+        line = F.replace(line, F.lit(separator), F.lit(" "))
+    return F.size(F.array_remove(F.split(line, " "), ""))
+
+
+def _wordy_runs(lines: Column, min_lines: int, min_words: int) -> Column:
+    """The ``fingerprint``, ``start`` and ``end`` of each run of under ``min_lines`` lines with ``min_words`` words."""
+
+    def of_width(width: Column) -> Column:
+        return F.transform(_starts(F.size(lines), width), lambda at: F.slice(lines, at + 1, width))
+
+    def is_wordy(run: Column) -> Column:
+        return F.aggregate(run["words"], F.lit(0), lambda total, words: total + words) >= min_words
+
+    def describe(run: Column) -> Column:
+        start, end = run[0]["number"], F.element_at(run, -1)["number"] + 1
+        return F.struct(F.xxhash64(run["hash"]).alias("fingerprint"), start.alias("start"), end.alias("end"))
+
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(min_lines - 1)), of_width))
+    return F.transform(F.filter(runs, is_wordy), describe)
+
+
+def _starts(size: Column, width: Column | int) -> Column:
     """The positions, from 0, at which ``width`` of ``size`` elements can start."""
     return F.when(size >= width, F.sequence(F.lit(0), size - width)).otherwise(F.array().cast("array<int>"))
 

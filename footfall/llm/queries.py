@@ -88,7 +88,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_run_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Delete from every document the runs of three or more lines that occur earlier."""
+    """Delete from every document the runs of lines that occur earlier and have three lines or 50 words."""
     cleaned = dedup_lines(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", F.size("removed_runs").cast("long").alias("n_runs"), "text")
 

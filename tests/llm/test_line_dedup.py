@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from footfall.llm.line_dedup import dedup_lines
-from tests.llm.corpora import bag, documents, in_corpus_order, with_odd_rows
+from tests.llm.corpora import bag, documents, in_corpus_order, prose, with_odd_rows
 
 
 def by_remembering_every_run(rows, min_lines):
@@ -41,5 +41,15 @@ def test_a_later_run_goes_whole_and_a_shorter_one_stays(spark):
     assert [list(map(tuple, row.removed_runs)) for row in result] == [[], [(1, 6)], []]
 
 
+def test_one_or_two_repeated_lines_go_if_they_hold_fifty_words(spark):
+    chance = random.Random(26)
+    long, first, second = prose(chance, 50).replace(" ", "\t", 3), prose(chance, 30), prose(chance, 20)
+    short = prose(chance, 49).replace(" ", "  ")
+    texts = [f"{long}\n{short}\nx\n{first}\n{second}", f"a\n {long}\r\nb", f"{first}\n\n{second}\nc"]
+    texts += [short, first, long]
+    result = dedup_lines(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], "a\nb", "c", short, first, ""]
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
