@@ -72,63 +72,65 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
     """One row per occurrence of a maximal repeat: ``doc_id``, ``start``, ``length``, ``first_doc_id``, ``first_start``.
 
     The last three name the group. A group has ``min_bytes`` or more, lists all occurrences, and would
-    lose one if it grew by a byte on either side. Every repeated window lies in a group with just its
-    own occurrences. In periodic text, where a repeat overlaps itself, a group may list only some of
-    them. Odd rows count as in ``remove_repeats``.
+    lose one if it grew by a byte on either side. Every such group is given, so periodic text, where a
+    repeat overlaps itself, makes rows by the square of its periods. Odd rows count as in ``remove_repeats``.
     """
-    found = materialized(_occurrences(docs, min_bytes, bucket_segments, outermost=False).distinct(), "occurrences")
-    groups = _extended(_joined_across_segments(found), docs.select(document_key(), F.col("text").cast("binary")))
+    # Segments may cut a repeat short, but they show every place at which one starts.
+    places = _occurrences(docs, min_bytes, bucket_segments, outermost=False).select("doc", "start").distinct()
+    places, texts = materialized(places, "places"), docs.select(document_key(), F.col("text").cast("binary"))
+    settled, length, reach = [], min_bytes, 256
+    while not (settled and places.isEmpty()):
+        grown = _extended(places, texts, length, reach)
+        length, reach = length + reach, min(reach * 8, 8 << 20)
+        settled.append(grown.where(F.col("length") < length))
+        places = grown.where(F.col("length") == length).select("doc", "start")
     first = document_id("first.doc").alias("first_doc_id"), F.col("first.start").alias("first_start")
-    return groups.select(document_id("doc").alias("doc_id"), "start", "length", *first)
+    return union_all(settled).select(document_id("doc").alias("doc_id"), "start", "length", *first)
 
 
 @stored_step
-def _joined_across_segments(found: DataFrame) -> DataFrame:
-    """Merge the groups that overlap and have the same occurrences, such as those along one long repeat."""
-    shift = F.col("start") - F.col("first.start")
-    groups = found.groupBy("first", "length").agg(
-        F.bit_xor(F.xxhash64("doc", shift)).alias("members"), F.count("*").alias("n_rows")
-    )
-    stretches = lookup_join(found, materialized(groups.where("n_rows > 1"), "groups"), ["first", "length"]).select(
-        F.struct("doc", F.col("first.doc").alias("first"), "members", shift.alias("shift")).alias("doc"),
+def _extended(places: DataFrame, texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """Split the places that share a ``stem`` of ``length`` bytes by the ``flank`` of ``reach`` bytes that follows.
+
+    Gives the members of all groups that cannot grow to the left. One that fills the flank may go on to the right.
+    """
+    flanks = salted_join(places, texts, ["doc"], Slicing(pairs=None)).selectExpr(
+        "doc",
         "start",
-        (F.col("start") + F.col("length")).alias("end"),
+        f"if(start = 0, {DIVERSE}, int(conv(hex(substring(text, start, 1)), 16, 10))) AS before",
+        f"xxhash64(substring(text, start + 1, {length})) AS stem",
+        f"substring(text, start + {length} + 1, {reach}) AS flank",
     )
-    merged = merged_spans(stretches).select("doc.*", F.inline("spans"))
-    first = F.struct(F.col("first").alias("doc"), (F.col("start") - F.col("shift")).alias("start"))
-    return merged.select("doc", "start", (F.col("end") - F.col("start")).alias("length"), first.alias("first"))
-
-
-def _extended(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Let groups that end at a segment's border grow for as long as all occurrences agree, in ever longer steps."""
-    settled, reach = [found.limit(0)], 256
-    while not found.isEmpty():
-        flanks = salted_join(found, texts, ["doc"], Slicing(pairs=None)).selectExpr(
-            "first",
-            "length",
-            f"reverse(hex(substring(text, greatest(start - {reach}, 0) + 1, least(start, {reach})))) AS left",
-            f"hex(substring(text, start + length + 1, {reach})) AS right",
-        )
-        growth = flanks.groupBy("first", "length")
-        growth = growth.agg(_common_bytes("left"), _common_bytes("right"), F.count("*").alias("n_rows"))
-        grown = lookup_join(found, materialized(growth, "growth"), ["first", "length"]).selectExpr(
-            "doc",
-            "start - left AS start",
-            "left + length + right AS length",
-            "struct(first.doc, first.start - left AS start) AS first",
-            f"{reach} IN (left, right) AS grows",
-        )
-        grown = materialized(grown.distinct(), "grown")
-        settled.append(grown.where("NOT grows").drop("grows"))
-        found, reach = grown.where("grows").drop("grows"), min(reach * 32, 8 << 20)
-    return union_all(settled).distinct()
-
-
-def _common_bytes(flank: str) -> Column:
-    """Aggregate: the bytes with which all hexadecimal values begin, which are those of the least and the greatest."""
-    agree = f"n + step <= length(min({flank})) AND startswith(max({flank}), left(min({flank}), n + step))"
-    steps = "transform(sequence(24, 0), power -> shiftleft(2, power))"
-    return F.expr(f"shiftright(aggregate({steps}, 0, (n, step) -> if({agree}, n + step, n)), 1)").alias(flank)
+    flanks = materialized(flanks.distinct().withColumn("content", F.xxhash64("flank")), "flanks")
+    distinct = flanks.groupBy("stem", "content", "flank").agg(
+        F.min(F.struct("doc", "start")).alias("first"),
+        F.count("*").alias("n_rows"),
+        F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(DIVERSE).alias("before"),
+    )
+    schema = f"stem long, content long, n_rows long, length int, first struct<doc:{KEY_TYPE},start:int>"
+    members = map_groups(distinct, "stem", partial(_split, length=length), schema, batch_rows=250)
+    found = lookup_join(flanks.drop("before", "flank"), materialized(members, "members"), ["stem", "content"])
+    return found.select("doc", "start", "length", "first")
+
+
+def _split(flanks: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The members of all repeats among the distinct flanks of some stems, from the interval tree of each stem."""
+    flanks = flanks.sort_by([("stem", "ascending"), ("flank", "ascending")])
+    values = [np.frombuffer(value, np.uint8) for value in flanks["flank"].to_pylist()]
+    stems, before, shared = flanks["stem"].to_numpy(), flanks["before"].to_numpy(), np.zeros(len(flanks), np.int64)
+    for at in np.flatnonzero(stems[:-1] == stems[1:]):
+        one, other = values[at : at + 2]
+        shared[at + 1] = length + np.append(one[: len(other)] != other[: len(one)], True).argmax()
+    is_repeat = (flanks["n_rows"].to_numpy() > 1) & (before == DIVERSE)
+    own_repeats = is_repeat * (length + pc.binary_length(flanks["flank"]).to_numpy())
+    lengths, low, high = _maximal_repeats(shared, before, own_repeats)
+    if not len(lengths):
+        return
+    members, (docs, starts) = ranges(low, high - low), flanks["first"].flatten()
+    _, ranks = np.unique(np.column_stack([*docs.flatten(), starts]), axis=0, return_inverse=True)
+    first = flanks["first"].take(_earliest_members(members, ranks[members], high - low))
+    kept = {name: flanks[name].take(members) for name in ("stem", "content", "n_rows")}
+    yield pa.record_batch(kept | {"length": np.repeat(lengths, high - low).astype(np.int32), "first": first})
 
 
 @stored_step

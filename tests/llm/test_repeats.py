@@ -82,5 +82,33 @@ def test_a_group_spans_its_whole_repeat_and_lists_every_occurrence(spark):
     }
 
 
+def by_growing_every_window(rows, size):
+    texts, windows, found = {doc_id: text.encode() for doc_id, text in rows}, defaultdict(list), Counter()
+    for doc_id, data in sorted(texts.items()):
+        for at in range(len(data) - size + 1):
+            windows[data[at : at + size]].append((doc_id, at))
+    waiting = [(size, places) for places in windows.values()]
+    for length, places in waiting:
+        if len({texts[doc_id][at - 1] if at else (doc_id,) for doc_id, at in places}) > 1:
+            parts = defaultdict(list)
+            for doc_id, at in places:
+                parts[texts[doc_id][at + length : at + length + 1] or doc_id].append((doc_id, at))
+            if len(parts) > 1:
+                found.update((*place, length, *places[0]) for place in places)
+            waiting += [(length + 1, part) for part in parts.values()]
+    return found
+
+
+@pytest.mark.parametrize("size, bucket_segments", [(100, 1_000), (12, 5)])
+def test_groups_equal_those_of_growing_every_window(spark, size, bucket_segments):
+    chance = random.Random(25)
+    head, middle, tail = ("".join(chance.choices("abcdefgé ", k=count)) for count in (300, 400, 300))
+    texts = [head + middle + tail, head + middle + tail, head + middle, middle + tail, "x" * 400, f"1{'né' * 150}2"]
+    texts += ["".join(chance.choices("a\0", k=chance.randint(0, 90))) for _ in range(30)]
+    rows = list(enumerate(texts))
+    found = repeat_groups(documents(spark, [*rows, rows[2]]), size, bucket_segments)
+    assert bag(found) == by_growing_every_window(rows, size)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty() and repeat_groups(documents(spark, [])).isEmpty()
