@@ -72,15 +72,14 @@ class Words(NamedTuple):
     first_words: np.ndarray
 
 
-def train_languages(docs: DataFrame, max_languages: int = 256, min_script_share: float = 0.02) -> LanguageModel:
+def train_languages(docs: DataFrame, min_script_share: float = 0.02) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows in which neither is null; repeated rows count again.
 
-    The model holds the ``max_languages`` most frequent values of ``lang``, at a quarter megabyte each.
+    The model holds every value of ``lang``, however rare, at a quarter megabyte each.
     A language is written in the scripts that make up ``min_script_share`` of its letters.
     """
     labelled = docs.select("lang", "text").dropna(subset="lang")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = sorted(row.lang for row in frequent.collect())
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
     alphabet, width = _alphabet(), _TRIGRAMS + _SCRIPTS
 
     def count(shard: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -92,7 +91,7 @@ def train_languages(docs: DataFrame, max_languages: int = 256, min_script_share:
             yield pa.record_batch({"feature": language * width + np.flatnonzero(seen), "seen": seen[seen > 0]})
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    numbered = labelled.select("text", number.alias("language")).where("language >= 0")
+    numbered = labelled.select("text", number.alias("language"))
     totals = map_shards(numbered, count, "feature long, seen long").groupBy("feature").sum("seen").toArrow()
     counts = np.zeros((len(languages), width), np.float32)
     counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()

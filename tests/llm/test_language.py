@@ -73,6 +73,16 @@ def test_only_recognised_rows_are_kept(spark, model):
     assert bag(keep_identified(docs, model)) == bag(documents(spark, good))
 
 
+def test_the_rarest_of_hundreds_of_languages_is_learned_and_kept(spark):
+    chance = random.Random(24)
+    rows = [(prose(chance, 5), f"lang{at}") for at in range(300) for _ in range(2)]
+    rows.append((prose(chance, 50, SYLLABLES["east"]), "rare"))
+    many = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    text = prose(chance, 20, SYLLABLES["east"])
+    assert len(many.languages) == 301 and identified(spark, many, [text])[0].lang_pred == "rare"
+    assert keep_identified(documents(spark, [(1, text)]), many).count() == 1
+
+
 def test_no_rows_teach_no_language_and_give_no_rows(spark, model):
     untrained = train_languages(spark.createDataFrame([], "text string, lang string"))
     assert [(row.lang_pred, row.score) for row in identified(spark, untrained, ["thing"])] == [("und", 0)]
