@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from operator import add
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import percent_of
@@ -14,52 +13,60 @@ from footfall.mart.popularity import peaks
 from footfall.ml.training import ModelStore, clamp, with_prediction
 from footfall.operators.day_rows import DAY, per_hour, unfold
 from footfall.operators.joins import union_all
-from footfall.session import materialized
+from footfall.session import materialized, tasks_for
 from footfall.sources import tables
 from footfall.sources.warehouse import Warehouse
 
 # A training value counts as at most this multiple of its place's mean, so spikes don't steer the fit.
 _MAX_RELATIVE_LABEL = 4.0
 
-# The ever wider sets of a place's hours that an hour is compared with, and what their members share.
+# The ever wider sets of a place's days that an hour is compared with, and what their members share.
 _PEERS = {
-    "same_weekday": ("base_hour", "weekend", "weekday"),
-    "same_kind": ("base_hour", "weekend"),
-    "any_day": ("base_hour",),
-    "any_hour": (),
+    "same_weekday": "place_id, first_hour, weekend, weekday",
+    "same_kind": "place_id, first_hour, weekend",
+    "any_day": "place_id, first_hour",
 }
+_TOTALS = ("sum", "count")
 
+# The day rows whose totals one task works out. They take many times their shuffled size in memory.
+TASK_DAYS = 100_000
 
-def weekly_cells(days: DataFrame, cutoff: date) -> DataFrame:
-    """One row per place, weekday and hour with its ``weeks``, and the totals from before the cutoff.
 
-    There is a ``_sum`` and a ``_count`` for each of :data:`_PEERS`. A cell has one value per week,
-    and the windows see 168 cells per place however long the history is.
+def weekday_totals(days: DataFrame, cutoff: date) -> DataFrame:
+    """One day row per place and weekday with its stored ``days``, and the totals from before the cutoff.
+
+    Each of :data:`_PEERS` has a ``_sum`` and a ``_count`` per hour, and ``any_hour`` has one for the whole
+    place. The windows see seven rows per place however long the history is.
     """
-    observed = "filter(days, day -> day.actual[slot] IS NOT NULL)"
-    at_slot = f"transform({observed}, day -> struct(day.base_date AS base_date, day.actual[slot] AS actual))"
-    cells = (
+    actual = (
         days.where("place_id IS NOT NULL AND base_date IS NOT NULL AND first_hour IS NOT NULL")
         .groupBy("place_id", *DAY)
         .agg(per_hour("max(population_nearby[{hour}])").alias("actual"))
-        .repartition("place_id")
+    )
+    weekdays = (
+        actual.repartition(tasks_for(days, TASK_DAYS), "place_id")
+        .withColumn("known", F.when(F.col("base_date") < cutoff, F.col("actual")))
         .groupBy("place_id", "first_hour", F.weekday("base_date").alias("weekday"))
-        .agg(F.collect_list(F.struct("base_date", "actual")).alias("days"))
-        .withColumn("slot", F.expr("explode(sequence(0, 23))"))
-        .selectExpr("place_id", "first_hour + slot AS base_hour", "weekday", f"{at_slot} AS weeks")
+        .agg(
+            F.collect_list(F.struct("base_date", "actual")).alias("days"),
+            per_hour("coalesce(sum(known[{hour}]), 0)").alias("sum"),
+            per_hour("count(known[{hour}])").alias("count"),
+        )
         .withColumn("weekend", F.col("weekday") >= 5)
-        .withColumn("known", F.filter("weeks", lambda week: week["base_date"] < cutoff)["actual"])
-        .withColumns({"sum": F.aggregate("known", F.lit(0).cast("long"), add), "count": F.size("known")})
     )
-    totals = [
-        F.sum(total).over(Window.partitionBy("place_id", *keys)).alias(f"{peers}_{total}")
+    hourly = [
+        per_hour(f"sum({total}[{{hour}}]) OVER (PARTITION BY {keys})").alias(f"{peers}_{total}")
         for peers, keys in _PEERS.items()
-        for total in ("sum", "count")
+        for total in _TOTALS
     ]
-    return cells.select("place_id", "base_hour", "weeks", *totals)
+    overall = [
+        F.expr(f"sum(aggregate({total}, 0L, (a, b) -> a + b)) OVER (PARTITION BY place_id) AS any_hour_{total}")
+        for total in _TOTALS
+    ]
+    return weekdays.select("place_id", "first_hour", "days", *hourly, *overall)
 
 
-def seasonal_features(cells: DataFrame, cutoff: date) -> DataFrame:
+def seasonal_features(weekdays: DataFrame, cutoff: date) -> DataFrame:
     """One row per place and hour with its ``actual`` crowd and model inputs from before the cutoff.
 
     The inputs are the place's means for that hour on the same weekday, on the same kind of day and
@@ -76,20 +83,16 @@ def seasonal_features(cells: DataFrame, cutoff: date) -> DataFrame:
     any_day = F.coalesce(mean_without_own("any_day"), training_mean)
     same_kind = F.coalesce(mean_without_own("same_kind"), any_day)
     inputs = [mean / training_mean for mean in (F.coalesce(same_weekday, same_kind), same_kind, any_day)]
-    return (
-        cells.where("any_hour_sum > 0")
-        .selectExpr("*", "any_hour_sum / any_hour_count AS training_mean", "inline(weeks)")
-        .select(
-            "place_id",
-            "base_date",
-            "base_hour",
-            "actual",
-            "training_mean",
-            F.coalesce(same_weekday, any_day).alias("seasonal_mean"),
-            F.array(*inputs).alias("inputs"),
-            clamp(known / training_mean, 0.0, _MAX_RELATIVE_LABEL).alias("label"),
-        )
+    days = weekdays.where("any_hour_sum > 0").selectExpr(
+        "* EXCEPT (days)", "any_hour_sum / any_hour_count AS training_mean", "inline(days)"
     )
+    features = {
+        "seasonal_mean": F.coalesce(same_weekday, any_day),
+        "inputs": F.array(*inputs),
+        "label": clamp(known / training_mean, 0.0, _MAX_RELATIVE_LABEL),
+    }
+    totals = [f"{peers}_{total}" for peers in (*_PEERS, "any_hour") for total in _TOTALS]
+    return unfold(days, "actual").withColumns(features).drop(*totals)
 
 
 def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFrame:
@@ -98,7 +101,8 @@ def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFr
     The model and its predictions are stored in the ``ml`` layer, and the predictions are returned
     beside ``seasonal_mean``, the forecast to beat.
     """
-    return warehouse.store(tables.WEEK_FORECAST, _fit_and_predict(warehouse, "week_forecast", days, cutoff))
+    forecast = _fit_and_predict(warehouse, "week_forecast", materialized(days, "history"), cutoff)
+    return warehouse.store(tables.WEEK_FORECAST, forecast)
 
 
 def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7) -> DataFrame:
@@ -127,7 +131,7 @@ def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7)
 
 
 def _fit_and_predict(warehouse: Warehouse, model_name: str, days: DataFrame, cutoff: date) -> DataFrame:
-    rows = seasonal_features(materialized(weekly_cells(days, cutoff), "weekly-cells"), cutoff)
+    rows = seasonal_features(materialized(weekday_totals(days, cutoff), "weekday-totals"), cutoff)
     is_training = F.col("base_date") < cutoff
     models = ModelStore(warehouse, model_name, GeneralizedLinearRegressionModel)
     model = models.train(GeneralizedLinearRegression(regParam=1e-4), rows.where(is_training))

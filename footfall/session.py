@@ -60,6 +60,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/footfall/{purpose}-{uuid.uuid4().hex}"
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks keep all cores busy and take about ``rows_per_task`` of the stored ``rows`` at most."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
+
+
 def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and continue from there.
 
