@@ -101,8 +101,8 @@ def forecast_week(warehouse: Warehouse, days: DataFrame, cutoff: date) -> DataFr
     The model and its predictions are stored in the ``ml`` layer, and the predictions are returned
     beside ``seasonal_mean``, the forecast to beat.
     """
-    forecast = _fit_and_predict(warehouse, "week_forecast", materialized(days, "history"), cutoff)
-    return warehouse.store(tables.WEEK_FORECAST, forecast)
+    weekdays = materialized(weekday_totals(materialized(days, "history"), cutoff), "weekday-totals")
+    return warehouse.store(tables.WEEK_FORECAST, _fit_and_predict(warehouse, "week_forecast", weekdays, cutoff))
 
 
 def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7) -> DataFrame:
@@ -123,15 +123,17 @@ def outlook(warehouse: Warehouse, days: DataFrame, start: date, n_days: int = 7)
         F.lit(0).cast("long").alias("first_hour"),
         per_hour("0L").alias("population_nearby"),
     )
-    forecast = _fit_and_predict(warehouse, "crowd_outlook", union_all([history, coming]), start)
-    hour, index = ["place_id", "base_date", "base_hour"], percent_of("predicted", "peak_population")
-    rows = unfold(coming, "population_nearby").join(forecast, hour, "left").join(known_peaks, "place_id")
-    rows = rows.select(*hour, F.zeroifnull("predicted").alias("predicted"), index.alias("predicted_index"))
-    return warehouse.store(tables.OUTLOOK, rows)
+    # Peaks are joined before the days are unfolded, so no join has to sort hourly rows.
+    weekdays = materialized(weekday_totals(union_all([history, coming]), start), "weekday-totals")
+    forecast = _fit_and_predict(warehouse, "crowd_outlook", weekdays.join(known_peaks, "place_id", "left"), start)
+    forecast = forecast.withColumn("predicted_index", percent_of("predicted", "peak_population"))
+    deserted = unfold(coming.join(weekdays.where("any_hour_sum <= 0"), "place_id", "left_semi"), "population_nearby")
+    rows = union_all([forecast, deserted.withColumn("predicted", F.lit(0.0))])
+    return warehouse.store(tables.OUTLOOK, rows.select(*warehouse.table(tables.OUTLOOK).schema.names))
 
 
-def _fit_and_predict(warehouse: Warehouse, model_name: str, days: DataFrame, cutoff: date) -> DataFrame:
-    rows = seasonal_features(materialized(weekday_totals(days, cutoff), "weekday-totals"), cutoff)
+def _fit_and_predict(warehouse: Warehouse, model_name: str, weekdays: DataFrame, cutoff: date) -> DataFrame:
+    rows = seasonal_features(weekdays, cutoff)
     is_training = F.col("base_date") < cutoff
     models = ModelStore(warehouse, model_name, GeneralizedLinearRegressionModel)
     model = models.train(GeneralizedLinearRegression(regParam=1e-4), rows.where(is_training))

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.ml import week_ahead
+from tests.rows import values
+
+
+@pytest.fixture
+def write_plans(capsys, monkeypatch) -> dict[str, str]:
+    """The plan of the latest write to each table, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        plans[path.split("/")[-2]] = capsys.readouterr().out
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
 
 
 def place_days(spark, n_places: int, n_days: int) -> DataFrame:
@@ -28,3 +45,10 @@ def test_more_places_mean_more_tasks_for_the_weekday_totals(spark, monkeypatch):
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set("any_hour_count")).collect()
     assert sum(n_rows for _, n_rows, _ in per_task) == 7 * n_places
     assert all(n_rows < 7 * 30 and counts == [9 * 24] for _, n_rows, counts in per_task)
+
+
+def test_the_outlook_joins_no_hourly_rows(spark, warehouse, write_plans):
+    outlook = week_ahead.outlook(warehouse, place_days(spark, 2, 14), date(2025, 2, 17), n_days=1)
+    rounded = outlook.select("place_id", F.round("predicted"), F.round("predicted_index"))
+    assert values(rounded) == [("P0", 0.0, None)] * 24 + [("P1", 1.0, 100.0)] * 24
+    assert not re.search(r"Join \[.*base_hour", write_plans["crowd_outlook"])
