@@ -61,7 +61,7 @@ def refresh_mart(
     """
     mart = warehouse.table(tables.INCREMENTAL_POPULARITY)
     rows = rescore(_stored_days(mart), nearby_days(places, new_rows, radius_m))
-    mart.replace(rows.select(*mart.schema.names), load_id, balanced=True)
+    mart.replace_in_order(rows.select(*mart.schema.names), load_id)
     return mart.read()
 
 
@@ -100,7 +100,7 @@ def _take_new_rows(mart: Table, places: DataFrame, facts: DataFrame, refresh: st
     else:
         rows = rescore(stored, nearby_days(places, facts.where(is_new), radius_m))
     note = _Progress(until, n_rows if recount else taken.n_rows + n_new, refresh)._asdict()
-    mart.replace(rows.select(*mart.schema.names, "population_before"), balanced=True, note=note)
+    mart.replace_in_order(rows.select(*mart.schema.names, "population_before"), note=note)
 
 
 def _stored_days(mart: Table, keep_before: bool = False) -> DataFrame:

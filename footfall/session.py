@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Ids, names and payloads take far less space with this than with Spark's default.
+COMPACT_CODEC = "zstd"
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What the innermost ``scratch_scope`` has to remove when it ends.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from footfall.functions.clock import utc_date
-from footfall.session import setting
+from footfall.session import COMPACT_CODEC, setting
 from footfall.sources.folders import Folder
 from footfall.sources.tables import CORE_TABLES, LAYERS, TableSpec
 
@@ -160,14 +160,14 @@ class Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, load_id, keep=lambda value: False, balanced=balanced, note=note)
 
-    def replace_in_order(self, rows: DataFrame) -> None:
+    def replace_in_order(self, rows: DataFrame, load_id: LoadId | None = None, note: dict | None = None) -> None:
         """Make balanced ``rows`` the whole table that are in the order of its partitions and cluster keys already.
 
         Spark loses track of an order when it unfolds arrays, and would sort the many rows once more.
         It does without if a task may keep a few files open at a time.
         """
         with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
-            self._write(rows, None, keep=lambda value: False, balanced=True, in_order=True)
+            self._write(rows, load_id, keep=lambda value: False, balanced=True, note=note, in_order=True)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[str], load_id: LoadId | None = None, balanced: bool = False
@@ -259,7 +259,7 @@ class Table:
             rows = rows.hint("rebalance", *partition)
         if (partition or self.spec.cluster_by) and not in_order:
             rows = rows.sortWithinPartitions(*partition, *self.spec.cluster_by)
-        rows.write.partitionBy(*partition).parquet(path)
+        rows.write.partitionBy(*partition).option("compression", COMPACT_CODEC).parquet(path)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = [column for column in self._stored if column.name in (*self.schema.names, *rows.columns)]
