@@ -102,7 +102,7 @@ def recover(warehouse: Warehouse, archive: Archive, start: date | None = None, e
         compared = _compare(archived, table.read(start, end).withColumn("digest", digest))
 
         lacking = broadcast_if_small(compared.where("n_recovered > 0").select("digest", "n_recovered"))
-        absent = table.unseen(archived.join(lacking, "digest")).distinct()
+        absent = table.unseen(materialized(archived.join(lacking, "digest").distinct(), "lacking-calls", compact=True))
         rank = F.row_number().over(Window.partitionBy("digest").orderBy("response_id"))
         chosen = absent.select("response_id", (rank <= F.col("n_recovered")).alias("is_missing")).where("is_missing")
         table.append(absent.join(chosen, "response_id", "left_semi").drop("digest", "n_recovered"))

@@ -68,23 +68,25 @@ def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // rows_per_task))
 
 
-def materialized(df: DataFrame, purpose: str) -> DataFrame:
+def materialized(df: DataFrame, purpose: str, compact: bool = False) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and continue from there.
 
     This cuts the lineage like a checkpoint. Later steps can also prune columns, and Spark chooses
     their join strategies from the table's real size. The table lasts until the end of the
     surrounding ``scratch_scope``; outside of one it stays, as a lazy result may still read it.
+    A ``compact`` one takes more time to write and less space, which pays for rows with payloads.
     """
-    return _store(df, purpose, _removals.get())
+    return _store(df, purpose, _removals.get(), compact)
 
 
-def _store(df: DataFrame, purpose: str, removals: ExitStack | None) -> DataFrame:
+def _store(df: DataFrame, purpose: str, removals: ExitStack | None, compact: bool = False) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
     if removals is not None:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         removals.callback(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete, path, True)
-    df.write.parquet(folder)
+    writer = df.write.option("compression", COMPACT_CODEC) if compact else df.write
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

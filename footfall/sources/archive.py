@@ -53,7 +53,7 @@ def object_key(source: Column, name: Column, collected_at: Column) -> Column:
 
 
 class Archive:
-    """An archive folder. Payloads share JSON Lines files, as a file each would swamp the storage."""
+    """An archive folder. Payloads share gzipped JSON Lines files, as a file each would swamp the storage."""
 
     def __init__(self, spark: SparkSession, folder: str | Folder):
         self.spark = spark
@@ -126,7 +126,7 @@ class Archive:
     def _write(self, calls: DataFrame) -> None:
         folders = ("source", "date", "hour")
         writer = _records(calls).hint("rebalance", *folders).write.partitionBy(*folders).options(**_JSON_OPTIONS)
-        writer.mode("append").json(self.folder.path)
+        writer.mode("append").json(self.folder.path, compression="gzip")
 
     def _read_records(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{_RECORD_COLUMNS}, {_FOLDER_COLUMNS}")
