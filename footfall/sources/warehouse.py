@@ -34,6 +34,9 @@ from footfall.sources.tables import CORE_TABLES, LAYERS, TableSpec
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
+# The rows that a writing task sorts in some hundred megabytes, and so without spilling.
+TASK_ROWS = 1_000_000
+
 _VERSION_FILE = "_versions/{:010d}.json"
 _OPEN_FILES = 8
 

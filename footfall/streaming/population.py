@@ -16,9 +16,9 @@ from footfall.mart.nearby import PLACE, RADIUS_M, nearby_days, nearby_hours
 from footfall.operators.day_rows import fold, sum_days
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import within_radius
-from footfall.session import materialized, side_by_side, stored_step
+from footfall.session import materialized, side_by_side, stored_step, tasks_for
 from footfall.sources import tables
-from footfall.sources.warehouse import Batch, Table, Warehouse
+from footfall.sources.warehouse import TASK_ROWS, Batch, Table, Warehouse
 from footfall.staging import population as staging
 from footfall.staging.hourly import AREA_HOUR
 from footfall.streaming.batches import for_each_batch
@@ -81,11 +81,10 @@ def keep_nearby_current(
         hours = nearby.partitions_of(batch)
         stored = nearby.read_partitions(hours).withColumnRenamed("population_500m", "population_nearby")
         both = fold(stored, PLACE, "population_nearby").unionByName(nearby_days(places, batch, radius_m))
-        sums = nearby_hours(sum_days(both, PLACE, "population_nearby"))
-        # A backlog means a file for each of many hours, so all cores should write however few the rows are.
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        spread = sums.repartitionByRange(cores, "base_date", "base_hour", *PLACE)
-        nearby.replace_partitions(spread, hours, load_id, balanced=True)
+        sums = materialized(sum_days(both, PLACE, "population_nearby"), "nearby-sums")
+        # Days are shuffled and not their hours, but the hours are what a task has to sort into files.
+        spread = sums.repartitionByRange(tasks_for(nearby_hours(sums), TASK_ROWS), "base_date", *PLACE)
+        nearby.replace_partitions(nearby_hours(spread), hours, load_id, balanced=True)
 
     return for_each_batch(population.select(*NEARBY_COLUMNS), warehouse, "nearby-population", take_batch)
 
