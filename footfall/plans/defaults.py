@@ -53,11 +53,9 @@ def inputs_and_warehouse(spark: SparkSession, tables_dir: str, output: str | Non
 
 
 def seeded_warehouse(inputs: Inputs, output: str | None, *specs: TableSpec) -> Warehouse:
-    """A warehouse whose given tables start from the input tables of the same name. That happens once.
-
-    Input facts are stored by load day, so they reach their date partitions without a shuffle.
-    """
+    """A warehouse whose given tables start from the input tables of the same name. That happens once."""
     warehouse = warehouse_at(inputs.spark, output)
-    for spec in specs:
-        warehouse.table(spec).append(inputs.table(spec.name), SEED_LOAD, balanced=True)
+    for table in map(warehouse.table, specs):
+        with table.balancing(inputs.table(table.spec.name)) as rows:
+            table.append(rows, SEED_LOAD, balanced=True)
     return warehouse

@@ -16,7 +16,8 @@ import json
 import uuid
 from bisect import bisect
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from footfall.functions.clock import utc_date
-from footfall.session import COMPACT_CODEC, setting
+from footfall.session import COMPACT_CODEC, setting, tasks_for
 from footfall.sources.folders import Folder
 from footfall.sources.tables import CORE_TABLES, LAYERS, TableSpec
 
@@ -39,6 +40,7 @@ TASK_ROWS = 1_000_000
 
 _VERSION_FILE = "_versions/{:010d}.json"
 _OPEN_FILES = 8
+_SPLIT_BYTES = 8 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -149,6 +151,20 @@ class Table:
         held = stored.join(rows.select("response_id").distinct(), "response_id", "left_semi")
         return rows.join(held, "response_id", "left_anti")
 
+    @contextmanager
+    def balancing(self, scanned: DataFrame) -> Iterator[DataFrame]:
+        """Rows that are read from files, balanced for a write within the block so that a task sorts few of them.
+
+        Parquet grows some twentyfold in memory, so the files are read in small splits. The rows are only
+        shuffled if a split still has more than :data:`TASK_ROWS`, as a large row group cannot be divided.
+        """
+        with setting(self.spark, "spark.sql.files.maxPartitionBytes", str(_SPLIT_BYTES)):
+            keys = [name for name in (self.spec.partition_by, *self.spec.cluster_by) if name]
+            splits = scanned.select().groupBy(F.spark_partition_id()).count()
+            if keys and not splits.where(F.col("count") > TASK_ROWS).isEmpty():
+                scanned = scanned.repartitionByRange(tasks_for(scanned, TASK_ROWS), *keys, F.xxhash64(*scanned.columns))
+            yield scanned
+
     def append(self, rows: DataFrame, load_id: LoadId | None = None, balanced: bool = False) -> None:
         """Add rows, keeping all earlier ones."""
         self._write(rows, load_id, keep=lambda value: True, balanced=balanced)
