@@ -123,8 +123,11 @@ def merge_csv_lines(
     held = fact.read_partitions(fact.partitions_of(winners)).where(F.col("source") == PUBLIC_FEED)
     changed = materialized(rows.subtract(held.select(*rows.columns)), "changed-facts")
     if dates := fact.partitions_of(changed):
-        others = fact.read_partitions(dates).join(changed, list(FACT_KEY), "left_anti")
-        fact.replace_partitions(union_all([others, changed]), dates)
+        stored, of_feed = fact.read_partitions(dates), F.col("source").eqNullSafe(PUBLIC_FEED)
+        merged = union_all([stored.where(of_feed).join(changed, list(FACT_KEY), "left_anti"), changed])
+        # No delivered row replaces one of another feed, so those are copied past the join and its shuffles.
+        with fact.balancing(stored.where(~of_feed)) as others:
+            fact.replace_partitions(union_all([others, merged.hint("rebalance", "base_date")]), dates, balanced=True)
 
 
 def _keep_winners(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:

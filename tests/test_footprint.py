@@ -17,6 +17,7 @@ from footfall.ml import week_ahead
 from footfall.plans import warehouse as warehouse_plans
 from footfall.sources import tables
 from footfall.sources.archive import Archive
+from footfall.staging.public_feed import merge_csv_lines
 from footfall.streaming.landing import catch_up, read_landing
 from footfall.streaming.population import keep_nearby_current
 from tests.rows import at, frame, head_count, point, population_call, values
@@ -122,3 +123,12 @@ def test_a_clustered_write_divides_a_large_row_group(spark, warehouse, one_row_g
 def test_a_setup_divides_a_large_row_group(spark, warehouse, one_row_group):
     inventory = warehouse_plans.warehouse_setup(spark, one_row_group, warehouse.folder)
     assert max(values(inventory, "n_rows", "n_dates")) == (1_000, 1) and most_facts_in_a_file(warehouse) <= 150
+
+
+def test_a_delivery_keeps_the_facts_of_other_feeds_in_tasks_of_bounded_size(spark, warehouse, one_row_group):
+    warehouse_plans.public_feed_merge(spark, one_row_group, warehouse.folder)
+    line = {"file_name": "0210.csv", "line_no": 2, "line_text": "20250210,9,A1,광장,5,2,3"}
+    lines, areas = frame(spark, "population_csv_lines", [line]), frame(spark, "dim_area", [])
+    merge_csv_lines(warehouse, lines, areas, at("2025-03-03"))
+    merged = values(warehouse.table(tables.POPULATION).read(), "source", "population_total")
+    assert merged == [(None, 1)] * 1_000 + [("living_population", 5)] and most_facts_in_a_file(warehouse) <= 150
