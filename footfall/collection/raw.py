@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.collection.calls import AREA_POPULATION, FEED_LABELS, PLACE_SEARCH, dead_letters
 from footfall.functions.clock import utc_date
 from footfall.functions.payload import first_place_id
-from footfall.operators.joins import broadcast_if_small, union_all
+from footfall.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
 from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
@@ -48,15 +48,30 @@ def append_raw(
     warehouse.table(RAW_TABLES[source]).append(raw_rows(payloads, source), load_id, balanced=in_time_order)
 
 
-def store_calls(warehouse: Warehouse, routed: DataFrame, sources: Sequence[str] = tuple(RAW_TABLES)) -> None:
+def store_calls(
+    warehouse: Warehouse, routed: DataFrame, sources: Sequence[str] = tuple(RAW_TABLES), in_time_order: bool = False
+) -> None:
     """Append distinct calls with an outcome: ok ones of the ``sources`` to the raw tables, failed ones to theirs.
 
-    A call that a table holds already is skipped, so any load can be offered again.
+    A call that a table holds already is skipped, so any load can be offered again. For ``in_time_order``
+    see :func:`append_raw`.
     """
     good = routed.where(F.col("outcome") == "ok")
     loads = {RAW_TABLES[source]: raw_rows(good, source) for source in sources}
     loads[tables.FAILED_CALLS] = dead_letters(routed)
-    side_by_side(warehouse.spark, *(partial(warehouse.table(spec).append_unseen, rows) for spec, rows in loads.items()))
+    appends = [partial(warehouse.table(spec).append_unseen, rows, in_time_order) for spec, rows in loads.items()]
+    side_by_side(warehouse.spark, *appends)
+
+
+def distinct_calls(calls: DataFrame) -> DataFrame:
+    """Each call once. While few ids repeat, only the bodies of those are shuffled."""
+    call_id = F.zeroifnull("response_id")
+    counts = calls.groupBy(call_id.alias("repeated_id")).count()
+    repeated = materialized(counts.where("count > 1").drop("count"), "repeated-calls")
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return calls.distinct()
+    by_id = partial(calls.join, F.broadcast(repeated), call_id == F.col("repeated_id"))
+    return by_id("left_anti").union(by_id("left_semi").distinct())
 
 
 @contextmanager
@@ -71,7 +86,7 @@ def new_calls(calls: DataFrame, ledger: Table) -> Iterator[DataFrame]:
         if ledger.is_loaded():
             ids = materialized(ledger.unseen(calls.select("response_id", "collected_at")), "new-calls")
             calls = calls.join(broadcast_if_small(ids.select("response_id")), "response_id", "left_semi")
-        fresh = materialized(calls.distinct(), "calls")
+        fresh = materialized(distinct_calls(calls), "calls", compact=True)
         yield fresh
         ledger.append(fresh.select("response_id", "collected_at"))
 

@@ -15,7 +15,7 @@ from footfall.functions import clock
 from footfall.functions.payload import evaluated_once
 from footfall.functions.text import joined_names
 from footfall.mart.nearby import RADIUS_M
-from footfall.operators.day_rows import DAY, cut_at_midnight, fold, per_hour, sum_days
+from footfall.operators.day_rows import DAY, cut_at_midnight, fold, per_hour, sum_days, with_labels_packed
 from footfall.operators.picking import greatest_row
 from footfall.operators.proximity import series_within_radius, within_radius
 from footfall.staging.events import current_events, event_spans
@@ -135,9 +135,14 @@ def add_transit(days: DataFrame, places: DataFrame, ridership: DataFrame, radius
 
 
 def add_context(days: DataFrame, places: DataFrame, population: DataFrame, context: Context) -> DataFrame:
-    """Add weather, calendar and the events within the dates of ``population``, for the index table's context."""
-    spans = event_spans(current_events(context.listings), population)
-    return add_calendar(add_events(add_weather(days, places, context.weather), places, spans), context.holidays)
+    """Add weather, calendar and the events within the dates of ``population``, for the index table's context.
+
+    The weather is looked up for the bare keys, so the wide day rows are shuffled once for all joins.
+    """
+    spans, keys = event_spans(current_events(context.listings), population), ["place_id", *DAY]
+    weather = add_weather(days.select(*keys).distinct(), places, context.weather).drop("zone_id")
+    with_weather = with_labels_packed(weather, lambda packed: days.join(packed, keys, "left"))
+    return add_calendar(add_events(with_weather, places, spans), context.holidays)
 
 
 def _once_per_place(places: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:

@@ -16,7 +16,7 @@ from footfall.collection.raw import new_calls, store_calls
 from footfall.mart.enrichment import Context, add_context
 from footfall.mart.nearby import RADIUS_M, nearby_days
 from footfall.mart.popularity import score, store_index
-from footfall.session import scratch_scope, side_by_side
+from footfall.session import materialized, scratch_scope, side_by_side
 from footfall.sources import tables
 from footfall.sources.archive import Archive
 from footfall.sources.warehouse import Warehouse
@@ -79,7 +79,8 @@ def update(
         merge_csv_lines(warehouse, csv_lines, areas, run_time, layout.zone)
 
     master, facts = warehouse.table(tables.PLACES).read(), warehouse.table(tables.POPULATION).read()
-    scored = add_context(score(nearby_days(master, facts, radius_m)), master, facts, context)
+    days = materialized(nearby_days(master, facts, radius_m), "nearby-days", compact=True)
+    scored = add_context(score(days), master, facts, context)
     return store_index(warehouse.table(tables.POPULARITY), scored, run_time)
 
 
@@ -100,7 +101,10 @@ def update_from_archive(
 
 
 def _stage(warehouse: Warehouse, routed: DataFrame, areas: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Append calls with an outcome to the raw and staging tables, and return their located snapshots."""
+    """Append calls with an outcome to the raw and staging tables, and return their located snapshots.
+
+    The calls keep the order in which they were recorded, so a first load of the whole history needs no shuffle.
+    """
 
     def good(*sources: str) -> DataFrame:
         return routed.where((F.col("outcome") == "ok") & F.col("source").isin(*sources))
@@ -108,8 +112,8 @@ def _stage(warehouse: Warehouse, routed: DataFrame, areas: DataFrame, layout: Fe
     sightings = places.parse_places(good(PLACE_SEARCH, PLACE_DETAILS))
     snapshots, *_ = side_by_side(
         warehouse.spark,
-        lambda: population.load_staging(warehouse, good(AREA_POPULATION), areas, layout),
+        lambda: population.load_staging(warehouse, good(AREA_POPULATION), areas, layout, in_time_order=True),
         lambda: warehouse.table(tables.STAGED_PLACES).append_unseen(sightings),
-        lambda: store_calls(warehouse, routed),
+        lambda: store_calls(warehouse, routed, in_time_order=True),
     )
     return snapshots

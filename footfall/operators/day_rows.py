@@ -11,7 +11,7 @@ out-of-range ``base_hour`` gets a day row of its own, so folding loses nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +72,23 @@ def cut_at_midnight(spans: DataFrame) -> DataFrame:
     )
 
 
+def with_labels_packed(days: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``move(days)``, during which each array of strings travels as its distinct labels and a byte per hour."""
+    names = [name for name, kind in days.dtypes if kind == "array<string>"]
+
+    def each(template: str) -> dict[str, Column]:
+        return {name: F.expr(template.format(name)) for name in names}
+
+    labels = {f"_{name}": value for name, value in each("array_distinct({0})").items()}
+    packed = each("struct(_{0} AS labels, transform({0}, label -> tinyint(array_position(_{0}, label))) AS codes)")
+    moved = move(days.withColumns(labels).withColumns(packed).drop(*labels))
+    return moved.withColumns(each("transform({0}.codes, code -> element_at({0}.labels, int(code)))"))
+
+
 def balanced_by_date(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Day rows spread and ordered for a table partitioned by date, so that their hours needn't be.
 
     Ranges give every task the same amount to write, and the files of a date disjoint keys.
     """
-    return days.repartitionByRange("base_date", *keys).sortWithinPartitions("base_date", *keys)
+    spread = with_labels_packed(days, lambda packed: packed.repartitionByRange("base_date", *keys))
+    return spread.sortWithinPartitions("base_date", *keys)

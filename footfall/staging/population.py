@@ -123,12 +123,17 @@ def locate(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def load_staging(
-    warehouse: Warehouse, answers: DataFrame, areas: DataFrame, layout: FeedLayout = FeedLayout()
+    warehouse: Warehouse,
+    answers: DataFrame,
+    areas: DataFrame,
+    layout: FeedLayout = FeedLayout(),
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Append the located snapshots of distinct population calls to staging and their faulty records to quarantine.
 
     Each table skips the calls that it holds already. Parsing is the costly part, so the records are
     materialized and both tables are fed from there. Returns the snapshots of all the given calls.
+    A first load that is roughly ``in_time_order`` reaches its date partitions without a shuffle.
     """
     staged, rejected = warehouse.table(tables.STAGED_POPULATION), warehouse.table(tables.REJECTED_RECORDS)
     faulty_json = F.when(F.size("failed_columns") > 0, F.col("record"))
@@ -136,7 +141,7 @@ def load_staging(
     located = locate(usable_snapshots(records, layout.zone), areas)
     side_by_side(
         warehouse.spark,
-        lambda: staged.append_unseen(located),
+        lambda: staged.append_unseen(located, in_time_order),
         lambda: rejected.append_unseen(rejected_records(records)),
     )
     return located

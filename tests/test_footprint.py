@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from footfall.collection import raw
 from footfall.mart import refresh
 from footfall.ml import week_ahead
+from footfall.operators.day_rows import with_labels_packed
 from footfall.plans import warehouse as warehouse_plans
 from footfall.sources import tables
 from footfall.sources.archive import Archive
@@ -132,3 +133,23 @@ def test_a_delivery_keeps_the_facts_of_other_feeds_in_tasks_of_bounded_size(spar
     merge_csv_lines(warehouse, lines, areas, at("2025-03-03"))
     merged = values(warehouse.table(tables.POPULATION).read(), "source", "population_total")
     assert merged == [(None, 1)] * 1_000 + [("living_population", 5)] and most_facts_in_a_file(warehouse) <= 150
+
+
+@pytest.mark.parametrize("max_repeated", [2, 1])
+def test_only_the_bodies_of_repeated_calls_are_shuffled_while_those_are_few(spark, monkeypatch, capsys, max_repeated):
+    monkeypatch.setattr(raw, "MAX_BROADCAST_ROWS", max_repeated)
+    distinct = [(None, "a"), (None, "b"), (0, "a"), (1, "c"), (1, "d"), (2, "c")]
+    calls = raw.distinct_calls(frame(spark, "response_id long, body string", [*distinct, (None, "a"), (1, "c")]))
+    calls.explain()
+    assert ("LeftAnti, BuildRight" in capsys.readouterr().out) == (max_repeated == 2)
+    assert values(calls) == distinct
+
+
+def test_labels_travel_once_per_day_and_come_back_unchanged(spark):
+    rows = [(1, ["rain", None, "", "rain", "snow"]), (2, [None, None]), (3, None)]
+
+    def move(packed: DataFrame) -> DataFrame:
+        assert values(packed.where("id = 1"), "weather.labels") == [(["rain", None, "", "snow"],)]
+        return packed.repartition(2)
+
+    assert values(with_labels_packed(frame(spark, "id long, weather array<string>", rows), move)) == rows
