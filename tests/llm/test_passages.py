@@ -3,9 +3,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.llm import passage_sweep
+from footfall.llm.banded import Bounds
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
+from footfall.llm.documents import KEY_TYPE, document_key
 from footfall.llm.passages import remove_passages, repeated_passages
+from footfall.llm.spans import SPANS_TYPE
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
 
 
@@ -169,5 +174,33 @@ def test_earlier_quotes_do_not_hide_the_source_of_a_passage(spark, monkeypatch,
     assert {at: words for at, words in enumerate(cut_words(spark, texts)) if words} == expected
 
 
+@pytest.fixture
+def small_pieces(monkeypatch):
+    """Many shards, buckets and turns, as a large corpus has them."""
+    monkeypatch.setattr("footfall.llm.census.BUCKET_SEEDS", 500)
+    monkeypatch.setattr(passage_sweep, "_SHARD_BYTES", 2_000)
+    monkeypatch.setattr(passage_sweep, "MIN_TURN_BYTES", 500_000)
+
+
+def test_only_seeds_amid_enough_repeats_and_their_sources_become_rows(spark, small_pieces):
+    chance = random.Random(24)
+    phrases = [distinct_words(chance, size) for size in (10, 9)]
+    texts = [distinct_words(chance, 200) + phrase + distinct_words(chance, 200) for phrase in phrases * 2]
+    docs = documents(spark, [(at, " ".join(text)) for at, text in enumerate(texts)])
+    keyed = docs.select(document_key(), F.col("text").cast("binary"))
+    nothing = spark.createDataFrame([], f"doc {KEY_TYPE}, spans {SPANS_TYPE}")
+    places = passage_sweep.needed_places(keyed, nothing, sum(map(len, texts)), Bounds.of(50, 0.8))
+    found = sorted(map(tuple, places.selectExpr("doc.id", "word", "role > 0").collect()))
+    assert found == [(doc, word, doc == 2) for doc in (0, 2) for word in range(200, 207)]
+
+
+def test_no_passage_is_lost_between_shards_buckets_and_turns(spark, small_pieces):
+    texts = list(edited_pairs(random.Random(25), 60, 80, 30))
+    cut = cut_words(spark, texts[::2] + texts[1::2])
+    for at in range(30):
+        inside, in_runs = by_trying_every_stretch(texts[2 * at + 1], texts[2 * at])
+        assert not cut[at] and in_runs <= cut[30 + at] <= inside, at
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_passages(documents(spark, [])).isEmpty()
