@@ -53,10 +53,14 @@ def object_key(source: Column, name: Column, collected_at: Column) -> Column:
 
 
 class Archive:
-    """An archive folder. Payloads share gzipped JSON Lines files, as a file each would swamp the storage."""
+    """An archive folder. Payloads share JSON Lines files, as a file each would swamp the storage.
 
-    def __init__(self, spark: SparkSession, folder: str | Folder):
+    New files are plain text, which any tool can read, unless a ``compression`` is named. Reads take both.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | Folder, compression: str | None = None):
         self.spark = spark
+        self.compression = compression
         self.folder = Folder(spark, folder) if isinstance(folder, str) else folder
 
     @staticmethod
@@ -126,7 +130,7 @@ class Archive:
     def _write(self, calls: DataFrame) -> None:
         folders = ("source", "date", "hour")
         writer = _records(calls).hint("rebalance", *folders).write.partitionBy(*folders).options(**_JSON_OPTIONS)
-        writer.mode("append").json(self.folder.path, compression="gzip")
+        writer.mode("append").json(self.folder.path, compression=self.compression)
 
     def _read_records(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{_RECORD_COLUMNS}, {_FOLDER_COLUMNS}")
@@ -165,10 +169,10 @@ class Archive:
 
 
 class OwnArchive(Archive):
-    """An archive in a new folder that this run makes itself, and may therefore delete from."""
+    """A gzipped archive in a new folder that this run makes itself, and may therefore delete from."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, OwnFolder(spark, "archive"))
+        super().__init__(spark, OwnFolder(spark, "archive"), compression="gzip")
 
     def expire(self, horizon: datetime) -> None:
         """Drop expired payloads and delete their files. Folders without any stay untouched.

@@ -17,7 +17,7 @@ from footfall.ml import week_ahead
 from footfall.operators.day_rows import with_labels_packed
 from footfall.plans import warehouse as warehouse_plans
 from footfall.sources import tables
-from footfall.sources.archive import Archive
+from footfall.sources.archive import OwnArchive
 from footfall.staging.public_feed import merge_csv_lines
 from footfall.streaming.landing import catch_up, read_landing
 from footfall.streaming.population import keep_nearby_current
@@ -78,10 +78,10 @@ def test_a_refresh_sorts_days_and_not_their_hours(spark, warehouse, write_plans)
 
 def test_a_recovery_reads_a_compact_archive_and_not_again_for_its_append(spark, warehouse, write_plans):
     calls = [population_call(n, "2025-03-03 10:00", "2025-03-03 09:55", n) for n in range(500)]
-    archive = Archive.of(warehouse)
+    archive = OwnArchive(spark)
     archive.append(frame(spark, "api_responses", calls))
-    stored_bytes = sum(path.stat().st_size for path in Path(archive.folder.path).rglob("part-*"))
-    assert stored_bytes < sum(len(call["body"]) for call in calls) / 2
+    stored_bytes = sum(path.stat().st_size for path in Path(archive.folder.path.removeprefix("file:")).rglob("part-*"))
+    assert 0 < stored_bytes < sum(len(call["body"]) for call in calls) / 2
     assert values(raw.recover(warehouse, archive), "n_archived", "n_recovered", "n_after") == [(500, 500, 500)]
     assert "FileScan json" not in write_plans[tables.POPULATION_RAW.name]
 
