@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import passage_sweep
-from footfall.llm.banded import Bounds
+from footfall.llm.banded import Bounds, hold_passages
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
 from footfall.llm.documents import KEY_TYPE, document_key
 from footfall.llm.passages import remove_passages, repeated_passages
@@ -202,5 +203,67 @@ def test_no_passage_is_lost_between_shards_buckets_and_turns(spark, small_pieces
         assert not cut[at] and in_runs <= cut[30 + at] <= inside, at
 
 
+def test_a_frequent_phrase_is_only_dealt_to_tiles_in_which_it_meets_something(spark, monkeypatch):
+    monkeypatch.setattr(passage_sweep, "TILE_PLACES", 10)
+    covered, target, fresh = range(3)
+    before = [doc if doc % 50 == 7 else 0 for doc in range(300)]
+    roles = [fresh if doc % 96 == 5 else covered if doc % 4 == 3 else target for doc in range(300)]
+    rows = [((doc, 0), 9, 1, before[doc], roles[doc]) for doc in range(300)]
+    places = spark.createDataFrame(rows, f"doc {KEY_TYPE}, word int, seed long, before int, role byte")
+    tiles = passage_sweep._tiles(places).collect()
+    assert len(tiles) < 3 * len(rows)
+
+    def needed(pairs):
+        return sorted((one, other) for one, other in pairs if roles[one] == fresh or before[one] != before[other])
+
+    met = [(a.doc.id, b.doc.id) for a in tiles if a.role != covered for b in tiles if b.is_source and a.tile == b.tile]
+    assert needed(met) == needed((one, other) for one in range(300) if roles[one] != covered for other in range(300))
+
+
+def best_sources(codes, bounds):
+    """The source of each context that has a passage, if all lie in one tile and each in a document of its own."""
+    tile = pa.RecordBatch.from_pylist([{"tile": 0, "before": 0, "role": 2, "is_source": True}] * len(codes))
+    return dict(passage_sweep._best_sources(tile, codes, np.arange(len(codes)) << 32, bounds).T.tolist())
+
+
+@pytest.mark.parametrize("min_words, min_identity", [(50, 0.8), (30, 0.9), (35, 0.45), (70, 0.7)])
+def test_the_shortcuts_choose_the_sources_that_aligning_every_pair_does(min_words, min_identity):
+    chance, bounds = random.Random(26), Bounds.of(min_words, min_identity)
+
+    def original(most_repeats):
+        return [word for _ in range(600) for word in [chance.randint(2, 999)] * chance.randint(1, most_repeats)]
+
+    def side(words, share):
+        edits = [chance.choice([[1_000], [], [word, 1_001]]) if chance.random() < share else [word] for word in words]
+        copy = [word if word < 1_000 else chance.randint(1_000, 9_999) for edit in edits for word in edit]
+        copy = copy[: chance.randrange(bounds.flank)] + original(1)[: chance.randrange(bounds.flank)]
+        return (copy + [0] * bounds.flank)[: bounds.flank]
+
+    sides = [(original(most_repeats), original(most_repeats)) for most_repeats in (1, 1, 1, 3, 12, 12)] * 8
+    shares = [chance.uniform(0, 1 - min_identity) for _ in sides]
+    seed = [1] * bounds.seed_words
+    codes = np.array([side(left, p)[::-1] + seed + side(right, p) for (left, right), p in zip(sides, shares)])
+    pairs = np.stack(np.tril_indices(len(codes), -1))
+    held = pairs[:, hold_passages(*codes[pairs], np.full(pairs.shape[1], 1 << 32), bounds)]
+
+    def merit(pair):
+        here, there = codes[pair, bounds.flank : -bounds.band]
+        return np.cumprod((here == there) & (here > 0)).sum(), -pair[1]
+
+    expected = dict(sorted(held.T.tolist(), key=merit))
+    assert len(expected) > 10 and best_sources(codes, bounds) == expected
+
+
+def test_texts_with_the_same_words_in_another_order_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(passage_sweep, "hold_passages", lambda *pairs: pytest.fail("A pair was aligned."))
+    chance, bounds = random.Random(27), Bounds.of(50, 0.8)
+
+    def side():
+        return np.repeat(chance.sample(range(2, 43), 41), 3)[: bounds.flank].tolist()
+
+    codes = np.array([side() + [1] * bounds.seed_words + side() for _ in range(40)])
+    assert best_sources(codes, bounds) == {}
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_passages(documents(spark, [])).isEmpty()
