@@ -1,13 +1,14 @@
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import passage_sweep
-from footfall.llm.banded import Bounds, hold_passages
+from footfall.llm import chaining, first_places, passage_sweep
+from footfall.llm.banded import Bounds, best_passages, hold_passages, may_hold_passages, word_count_filter
 from footfall.llm.chaining import Match, align_chain, collinear_chains, similar_stretches
 from footfall.llm.documents import KEY_TYPE, document_key
 from footfall.llm.passages import remove_passages, repeated_passages
@@ -265,5 +266,101 @@ def test_texts_with_the_same_words_in_another_order_are_not_aligned(monkeypatch)
     assert best_sources(codes, bounds) == {}
 
 
+def test_runs_of_one_word_that_are_too_short_are_not_aligned(monkeypatch):
+    for name in ("may_hold_passages", "hold_passages"):
+        monkeypatch.setattr(passage_sweep, name, lambda *pairs: pytest.fail("A pair was aligned."))
+    bounds = Bounds.of(50, 0.8)
+    codes = np.repeat(np.arange(2, 22)[:, None], 2 * bounds.flank + bounds.seed_words, axis=1)
+    for row, run in zip(codes, range(30, 50)):
+        row[bounds.flank : bounds.flank + run] = 1
+    assert best_sources(codes, bounds) == {}
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_overlapping_contexts_travel_once_per_tile(exact):
+    text = b" ".join([b"la"] * 300) if exact else bytes([7] * 300)
+    places = [{"word": word, "tile": word % 2} for word in range(297)]
+    shard = pa.RecordBatch.from_pylist([{"doc": doc, "text": text, "places": places} for doc in (1, 2)])
+    rows = pa.Table.from_batches(passage_sweep._contexts(shard, Bounds.of(50, 0.8), exact)).to_pylist()
+    assert len(rows) == 2 * len(places)
+    carried = sorted((row["doc"], row["tile"], row["context"]) for row in rows if row["context"])
+    assert carried == [(doc, tile, text) for doc in (1, 2) for tile in (0, 1)]
+
+
+def scores_by_the_whole_table(target, source, allowed, bounds):
+    """For each length of a side, the best score of an alignment that ends in a match."""
+    table, scores = {(0, there): -bounds.cost * there for there in range(bounds.band + 1)}, [0]
+    for here, word in enumerate(target[: bounds.reach], start=1):
+        scores.append(-np.inf)
+        for there in range(max(here - bounds.band, 0), here + bounds.band + 1):
+            cells = (here - 1, there - 1), (here - 1, there), (here, there - 1)
+            table[here, there] = max(table.get(cell, -np.inf) for cell in cells) - bounds.cost
+            if there and word == source[there - 1] > 0 and allowed(there - here):
+                table[here, there] = max(table[here, there], table[cells[0]] + bounds.gain)
+                scores[-1] = max(scores[-1], table[cells[0]] + bounds.gain)
+    return scores
+
+
+@pytest.mark.parametrize("min_words, min_identity", [(50, 0.8), (12, 0.9), (15, 0.45), (20, 0.7)])
+def test_pairs_are_aligned_as_by_the_whole_table(min_words, min_identity):
+    chance, bounds = np.random.default_rng(28), Bounds.of(min_words, min_identity)
+    width = 2 * bounds.flank + bounds.seed_words
+    target = np.array([np.repeat(chance.integers(1, 9, width), 1 + pair % 7)[:width] for pair in range(60)])
+    moves = chance.integers(-1, 2, target.shape) * (chance.random(target.shape) < (1 - min_identity) / 3)
+    moves = np.cumsum(moves, axis=1)
+    source = np.take_along_axis(target, (np.arange(width) + moves - moves[:, [bounds.flank]]) % width, axis=1)
+    source[chance.random(target.shape) < chance.uniform(0, 3 * (1 - min_identity), (60, 1))] = 9
+    target[::4, -bounds.reach :] = source[::2, -bounds.reach :] = 0
+    apart = chance.choice([1, 3, 1 << 32], 60)
+
+    def best_score(one, other, apart):
+        left = scores_by_the_whole_table(*(row[::-1][-bounds.flank :] for row in (one, other)), (-apart).__lt__, bounds)
+        right = scores_by_the_whole_table(one[-bounds.flank :], other[-bounds.flank :], apart.__gt__, bounds)
+        totals = (score + max(right[max(min_words - bounds.seed_words - at, 0) :]) for at, score in enumerate(left))
+        return max(totals) + bounds.gain * bounds.seed_words
+
+    held = np.array(list(map(best_score, target.tolist(), source.tolist(), apart.tolist()))) >= 0
+    assert 5 < held.sum() < 55 and (hold_passages(target, source, apart, bounds) == held).all()
+    assert may_hold_passages(target, source, apart, bounds)[held].all()
+    enough_words = word_count_filter(np.vstack([target, source]).astype(np.uint8), bounds)
+    assert enough_words(np.arange(60), 60 + np.arange(60))[held].all()
+    before, after, _, _, identity = best_passages(target[held], source[held], apart[held], bounds)
+    assert (before + bounds.seed_words + after >= min_words).all() and (identity >= min_identity).all()
+
+
+def test_stopping_at_unrelated_text_changes_no_alignment(monkeypatch):
+    chance = random.Random(29)
+    pairs = [[[0] * 5 + chance.choices(range(kinds), k=40) for _ in range(2)] for kinds in (2, 4, 9, 30) * 100]
+    quick = [align_chain(*pair, [Match(0, 0, 5)], cost) for pair in pairs for cost in (0.8, 4, 9)]
+    monkeypatch.setattr(chaining, "_unrelated", lambda *place: False)
+    assert quick == [align_chain(*pair, [Match(0, 0, 5)], cost) for pair in pairs for cost in (0.8, 4, 9)]
+
+
+@pytest.mark.parametrize("text", ["", " \n", "A", "\t".join(("Aé\0z" * 20)[:size] for size in range(60))])
+def test_words_of_any_length_are_hashed_in_lower_case(text):
+    data = text.encode()
+    hashes = passage_sweep.word_hashes(data, *passage_sweep.word_spans(data))
+    assert hashes.tolist() == [zlib.crc32(word) for word in data.lower().split()]
+
+
+def test_packed_seeds_learn_their_first_places_across_shards_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(first_places, "BUCKET_OCCURRENCES", 100)
+    chance = random.Random(30)
+
+    def occurrence(*place):
+        return chance.choice([0, chance.randrange(400)]), chance.randrange(3), chance.random() < 0.9, place
+
+    docs = [[occurrence(doc // 2, -doc, word, doc, word) for word in range(20)] for doc in range(50)]
+    rows = chance.sample(docs + docs[:10], 60)
+    shards = [np.array(sum(rows[at : at + 6], []), first_places.OCCURRENCE) for at in range(0, 60, 6)]
+    packed = spark.createDataFrame([(len(shard), shard.tobytes()) for shard in shards], first_places.OCCURRENCE_COLUMNS)
+    answered = first_places.with_answers(packed).toArrow().to_batches(1)
+    assert len(answered) == len(shards)
+    everything = sum(docs, [])
+    for occurrences, firsts in map(first_places.first_places, answered):
+        for one, found in zip(occurrences.tolist(), firsts.tolist()):
+            assert found == [min(other[3] for other in everything if other[:keys] == one[:keys]) for keys in (1, 3)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_passages(documents(spark, [])).isEmpty()
